@@ -51,6 +51,11 @@ def parse_object(text: ColumnOrName) -> Column:
     return _using(_parse_whole(text, _OBJECT), _without_shadowed_fields)
 
 
+def is_object(text: ColumnOrName) -> Column:
+    """Whether :func:`parse_object` would accept the text; cheaper, as no value is kept."""
+    return F.isnotnull(_parse_whole(text, "struct<>"))
+
+
 def parse_array(text: ColumnOrName) -> Column:
     """The elements of a text that is exactly one JSON array; else null."""
     return _parse_whole(text, _ARRAY)

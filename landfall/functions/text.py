@@ -21,7 +21,7 @@ def cell_text(field: StructField) -> Column:
     """A column of any type as text: null is empty, booleans are ``True`` or ``False``, bytes hex."""
     value = F.col(quoted(field.name))
     if isinstance(field.dataType, BooleanType):
-        text = F.initcap(value.cast("string"))
+        text = F.when(value, "True").when(~value, "False")
     elif isinstance(field.dataType, BinaryType):
         text = F.hex(value)
     else:

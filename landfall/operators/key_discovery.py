@@ -11,20 +11,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import quoted_all
+from landfall.operators.sketches import estimate_distinct
 from landfall.session import small_frame, union_all
 
 NEAR_KEY_SHARE = Fraction(99, 100)
 SETS_PER_JOB = 16
 
+# Some 17 standard errors of the sketch, so that it never rules a real key out.
+SKETCH_MARGIN = 0.1
+
 ColumnSet = tuple[str, ...]
 
 
 def discover_keys(rows: DataFrame, share: Fraction = NEAR_KEY_SHARE) -> DataFrame:
     """The minimal column sets whose distinct values make up ``share`` of the table's distinct rows.
 
-    Counts are exact, and null is a value. Sets are tried from small to large. One is counted only if
-    it holds no key found already and if its parts have enough values to make a key possible. The
-    search ends once all columns that aren't keys alone fail together.
+    Counts are exact, and null is a value. Sets are tried from small to large, and none at all if the
+    columns that aren't keys alone fail even together. An exact count shuffles a set's values, so it is
+    spared for a set that holds a smaller key, whose columns have too few values between them, or that
+    a sketch shows to fall far short.
     """
     schema = "key_columns string, distinct_values bigint, distinct_rows bigint"
     columns = tuple(rows.columns)
@@ -40,8 +45,8 @@ def discover_keys(rows: DataFrame, share: Fraction = NEAR_KEY_SHARE) -> DataFram
 
     def near_keys(candidates: Sequence[ColumnSet]) -> list[ColumnSet]:
         possible = [names for names in candidates if math.prod(counts[(n,)] for n in names) >= needed]
-        counts.update(_count_distinct(rows, [names for names in possible if names not in counts]))
-        return [names for names in possible if counts[names] >= needed]
+        counts.update(_count_distinct(rows, _within_reach(rows, set(possible) - set(counts), needed)))
+        return [names for names in possible if counts.get(names, 0) >= needed]
 
     if len(others) > 1 and near_keys([others]):
         for size in range(2, len(others) + 1):
@@ -57,12 +62,23 @@ def discover_keys(rows: DataFrame, share: Fraction = NEAR_KEY_SHARE) -> DataFram
     return small_frame(rows.sparkSession, found, schema)
 
 
+def _within_reach(rows: DataFrame, column_sets: set[ColumnSet], needed: Fraction) -> list[ColumnSet]:
+    return [
+        names
+        for batch in _batches(sorted(column_sets))
+        for names, estimate in zip(batch, estimate_distinct(rows, batch), strict=True)
+        if estimate >= (1 - SKETCH_MARGIN) * needed
+    ]
+
+
+def _batches(column_sets: list[ColumnSet]) -> list[list[ColumnSet]]:
+    return [column_sets[start : start + SETS_PER_JOB] for start in range(0, len(column_sets), SETS_PER_JOB)]
+
+
 def _count_distinct(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
     """Each set scans only its own columns, and several sets share a job."""
     counts = dict.fromkeys(column_sets, 0)
-    pending = list(counts)
-    for offset in range(0, len(pending), SETS_PER_JOB):
-        batch = pending[offset : offset + SETS_PER_JOB]
+    for batch in _batches(list(counts)):
         values = union_all(
             rows.select(quoted_all(names)).distinct().select(F.lit(number).alias("set_no"))
             for number, names in enumerate(batch)

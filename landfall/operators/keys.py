@@ -157,4 +157,6 @@ def _with_copies(rows: DataFrame) -> DataFrame:
 
 
 def _set_bits(word: str) -> Column:
-    return F.expr(f"filter(sequence(0, 63), place -> getbit({word}, place) = 1)")
+    """The places of a non-zero word's set bits, rising. Most words of a dense key have just one."""
+    scan = f"filter(sequence(0, 63), place -> getbit({word}, place) = 1)"
+    return F.expr(f"IF(bit_count({word}) = 1, array(length(bin({word})) - 1), {scan})")

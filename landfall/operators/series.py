@@ -34,14 +34,9 @@ class Series:
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        key: Sequence[str],
-        order: Sequence[str],
-        sized_by: DataFrame | None = None,
-        min_long: int = MIN_LONG_SERIES,
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
     ) -> Series:
-        """Slice the series that have at least ``min_long`` rows and exceed one task's fair share.
+        """Slice the series that have ``MIN_LONG_SERIES`` rows or more and exceed one task's fair share.
 
         They are found by a sketch in one scan, and can't much outnumber the tasks. ``sized_by`` may
         name a DataFrame with about the same keys that is cheaper to scan, such as the raw input.
@@ -50,8 +45,8 @@ class Series:
         key_hash = F.xxhash64(*key)
         hashes = (rows if sized_by is None else sized_by).select(key_hash.alias("key_hash"))
         fair_share = 1 / max(shuffle_partitions(rows.sparkSession), 8)
-        frequent = frequent_values(hashes, ["key_hash"], fair_share)
-        long_keys = [int(row.value) for row in frequent.where(F.col("row_estimate") >= min_long).collect()]
+        frequent = frequent_values(hashes, ["key_hash"], fair_share).collect()
+        long_keys = [int(row.value) for row in frequent if row.row_estimate >= MIN_LONG_SERIES]
         if not long_keys:
             return cls(key, order, rows, None)
         is_long = key_hash.isin(long_keys)

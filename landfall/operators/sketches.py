@@ -10,9 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructType
 
 from landfall.functions.columns import quoted
+from landfall.functions.fingerprint import row_hash
 
 MERGE_GROUPS = 512
 
@@ -58,6 +59,16 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
     return merged.select(F.inline(F.array(results)))
 
 
+def estimate_distinct(rows: DataFrame, column_sets: Sequence[Sequence[str]]) -> list[int]:
+    """About how many different combinations each set of columns has, null being a value."""
+    names = [f"set_{place}" for place in range(len(column_sets))]
+    hashes = [row_hash(StructType([rows.schema[column] for column in columns])) for columns in column_sets]
+    sketched = _by_task_group(rows.select(hashes).toDF(*names)).agg(
+        *(F.expr(f"hll_sketch_agg({name}, {_DISTINCT_BITS}) AS {name}") for name in names)
+    )
+    return list(sketched.selectExpr(*(f"hll_sketch_estimate(hll_union_agg({n}))" for n in names)).first())
+
+
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The non-null values, as text, that hold at least ``share`` of all rows in each of the columns.
 
@@ -77,7 +88,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         results.append(
             _for_column(name, f"CAST({top} AS ARRAY<STRUCT<value STRING, row_estimate BIGINT>>) AS top")
         )
-    merged = _by_task_group(rows).agg(*map(F.expr, sketches)).selectExpr(*merges)
+    # Merging no frequency sketches is an error; with a constant group an empty table has no merge.
+    merged = _by_task_group(rows).agg(*map(F.expr, sketches)).groupBy(F.lit(True)).agg(*map(F.expr, merges))
     return (
         merged.select("total", F.inline(F.array(results)))
         .selectExpr("total", "column_name", "inline(top)")

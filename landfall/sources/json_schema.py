@@ -64,7 +64,7 @@ class InferredField:
 def describe_fields(deliveries: DataFrame) -> DataFrame:
     """List each resource's fields in first-seen order, with their type and number of values."""
     named = deliveries.where("resource IS NOT NULL").select("record_id", "resource", "payload")
-    census = _census(received_once(named), "count(cell) AS value_count")
+    census = _census(received_once(named))
     in_order = Window.partitionBy("resource").orderBy("first_seen")
     position = (F.row_number().over(in_order) - 1).alias("position")
     return census.select("resource", "field_name", position, "field_type", "value_count")
@@ -90,9 +90,7 @@ def infer_fields_by_resource(
     Only a line per field leaves the cluster, and more than ``MAX_FIELDS`` a resource is an error.
     """
     wanted = deliveries.where(F.col("resource").isin(list(resources)))
-    census = _census(
-        wanted, "IF(count(nested) = count(cell), schema_of_variant_agg(nested), NULL) AS nesting"
-    )
+    census = _census(wanted, with_nesting=True)
     limit = MAX_FIELDS * len(resources)
     found = census.orderBy("first_seen", "field_name").take(limit + 1)
     if len(found) > limit:
@@ -153,18 +151,26 @@ def field_drift(deliveries: DataFrame, period: Column, period_name: str = "perio
     )
 
 
-def _census(deliveries: DataFrame, *measures: str) -> DataFrame:
-    """One row per resource and field. Each task sums up its own records, so little is shuffled."""
+def _census(deliveries: DataFrame, with_nesting: bool = False) -> DataFrame:
+    """One row per resource and field, optionally with the ``nesting`` of its objects and arrays.
+
+    Each task sums up its own scalar values, so only nested ones are shuffled, and only on request.
+    """
     exploded = deliveries.select(
         "resource", "record_id", F.posexplode(cells.parse_object("payload")).alias("place", "key", "cell")
     )
-    typed = exploded.withColumn("value_type", cells.narrowest_type("cell")).selectExpr(
-        "*", "IF(value_type IN ('struct', 'array'), try_parse_json(cell), NULL) AS nested"
+    nested = f"IF({with_nesting} AND value_type IN ('struct', 'array'), cell, NULL) AS nested"
+    tallies = (
+        exploded.withColumn("value_type", cells.narrowest_type("cell"))
+        .groupBy("resource", "key", "place", "value_type", F.expr(nested))
+        .agg(F.expr("min(record_id) AS record_id"), F.expr("count(cell) AS value_count"))
+        .withColumn("parsed", F.when(F.isnotnull("nested"), F.try_parse_json(cells.as_json("nested"))))
     )
-    census = typed.groupBy("resource", "key").agg(
+    census = tallies.groupBy("resource", "key").agg(
         F.expr("min(struct(record_id, place)) AS first_seen"),
         F.expr("array_sort(collect_set(value_type)) AS value_types"),
-        *map(F.expr, measures),
+        F.expr("sum(value_count) AS value_count"),
+        F.expr("IF(count(parsed) = count(nested), schema_of_variant_agg(parsed), NULL) AS nesting"),
     )
     return census.withColumns({"field_name": cells.field_name("key"), "field_type": F.expr(_COMMON_TYPE)})
 

@@ -13,13 +13,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from landfall.errors import LandfallError
-from landfall.sources.json_records import (
-    FIELDS,
-    NOT_A_RECORD,
-    UNKNOWN_RESOURCE,
-    received_once,
-    with_fields,
-)
+from landfall.functions.columns import evaluated_once
+from landfall.functions.json_cells import is_object
+from landfall.sources.json_records import NOT_A_RECORD, UNKNOWN_RESOURCE, received_once
 from landfall.sources.json_schema import InferredField, infer_fields_by_resource
 from landfall.sources.json_typing import typed_table
 from landfall.sources.model import Resource, Source
@@ -55,8 +51,8 @@ def declared_resources(declarations: DataFrame) -> list[Row]:
 def route(deliveries: DataFrame, resources: Sequence[str]) -> DataFrame:
     """Add either the ``table_name`` that a delivery is loaded into or the ``problem`` with it."""
     known = F.ifnull(F.col("resource").isin(list(resources)), F.lit(False))
-    problem = F.when(~known, UNKNOWN_RESOURCE).when(F.isnull(FIELDS), NOT_A_RECORD)
-    judged = with_fields(deliveries).withColumn("problem", problem).drop(FIELDS)
+    problem = F.when(~known, UNKNOWN_RESOURCE).when(~is_object("payload"), NOT_A_RECORD)
+    judged = deliveries.withColumn("problem", evaluated_once(problem))
     return judged.withColumn("table_name", F.expr("IF(problem IS NULL, resource, NULL)"))
 
 

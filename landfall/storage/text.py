@@ -17,6 +17,8 @@ _QUOTED_FORM = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    # Left at its default, this is the NUL character, which is then dropped next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": "",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
