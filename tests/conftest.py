@@ -9,18 +9,22 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import awkward_shop, write_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its time zone has daylight saving, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -38,3 +42,19 @@ def data_dir() -> Path:
 def root(tmp_path: Path) -> str:
     """A storage location that doesn't exist yet."""
     return str(tmp_path / "lake")
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables full of nulls, repeats, extremes and malformed text."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_shop())
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def folder(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Each of the three sets of tables that every job is tried on."""
+    if request.param == "sample":
+        return str(request.getfixturevalue("data_dir") / "sf0.01")
+    if request.param == "awkward":
+        return request.getfixturevalue("awkward_folder")
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

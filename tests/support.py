@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -53,6 +54,15 @@ def query(folder: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def real_date(text: str | None) -> datetime.date | None:
+    """The date that a text is exactly the ISO form of, if any."""
+    try:
+        date = datetime.date.fromisoformat(text or "")
+    except ValueError:
+        return None
+    return date if date.isoformat() == text else None
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would run, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
