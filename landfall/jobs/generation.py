@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions import dates, seeded
-from landfall.functions.columns import count_rows, sum_or_zero
+from landfall.functions.columns import sum_or_zero
 from landfall.jobs.tables import KEY, publish, read_table
 from landfall.operators.numbering import number_rows
 from landfall.operators.sampling import sample_by_key
 from landfall.sources import records
 from landfall.sources.model import Resource, Source
-from landfall.sources.synthetic import DEMO_CUSTOMERS, generate_linked, generate_lookalike, generate_purchases
+from landfall.sources.synthetic import generate_linked, generate_lookalike, generate_purchases
 
 MAX_DELAY_DAYS = 13
 TRIAL_ONE_IN = 10
 
+PACKING = (
+    {"quantity": 1, "packing": "envelope"},
+    {"quantity": 2, "packing": "box"},
+    {"quantity": 3, "packing": "box"},
+    {"quantity": 4, "packing": "crate", "surcharge": 2},
+    {"quantity": 5, "packing": "crate", "surcharge": 2.5},
+)
+
 
 def generate_table(spark: SparkSession, folder: str) -> DataFrame:
     """Generate as many uniform purchases as the shop has real ones, the same on any cluster."""
@@ -59,12 +67,13 @@ def seeded_date_offset(spark: SparkSession, folder: str) -> DataFrame:
     return delayed.withColumn("delivery_date", dates.date_text(delivery))
 
 
-def seeded_int(spark: SparkSession, folder: str) -> DataFrame:
-    """Count how often the generator draws each integer, to show that it is even up to both bounds."""
-    drawn = generate_table(spark, folder).unpivot(
-        [], ["customer_id", "inventory_id", "quantity"], "column_name", "value"
+def seeded_int(spark: SparkSession, folder: str, groups: int = 10) -> DataFrame:
+    """Deal buyers into repeatable trial groups, numbered from 1, and show how evenly they fall."""
+    group = seeded.seeded_int(seeded.DEFAULT_SEED, "trial_group", "customer_id", 1, groups)
+    per_buyer = read_table(spark, folder, "purchases").groupBy("customer_id").count()
+    return per_buyer.groupBy(group.alias("trial_group")).agg(
+        F.count("customer_id").alias("buyers"), F.sum("count").alias("purchase_count")
     )
-    return drawn.groupBy("column_name", "value").agg(count_rows().alias("row_count"))
 
 
 def date_offset(spark: SparkSession, folder: str, weeks: int = 52) -> DataFrame:
@@ -83,10 +92,10 @@ def date_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def records_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the generated purchases of each literal demo customer, and of the ids that have no record."""
-    counts = generate_table(spark, folder).groupBy(F.col("customer_id").alias("id"))
-    customers = records.records_table(spark, DEMO_CUSTOMERS)
-    return customers.join(counts.agg(count_rows().alias("purchase_count")), "id", "full").fillna(0)
+    """Count purchases by the packing that a hand-kept list of records gives their quantity, if any."""
+    per_quantity = read_table(spark, folder, "purchases").groupBy("quantity").count()
+    packed = per_quantity.join(records.records_table(spark, PACKING), "quantity", "left")
+    return packed.groupBy("packing", "surcharge").agg(F.sum("count").alias("purchase_count"))
 
 
 def sample_linked_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,7 @@
-WITH counts AS (
-    SELECT 1 + ('0x' || left(md5('42:customer_id:' || n), 15))::BIGINT % 10 AS id, count(*) AS purchase_count
-    FROM (SELECT row_number() OVER () AS n FROM purchases)
-    GROUP BY ALL
-),
-demo(id, name, city) AS (
-    VALUES (1::BIGINT, 'Imani', 'Mombasa'), (2, 'Jonas', 'Tromsø'), (3, 'Keiko', 'Valparaíso')
-)
-SELECT id, name, city, coalesce(purchase_count, 0) AS purchase_count
-FROM demo FULL JOIN counts USING (id)
+SELECT CASE WHEN quantity = 1 THEN 'envelope'
+            WHEN quantity IN (2, 3) THEN 'box'
+            WHEN quantity IN (4, 5) THEN 'crate' END AS packing,
+       (CASE quantity WHEN 4 THEN 2 WHEN 5 THEN 2.5 END)::DOUBLE AS surcharge,
+       count(*) AS purchase_count
+FROM purchases
+GROUP BY ALL

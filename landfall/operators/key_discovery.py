@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from landfall.operators.sketches import estimate_distinct
 from landfall.session import small_frame, union_all
 
 NEAR_KEY_SHARE = Fraction(99, 100)
-SETS_PER_JOB = 16
+SETS_PER_JOB = 32
 
 # Some 17 standard errors of the sketch, so that it never rules a real key out.
 SKETCH_MARGIN = 0.1
@@ -26,62 +26,85 @@ ColumnSet = tuple[str, ...]
 def discover_keys(rows: DataFrame, share: Fraction = NEAR_KEY_SHARE) -> DataFrame:
     """The minimal column sets whose distinct values make up ``share`` of the table's distinct rows.
 
-    Counts are exact, and null is a value. Sets are tried from small to large, and none at all if the
-    columns that aren't keys alone fail even together. An exact count shuffles a set's values, so it is
-    spared for a set that holds a smaller key, whose columns have too few values between them, or that
-    a sketch shows to fall far short.
+    Counts are exact, and null is a value. An exact count shuffles a set's values, so sets are first
+    sketched, many in one scan, and only those that come near a key are counted. The sets to try can
+    double with each column, so give a wide table only its likely columns.
     """
-    schema = "key_columns string, distinct_values bigint, distinct_rows bigint"
-    columns = tuple(rows.columns)
-    singles = [(name,) for name in columns]
-    counts = _count_distinct(rows, [columns, *singles])
-    distinct_rows = counts[columns]
-    if distinct_rows == 0:
-        return small_frame(rows.sparkSession, [], schema)
-
-    needed = share * distinct_rows
-    keys = [single for single in singles if counts[single] >= needed]
-    others = tuple(name for name in columns if (name,) not in keys)
-
-    def near_keys(candidates: Sequence[ColumnSet]) -> list[ColumnSet]:
-        possible = [names for names in candidates if math.prod(counts[(n,)] for n in names) >= needed]
-        counts.update(_count_distinct(rows, _within_reach(rows, set(possible) - set(counts), needed)))
-        return [names for names in possible if counts.get(names, 0) >= needed]
-
-    if len(others) > 1 and near_keys([others]):
-        for size in range(2, len(others) + 1):
-            candidates = [
+    search = _Search(rows, share)
+    found = [(",".join(key), search.counts[key], search.counts[search.columns]) for key in search.run()]
+    return small_frame(
+        rows.sparkSession, found, "key_columns string, distinct_values bigint, distinct_rows bigint"
+    )
+
+
+class _Search:
+    """What is known about the number of distinct values of each column set, and what to learn next."""
+
+    def __init__(self, rows: DataFrame, share: Fraction):
+        self.rows = rows
+        self.share = share
+        self.columns = tuple(rows.columns)
+        self.estimates: dict[ColumnSet, int] = {}
+        self.counts: dict[ColumnSet, int] = {}
+
+    def run(self) -> list[ColumnSet]:
+        """Sketch and count until every candidate is ruled out or exactly known."""
+        self._sketch([self.columns, *combinations(self.columns, 1)])
+        if self.estimates[self.columns] == 0:
+            return []
+        while True:
+            wanted = chain([self._no_keys_alone()], self._candidates())
+            unseen = (names for names in wanted if names and names not in self.estimates)
+            if batch := list(dict.fromkeys(islice(unseen, SETS_PER_JOB))):
+                self._sketch(batch)
+                continue
+            near = [names for names in self._candidates() if self._within_reach(self._size(names))]
+            uncounted = [names for names in dict.fromkeys([self.columns, *near]) if names not in self.counts]
+            if not uncounted:
+                return [names for names in near if self._seems_key(names)]
+            self._count(uncounted[:SETS_PER_JOB])
+
+    def _candidates(self) -> Iterator[ColumnSet]:
+        """From small to large, the sets with no seeming key inside and enough values to make one."""
+        keys: list[set[str]] = []
+        for size in range(1, len(self.columns) + 1):
+            level = [
                 names
-                for names in combinations(others, size)
-                if not any(set(key).issubset(names) for key in keys)
+                for names in combinations(self.columns, size)
+                if not any(key.issubset(names) for key in keys)
             ]
-            if not candidates:
-                break
-            keys += near_keys(candidates)
-    found = [(",".join(key), counts[key], distinct_rows) for key in keys]
-    return small_frame(rows.sparkSession, found, schema)
+            if not level:
+                return
+            keys += [set(names) for names in level if self._seems_key(names)]
+            yield from (names for names in level if self._within_reach(self._ceiling(names)))
+            rest = self._no_keys_alone()
+            if rest in self.estimates and not self._within_reach(self._size(rest)):
+                return
 
+    def _no_keys_alone(self) -> ColumnSet:
+        """If these columns fail even together, no key has more than one column."""
+        return tuple(name for name in self.columns if not self._seems_key((name,)))
 
-def _within_reach(rows: DataFrame, column_sets: set[ColumnSet], needed: Fraction) -> list[ColumnSet]:
-    return [
-        names
-        for batch in _batches(sorted(column_sets))
-        for names, estimate in zip(batch, estimate_distinct(rows, batch), strict=True)
-        if estimate >= (1 - SKETCH_MARGIN) * needed
-    ]
+    def _size(self, names: ColumnSet) -> int:
+        return self.counts.get(names, self.estimates.get(names, 0))
 
+    def _ceiling(self, names: ColumnSet) -> int:
+        return math.prod(self._size((name,)) for name in names)
 
-def _batches(column_sets: list[ColumnSet]) -> list[list[ColumnSet]]:
-    return [column_sets[start : start + SETS_PER_JOB] for start in range(0, len(column_sets), SETS_PER_JOB)]
+    def _seems_key(self, names: ColumnSet) -> bool:
+        return self._size(names) >= self.share * self._size(self.columns)
 
+    def _within_reach(self, size: int) -> bool:
+        return size >= (1 - SKETCH_MARGIN) * self.share * self._size(self.columns)
 
-def _count_distinct(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
-    """Each set scans only its own columns, and several sets share a job."""
-    counts = dict.fromkeys(column_sets, 0)
-    for batch in _batches(list(counts)):
+    def _sketch(self, column_sets: Sequence[ColumnSet]) -> None:
+        self.estimates.update(zip(column_sets, estimate_distinct(self.rows, column_sets), strict=True))
+
+    def _count(self, column_sets: Sequence[ColumnSet]) -> None:
+        """Each set scans only its own columns."""
         values = union_all(
-            rows.select(quoted_all(names)).distinct().select(F.lit(number).alias("set_no"))
-            for number, names in enumerate(batch)
+            self.rows.select(quoted_all(names)).distinct().select(F.lit(number).alias("set_no"))
+            for number, names in enumerate(column_sets)
         )
-        counts.update((batch[number], count) for number, count in values.groupBy("set_no").count().collect())
-    return counts
+        for number, count in values.groupBy("set_no").count().collect():
+            self.counts[column_sets[number]] = count

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import json_cells as cells
 from landfall.functions.columns import any_null, count_rows, quoted, quoted_all, same_key
 from landfall.operators.series import Series
+from landfall.operators.skew import hot_key_condition
+from landfall.session import small_frame
 from landfall.sources.json_records import FIELDS, only_records, received_once
+from landfall.sources.json_source import declared_keys
 from landfall.sources.model import Screened
-from landfall.storage.scratch import stage
 
 NULL_KEY = "null_key"
 DUPLICATE = "duplicate"
@@ -33,14 +35,17 @@ def faulty_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def key_conflicts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """:func:`faulty_keys` with ``distinct_rows``: 1 for mere repeats, more for a conflict."""
-    _, suspects = _split_by_key_health(rows, key)
+    """:func:`faulty_keys` with ``distinct_rows``: 1 for mere repeats, more for a conflict.
+
+    Rows are spread by all their values and only counts meet per key, so a hot key costs nothing extra.
+    """
     counts = (
-        _with_copies(suspects)
+        _with_copies(rows)
         .groupBy(quoted_all(key))
         .agg(F.expr("sum(copies) AS row_count"), count_rows().alias("distinct_rows"))
     )
-    return counts.select(*quoted_all(key), key_problem(key).alias("problem"), "row_count", "distinct_rows")
+    judged = counts.select(*quoted_all(key), key_problem(key).alias("problem"), "row_count", "distinct_rows")
+    return judged.where("problem IS NOT NULL")
 
 
 def key_totals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -59,15 +64,23 @@ def enforce_key(rows: DataFrame, key: Sequence[str]) -> Screened:
 
     Nothing tells which of two conflicting rows is right, so neither is accepted. Each distinct row
     carries its number of ``copies`` and its ``outcome`` as evidence.
+
+    Ordinary keys take a single shuffle. The rows of hot keys stay spread over all tasks, and the few
+    counts of those keys are broadcast to them.
     """
-    sound, suspects = _split_by_key_health(rows, key)
-    distinct = _with_copies(suspects)
-    rivals = distinct.groupBy(quoted_all(key)).agg(count_rows().alias("_rows")).where("_rows > 1")
-    joined = distinct.alias("row").join(rivals.alias("rivals"), same_key("row", "rivals", key), "left")
-    outcome = F.when(any_null(key), NULL_KEY).when(F.isnotnull("_rows"), CONFLICT).otherwise(PUBLISHED)
-    judged = joined.select("row.*", "_rows").withColumn("outcome", outcome).drop("_rows")
-    passed = sound.withColumns({"copies": F.expr("1L"), "outcome": F.lit(PUBLISHED)})
-    return Screened(passed.unionByName(judged), F.col("outcome") == PUBLISHED, ["copies", "outcome"])
+    names = quoted_all(key)
+    is_hot = hot_key_condition(rows, names)
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    distinct = _with_copies(ordinary.repartition(*names)).withColumn(
+        "_rivals", count_rows().over(Window.partitionBy(names))
+    )
+    if is_hot is not None:
+        hot = _with_copies(rows.where(is_hot)).alias("hot")
+        counts = F.broadcast(hot.groupBy(names).agg(count_rows().alias("_rivals"))).alias("counts")
+        distinct = distinct.unionByName(hot.join(counts, same_key("hot", "counts", key)).select("hot.*", "_rivals"))
+    outcome = F.when(any_null(key), NULL_KEY).when(F.expr("_rivals > 1"), CONFLICT).otherwise(PUBLISHED)
+    judged = distinct.withColumn("outcome", outcome).drop("_rivals")
+    return Screened(judged, F.col("outcome") == PUBLISHED, ["copies", "outcome"])
 
 
 def check_declared_keys(deliveries: DataFrame, declarations: DataFrame) -> DataFrame:
@@ -76,11 +89,12 @@ def check_declared_keys(deliveries: DataFrame, declarations: DataFrame) -> DataF
     This works on untyped records, before any load. Key values are equal if they are of one JSON kind
     and value. A resource that declares no key has no key faults.
     """
-    keys = declarations.selectExpr("resource", "array_compact(ifnull(primary_key, array())) AS key_fields")
+    declared = declared_keys(declarations).items()
+    keys = small_frame(deliveries.sparkSession, declared, "resource string, key_fields array<string>")
     received = received_once(deliveries.select("record_id", "resource", "payload"))
     key = F.transform("key_fields", lambda name: cells.field(FIELDS, name))
     per_key = (
-        only_records(received.join(keys, "resource"))
+        only_records(received.join(F.broadcast(keys), "resource"))
         .groupBy("resource", F.transform(key, cells.canonical).alias("key"))
         .agg(count_rows().alias("records"))
         .selectExpr("*", "exists(key, part -> part IS NULL) AS is_null")
@@ -140,18 +154,6 @@ def orphans(
     return used.join(known, "missing_id", "left_anti")
 
 
-def _split_by_key_health(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows that have a sound key to themselves, and all others.
-
-    Faults are usually few. Staging them lets Spark see that and broadcast them, so that whole rows
-    are shuffled only for faulty keys. If they are many, it joins by shuffle and splits hot keys.
-    """
-    faulty = stage(faulty_keys(rows, key).select(quoted_all(key))).alias("faulty")
-    has_fault = same_key("row", "faulty", key)
-    rows = rows.alias("row")
-    return rows.join(faulty, has_fault, "left_anti"), rows.join(faulty, has_fault, "left_semi")
-
-
 def _with_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(quoted_all(rows.columns)).agg(count_rows().alias("copies"))
 

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import count_rows, same_key
+from landfall.functions.columns import count_rows, quoted_all
 from landfall.functions.run_ids import started_at
 from landfall.operators.manifests import run_totals
 from landfall.operators.runs import SUCCEEDED
+from landfall.storage.scratch import stage_for_join
 
 # A quantile is off by at most one part in this many of the runs.
 QUANTILE_ACCURACY = 2000
@@ -64,6 +65,9 @@ def fit_run_times(sized: DataFrame) -> DataFrame:
 
 
 def predict_run_times(model: DataFrame, loads: DataFrame) -> DataFrame:
-    """Add ``predicted_seconds`` to loads of a ``runtime`` and ``total_bytes``; null for a new runtime."""
-    joined = loads.alias("load").join(model.alias("model"), same_key("load", "model", ["runtime"]), "left")
-    return joined.selectExpr("load.*", "fixed_seconds + seconds_per_byte * total_bytes AS predicted_seconds")
+    """Add ``predicted_seconds`` to loads of a ``runtime`` and ``total_bytes``; null for a new runtime.
+
+    Runtimes are few, so the model goes to the loads instead of the loads being shuffled by runtime.
+    """
+    predicted = "fixed_seconds + seconds_per_byte * total_bytes AS predicted_seconds"
+    return loads.join(stage_for_join(model), "runtime", "left").selectExpr(*quoted_all(loads.columns), predicted)

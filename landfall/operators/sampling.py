@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import count_rows, quoted, quoted_all, same_key
 from landfall.functions.fingerprint import row_hash
 from landfall.functions.seeded import DEFAULT_SEED, seeded_hash
-from landfall.storage.scratch import stage
+from landfall.storage.scratch import stage_for_join
 
 BUCKETS = 2048
 
@@ -35,7 +35,7 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = DEFAULT
     hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed), row_hash(rows.schema)))
     bucketed = hashed.withColumn("_bucket", F.pmod("_hash", F.lit(BUCKETS)))
     sizes = bucketed.groupBy(name, "_bucket").agg(count_rows().alias("_copies"))
-    places = stage(
+    places = stage_for_join(
         _draw(sizes, [name], F.xxhash64(F.lit(seed), name, "_bucket"), size).selectExpr(
             name, "_bucket", "_draw AS row_no", "_copy AS _draw"
         )

@@ -15,10 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import ColumnOrName
-from landfall.operators.sketches import frequent_values
-from landfall.session import shuffle_partitions, union_all
-
-MIN_LONG_SERIES = 20_000
+from landfall.operators.skew import hot_key_condition
+from landfall.session import union_all
 
 _SLICE = "_slice"
 
@@ -36,20 +34,14 @@ class Series:
     def of(
         cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
     ) -> Series:
-        """Slice the series that have ``MIN_LONG_SERIES`` rows or more and exceed one task's fair share.
+        """Slice the series of hot keys, which takes one scan of the key columns.
 
-        They are found by a sketch in one scan, and can't much outnumber the tasks. ``sized_by`` may
-        name a DataFrame with about the same keys that is cheaper to scan, such as the raw input.
-        The choice of series affects only speed, never the result.
+        ``sized_by`` may name a DataFrame with about the same keys that is cheaper to scan, such as the
+        raw input.
         """
-        key_hash = F.xxhash64(*key)
-        hashes = (rows if sized_by is None else sized_by).select(key_hash.alias("key_hash"))
-        fair_share = 1 / max(shuffle_partitions(rows.sparkSession), 8)
-        frequent = frequent_values(hashes, ["key_hash"], fair_share).collect()
-        long_keys = [int(row.value) for row in frequent if row.row_estimate >= MIN_LONG_SERIES]
-        if not long_keys:
+        is_long = hot_key_condition(rows if sized_by is None else sized_by, key)
+        if is_long is None:
             return cls(key, order, rows, None)
-        is_long = key_hash.isin(long_keys)
         return replace(cls.of_long(rows.where(is_long), key, order), short=rows.where(~is_long))
 
     @classmethod

@@ -78,10 +78,7 @@ def split_batches(batches: DataFrame, schema: StructType | str) -> Screened:
     elements = parsed.select(
         "batch_id", "unreadable", F.posexplode_outer("elements").alias("record_no", "element")
     )
-    # One batch may hold a large share of all records, so its elements are dealt out before typing.
-    records = elements.repartition("batch_id", "record_no").withColumn(
-        FIELDS, evaluated_once(cells.as_object("element"))
-    )
+    records = elements.withColumn(FIELDS, evaluated_once(cells.as_object("element")))
     bad_batch, bad_element = F.isnull("record_no"), F.isnull(FIELDS)
     rows = records.select(
         "batch_id",

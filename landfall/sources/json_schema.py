@@ -24,6 +24,7 @@ from landfall.errors import TooManyFieldsError
 from landfall.functions import json_cells as cells
 from landfall.functions.columns import quoted
 from landfall.sources.json_records import FIELDS, only_records, received_once
+from landfall.storage.scratch import stage
 
 MAX_FIELDS = 10_000
 MAX_NESTING = 64
@@ -105,8 +106,8 @@ def infer_fields_by_resource(
 def field_drift(deliveries: DataFrame, period: Column, period_name: str = "period") -> DataFrame:
     """List the fields whose kinds of value differ from those in the resource's previous period.
 
-    ``period`` must sort by time; rows where it is null are left out. The records are reduced to
-    their distinct fields and kinds before the only large shuffle.
+    ``period`` must sort by time; rows where it is null are left out. The records are read once,
+    and each task passes on only the distinct fields and kinds that it saw.
     """
     dated = deliveries.select("resource", period.alias("period"), "payload").dropna(
         subset=["resource", "period"]
@@ -116,9 +117,8 @@ def field_drift(deliveries: DataFrame, period: Column, period_name: str = "perio
         "resource", "period", F.explode_outer(FIELDS).alias("key", "cell")
     )
     seen = exploded.select("resource", "period", "key", cells.kind("cell").alias("kind")).distinct()
-    kinds = seen.groupBy("resource", "period", "key").agg(
-        F.expr("nullif(array_join(array_sort(collect_set(kind)), ','), '') AS kinds")
-    )
+    joined_kinds = F.expr("nullif(array_join(array_sort(collect_set(kind)), ','), '') AS kinds")
+    kinds = stage(seen.groupBy("resource", "period", "key").agg(joined_kinds))
     in_order = Window.partitionBy("resource").orderBy("period")
     periods = (
         kinds.select("resource", "period")

@@ -6,7 +6,7 @@ place in publish order and the names of its key fields.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -40,17 +40,20 @@ class JsonSource:
     fields: dict[str, list[InferredField]]
 
 
-def declared_resources(declarations: DataFrame) -> list[Row]:
-    """The declarations whose name is safe for a table, in publish order."""
+def declared_keys(declarations: DataFrame) -> dict[str, list[str]]:
+    """Each declared resource's key fields, in publish order. Refuses over ``MAX_RESOURCES`` of them."""
     declared = declarations.orderBy("position", "resource").take(MAX_RESOURCES + 1)
     if len(declared) > MAX_RESOURCES:
         raise LandfallError(f"a source can declare at most {MAX_RESOURCES} resources")
-    return [row for row in declared if is_safe_name(row.resource)]
+    return {row.resource: [name for name in row.primary_key or () if name is not None] for row in declared}
 
 
-def route(deliveries: DataFrame, resources: Sequence[str]) -> DataFrame:
-    """Add either the ``table_name`` that a delivery is loaded into or the ``problem`` with it."""
-    known = F.ifnull(F.col("resource").isin(list(resources)), F.lit(False))
+def route(deliveries: DataFrame, resources: Iterable[str]) -> DataFrame:
+    """Add either the ``table_name`` that a delivery is loaded into or the ``problem`` with it.
+
+    A resource whose name isn't safe for a table counts as unknown even if it is among ``resources``.
+    """
+    known = F.ifnull(F.col("resource").isin(list(filter(is_safe_name, resources))), F.lit(False))
     problem = F.when(~known, UNKNOWN_RESOURCE).when(~is_object("payload"), NOT_A_RECORD)
     judged = deliveries.withColumn("problem", evaluated_once(problem))
     return judged.withColumn("table_name", F.expr("IF(problem IS NULL, resource, NULL)"))
@@ -61,16 +64,13 @@ def json_source(deliveries: DataFrame, declarations: DataFrame) -> JsonSource:
 
     The deliveries are staged in one folder per table, so each table later reads only its own.
     """
-    declared = declared_resources(declarations)
-    names = [row.resource for row in declared]
-    routed = stage(route(received_once(deliveries), names), partition_by="table_name")
-    fields = infer_fields_by_resource(routed.where("table_name IS NOT NULL"), names)
+    keys = declared_keys(declarations)
+    routed = stage(route(received_once(deliveries), keys), partition_by="table_name")
+    fields = infer_fields_by_resource(routed.where("table_name IS NOT NULL"), list(keys))
 
-    def resource(name: str, key: Sequence[str | None] | None) -> Resource:
+    def resource(name: str) -> Resource:
         records = routed.where(F.col("table_name") == name)
-        primary_key = [part for part in key or () if part is not None]
-        return Resource(name, lambda spark: typed_table(records, fields[name]), primary_key)
+        return Resource(name, lambda spark: typed_table(records, fields[name]), keys[name])
 
-    resources = [resource(row.resource, row.primary_key) for row in declared if row.resource in fields]
     rejects = routed.where("table_name IS NULL").drop("table_name")
-    return JsonSource(Source(resources, rejects), routed, fields)
+    return JsonSource(Source([resource(name) for name in keys if name in fields], rejects), routed, fields)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import islice
@@ -23,6 +24,7 @@ Record = Mapping[str, Any]
 ShardGenerator = Callable[[int], Iterable[Sequence[Record]]]
 
 ARROW_BATCH_ROWS = 4096
+MAX_SHARDS_PER_TASK = 1000
 
 # Tasks receive this module's helpers with their code, so executors needn't have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -62,10 +64,11 @@ def sharded_records(
         shards: How many shards there are.
         schema: The table's columns; a field outside them is an error. Without a schema the records
             are generated at once, kept in shared storage, and typed from all their values.
-        tasks: How many tasks share the shards. By default, one for each core of the cluster.
+        tasks: How many tasks share the shards. By default one for each core of the cluster, or more if a
+            task would get over ``MAX_SHARDS_PER_TASK``.
     """
-    tasks = max(1, min(shards, tasks or spark.sparkContext.defaultParallelism))
-    shard_numbers = spark.range(0, shards, numPartitions=tasks)
+    tasks = tasks or max(spark.sparkContext.defaultParallelism, math.ceil(shards / MAX_SHARDS_PER_TASK))
+    shard_numbers = spark.range(0, shards, numPartitions=max(1, min(shards, tasks)))
     if schema is None:
         lines = shard_numbers.mapInArrow(
             lambda numbers: map(_json_lines, _generated(generate, numbers)),

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from landfall.functions.columns import count_rows, quoted, quoted_all
 from landfall.functions.dates import date_text
@@ -18,7 +19,7 @@ from landfall.operators.series import Series
 from landfall.session import map_concurrently
 from landfall.sources.model import Resource, Source
 from landfall.sources.records import records_table
-from landfall.storage.scratch import stage
+from landfall.storage.scratch import MAX_BROADCAST_ROWS, stage
 
 ROWS_PER_TASK = 10_000_000
 _BLOCKS_PER_RUN = 4096
@@ -79,7 +80,7 @@ def generate_linked(
 
     ``parents`` maps each column to generate to a one-column DataFrame of the keys it may take. Every
     distinct non-null key is equally likely; with none, the column is null. The keys are numbered
-    and a row joins on the number it draws, so the join is evenly spread however many there are.
+    and a row joins on the number it draws. Few numeric keys are broadcast; many spread the join evenly.
     """
 
     def number_keys(name: str) -> Numbered:
@@ -89,7 +90,8 @@ def generate_linked(
     rows = sequence_table(spark, size)
     for name, keys in zip(parents, map_concurrently(spark, number_keys, parents), strict=True):
         drawn = rows.withColumn("_draw", seeded_hash(seed, name, "id") % max(keys.count, 1))
-        rows = drawn.join(keys.rows, "_draw", "left").drop("_draw")
+        is_small = keys.count <= MAX_BROADCAST_ROWS and isinstance(keys.rows.schema[name].dataType, NumericType)
+        rows = drawn.join(F.broadcast(keys.rows) if is_small else keys.rows, "_draw", "left").drop("_draw")
     return rows
 
 

@@ -6,12 +6,17 @@ import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.errors import LandfallError
 from landfall.storage import files
+from landfall.storage.parquet import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 8 * 2**20
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path under ``spark.checkpoint.dir``, which every executor can reach."""
@@ -30,6 +35,14 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def stage_for_join(rows: DataFrame) -> DataFrame:
+    """:func:`stage` the side of a join that should be small, and broadcast it if it turns out to be."""
+    spark = rows.sparkSession
+    stored = write_parquet(rows, scratch_folder(spark))
+    is_small = stored.row_count <= MAX_BROADCAST_ROWS and stored.size_bytes <= MAX_BROADCAST_BYTES
+    return F.broadcast(stored.read(spark)) if is_small else stored.read(spark)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

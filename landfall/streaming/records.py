@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import sum_or_zero
-from landfall.sources.json_source import declared_resources, route
+from landfall.sources.json_source import declared_keys, route
+from landfall.streaming.copies import first_arrivals
 from landfall.streaming.runtime import Stream, checkpointed, keep_current
 
 # No resource can have this folder, since no table name has a hyphen.
@@ -18,8 +19,7 @@ def load_records(deliveries: DataFrame, declarations: DataFrame, folder: str) ->
 
     State remembers the record ids seen, and the file sink commits a batch's files all at once.
     """
-    resources = [row.resource for row in declared_resources(declarations)]
-    routed = route(deliveries.dropDuplicates(["record_id"]), resources)
+    routed = route(first_arrivals(deliveries, ["record_id"]), declared_keys(declarations))
     filed = routed.withColumn("folder", F.ifnull("table_name", F.lit(QUARANTINE_FOLDER)))
     location = f"{folder}/records"
     writer = checkpointed(filed, folder).format("parquet").partitionBy("folder").option("path", location)
@@ -40,7 +40,7 @@ def record_volume(deliveries: DataFrame, folder: str) -> Stream:
         F.octet_length("payload").alias("size"),
     )
     every = sized.selectExpr("*", "false AS is_record")
-    firsts = sized.dropDuplicates(["record_id"]).selectExpr("*", "true AS is_record")
+    firsts = first_arrivals(sized, ["record_id"]).selectExpr("*", "true AS is_record")
     hourly = (
         every.unionByName(firsts)
         .groupBy("resource", "hour_start")

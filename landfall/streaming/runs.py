@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import sum_or_zero
+from landfall.streaming.copies import first_arrivals
 from landfall.streaming.runtime import Stream, keep_current
 
 # Distinct positions are exactly 0 to n - 1 if the least is 0 and the greatest n - 1.
@@ -23,7 +24,7 @@ def run_progress(runs: DataFrame, manifests: DataFrame, folder: str) -> Stream:
     Both streams feed one aggregate instead of a join, so either may come first by any delay.
     """
     entries = manifests.select("run_id", "position", "row_count", "published_at")
-    events = entries.dropDuplicates(["run_id", "position"]).unionByName(
+    events = first_arrivals(entries, ["run_id", "position"]).unionByName(
         runs.select("run_id", "exit_code"), allowMissingColumns=True
     )
     progress = events.groupBy("run_id").agg(

@@ -186,3 +186,8 @@ def test_discovered_keys_match_trying_every_set(spark, spreads):
 
     table = small_frame(spark, rows * 2, ", ".join(f"{name} int" for name in names))
     assert_same_rows(discover_keys(table), expected.values())
+
+
+def test_the_search_ends_early_where_only_one_column_identifies_rows(spark):
+    wide = spark.range(500).selectExpr("id", *(f"(id + {number}) % 20 AS c{number}" for number in range(30)))
+    assert_same_rows(discover_keys(wide), [("id", 500, 500)])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.jobs import all_jobs, specification
-from landfall.operators import series
+from landfall.operators import skew
 from landfall.operators.keys import key_gaps
 from landfall.operators.numbering import number_rows
 from landfall.operators.series import Series
@@ -19,7 +19,7 @@ from tests.support import assert_same_rows, assert_same_table, query, settings
 @pytest.fixture(autouse=True)
 def many_small_slices(spark, monkeypatch):
     """Make small inputs take the paths of large ones."""
-    monkeypatch.setattr(series, "MIN_LONG_SERIES", 1)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
     with settings(
         spark, {"spark.sql.shuffle.partitions": "17", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     ):
@@ -58,6 +58,7 @@ def test_a_hot_key_is_shared_among_tasks_and_others_are_left_alone(spark):
         "changes_per_run",
         "row_count_anomalies",
         "schema_changes",
+        "load_unique_keys",
         "sequence_key",
         "generate_linked_purchases",
     ],
