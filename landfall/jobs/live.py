@@ -9,14 +9,13 @@ from landfall.jobs.tables import KEY, read_table, stream_table
 from landfall.storage.scratch import scratch_folder
 from landfall.streaming.records import load_records, record_volume
 from landfall.streaming.runs import run_progress
-from landfall.streaming.runtime import streaming_session
 from landfall.streaming.tables import merge_changes, watch_key
 from landfall.streaming.verify import reconcile
 
 
 def stream_load_records(spark: SparkSession, folder: str) -> DataFrame:
     """File each arriving record exactly once, and show where it went."""
-    (deliveries,) = _streams(spark, folder, "raw_records")
+    deliveries = stream_table(spark, folder, "raw_records")
     stream = load_records(deliveries, read_table(spark, folder, "source_resources"), scratch_folder(spark))
     payload_bytes = F.octet_length("payload").cast("bigint").alias("payload_bytes")
     return stream.catch_up().select("record_id", "table_name", "problem", "emitted_at", payload_bytes)
@@ -24,34 +23,29 @@ def stream_load_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_merge_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Keep customers current while the rows of runs arrive in any order."""
-    (changes,) = _streams(spark, folder, "customer_loads")
+    changes = stream_table(spark, folder, "customer_loads")
     return merge_changes(changes, KEY, scratch_folder(spark)).catch_up()
 
 
 def stream_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Watch the ids of arriving purchases for nulls, repeats and conflicts."""
-    (purchases,) = _streams(spark, folder, "purchases")
+    purchases = stream_table(spark, folder, "purchases")
     return watch_key(purchases, KEY, scratch_folder(spark)).catch_up()
 
 
 def stream_record_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor how much each resource sends per hour, and how much of it is sent again."""
-    (deliveries,) = _streams(spark, folder, "raw_records")
+    deliveries = stream_table(spark, folder, "raw_records")
     return record_volume(deliveries, scratch_folder(spark)).catch_up()
 
 
 def stream_verify_load(spark: SparkSession, folder: str) -> DataFrame:
     """Reconcile purchases with their landed copy, date by date, while the load is still running."""
-    source, landed = _streams(spark, folder, "purchases", "landed_purchases")
+    source, landed = stream_table(spark, folder, "purchases"), stream_table(spark, folder, "landed_purchases")
     return reconcile(source, landed, ["date"], scratch_folder(spark)).catch_up()
 
 
 def stream_run_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Show how far each run has come, and whether it ended with all its tables."""
-    runs, manifests = _streams(spark, folder, "load_runs", "load_manifests")
+    runs, manifests = stream_table(spark, folder, "load_runs"), stream_table(spark, folder, "load_manifests")
     return run_progress(runs, manifests, scratch_folder(spark)).catch_up()
-
-
-def _streams(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    session = streaming_session(spark)
-    return [stream_table(session, folder, name) for name in names]

@@ -8,8 +8,10 @@ articles AS (
 ),
 drawn AS (
     SELECT n,
-           ('0x' || left(md5('42:customer_id:' || n), 15))::BIGINT % (SELECT nullif(count(*), 0) FROM buyers) AS buyer,
-           ('0x' || left(md5('42:inventory_id:' || n), 15))::BIGINT % (SELECT nullif(count(*), 0) FROM articles) AS article
+           ('0x' || left(md5('42:customer_id:' || n), 15))::BIGINT
+               % (SELECT nullif(count(*), 0) FROM buyers) AS buyer,
+           ('0x' || left(md5('42:inventory_id:' || n), 15))::BIGINT
+               % (SELECT nullif(count(*), 0) FROM articles) AS article
     FROM (SELECT row_number() OVER () AS n FROM purchases)
 )
 SELECT n AS id, buyers.id AS customer_id, articles.id AS inventory_id

@@ -89,4 +89,5 @@ def _successful_loads(runs: DataFrame, manifests: DataFrame, column: str) -> Ser
     owners = runs.where(SUCCEEDED).select("run_id", "workspace_id")
     usable = manifests.dropna(subset=["published_at", column])
     entries = entries_once(usable, "table_name", "published_at", column).join(owners, "run_id")
-    return Series.of(entries, _TABLE, _LOAD_ORDER, sized_by=usable.join(owners, "run_id"))
+    names_only = entries_once(usable, "table_name").join(owners, "run_id")
+    return Series.of(entries, _TABLE, _LOAD_ORDER, sized_by=names_only)

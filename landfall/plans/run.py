@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.errors import NotFoundError
 from landfall.operators.preview import PREVIEW_ROWS, preview_report
 from landfall.plans.run_store import SOURCE_REJECTS, Receipt, RunPlan, RunStore
-from landfall.session import child_session
+from landfall.session import adopt, child_session
 from landfall.storage.catalog import qualified_name, require_safe_name
 
 
@@ -74,7 +74,7 @@ class Run:
         temporary views play no part and stay as they are. Other runs can still be read by their full
         names: a namespace is not access control.
         """
-        return self._own_session.sql(text, dict(parameters or {}))
+        return adopt(self.spark, self._own_session.sql(text, dict(parameters or {})))
 
     def preview(self, limit: int = PREVIEW_ROWS) -> DataFrame:
         """The printable preview report of the tables that the run's summary names."""

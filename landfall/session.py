@@ -1,10 +1,11 @@
-"""Helpers around the caller's Spark session. None of them changes its settings."""
+"""Helpers around the caller's Spark session. None of them leaves it changed."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from functools import reduce
 from threading import Event
 from typing import TypeVar
@@ -22,15 +23,14 @@ Result = TypeVar("Result")
 DEFAULT_CONCURRENCY = 8
 
 
-def child_session(spark: SparkSession, defaults: Mapping[str, str] | None = None) -> SparkSession:
+def child_session(spark: SparkSession) -> SparkSession:
     """Return a session that shares the catalog and starts with the settings of ``spark``.
 
     It has its own current namespace and no temporary views, so it can be changed freely.
-    ``defaults`` apply where ``spark`` has no setting of its own.
     """
     child = spark.newSession()
     inherited = child.conf.getAll
-    for name, value in {**(defaults or {}), **spark.conf.getAll}.items():
+    for name, value in spark.conf.getAll.items():
         if inherited.get(name) != value:
             # Application-wide settings refuse to be set per session, and are shared anyway.
             with suppress(AnalysisException):
@@ -38,6 +38,30 @@ def child_session(spark: SparkSession, defaults: Mapping[str, str] | None = None
     return child
 
 
+def adopt(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Hand a DataFrame of another session over to ``spark``, with its names resolved as they are."""
+    view = f"handover_{uuid.uuid4().hex}"
+    # A view can't have two columns of one name, though a query's result can.
+    rows.toDF(*(f"c{place}" for place in range(len(rows.columns)))).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").toDF(*rows.columns)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of these settings that the session doesn't have."""
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

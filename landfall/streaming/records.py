@@ -24,7 +24,7 @@ def load_records(deliveries: DataFrame, declarations: DataFrame, folder: str) ->
     location = f"{folder}/records"
     writer = checkpointed(filed, folder).format("parquet").partitionBy("folder").option("path", location)
     spark = deliveries.sparkSession
-    return Stream(writer, lambda: spark.read.schema(filed.schema).parquet(location).drop("folder"))
+    return Stream(spark, writer, lambda: spark.read.schema(filed.schema).parquet(location).drop("folder"))
 
 
 def record_volume(deliveries: DataFrame, folder: str) -> Stream:

@@ -1,4 +1,4 @@
-"""What all streams share: their session, their file source and their way of running."""
+"""What all streams share: their file source, their sink and their way of running."""
 
 from __future__ import annotations
 
@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from landfall.session import child_session, small_frame
+from landfall.session import default_settings, small_frame
 from landfall.storage import files
 from landfall.storage.keyed import KeyedTable
 
 MAX_FILES_PER_BATCH = 1000
 
+# State grows with the keys seen, so it is kept off the heap unless the session says otherwise.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,33 +31,32 @@ class Stream:
     """A stream that is ready to start. Started again on the same folder, it goes on where it stopped.
 
     Attributes:
+        spark: The session that runs it.
         writer: The configured writer, still without a trigger.
         result: Reads what the stream has stored so far.
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running in the background, looking for new files at this interval."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._launch(processingTime=interval)
 
     def catch_up(self) -> DataFrame:
         """Work through everything that has arrived, stop, and return the stored result."""
-        query = self.writer.trigger(availableNow=True).start()
+        query = self._launch(availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
         return self.result()
 
-
-def streaming_session(spark: SparkSession) -> SparkSession:
-    """A session for these streams. Their state grows with the keys seen, so it is kept off the heap.
-
-    State settings that the caller has made are left as they are.
-    """
-    return child_session(spark, defaults=_STATE_ON_DISK)
+    def _launch(self, **trigger: str | bool) -> StreamingQuery:
+        """A query copies the session's settings as it starts."""
+        with default_settings(self.spark, _STATE_ON_DISK):
+            return self.writer.trigger(**trigger).start()
 
 
 def read_arrivals(
@@ -84,6 +84,7 @@ def keep_current(aggregate: DataFrame, folder: str, key: Sequence[str]) -> Strea
     table = KeyedTable(spark, f"{folder}/table", key)
     writer = checkpointed(aggregate, folder).outputMode("update")
     return Stream(
+        spark,
         writer.foreachBatch(lambda changes, batch_id: table.upsert(changes)),
         lambda: table.read() if table.exists() else small_frame(spark, [], aggregate.schema),
     )

@@ -57,4 +57,4 @@ def reconcile(source: DataFrame, landed: DataFrame, by: Sequence[str], folder: s
         matched = "_source_rows - missing_rows AS matched_rows"
         return totals.selectExpr(*group, matched, "missing_rows", "unexpected_rows")
 
-    return Stream(checkpointed(lines, folder).foreachBatch(post), report)
+    return Stream(spark, checkpointed(lines, folder).foreachBatch(post), report)

@@ -2,7 +2,6 @@
 
 import datetime
 import json
-import math
 import random
 from collections import Counter
 from itertools import combinations

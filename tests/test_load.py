@@ -173,6 +173,15 @@ def test_sql_sees_only_its_own_run_and_leaves_the_caller_alone(spark, root):
         first.sql("SELECT * FROM absent")
 
 
+def test_an_answer_belongs_to_the_callers_session_and_keeps_its_order_and_names(spark, root):
+    run = load(spark, Source([numbers("t", 50)]), root)
+    answer = run.sql("SELECT id, -id AS id FROM t ORDER BY 2")
+    assert answer.sparkSession is spark
+    assert answer.columns == ["id", "id"]
+    assert [row[0] for row in answer.collect()] == list(range(49, -1, -1))
+    assert run.sql("REFRESH TABLE t").collect() == []
+
+
 def test_parameters_cannot_change_the_statement(spark, root):
     run = load(spark, demo_source(), root)
     text = "SELECT id FROM customers WHERE name = :name"

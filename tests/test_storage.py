@@ -120,7 +120,12 @@ def test_merging_in_any_order_or_twice_gives_the_same_table(spark, root):
         changed = [target.merge(changes) for changes in deliveries]
         assert_same_rows(
             target.read().drop("row_no"),
-            [(1, None, "b", "updated"), (2, "y", None, "kept"), (3, "new", "b", "inserted"), (4, "late", "a", "inserted")],
+            [
+                (1, None, "b", "updated"),
+                (2, "y", None, "kept"),
+                (3, "new", "b", "inserted"),
+                (4, "late", "a", "inserted"),
+            ],
         )
         assert_same_rows(target.quarantine(), [(None, "who", None, None, 2), (None, "lost", "b", 2, 1)])
     assert changed == [2, 1, 0]

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 from landfall.jobs import specification
 from landfall.jobs.tables import SCHEMAS, read_table, table_path
 from landfall.storage.versioned import VersionedTable
+from landfall.streaming.copies import first_arrivals
 from landfall.streaming.records import QUARANTINE_FOLDER, load_records, record_volume
 from landfall.streaming.runs import run_progress
-from landfall.streaming.runtime import read_arrivals, streaming_session
+from landfall.streaming.runtime import checkpointed, read_arrivals
 from landfall.streaming.tables import merge_changes, watch_key
 from landfall.streaming.verify import reconcile
 from tests.awkward_tables import awkward_shop, write_rows
 from tests.support import assert_same_rows, assert_same_table, query, settings
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 STREAMS = {
     "stream_merge_customers": (["customer_loads"], lambda rows, folder: merge_changes(rows, ["id"], folder)),
     "stream_key_check": (["purchases"], lambda rows, folder: watch_key(rows, ["id"], folder)),
@@ -29,6 +33,13 @@ STREAMS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every batch commits every store, however few rows it has."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 class Inbox:
     """Folders into which some of the awkward tables arrive, a third at a time."""
 
@@ -44,8 +55,7 @@ class Inbox:
             write_rows(file, self.tables[name][part::3], SCHEMAS[name])
 
     def streams(self):
-        session = streaming_session(self.spark)
-        return [read_arrivals(session, table_path(self.folder, name), SCHEMAS[name], 1) for name in self.names]
+        return [read_arrivals(self.spark, table_path(self.folder, name), SCHEMAS[name], 1) for name in self.names]
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -103,21 +113,28 @@ def test_records_are_filed_once_and_unchanged_across_restarts(spark, tmp_path, r
     assert folders == {"purchases", "refunds", "shipments", "_hollow", QUARANTINE_FOLDER}
 
 
-def test_a_started_stream_picks_up_files_as_they_come(spark, tmp_path, root):
+@pytest.mark.parametrize("chosen", [{}, {PROVIDER: IN_MEMORY}], ids=["by default", "chosen"])
+def test_a_started_stream_follows_new_files_with_state_on_disk_unless_told_otherwise(spark, tmp_path, root, chosen):
     inbox = Inbox(spark, tmp_path / "inbox", ["purchases"])
     stream = watch_key(*inbox.streams(), ["id"], root)
-    running = stream.start("100 milliseconds")
+    with settings(spark, chosen):
+        running = stream.start("100 milliseconds")
     try:
         inbox.deliver(0)
         running.processAllAvailable()
         assert_same_table(stream.result(), query(inbox.folder, specification("stream_key_check")))
     finally:
         running.stop()
+    assert any(Path(root).rglob("*.changelog")) != bool(chosen)
+    assert spark.conf.get(PROVIDER, None) is None
+
 
+def test_a_flood_of_copies_is_dropped_before_it_reaches_the_state(spark, tmp_path, root):
+    flood = tmp_path / "flood [1].parquet"
+    write_rows(flood, [(1, "a")] * 5000 + [(None, "b")] * 2, "id int, note string")
+    firsts = first_arrivals(read_arrivals(spark, str(flood), "id int, note string"), ["id"])
+    running = checkpointed(firsts, root).trigger(availableNow=True).start(f"{root}/rows")
+    running.awaitTermination()
 
-def test_state_goes_to_disk_unless_the_caller_chose_otherwise(spark):
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    assert "RocksDB" in streaming_session(spark).conf.get(provider)
-    assert "RocksDB" not in spark.conf.get(provider)
-    with settings(spark, {provider: "their.own.Provider"}):
-        assert streaming_session(spark).conf.get(provider) == "their.own.Provider"
+    assert_same_rows(spark.read.parquet(f"{root}/rows"), [(1, "a"), (None, "b")])
+    assert running.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
