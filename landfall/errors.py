@@ -23,6 +23,10 @@ class IncompleteRunError(LandfallError):
     """A run has no manifest, so its tables can't be trusted to be whole."""
 
 
+class SchemaMismatchError(LandfallError, ValueError):
+    """Two tables that must have the same columns don't."""
+
+
 class TooManyFieldsError(LandfallError):
     """Records use more field names than a table can have columns, as when ids serve as names."""
 

@@ -1,4 +1,4 @@
-"""General expressions shared by the operators."""
+"""Column names and general expressions shared by the operators."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from landfall.errors import SchemaMismatchError
 
 ColumnOrName = Column | str
 
@@ -22,6 +25,13 @@ def quoted_all(names: Iterable[str]) -> list[str]:
     return [quoted(name) for name in names]
 
 
+def require_same_columns(expected: StructType, actual: StructType) -> None:
+    """Refuse schemas that differ in a column's name or type. Order and nullability don't matter."""
+    first, second = (sorted(field.simpleString() for field in schema) for schema in (expected, actual))
+    if first != second:
+        raise SchemaMismatchError(f"the tables have different columns: {first} and {second}")
+
+
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column either as an expression or by name."""
     return F.col(value) if isinstance(value, str) else value

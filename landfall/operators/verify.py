@@ -19,6 +19,7 @@ from landfall.functions.columns import (
     floor_div,
     quoted,
     quoted_all,
+    require_same_columns,
 )
 from landfall.functions.fingerprint import row_fingerprint
 
@@ -31,8 +32,7 @@ def both_sides(source: DataFrame, landed: DataFrame) -> DataFrame:
 
     Their columns must agree in name and type, since a union would otherwise hide a changed type.
     """
-    if sorted(source.dtypes) != sorted(landed.dtypes):
-        raise ValueError(f"the tables have different columns: {source.dtypes} and {landed.dtypes}")
+    require_same_columns(source.schema, landed.schema)
     return source.selectExpr("*", "true AS _in_source").unionByName(
         landed.selectExpr("*", "false AS _in_source")
     )

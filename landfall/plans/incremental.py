@@ -36,6 +36,7 @@ class IncrementalTable:
             stored_keys = union_all(self.versions.scans(version.segments)).select(quoted_all(self.key))
             new = new.join(stored_keys, self.key, "left_anti")
         marked = new.select(*quoted_all(rows.columns), F.lit(version.number + 1).alias("load_no"))
+        version.require_fit(marked)
         return self.versions.append(version, marked).row_count
 
     def read(self) -> DataFrame:

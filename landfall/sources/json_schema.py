@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from landfall.functions.columns import quoted
 from landfall.sources.json_records import FIELDS, only_records, received_once
 from landfall.storage.scratch import stage
 
-MAX_FIELDS = 10_000
+MAX_FIELDS = 50_000
 MAX_NESTING = 64
 
 SCALAR_TYPES: dict[str, DataType] = {
@@ -43,8 +44,7 @@ _COMMON_TYPE = """
          ELSE 'string' END
 """
 
-# In a variant's schema text: a quoted field name, the word for a struct, or a bracket.
-_TYPE_TOKEN = re.compile(r"`(?:[^`]|``)*`|OBJECT(?=<)|[<>]")
+_QUOTED_NAME = re.compile(r"`((?:[^`]|``)*)`")
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,10 @@ class InferredField:
 
 
 def describe_fields(deliveries: DataFrame) -> DataFrame:
-    """List each resource's fields in first-seen order, with their type and number of values."""
+    """List each resource's fields in first-seen order, with their type and number of values.
+
+    Only the numbering is done per resource, on one row for each column that its table would have.
+    """
     named = deliveries.where("resource IS NOT NULL").select("record_id", "resource", "payload")
     census = _census(received_once(named))
     in_order = Window.partitionBy("resource").orderBy("first_seen")
@@ -88,14 +91,13 @@ def infer_fields_by_resource(
 ) -> dict[str, list[InferredField]]:
     """The fields of each of these resources, in one scan. One without fields is left out.
 
-    Only a line per field leaves the cluster, and more than ``MAX_FIELDS`` a resource is an error.
+    Only a line per field leaves the cluster, and more than ``MAX_FIELDS`` in all is an error.
     """
     wanted = deliveries.where(F.col("resource").isin(list(resources)))
     census = _census(wanted, with_nesting=True)
-    limit = MAX_FIELDS * len(resources)
-    found = census.orderBy("first_seen", "field_name").take(limit + 1)
-    if len(found) > limit:
-        raise TooManyFieldsError(f"the records use more than {limit} field names")
+    found = census.orderBy("first_seen", "field_name").take(MAX_FIELDS + 1)
+    if len(found) > MAX_FIELDS:
+        raise TooManyFieldsError(f"the records use more than {MAX_FIELDS} field names")
     fields: dict[str, list[InferredField]] = {}
     for row in found:
         field = InferredField(row.field_name, _data_type(row), tuple(row.value_types))
@@ -179,26 +181,29 @@ def _data_type(field: Row) -> DataType:
     """Nested values that no column type can describe are kept whole, as JSON text."""
     if field.field_type in SCALAR_TYPES:
         return SCALAR_TYPES[field.field_type]
-    if field.nesting is None or _depth(field.nesting) > MAX_NESTING:
+    if field.nesting is None:
         return StringType()
-    ddl = _TYPE_TOKEN.sub(lambda token: "STRUCT" if token[0] == "OBJECT" else token[0], field.nesting)
-    return _storable(DataType.fromDDL(ddl))
+    names: dict[str, str] = {}
 
+    def stand_in(quoted_name: re.Match) -> str:
+        number = str(len(names))
+        names[number] = quoted_name[1].replace("``", "`")
+        return quoted(number)
 
-def _depth(type_text: str) -> int:
-    depth = deepest = 0
-    for token in _TYPE_TOKEN.findall(type_text):
-        depth += (token == "<") - (token == ">")
-        deepest = max(deepest, depth)
-    return deepest
+    # Odd names come from the data, so they are kept from Spark's parser, which expands ${...}.
+    ddl = _QUOTED_NAME.sub(stand_in, field.nesting).replace("OBJECT<", "STRUCT<")
+    depth = max(accumulate((character == "<") - (character == ">") for character in ddl))
+    return _storable(DataType.fromDDL(ddl), names) if depth <= MAX_NESTING else StringType()
 
 
-def _storable(data_type: DataType) -> DataType:
+def _storable(data_type: DataType, names: dict[str, str]) -> DataType:
     """Type nested values by the rule for top-level ones. Parquet has no struct without fields."""
     if isinstance(data_type, StructType) and data_type.fields:
-        return StructType([StructField(field.name, _storable(field.dataType)) for field in data_type])
+        return StructType(
+            [StructField(names.get(part.name, part.name), _storable(part.dataType, names)) for part in data_type]
+        )
     if isinstance(data_type, ArrayType):
-        return ArrayType(_storable(data_type.elementType))
+        return ArrayType(_storable(data_type.elementType, names))
     if isinstance(data_type, LongType | BooleanType):
         return data_type
     return DoubleType() if isinstance(data_type, NumericType) else StringType()

@@ -45,6 +45,7 @@ class KeyedTable:
         Null is a key like any other. Storing the same rows again leaves the same table.
         """
         version = self.versions.latest()
+        version.require_fit(changes)
         patch = self.versions.write_segment(changes)
         if patch.row_count or not version.segments:
             self.versions.commit(version, self._compacted([*version.segments, patch]))

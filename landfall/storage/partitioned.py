@@ -48,6 +48,7 @@ class PartitionedTable:
         if not partitions:
             return
         version = self.versions.current()
+        version.require_fit(rows)
         segment = self.versions.write_segment(rows.where(self._among(partitions)), self.partition_by)
         retired = [sorted({*earlier, *partitions}) for earlier in version.notes["retired"]]
         self.versions.commit(version, [*version.segments, segment], retired=[*retired, []])

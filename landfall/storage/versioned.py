@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.errors import NotFoundError
+from landfall.functions.columns import require_same_columns
 from landfall.storage import files
 from landfall.storage.parquet import StoredTable, write_parquet
 
@@ -30,6 +31,11 @@ class Version:
     segments: tuple[StoredTable, ...] = ()
     notes: dict = field(default_factory=dict)
 
+    def require_fit(self, rows: DataFrame) -> None:
+        """Refuse rows that couldn't be read together with those stored already."""
+        if self.segments:
+            require_same_columns(self.segments[0].schema, rows.schema)
+
 
 class VersionedTable:
     """The versions and segments under one folder."""

@@ -1,6 +1,7 @@
 """Strict parsing, inference and typing of JSON records. The corrupted texts are made up for the tests."""
 
 import json
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -55,7 +56,7 @@ def holds(stored, value):
         return all(holds(stored[names[n]], value[n]) for n in value) and all(stored[n] is None for n in others)
     if isinstance(stored, list):
         return len(stored) == len(value) and all(map(holds, stored, value))
-    return stored == value
+    return stored == (float(value) if isinstance(stored, float) else value)
 
 
 def test_only_exactly_one_object_is_a_record(spark):
@@ -138,7 +139,7 @@ def test_columns_come_in_first_seen_order_and_fit_all_values(spark):
 
 
 def test_any_field_name_becomes_a_column_that_can_be_published(spark, root):
-    names = ["id", "ID", "", "a.b", "opt in", "back`tick", "_corrupt_record", "_error", "OBJECT<x>"]
+    names = ["id", "ID", "", "a.b", "opt in", "back`tick", "_corrupt_record", "_error", "OBJECT<x>", "0", "${env:HOME}"]
     record = {**dict.fromkeys(names, 1), "inner": dict.fromkeys(names, 2)}
     declared = small_frame(spark, [("r", 0, None)], DECLARATIONS)
     table = load(spark, json_source(deliveries(spark, record), declared).source, root).table("r")
@@ -203,6 +204,14 @@ def test_published_tables_hold_every_value_of_every_record(spark, folder, root):
     assert all(holds(row, expected[row.pop("record_id")]) for row in published)
 
 
+@settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.dictionaries(st.sampled_from(ascii_lowercase), VALUES, min_size=20), min_size=2, max_size=2))
+def test_typing_loses_no_value_of_any_shape(spark, records):
+    typed = infer_table(deliveries(spark, *records), ["record_id"]).toArrow().to_pylist()
+    assert len(typed) == len(records)
+    assert all(holds(row, records[row.pop("record_id")]) for row in typed)
+
+
 def test_misfits_keep_their_payload_and_name_the_first_bad_field(spark):
     screened = screen_against_schema(deliveries(spark, {"n": 1}, {"ok": 1, "n": 2**31}), "n int, ok boolean")
     assert_same_rows(screened.rows, [(0, 1, None, None, None), (1, None, None, "n", '{"ok": 1, "n": 2147483648}')])

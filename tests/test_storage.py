@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from landfall.errors import AlreadyExistsError, InvalidNameError, LandfallError, NotFoundError
+from landfall.errors import AlreadyExistsError, InvalidNameError, LandfallError, NotFoundError, SchemaMismatchError
 from landfall.functions.run_ids import new_run_id
 from landfall.plans.incremental import IncrementalTable
 from landfall.plans.merge import MergeTarget
@@ -136,6 +136,8 @@ def test_a_failed_merge_leaves_the_previous_table(spark, root):
     target.create(small_frame(spark, [(1, "x")], "id bigint, name string"))
     with pytest.raises(SparkRuntimeException):
         target.merge(failing(small_frame(spark, [("a", 0, 1, "y")], CHANGES)))
+    with pytest.raises(SchemaMismatchError):
+        target.merge(small_frame(spark, [("a", 0, 1, "y")], CHANGES).withColumnRenamed("name", "title"))
     assert_same_rows(target.read(), [(1, "x", None, None, "kept")])
 
 
@@ -147,6 +149,8 @@ def test_incremental_loads_add_late_rows_and_rewrite_nothing(spark, root):
     first_load = stored_files(root)
     with pytest.raises(SparkRuntimeException, match="null key"):
         load(7, None)
+    with pytest.raises(SchemaMismatchError):
+        IncrementalTable(spark, root, ["id"]).load(spark.range(1))
     assert [load(1, 5, 6), load(1, 5, 6)] == [1, 0]
     assert first_load.items() <= stored_files(root).items()
     assert_same_rows(IncrementalTable(spark, root, ["id"]).read(), [(5, 1), (6, 1), (1, 2)])
