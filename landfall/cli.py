@@ -9,6 +9,7 @@ import pkgutil
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.errors import LandfallError
@@ -32,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("landfall").setLevel(logging.INFO)
     try:
         return arguments.command(arguments) or 0
-    except LandfallError as error:
+    except (LandfallError, AnalysisException) as error:
         cause = f": {error.__cause__}" if error.__cause__ else ""
         print(f"error: {error}{cause}", file=sys.stderr)
         return 1

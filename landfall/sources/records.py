@@ -45,7 +45,8 @@ def records_table(
     else:
         schema = as_schema(schema)
         table = pa.Table.from_batches([_declared(records, to_arrow_schema(schema))])
-    return spark.createDataFrame(table, schema)
+    # Spark would deal even three records out to three tasks, and so to three files.
+    return spark.createDataFrame(table, schema).coalesce(len(records) // ARROW_BATCH_ROWS + 1)
 
 
 def sharded_records(

@@ -21,7 +21,8 @@ from landfall.sources.model import Resource, Source
 from landfall.sources.records import records_table
 from landfall.storage.scratch import MAX_BROADCAST_ROWS, stage
 
-ROWS_PER_TASK = 10_000_000
+MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 10_000_000
 _BLOCKS_PER_RUN = 4096
 
 DEMO_CUSTOMERS = (
@@ -44,8 +45,8 @@ class PurchaseRanges:
 
 def sequence_table(spark: SparkSession, size: int) -> DataFrame:
     """The column ``id`` from 1 to ``size``, in tasks of bounded size and with no shuffle."""
-    tasks = max(min(size, spark.sparkContext.defaultParallelism), math.ceil(size / ROWS_PER_TASK), 1)
-    return spark.range(1, size + 1, numPartitions=tasks)
+    worthwhile = min(size // MIN_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    return spark.range(1, size + 1, numPartitions=max(worthwhile, math.ceil(size / MAX_ROWS_PER_TASK)))
 
 
 def generate_purchases(

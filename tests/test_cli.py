@@ -18,7 +18,7 @@ def run_command(spark, capsys):
 
 def test_the_demo_prints_a_preview_and_ends_with_its_summary(run_command, root):
     output = run_command("demo", root, "--size", "1")
-    assert output.startswith("=== preview ===\n[customers]\nid\tname\tcity\n")
+    assert output.startswith("=== preview ===\n[customers]\nid\tname\tcity\n1\tImani\tMombasa\n")
     assert "\n\n[purchases]\nid\tcustomer_id\tinventory_id\tquantity\tdate\n1\t1\t1\t4\t2018-10-14\n\n" in output
     assert RunSummary.parse(output).tables == ["purchases", "customers"]
 
@@ -33,6 +33,7 @@ def test_a_failed_load_can_be_resumed_queried_and_verified(spark, run_command, t
     assert run_command("preview", root, run_id, "--limit", "0") == "=== preview ===\n[t]\nid\n\n"
     counting = "SELECT count(*) AS n FROM t WHERE id >= :low"
     assert run_command("sql", root, run_id, counting, "--param", "low=3") == "n\n2\n"
+    assert run_command("sql", root, run_id, "SELECT misspelt FROM t", exit_code=1) == ""
     assert run_command("verify", root, run_id, *table).endswith("\tok\n")
 
     spark.range(1).write.mode("append").parquet(upload)
