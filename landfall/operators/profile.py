@@ -71,14 +71,25 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 
 def _profile_of_one_type(rows: DataFrame, names: list[str]) -> DataFrame:
-    values = rows.unpivot([], quoted_all(names), "column_name", "value")
-    counts = values.groupBy("column_name", "value").agg(count_rows().alias("copies"))
-    return counts.groupBy("column_name").agg(
-        F.expr("sum(copies) AS row_count"),
-        F.expr("sum(copies) FILTER (WHERE value IS NULL) AS null_count"),
-        F.expr("count(value) AS distinct_count"),
-        F.expr("string(min(value)) AS min_value"),
-        F.expr("string(max(value)) AS max_value"),
-        F.expr("string((min(struct(-copies, value)) FILTER (WHERE value IS NOT NULL)).value) AS top_value"),
-        F.expr("max(copies) FILTER (WHERE value IS NOT NULL) AS top_count"),
+    """Count each value, then sum up the values that share a count, of which there are few."""
+    values = rows.select(F.posexplode(F.array(quoted_all(names))).alias("place", "value"))
+    by_count = (
+        values.groupBy("place", "value")
+        .agg(count_rows().alias("copies"))
+        .groupBy("place", "copies")
+        .agg(
+            F.expr("count(value) AS different"),
+            F.expr("count_if(value IS NULL) AS nulls"),
+            F.expr("min(value) AS low"),
+            F.expr("max(value) AS high"),
+        )
+    )
+    return by_count.groupBy(F.get(F.lit(names), "place").alias("column_name")).agg(
+        F.expr("sum(copies * (different + nulls)) AS row_count"),
+        F.expr("sum(copies * nulls) AS null_count"),
+        F.expr("sum(different) AS distinct_count"),
+        F.expr("string(min(low)) AS min_value"),
+        F.expr("string(max(high)) AS max_value"),
+        F.expr("string(max_by(low, copies) FILTER (WHERE different > 0)) AS top_value"),
+        F.expr("max(copies) FILTER (WHERE different > 0) AS top_count"),
     )

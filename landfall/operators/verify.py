@@ -21,7 +21,7 @@ from landfall.functions.columns import (
     quoted_all,
     require_same_columns,
 )
-from landfall.functions.fingerprint import row_fingerprint
+from landfall.functions.fingerprint import fingerprint, row_hash
 
 _MISSING = "ifnull(sum(greatest(source_copies - landed_copies, 0)), 0) AS missing_rows"
 _UNEXPECTED = "ifnull(sum(greatest(landed_copies - source_copies, 0)), 0) AS unexpected_rows"
@@ -78,12 +78,13 @@ def compare_fingerprints(source: DataFrame, landed: DataFrame, group: ColumnOrNa
     Only a few numbers per group are shuffled. Equal groups always match, and a group that differs
     passes with a chance of about 2**-64.
     """
-    hashed = both_sides(source, landed).withColumn("_hash", row_fingerprint(source.schema))
-    sums = hashed.groupBy(group).agg(
-        F.expr("count_if(_in_source) AS source_rows"),
-        F.expr("count_if(NOT _in_source) AS landed_rows"),
-        F.expr("string(sum(_hash) FILTER (WHERE _in_source)) AS source_fingerprint"),
-        F.expr("string(sum(_hash) FILTER (WHERE NOT _in_source)) AS landed_fingerprint"),
+    hashed = both_sides(source, landed).withColumn("_hash", row_hash(source.schema))
+    sides = hashed.selectExpr("*", "IF(_in_source, _hash, NULL) AS _source", "IF(_in_source, NULL, _hash) AS _landed")
+    sums = sides.groupBy(group).agg(
+        F.count("_source").alias("source_rows"),
+        F.count("_landed").alias("landed_rows"),
+        fingerprint("_source").alias("source_fingerprint"),
+        fingerprint("_landed").alias("landed_fingerprint"),
     )
     return sums.selectExpr(
         "*", "source_rows = landed_rows AND source_fingerprint <=> landed_fingerprint AS is_match"

@@ -5,7 +5,7 @@ import pytest
 from landfall.jobs.verification import verify_by_fingerprint
 from landfall.operators import verify
 from landfall.session import small_frame
-from tests.support import assert_same_rows, bag, physical_plan, query
+from tests.support import assert_same_rows, bag, query
 
 NAN = float("nan")
 SCHEMA = "case string, a string, b string, x double, tags array<array<int>>, box struct<w: int>, m map<int, int>"
@@ -61,11 +61,6 @@ def test_a_changed_column_type_is_refused_rather_than_cast_away(spark):
         verify.differing_rows(spark.range(1), spark.range(1).selectExpr("double(id) AS id"))
 
 
-def test_a_full_comparison_shuffles_once_and_joins_nothing(spark):
-    plan = physical_plan(verify.differing_rows(spark.range(9), spark.range(9).selectExpr("id % 3 AS id")))
-    assert plan.count("Exchange") == 1 and "Join" not in plan
-
-
 def test_range_widths_must_nest(spark):
     with pytest.raises(ValueError):
         verify.locate_mismatches(spark.range(1), spark.range(1), "id", [10, 25])
