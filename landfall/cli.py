@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import pkgutil
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.errors import LandfallError
+from landfall.errors import InvalidNameError, LandfallError
 from landfall.functions.seeded import DEFAULT_SEED
 from landfall.functions.text import header_line
 from landfall.jobs import all_jobs
@@ -72,13 +73,16 @@ def _preview(arguments: argparse.Namespace) -> None:
 
 def _sql(arguments: argparse.Namespace) -> None:
     """Query the tables of a run."""
-    parameters = {name: _parameter_value(text) for name, text in arguments.param}
-    _deliver(_open(arguments).sql(arguments.query, parameters), arguments)
+    _deliver(_open(arguments).sql(arguments.query, _parameters(arguments)), arguments)
 
 
 def _job(arguments: argparse.Namespace) -> None:
     """Run a ready-made job on a folder of tables."""
-    _deliver(all_jobs()[arguments.name](_spark(), arguments.folder), arguments)
+    job, parameters = all_jobs()[arguments.name], _parameters(arguments)
+    options = list(inspect.signature(job).parameters)[2:]
+    if not set(parameters) <= set(options):
+        raise InvalidNameError(f"the parameters of {arguments.name} are: {', '.join(options) or 'none'}")
+    _deliver(job(_spark(), arguments.folder, **parameters), arguments)
 
 
 def _jobs(arguments: argparse.Namespace) -> None:
@@ -95,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     given.add_argument("--source", metavar="MODULE:FUNCTION", help="a function that returns a Source")
     given.add_argument("--table", type=_pair, action="append", metavar="NAME=PATH", help="a Parquet table")
     shown.add_argument("--limit", type=int, default=PREVIEW_ROWS, help="rows to show")
+    result.add_argument("--param", type=_pair, action="append", default=[], metavar="NAME=VALUE")
     result.add_argument("--output", help="write the whole result to this new Parquet folder instead")
 
     parser = argparse.ArgumentParser(prog="landfall", description="Generate, load, publish and verify tables.")
@@ -114,9 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     add("resume", _resume, root, run, source)
     add("verify", _verify, root, run, source)
     add("preview", _preview, root, run, shown)
-    sql = add("sql", _sql, root, run, shown, result)
-    sql.add_argument("query")
-    sql.add_argument("--param", type=_pair, action="append", default=[], metavar="NAME=VALUE")
+    add("sql", _sql, root, run, shown, result).add_argument("query")
     job = add("job", _job, shown, result)
     job.add_argument("name", choices=list(all_jobs()), metavar="name")
     job.add_argument("folder")
@@ -145,6 +148,10 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _parameters(arguments: argparse.Namespace) -> dict[str, object]:
+    return {name: _parameter_value(text) for name, text in arguments.param}
+
+
 def _parameter_value(text: str) -> object:
     """Numbers, booleans and null are read as JSON; anything else is text."""
     try:

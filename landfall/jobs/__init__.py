@@ -1,8 +1,9 @@
 """Ready-made jobs for a shop's tables.
 
 Each is a function ``(spark, folder) -> DataFrame`` that picks tables from ``folder`` and hands them
-to the library. What a job stores goes to a new folder under ``spark.checkpoint.dir``. Where plain SQL
-can state a job's result, ``sql/<job>.sql`` does, in DuckDB's dialect; the tests hold the job to it.
+to the library. A job with something worth keeping also takes a ``root`` to store it under; by default
+that is a new folder under ``spark.checkpoint.dir``. Where plain SQL can state a job's result,
+``sql/<job>.sql`` does, in DuckDB's dialect; the tests hold the job to it.
 """
 
 from __future__ import annotations

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.jobs.tables import KEY, read_table
+from landfall.jobs.tables import KEY, read_table, storage_root
 from landfall.operators import history
 from landfall.plans.incremental import IncrementalTable
 from landfall.plans.merge import MergeTarget
-from landfall.storage.scratch import scratch_folder
 
 # What the growing source shows to each of four loads; the last one finds nothing new.
 VISIBLE_TO_LOAD = (
@@ -20,18 +19,19 @@ VISIBLE_TO_LOAD = (
 )
 
 
-def merge_customers(spark: SparkSession, folder: str) -> DataFrame:
+def merge_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Bring a stored copy of customers up to date with later runs, and tell what each id went through."""
-    target = MergeTarget(spark, scratch_folder(spark), KEY)
-    target.create(read_table(spark, folder, "customers"))
+    target = MergeTarget(spark, storage_root(spark, root), KEY)
+    if not target.exists():
+        target.create(read_table(spark, folder, "customers"))
     target.merge(read_table(spark, folder, "customer_loads"))
     return target.read().drop("row_no")
 
 
-def incremental_append(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_append(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Load a growing source four times, and show which load stored each record."""
     deliveries = read_table(spark, folder, "raw_records")
-    table = IncrementalTable(spark, scratch_folder(spark), key=["record_id"])
+    table = IncrementalTable(spark, storage_root(spark, root), key=["record_id"])
     for visible in VISIBLE_TO_LOAD:
         table.load(deliveries.where(visible))
     payload_bytes = F.octet_length("payload").cast("bigint").alias("payload_bytes")

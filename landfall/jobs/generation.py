@@ -98,12 +98,12 @@ def records_table(spark: SparkSession, folder: str) -> DataFrame:
     return packed.groupBy("packing", "surcharge").agg(F.sum("count").alias("purchase_count"))
 
 
-def sample_linked_tables(spark: SparkSession, folder: str) -> DataFrame:
+def sample_linked_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish a tenth of the customers with all their purchases, and count what each one brought."""
     customers = sample_by_key(read_table(spark, folder, "customers"), "id", TRIAL_ONE_IN)
     purchases = sample_by_key(read_table(spark, folder, "purchases"), "customer_id", TRIAL_ONE_IN)
     run = publish(
-        spark, Source([Resource.of("purchases", purchases, KEY), Resource.of("customers", customers, KEY)])
+        spark, root, Source([Resource.of("purchases", purchases, KEY), Resource.of("customers", customers, KEY)])
     )
     listed = run.table("customers").selectExpr("id AS customer_id", "false AS is_purchase")
     bought = run.table("purchases").selectExpr("customer_id", "true AS is_purchase", "quantity")

@@ -1,51 +1,53 @@
-"""Jobs that read the shop's tables as streams, catch up with them and return what they stored."""
+"""Jobs that read the shop's tables as streams, catch up with them and return what they stored.
+
+Called again with the same ``root``, a job goes on where it stopped and reads only the new files.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.jobs.tables import KEY, read_table, stream_table
-from landfall.storage.scratch import scratch_folder
+from landfall.jobs.tables import KEY, read_table, storage_root, stream_table
 from landfall.streaming.records import load_records, record_volume
 from landfall.streaming.runs import run_progress
 from landfall.streaming.tables import merge_changes, watch_key
 from landfall.streaming.verify import reconcile
 
 
-def stream_load_records(spark: SparkSession, folder: str) -> DataFrame:
+def stream_load_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """File each arriving record exactly once, and show where it went."""
     deliveries = stream_table(spark, folder, "raw_records")
-    stream = load_records(deliveries, read_table(spark, folder, "source_resources"), scratch_folder(spark))
+    stream = load_records(deliveries, read_table(spark, folder, "source_resources"), storage_root(spark, root))
     payload_bytes = F.octet_length("payload").cast("bigint").alias("payload_bytes")
     return stream.catch_up().select("record_id", "table_name", "problem", "emitted_at", payload_bytes)
 
 
-def stream_merge_customers(spark: SparkSession, folder: str) -> DataFrame:
+def stream_merge_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep customers current while the rows of runs arrive in any order."""
     changes = stream_table(spark, folder, "customer_loads")
-    return merge_changes(changes, KEY, scratch_folder(spark)).catch_up()
+    return merge_changes(changes, KEY, storage_root(spark, root)).catch_up()
 
 
-def stream_key_check(spark: SparkSession, folder: str) -> DataFrame:
+def stream_key_check(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Watch the ids of arriving purchases for nulls, repeats and conflicts."""
     purchases = stream_table(spark, folder, "purchases")
-    return watch_key(purchases, KEY, scratch_folder(spark)).catch_up()
+    return watch_key(purchases, KEY, storage_root(spark, root)).catch_up()
 
 
-def stream_record_volume(spark: SparkSession, folder: str) -> DataFrame:
+def stream_record_volume(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Monitor how much each resource sends per hour, and how much of it is sent again."""
     deliveries = stream_table(spark, folder, "raw_records")
-    return record_volume(deliveries, scratch_folder(spark)).catch_up()
+    return record_volume(deliveries, storage_root(spark, root)).catch_up()
 
 
-def stream_verify_load(spark: SparkSession, folder: str) -> DataFrame:
+def stream_verify_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Reconcile purchases with their landed copy, date by date, while the load is still running."""
     source, landed = stream_table(spark, folder, "purchases"), stream_table(spark, folder, "landed_purchases")
-    return reconcile(source, landed, ["date"], scratch_folder(spark)).catch_up()
+    return reconcile(source, landed, ["date"], storage_root(spark, root)).catch_up()
 
 
-def stream_run_progress(spark: SparkSession, folder: str) -> DataFrame:
+def stream_run_progress(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Show how far each run has come, and whether it ended with all its tables."""
     runs, manifests = stream_table(spark, folder, "load_runs"), stream_table(spark, folder, "load_manifests")
-    return run_progress(runs, manifests, scratch_folder(spark)).catch_up()
+    return run_progress(runs, manifests, storage_root(spark, root)).catch_up()

@@ -9,7 +9,7 @@ from landfall.functions.columns import count_rows
 from landfall.functions.run_ids import new_run_id
 from landfall.functions.seeded import DEFAULT_SEED
 from landfall.functions.text import header_line
-from landfall.jobs.tables import KEY, per_published_table, publish, read_table, shop_source, table_path
+from landfall.jobs.tables import KEY, per_published_table, publish, read_table, shop_source, storage_root, table_path
 from landfall.operators.keys import enforce_key
 from landfall.operators.preview import preview_lines
 from landfall.operators.profile import table_counts
@@ -51,14 +51,14 @@ def demo_run(spark: SparkSession, root: str, size: int, seed: int = DEFAULT_SEED
     return per_published_table(run, RunSummary.parse(run.summary()).tables, look_at)
 
 
-def generate_load_preview(spark: SparkSession, folder: str) -> DataFrame:
+def generate_load_preview(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rehearse the whole path, from generating to previewing, on as many purchases as the shop has."""
-    return demo_run(spark, scratch_folder(spark), read_table(spark, folder, "purchases").count())
+    return demo_run(spark, storage_root(spark, root), read_table(spark, folder, "purchases").count())
 
 
-def load_source(spark: SparkSession, folder: str, run_id: str = SHOP_RUN_ID) -> DataFrame:
+def load_source(spark: SparkSession, folder: str, root: str | None = None, run_id: str = SHOP_RUN_ID) -> DataFrame:
     """Load purchases and customers under a chosen run id and namespace, and return the manifest."""
-    root, namespace = scratch_folder(spark), f"shop_{new_run_id()}"
+    root, namespace = storage_root(spark, root), f"shop_{new_run_id()}"
     create_namespace(spark, namespace, root)
     run = load(spark, shop_source(folder, "purchases", "customers"), root, run_id=run_id, namespace=namespace)
     return run.manifest().select("position", "table_name", "label", "row_count", "size_bytes")
@@ -76,9 +76,9 @@ def load_manifest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def load_and_preview(spark: SparkSession, folder: str) -> DataFrame:
+def load_and_preview(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Load purchases and customers, and return the report that shows a person ten rows of each."""
-    return publish(spark, shop_source(folder, "purchases", "customers")).preview()
+    return publish(spark, root, shop_source(folder, "purchases", "customers")).preview()
 
 
 def load_then_reopen(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,14 +96,14 @@ def load_then_reopen(spark: SparkSession, folder: str) -> DataFrame:
     return per_published_table(reopen(spark, root, summary), RunSummary.parse(summary).tables, count)
 
 
-def load_swapped_source(spark: SparkSession, folder: str) -> DataFrame:
+def load_swapped_source(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Put a wholesaler's tables through the same load, publishing a chosen list in its own order.
 
     The list leaves the suppliers out and includes an order archive that has no rows yet.
     """
     resources = [Resource.of_parquet(name, table_path(folder, name)) for name in WHOLESALE_TABLES]
     archive = Resource("order_archive", lambda spark: read_table(spark, folder, "orders").where(F.lit(False)))
-    run = load(spark, Source([*resources, archive]), scratch_folder(spark), publish=WHOLESALE_PUBLISH_LIST)
+    run = load(spark, Source([*resources, archive]), storage_root(spark, root), publish=WHOLESALE_PUBLISH_LIST)
 
     def count(table: DataFrame) -> DataFrame:
         return table_counts(table).select(F.lit(len(table.columns)).alias("column_count"), "*")
@@ -111,9 +111,9 @@ def load_swapped_source(spark: SparkSession, folder: str) -> DataFrame:
     return per_published_table(run, run.table_names, count)
 
 
-def run_scoped_tables(spark: SparkSession, folder: str) -> DataFrame:
+def run_scoped_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Ask the same daily-sales query of two runs that each have their own table ``purchases``."""
-    root = scratch_folder(spark)
+    root = storage_root(spark, root)
     runs = {
         run_name: load(spark, Source([Resource.of_parquet("purchases", table_path(folder, table))]), root)
         for run_name, table in (("first", "purchases"), ("second", "landed_purchases"))
@@ -123,13 +123,13 @@ def run_scoped_tables(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def load_and_verify(spark: SparkSession, folder: str) -> DataFrame:
+def load_and_verify(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Load the shop, then prove that every table arrived whole and report on its key."""
     source = shop_source(folder, "purchases", "customers", "inventory")
-    return verify_run(publish(spark, source), source)
+    return verify_run(publish(spark, root, source), source)
 
 
-def load_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+def load_unique_keys(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish purchases with one row per id, and return what became of every distinct row."""
     screened = enforce_key(read_table(spark, folder, "purchases"), KEY)
-    return publish(spark, Source([Resource.of("purchases", screened, KEY)])).audit_trail("purchases")
+    return publish(spark, root, Source([Resource.of("purchases", screened, KEY)])).audit_trail("purchases")

@@ -9,7 +9,7 @@ from landfall.functions import text
 from landfall.functions.columns import count_rows, sum_or_zero
 from landfall.functions.dates import iso_date_sql, month_of
 from landfall.functions.run_ids import new_run_id
-from landfall.jobs.tables import per_table, publish, read_table, shop_source, table_path
+from landfall.jobs.tables import per_table, publish, read_table, shop_source, storage_root, table_path
 from landfall.operators.profile import null_counts
 from landfall.plans.load import load
 from landfall.plans.run_store import dataset_label
@@ -47,10 +47,10 @@ CUSTOMER_TOTALS = f"""
 """
 
 
-def parquet_sink(spark: SparkSession, folder: str) -> DataFrame:
+def parquet_sink(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store purchases in a folder per month, so a month can be read alone, and measure each folder."""
     by_month = read_table(spark, folder, "purchases").withColumn("month", month_of("date"))
-    stored = write_parquet(by_month, scratch_folder(spark), partition_by="month").read(spark)
+    stored = write_parquet(by_month, storage_root(spark, root), partition_by="month").read(spark)
     per_file = stored.groupBy("month", "_metadata.file_name", "_metadata.file_size").agg(
         count_rows().alias("row_count"),
         F.min("id").alias("min_id"),
@@ -67,9 +67,9 @@ def parquet_sink(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def scan_table(spark: SparkSession, folder: str) -> DataFrame:
+def scan_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the inventory and read it back by name, with its decimals, times and lists intact."""
-    return publish(spark, shop_source(folder, "inventory")).table("inventory")
+    return publish(spark, root, shop_source(folder, "inventory")).table("inventory")
 
 
 def register_dataset(spark: SparkSession, folder: str, run_id: str = UPLOAD_RUN_ID) -> DataFrame:
@@ -86,14 +86,14 @@ def register_dataset(spark: SparkSession, folder: str, run_id: str = UPLOAD_RUN_
     return described.select("table_name", "column_no", "column_name", "label", "row_count", "null_count")
 
 
-def text_sink(spark: SparkSession, folder: str) -> DataFrame:
+def text_sink(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Export all customers in the plain form of a preview, and return the lines written."""
-    return write_plain_text(read_table(spark, folder, "customers"), scratch_folder(spark))
+    return write_plain_text(read_table(spark, folder, "customers"), storage_root(spark, root))
 
 
-def text_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def text_round_trip(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Export customers as quoted text and load them again, tabs, quotes and line breaks included."""
-    customers, location = read_table(spark, folder, "customers"), scratch_folder(spark)
+    customers, location = read_table(spark, folder, "customers"), storage_root(spark, root)
     write_quoted_text(customers, location)
     return read_quoted_text(spark, location, customers.schema)
 
@@ -104,15 +104,15 @@ def cell_text(spark: SparkSession, folder: str) -> DataFrame:
     return articles.select([text.cell_text(field).alias(field.name) for field in articles.schema])
 
 
-def run_sql(spark: SparkSession, folder: str, min_quantity: int = 1) -> DataFrame:
+def run_sql(spark: SparkSession, folder: str, root: str | None = None, min_quantity: int = 1) -> DataFrame:
     """Load the shop and ask the run, in SQL with a parameter, how much each city buys."""
-    run = publish(spark, shop_source(folder, "purchases", "customers"))
+    run = publish(spark, root, shop_source(folder, "purchases", "customers"))
     return run.sql(PURCHASES_BY_CITY, {"min_quantity": min_quantity})
 
 
-def publish_query_result(spark: SparkSession, folder: str) -> DataFrame:
+def publish_query_result(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Total one run's purchases per customer, and publish the answer as the table of a second run."""
-    root = scratch_folder(spark)
+    root = storage_root(spark, root)
     first = load(spark, shop_source(folder, "purchases"), root)
     totals = Resource("customer_totals", lambda spark: first.sql(CUSTOMER_TOTALS), ["customer_id"])
     return load(spark, Source([totals]), root).table("customer_totals")

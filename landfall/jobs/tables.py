@@ -62,9 +62,14 @@ def shop_source(folder: str, *names: str) -> Source:
     return Source([Resource.of_parquet(name, table_path(folder, name), KEY) for name in names])
 
 
-def publish(spark: SparkSession, source: Source) -> Run:
-    """Load a source as a new run under a new storage root in the cluster's shared working space."""
-    return load(spark, source, scratch_folder(spark))
+def storage_root(spark: SparkSession, root: str | None) -> str:
+    """Where a job stores things: the caller's choice, or a new folder in the shared working space."""
+    return root or scratch_folder(spark)
+
+
+def publish(spark: SparkSession, root: str | None, source: Source) -> Run:
+    """Load a source as a new run under the job's :func:`storage_root`."""
+    return load(spark, source, storage_root(spark, root))
 
 
 def per_table(spark: SparkSession, names: Sequence[str], report: Callable[[str], DataFrame]) -> DataFrame:

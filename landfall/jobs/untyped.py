@@ -50,10 +50,10 @@ def field_drift(spark: SparkSession, folder: str) -> DataFrame:
     return json_schema.field_drift(read_table(spark, folder, "raw_records"), month, "month")
 
 
-def infer_records(spark: SparkSession, folder: str) -> DataFrame:
+def infer_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the refunds with inferred types, and read back the fields that accounting uses."""
     typed = infer_table(_deliveries_of(spark, folder, "refunds"), ["record_id"], keep_kinds=True)
-    refunds = publish(spark, Source([Resource.of("refunds", typed, ["record_id"])])).table("refunds")
+    refunds = publish(spark, root, Source([Resource.of("refunds", typed, ["record_id"])])).table("refunds")
     types = {"id": LongType(), "purchase_id": LongType(), "amount": DoubleType(), "approved": BooleanType()}
     return refunds.select(
         "record_id",
@@ -69,10 +69,10 @@ def expand_json_column(spark: SparkSession, folder: str) -> DataFrame:
     return events.select("event_id", "user_id", "event_type", k, "props_state")
 
 
-def load_json_source(spark: SparkSession, folder: str) -> DataFrame:
+def load_json_source(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish a typed table for each declared resource, and account for every record received."""
     inferred = json_source(read_table(spark, folder, "raw_records"), read_table(spark, folder, "source_resources"))
-    run = publish(spark, inferred.source)
+    run = publish(spark, root, inferred.source)
     published = small_frame(
         spark, [(name, len(inferred.fields[name])) for name in run.table_names], "resource string, fields int"
     )
@@ -90,21 +90,23 @@ def load_json_source(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def load_record_batches(spark: SparkSession, folder: str) -> DataFrame:
+def load_record_batches(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the purchases that came in lists as one table, quarantining what can't be read."""
     batches = read_table(spark, folder, "record_batches").where("resource = 'purchases'")
     purchases = Resource.of("purchases", split_batches(batches, PURCHASES), KEY)
-    return publish(spark, Source([purchases])).table("purchases")
+    return publish(spark, root, Source([purchases])).table("purchases")
 
 
-def load_declared_schema(spark: SparkSession, folder: str, schema: str = DECLARED_PURCHASES) -> DataFrame:
+def load_declared_schema(
+    spark: SparkSession, folder: str, root: str | None = None, schema: str = DECLARED_PURCHASES
+) -> DataFrame:
     """Publish the purchases that fit a declared schema, and return every record with its verdict."""
     screened = screen_against_schema(received_once(_deliveries_of(spark, folder, "purchases")), schema)
-    run = publish(spark, Source([Resource.of("purchases", screened, KEY)]))
+    run = publish(spark, root, Source([Resource.of("purchases", screened, KEY)]))
     return run.audit_trail("purchases").drop("payload")
 
 
-def unnest_child_table(spark: SparkSession, folder: str) -> DataFrame:
+def unnest_child_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish shipments and, linked to them, their parcels as a flat table; return the parcels."""
     deliveries = _deliveries_of(spark, folder, "shipments")
     parcels = child_table(
@@ -120,7 +122,7 @@ def unnest_child_table(spark: SparkSession, folder: str) -> DataFrame:
             Resource.of("shipment_parcels", parcels, ["record_id", "parcel_no"]),
         ]
     )
-    return publish(spark, source).table("shipment_parcels")
+    return publish(spark, root, source).table("shipment_parcels")
 
 
 def append_new_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.dates import day_of
-from landfall.jobs.tables import KEY, read_table
+from landfall.jobs.tables import KEY, read_table, storage_root
 from landfall.operators import verify
 from landfall.plans.repair import repair
 from landfall.storage.partitioned import PartitionedTable
-from landfall.storage.scratch import scratch_folder
 
 RANGE_WIDTHS = (1_000_000, 10_000, 100)
 
@@ -39,13 +38,14 @@ def locate_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return verify.locate_mismatches(*_source_and_landed(spark, folder, "purchases"), "id", RANGE_WIDTHS)
 
 
-def repair_landed_days(spark: SparkSession, folder: str) -> DataFrame:
+def repair_landed_days(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store the landed purchases by day, then mend just the days that differ from the source."""
     source, landed = (
         rows.withColumn("day", day_of("date")) for rows in _source_and_landed(spark, folder, "purchases")
     )
-    table = PartitionedTable(spark, scratch_folder(spark), partition_by="day")
-    table.create(landed)
+    table = PartitionedTable(spark, storage_root(spark, root), partition_by="day")
+    if not table.exists():
+        table.create(landed)
     return repair(table, source)
 
 

@@ -29,9 +29,13 @@ class MergeTarget:
         self._rows = KeyedTable(spark, f"{folder}/rows", key)
         self._quarantine = KeyedTable(spark, f"{folder}/quarantine", ["row"])
 
+    def exists(self) -> bool:
+        """Whether the first rows have been stored."""
+        return self._rows.exists()
+
     def create(self, rows: DataFrame) -> None:
         """Store the first rows. Of several with one key the smallest stays, nulls sorting last."""
-        if self._rows.exists():
+        if self.exists():
             raise AlreadyExistsError(f"{self._rows.versions.folder} already holds a table")
         values = value_columns(rows, self.key)
         nulls_last = F.struct([part for name in values for part in (F.isnull(name), name)])

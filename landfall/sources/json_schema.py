@@ -28,7 +28,10 @@ from landfall.sources.json_records import FIELDS, only_records, received_once
 from landfall.storage.scratch import stage
 
 MAX_FIELDS = 50_000
+
+# A field whose nested type is deeper, or takes more characters to write, is kept as JSON text.
 MAX_NESTING = 64
+MAX_TYPE_LENGTH = 100_000
 
 SCALAR_TYPES: dict[str, DataType] = {
     "bigint": LongType(),
@@ -172,7 +175,10 @@ def _census(deliveries: DataFrame, with_nesting: bool = False) -> DataFrame:
         F.expr("min(struct(record_id, place)) AS first_seen"),
         F.expr("array_sort(collect_set(value_type)) AS value_types"),
         F.expr("sum(value_count) AS value_count"),
-        F.expr("IF(count(parsed) = count(nested), schema_of_variant_agg(parsed), NULL) AS nesting"),
+        F.expr(
+            f"""IF(count(parsed) = count(nested) AND length(schema_of_variant_agg(parsed)) <= {MAX_TYPE_LENGTH},
+                   schema_of_variant_agg(parsed), NULL) AS nesting"""
+        ),
     )
     return census.withColumns({"field_name": cells.field_name("key"), "field_type": F.expr(_COMMON_TYPE)})
 

@@ -11,7 +11,7 @@ from landfall.errors import AlreadyExistsError
 from landfall.functions.columns import quoted
 from landfall.session import union_all
 from landfall.storage.parquet import StoredTable
-from landfall.storage.versioned import VersionedTable
+from landfall.storage.versioned import Version, VersionedTable
 
 
 class PartitionedTable:
@@ -27,13 +27,16 @@ class PartitionedTable:
         self.versions = VersionedTable(spark, folder)
         self._listed: dict[str, DataFrame] = {}
 
+    def exists(self) -> bool:
+        """Whether the first rows have been stored."""
+        return self.versions.latest().number > 0
+
     def create(self, rows: DataFrame) -> None:
         """Store the table's first rows."""
-        version = self.versions.latest()
-        if version.number:
+        if self.exists():
             raise AlreadyExistsError(f"{self.versions.folder} already holds a table")
         segment = self.versions.write_segment(rows, self.partition_by)
-        self.versions.commit(version, [segment], retired=[[]])
+        self.versions.commit(Version(), [segment], retired=[[]])
 
     def read(self) -> DataFrame:
         """The current rows, with the partition column."""

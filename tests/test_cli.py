@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from landfall import RunSummary
@@ -49,3 +51,11 @@ def test_jobs_are_listed_and_can_write_their_whole_result(spark, run_command, aw
     assert "value_rules_check" in run_command("jobs")
     run_command("job", "value_rules_check", awkward_folder, "--output", root)
     assert spark.read.parquet(root).count() == 6
+
+
+def test_a_job_takes_its_own_parameters_and_no_others(run_command, awkward_folder, root):
+    merge = ("job", "merge_customers", awkward_folder, "--limit", "1000", "--param")
+    first, again = (run_command(*merge, f"root={root}") for _ in range(2))
+    assert sorted(first.splitlines()) == sorted(again.splitlines())
+    assert len(list(Path(root).glob("rows/versions/*.json"))) == 2
+    assert run_command(*merge, "weeks=3", exit_code=1) == ""

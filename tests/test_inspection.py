@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from landfall.jobs import inspection, loading, operations, publishing
+from landfall.jobs import inspection, loading, operations, publishing, specification
 from landfall.operators.key_discovery import discover_keys
 from landfall.operators.preview import preview_lines
 from landfall.operators.sampling import sample_per_group
@@ -154,14 +154,7 @@ def test_a_value_just_at_the_share_is_found_among_many_rare_ones(spark):
 
 
 def test_run_time_quantiles_are_close_to_the_truth(spark, folder):
-    timed = query(
-        folder,
-        """SELECT runtime, list(seconds) AS times
-           FROM (SELECT runtime, (epoch_us(finished_at) - 1000 * try(('0x' || run_id[:12])::BIGINT)) / 1e6 AS seconds
-                 FROM load_runs WHERE exit_code = 0 AND regexp_full_match(run_id, '0[0-9a-f]{31}'))
-           WHERE seconds >= 0 GROUP BY runtime""",
-    )
-    times = dict(map(comparable, timed.to_pylist()))
+    times = dict(map(comparable, query(folder, specification("times_by_runtime")).to_pylist()))
     result = operations.approx_run_times(spark, folder).collect()
 
     assert_same_rows(

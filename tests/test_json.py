@@ -150,8 +150,9 @@ def test_any_field_name_becomes_a_column_that_can_be_published(spark, root):
 
 def test_nesting_that_no_type_can_describe_is_kept_as_text(spark):
     deep = "[" * 100 + "]" * 100
-    table = infer_table(deliveries(spark, f'{{"deep": {deep}, "twice": {{"a":1,"a":2}}}}'))
-    assert_same_rows(table, [(deep, '{"a":1,"a":2}')])
+    wide = json.dumps({f"id{number}": number for number in range(10_000)}, separators=",:")
+    table = infer_table(deliveries(spark, f'{{"deep": {deep}, "wide": {wide}, "twice": {{"a":1,"a":2}}}}'))
+    assert_same_rows(table, [(deep, wide, '{"a":1,"a":2}')])
 
 
 def test_too_many_field_names_are_an_error_rather_than_a_cut(spark, monkeypatch):

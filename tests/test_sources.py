@@ -41,8 +41,12 @@ def test_a_parent_without_keys_gives_a_null_column(spark):
 
 
 def test_lookalike_purchases_have_the_shares_of_the_sound_real_ones(spark, folder):
-    sql = "FROM purchases WHERE customer_id IS NOT NULL AND inventory_id IS NOT NULL AND quantity BETWEEN 1 AND 5"
-    real = [row for row in query(folder, sql).to_pylist() if real_date(row["date"])]
+    real = [
+        row
+        for row in query(folder, "FROM purchases").to_pylist()
+        if None not in (row["customer_id"], row["inventory_id"], real_date(row["date"]))
+        and row["quantity"] in range(1, 6)
+    ]
     result = generate_like_purchases(spark, folder)
     made = result.toArrow().to_pylist()
 

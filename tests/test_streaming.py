@@ -6,30 +6,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from landfall.jobs import specification
+from landfall.jobs import all_jobs, specification
 from landfall.jobs.tables import SCHEMAS, read_table, table_path
 from landfall.storage.versioned import VersionedTable
 from landfall.streaming.copies import first_arrivals
-from landfall.streaming.records import QUARANTINE_FOLDER, load_records, record_volume
-from landfall.streaming.runs import run_progress
+from landfall.streaming.records import QUARANTINE_FOLDER, load_records
 from landfall.streaming.runtime import checkpointed, read_arrivals
-from landfall.streaming.tables import merge_changes, watch_key
-from landfall.streaming.verify import reconcile
+from landfall.streaming.tables import watch_key
 from tests.awkward_tables import awkward_shop, write_rows
 from tests.support import assert_same_rows, assert_same_table, query, settings
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
-STREAMS = {
-    "stream_merge_customers": (["customer_loads"], lambda rows, folder: merge_changes(rows, ["id"], folder)),
-    "stream_key_check": (["purchases"], lambda rows, folder: watch_key(rows, ["id"], folder)),
-    "stream_record_volume": (["raw_records"], record_volume),
-    "stream_run_progress": (["load_runs", "load_manifests"], run_progress),
-    "stream_verify_load": (
-        ["purchases", "landed_purchases"],
-        lambda source, landed, folder: reconcile(source, landed, ["date"], folder),
-    ),
+INPUTS = {
+    "stream_merge_customers": ["customer_loads"],
+    "stream_key_check": ["purchases"],
+    "stream_record_volume": ["raw_records"],
+    "stream_run_progress": ["load_runs", "load_manifests"],
+    "stream_verify_load": ["purchases", "landed_purchases"],
 }
 
 
@@ -58,15 +53,14 @@ class Inbox:
         return [read_arrivals(self.spark, table_path(self.folder, name), SCHEMAS[name], 1) for name in self.names]
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", INPUTS)
 def test_a_stream_is_current_after_each_stop_and_a_replayed_batch_changes_nothing(
     spark, tmp_path, root, monkeypatch, name
 ):
-    tables, make_stream = STREAMS[name]
-    inbox = Inbox(spark, tmp_path / "inbox", tables)
+    inbox = Inbox(spark, tmp_path / "inbox", INPUTS[name])
 
     def catch_up():
-        return make_stream(*inbox.streams(), root).catch_up()
+        return all_jobs()[name](spark, str(inbox.folder), root)
 
     assert catch_up().isEmpty()
     inbox.deliver(2)
