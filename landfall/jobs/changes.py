@@ -20,7 +20,11 @@ VISIBLE_TO_LOAD = (
 
 
 def merge_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Bring a stored copy of customers up to date with later runs, and tell what each id went through."""
+    """Bring a stored copy of customers up to date with later runs, and tell what each id went through.
+
+    Returns one row for each id, from the newest run that delivered it. Rows without an id are
+    quarantined.
+    """
     target = MergeTarget(spark, storage_root(spark, root), KEY)
     if not target.exists():
         target.create(read_table(spark, folder, "customers"))
@@ -29,7 +33,11 @@ def merge_customers(spark: SparkSession, folder: str, root: str | None = None) -
 
 
 def incremental_append(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Load a growing source four times, and show which load stored each record."""
+    """Load a growing source four times, and show which load stored each record.
+
+    Every record is stored once, with its payload as it came. Returns the stored records with their
+    payloads' sizes.
+    """
     deliveries = read_table(spark, folder, "raw_records")
     table = IncrementalTable(spark, storage_root(spark, root), key=["record_id"])
     for visible in VISIBLE_TO_LOAD:
@@ -39,10 +47,18 @@ def incremental_append(spark: SparkSession, folder: str, root: str | None = None
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild each customer's successive names and cities, to look up what held at any run."""
+    """Rebuild each customer's successive names and cities, to look up what held at any run.
+
+    Returns a row for each customer and version. It holds from ``from_run`` up to, but not including,
+    ``to_run``.
+    """
     return history.version_history(read_table(spark, folder, "customer_loads"), KEY)
 
 
 def changes_per_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell how much of each run's customer delivery was news, and how much was noise."""
+    """Tell how much of each run's customer delivery was news, and how much was noise.
+
+    Returns a row for each run, in which the delivered rows are split into keyless, superseded,
+    inserted, unchanged and updated ones.
+    """
     return history.changes_per_run(read_table(spark, folder, "customer_loads"), KEY)

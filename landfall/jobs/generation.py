@@ -27,12 +27,18 @@ PACKING = (
 
 
 def generate_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Generate as many uniform purchases as the shop has real ones, the same on any cluster."""
+    """Generate as many uniform purchases as the shop has real ones, the same on any cluster.
+
+    Ids run from 1 without gaps, and the other columns are drawn from the default ``PurchaseRanges``.
+    """
     return generate_purchases(spark, read_table(spark, folder, "purchases").count())
 
 
 def generate_linked_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """Generate purchases of real customers and articles, so that joins on them lose no row."""
+    """Generate purchases of real customers and articles, so that joins on them lose no row.
+
+    Returns an id, a customer and an article for as many rows as the shop has purchases.
+    """
     parents = {
         "customer_id": read_table(spark, folder, "customers").select("id"),
         "inventory_id": read_table(spark, folder, "inventory").select("id"),
@@ -54,13 +60,21 @@ def generate_like_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sequence_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Give purchases a dense ``row_key`` in date order, since their own ids repeat and have gaps."""
+    """Give purchases a dense ``row_key`` in date order, since their own ids repeat and have gaps.
+
+    Every row stays, with its columns unchanged. Ties on the date text are broken by the other columns,
+    with nulls last.
+    """
     order = [F.asc_nulls_last(name) for name in ("date", "id", "customer_id", "inventory_id", "quantity")]
     return number_rows(read_table(spark, folder, "purchases"), order, "row_key").rows
 
 
 def seeded_date_offset(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each purchase a synthetic delivery delay that depends only on its id, and the delivery date."""
+    """Give each purchase a synthetic delivery delay that depends only on its id, and the delivery date.
+
+    The delivery date is text. It is null for a purchase without an id or a real date, and beyond the
+    year 9999.
+    """
     delay = seeded.seeded_int(seeded.DEFAULT_SEED, "delay_days", "id", 0, MAX_DELAY_DAYS).cast("int")
     delayed = read_table(spark, folder, "purchases").select("id", "date", delay.alias("delay_days"))
     delivery = dates.date_offset(dates.iso_date("date"), "delay_days")
@@ -68,7 +82,10 @@ def seeded_date_offset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seeded_int(spark: SparkSession, folder: str, groups: int = 10) -> DataFrame:
-    """Deal buyers into repeatable trial groups, numbered from 1, and show how evenly they fall."""
+    """Deal buyers into repeatable trial groups, numbered from 1, and show how evenly they fall.
+
+    Returns each group's buyers and purchases. Purchases without a buyer form the null group.
+    """
     group = seeded.seeded_int(seeded.DEFAULT_SEED, "trial_group", "customer_id", 1, groups)
     per_buyer = read_table(spark, folder, "purchases").groupBy("customer_id").count()
     return per_buyer.groupBy(group.alias("trial_group")).agg(
@@ -77,7 +94,10 @@ def seeded_int(spark: SparkSession, folder: str, groups: int = 10) -> DataFrame:
 
 
 def date_offset(spark: SparkSession, folder: str, weeks: int = 52) -> DataFrame:
-    """Move purchases by whole weeks, so that old data can be replayed as new with its weekdays kept."""
+    """Move purchases by whole weeks, so that old data can be replayed as new with its weekdays kept.
+
+    Adds ``replay_date`` as text, which is null where the purchase has no real date.
+    """
     replay_date = dates.date_offset(dates.iso_date("date"), F.lit(7 * weeks))
     return read_table(spark, folder, "purchases").withColumn("replay_date", dates.date_text(replay_date))
 
@@ -99,7 +119,10 @@ def records_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_linked_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Publish a tenth of the customers with all their purchases, and count what each one brought."""
+    """Publish a tenth of the customers with all their purchases, and count what each one brought.
+
+    Returns a row for each chosen customer id, also for one that occurs in only one of the two tables.
+    """
     customers = sample_by_key(read_table(spark, folder, "customers"), "id", TRIAL_ONE_IN)
     purchases = sample_by_key(read_table(spark, folder, "purchases"), "customer_id", TRIAL_ONE_IN)
     run = publish(

@@ -28,34 +28,56 @@ def preview_tables(
     folder: str,
     names: tuple[str, ...] = ("purchases", "customers", "purchases", "load_runs"),
 ) -> DataFrame:
-    """Show ten rows each of tables of different shapes in one result. A repeated name counts once."""
+    """Show ten rows each of tables of different shapes in one result. A repeated name counts once.
+
+    Returns each row as a JSON object, with its table's place in name order and its own place in the
+    preview.
+    """
     return preview.preview_tables(spark, partial(read_table, spark, folder), names)
 
 
 def sample_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """Show ten random purchases of every month, where a plain preview shows the start of one file."""
+    """Show ten random purchases of every month, where a plain preview shows the start of one file.
+
+    Purchases without a real date count as the month ``unknown``. The same purchases always give the
+    same sample.
+    """
     by_month = read_table(spark, folder, "purchases").withColumn("month", month_of("date"))
     return sample_per_group(by_month, "month", preview.PREVIEW_ROWS)
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Describe every column of purchases and customers exactly."""
+    """Describe every column of purchases and customers exactly.
+
+    Returns a row for each column: its rows, nulls and distinct values, and its least, greatest and
+    commonest value as text.
+    """
     return per_table(spark, PROFILED_TABLES, lambda name: profile.column_profile(read_table(spark, folder, name)))
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate each column's distinct values and median, for tables too large to profile exactly."""
+    """Estimate each column's distinct values and median, for tables too large to profile exactly.
+
+    The number of values is exact. Distinct counts are good to about 1%, and only integer columns have a
+    median.
+    """
     return per_table(spark, PROFILED_TABLES, lambda name: approximate_profile(read_table(spark, folder, name)))
 
 
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the customers, articles and dates with 1% of all purchases, which would skew a join."""
+    """Find the customers, articles and dates with 1% of all purchases, which would skew a join.
+
+    Returns each such value with its estimated rows. A value with between 0.5% and 1% may be listed too.
+    """
     purchases = read_table(spark, folder, "purchases")
     return frequent_values(purchases, ["customer_id", "inventory_id", "date"], HOT_KEY_SHARE)
 
 
 def discover_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Suggest primary keys for purchases and customers from their rows alone."""
+    """Suggest primary keys for purchases and customers from their rows alone.
+
+    Returns each smallest set of columns that tells at least 99% of a table's distinct rows apart.
+    """
     return per_table(
         spark, PROFILED_TABLES, lambda name: key_discovery.discover_keys(read_table(spark, folder, name))
     )

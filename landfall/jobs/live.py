@@ -16,7 +16,11 @@ from landfall.streaming.verify import reconcile
 
 
 def stream_load_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """File each arriving record exactly once, and show where it went."""
+    """File each arriving record exactly once, and show where it went.
+
+    A record has either the ``table_name`` that it was loaded into or the ``problem`` that sent it to
+    the quarantine.
+    """
     deliveries = stream_table(spark, folder, "raw_records")
     stream = load_records(deliveries, read_table(spark, folder, "source_resources"), storage_root(spark, root))
     payload_bytes = F.octet_length("payload").cast("bigint").alias("payload_bytes")
@@ -24,30 +28,48 @@ def stream_load_records(spark: SparkSession, folder: str, root: str | None = Non
 
 
 def stream_merge_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Keep customers current while the rows of runs arrive in any order."""
+    """Keep customers current while the rows of runs arrive in any order.
+
+    Returns each id's row from its newest run, and the first run that delivered the id.
+    """
     changes = stream_table(spark, folder, "customer_loads")
     return merge_changes(changes, KEY, storage_root(spark, root)).catch_up()
 
 
 def stream_key_check(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Watch the ids of arriving purchases for nulls, repeats and conflicts."""
+    """Watch the ids of arriving purchases for nulls, repeats and conflicts.
+
+    Returns a row for each faulty id, with its number of rows and whether they are ``conflicting``.
+    """
     purchases = stream_table(spark, folder, "purchases")
     return watch_key(purchases, KEY, storage_root(spark, root)).catch_up()
 
 
 def stream_record_volume(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Monitor how much each resource sends per hour, and how much of it is sent again."""
+    """Monitor how much each resource sends per hour, and how much of it is sent again.
+
+    ``delivered_rows`` counts every delivery, while ``record_count`` and ``payload_bytes`` count each
+    record once.
+    """
     deliveries = stream_table(spark, folder, "raw_records")
     return record_volume(deliveries, storage_root(spark, root)).catch_up()
 
 
 def stream_verify_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Reconcile purchases with their landed copy, date by date, while the load is still running."""
+    """Reconcile purchases with their landed copy, date by date, while the load is still running.
+
+    Returns each date text's matched rows, and the rows that so far are only in the source (missing) or
+    only in the copy (unexpected).
+    """
     source, landed = stream_table(spark, folder, "purchases"), stream_table(spark, folder, "landed_purchases")
     return reconcile(source, landed, ["date"], storage_root(spark, root)).catch_up()
 
 
 def stream_run_progress(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Show how far each run has come, and whether it ended with all its tables."""
+    """Show how far each run has come, and whether it ended with all its tables.
+
+    A run's ``state`` is ``open`` until it has an exit code, then ``failed``, ``complete`` or
+    ``entries_missing``.
+    """
     runs, manifests = stream_table(spark, folder, "load_runs"), stream_table(spark, folder, "load_manifests")
     return run_progress(runs, manifests, storage_root(spark, root)).catch_up()

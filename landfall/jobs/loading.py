@@ -52,12 +52,20 @@ def demo_run(spark: SparkSession, root: str, size: int, seed: int = DEFAULT_SEED
 
 
 def generate_load_preview(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Rehearse the whole path, from generating to previewing, on as many purchases as the shop has."""
+    """Rehearse the whole path, from generating to previewing, on as many purchases as the shop has.
+
+    Returns a row for each published table: its place, size, range of ids, header, and how many rows its
+    preview has.
+    """
     return demo_run(spark, storage_root(spark, root), read_table(spark, folder, "purchases").count())
 
 
 def load_source(spark: SparkSession, folder: str, root: str | None = None, run_id: str = SHOP_RUN_ID) -> DataFrame:
-    """Load purchases and customers under a chosen run id and namespace, and return the manifest."""
+    """Load purchases and customers under a chosen run id and namespace, and return the manifest.
+
+    Rows are published as they are, faulty or not. The manifest gives each table's place, label, rows
+    and bytes.
+    """
     root, namespace = storage_root(spark, root), f"shop_{new_run_id()}"
     create_namespace(spark, namespace, root)
     run = load(spark, shop_source(folder, "purchases", "customers"), root, run_id=run_id, namespace=namespace)
@@ -77,12 +85,19 @@ def load_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_and_preview(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Load purchases and customers, and return the report that shows a person ten rows of each."""
+    """Load purchases and customers, and return the report that shows a person ten rows of each.
+
+    Print the ``line`` column in ``line_no`` order to get the report; ``kind`` tells the lines apart.
+    """
     return publish(spark, root, shop_source(folder, "purchases", "customers")).preview()
 
 
 def load_then_reopen(spark: SparkSession, folder: str) -> DataFrame:
-    """Load a run, then count its tables as a later reader who has only the root and the summary."""
+    """Load a run, then count its tables as a later reader who has only the root and the summary.
+
+    Returns a row for each table in the summary, with its header and its numbers of rows, distinct ids
+    and null cells.
+    """
     root = scratch_folder(spark)
     loaded = load(spark, shop_source(folder, "purchases", "customers"), root)
     summary = loaded.summary()
@@ -112,7 +127,11 @@ def load_swapped_source(spark: SparkSession, folder: str, root: str | None = Non
 
 
 def run_scoped_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Ask the same daily-sales query of two runs that each have their own table ``purchases``."""
+    """Ask the same daily-sales query of two runs that each have their own table ``purchases``.
+
+    The run ``first`` holds the source's purchases and ``second`` the landed ones. Returns the rows,
+    units and distinct buyers for each run and date text.
+    """
     root = storage_root(spark, root)
     runs = {
         run_name: load(spark, Source([Resource.of_parquet("purchases", table_path(folder, table))]), root)
@@ -124,12 +143,20 @@ def run_scoped_tables(spark: SparkSession, folder: str, root: str | None = None)
 
 
 def load_and_verify(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Load the shop, then prove that every table arrived whole and report on its key."""
+    """Load the shop, then prove that every table arrived whole and report on its key.
+
+    Returns a row for each table. Lost or extra rows make its ``status`` ``mismatch``; null or repeated
+    ids only make it ``key_warning``.
+    """
     source = shop_source(folder, "purchases", "customers", "inventory")
     return verify_run(publish(spark, root, source), source)
 
 
 def load_unique_keys(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Publish purchases with one row per id, and return what became of every distinct row."""
+    """Publish purchases with one row per id, and return what became of every distinct row.
+
+    ``copies`` tells how often a row came. Its ``outcome`` is ``published``, or ``null_key`` or
+    ``conflict`` if it went to the quarantine.
+    """
     screened = enforce_key(read_table(spark, folder, "purchases"), KEY)
     return publish(spark, root, Source([Resource.of("purchases", screened, KEY)])).audit_trail("purchases")

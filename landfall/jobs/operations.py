@@ -18,57 +18,100 @@ HELD_OUT = "right(run_id, 1) IN ('0', '1', '2', '3')"
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the summary that each run should have printed, from what it really published."""
+    """Rebuild the summary that each run should have printed, from what it really published.
+
+    Returns a row for each run with manifest entries: the JSON summary, its table names in order, and
+    its total rows and bytes.
+    """
     return manifests.run_summaries(read_table(spark, folder, "load_manifests"))
 
 
 def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every run the way its caller does: by its exit code and its last line of output."""
+    """Judge every run the way its caller does: by its exit code and its last line of output.
+
+    Returns each run's ``status``, its start as its id tells it, and for an ``ok`` run what its summary
+    reports.
+    """
     return runs.run_outcomes(read_table(spark, folder, "load_runs"))
 
 
 def summary_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """Catch runs that reported success with other tables than they published."""
+    """Catch runs that reported success with other tables than they published.
+
+    Returns a row for each run and position where the summary and the manifest disagree, with both
+    names.
+    """
     return runs.reconcile_summaries(*_log_and_manifests(spark, folder))
 
 
 def partial_loads(spark: SparkSession, folder: str) -> DataFrame:
-    """Find what failed and lost runs left published, as nothing takes it back."""
+    """Find what failed and lost runs left published, as nothing takes it back.
+
+    Returns a row for each run that has manifest entries but no success in the log, with its stranded
+    rows and bytes.
+    """
     return runs.partial_loads(*_log_and_manifests(spark, folder))
 
 
 def latest_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell each workspace where the newest good copy of each of its tables lies."""
+    """Tell each workspace where the newest good copy of each of its tables lies.
+
+    Returns that copy's run, label, location and rows, and how many successful runs have published the
+    table.
+    """
     return datasets.latest_datasets(*_log_and_manifests(spark, folder))
 
 
 def load_volume_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Track how much is published each day, and how storage grows since no run overwrites another."""
+    """Track how much is published each day, and how storage grows since no run overwrites another.
+
+    Returns a row for each table name and day. ``stored_bytes`` is everything published under that name
+    so far.
+    """
     return manifests.volume_by_day(read_table(spark, folder, "load_manifests"))
 
 
 def row_count_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag successful loads of under half or over twice a table's usual size."""
+    """Flag successful loads of under half or over twice a table's usual size.
+
+    The usual size is the median of the table's five loads before, in the same workspace.
+    """
     return datasets.row_count_anomalies(*_log_and_manifests(spark, folder))
 
 
 def schema_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """List how each table's columns changed from load to load, before its readers trip over it."""
+    """List how each table's columns changed from load to load, before its readers trip over it.
+
+    Returns a row for each successful load and column that was added, dropped or retyped, with the run
+    it is compared to.
+    """
     return datasets.schema_changes(*_log_and_manifests(spark, folder))
 
 
 def expired_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Plan the clean-up of runs over 30 days old, sparing each workspace's three newest good ones."""
+    """Plan the clean-up of runs over 30 days old, sparing each workspace's three newest good ones.
+
+    Age counts from the latest finish in the log. Returns the runs that may go and the bytes that would
+    free; nothing is deleted.
+    """
     return runs.expired_runs(*_log_and_manifests(spark, folder), RETENTION, SPARED_RUNS)
 
 
 def approx_run_times(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare the runtimes by how long their runs take, typically and at worst."""
+    """Compare the runtimes by how long their runs take, typically and at worst.
+
+    Returns each runtime's successful runs, their estimated 50th, 90th and 99th percentile of seconds,
+    and their exact maximum.
+    """
     return run_times.run_time_quantiles(read_table(spark, folder, "load_runs"))
 
 
 def predict_run_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn load time from size and runtime, and show the predictions for runs it hasn't seen."""
+    """Learn load time from size and runtime, and show the predictions for runs it hasn't seen.
+
+    Returns each held-out run's actual and predicted seconds, which show how far a time limit set from
+    the model can be trusted.
+    """
     sized = run_times.sized_runs(*_log_and_manifests(spark, folder))
     model = run_times.fit_run_times(sized.where(~F.expr(HELD_OUT)))
     return run_times.predict_run_times(model, sized.where(HELD_OUT))

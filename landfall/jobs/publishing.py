@@ -48,7 +48,11 @@ CUSTOMER_TOTALS = f"""
 
 
 def parquet_sink(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Store purchases in a folder per month, so a month can be read alone, and measure each folder."""
+    """Store purchases in a folder per month, so a month can be read alone, and measure each folder.
+
+    Purchases without a real date go to the month ``unknown``. Returns each month's rows, range of ids,
+    units, files and bytes, as read back from storage.
+    """
     by_month = read_table(spark, folder, "purchases").withColumn("month", month_of("date"))
     stored = write_parquet(by_month, storage_root(spark, root), partition_by="month").read(spark)
     per_file = stored.groupBy("month", "_metadata.file_name", "_metadata.file_size").agg(
@@ -73,7 +77,11 @@ def scan_table(spark: SparkSession, folder: str, root: str | None = None) -> Dat
 
 
 def register_dataset(spark: SparkSession, folder: str, run_id: str = UPLOAD_RUN_ID) -> DataFrame:
-    """Give the shop's files names and labels where they lie, and describe them through the catalog."""
+    """Give the shop's files names and labels where they lie, and describe them through the catalog.
+
+    Nothing is copied. Returns a row for each table and column, with the table's label and rows and the
+    column's nulls.
+    """
     namespace = f"uploads_{new_run_id()}"
     catalog.create_namespace(spark, namespace, scratch_folder(spark))
 
@@ -87,12 +95,18 @@ def register_dataset(spark: SparkSession, folder: str, run_id: str = UPLOAD_RUN_
 
 
 def text_sink(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Export all customers in the plain form of a preview, and return the lines written."""
+    """Export all customers in the plain form of a preview, and return the lines written.
+
+    ``is_header`` marks the line of column names. Nulls are empty and nothing is escaped.
+    """
     return write_plain_text(read_table(spark, folder, "customers"), storage_root(spark, root))
 
 
 def text_round_trip(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Export customers as quoted text and load them again, tabs, quotes and line breaks included."""
+    """Export customers as quoted text and load them again, tabs, quotes and line breaks included.
+
+    Returns the loaded table, which differs from the original only in that empty text has become null.
+    """
     customers, location = read_table(spark, folder, "customers"), storage_root(spark, root)
     write_quoted_text(customers, location)
     return read_quoted_text(spark, location, customers.schema)
@@ -105,13 +119,21 @@ def cell_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_sql(spark: SparkSession, folder: str, root: str | None = None, min_quantity: int = 1) -> DataFrame:
-    """Load the shop and ask the run, in SQL with a parameter, how much each city buys."""
+    """Load the shop and ask the run, in SQL with a parameter, how much each city buys.
+
+    A customer with several cities counts for the first in code-point order. Purchases of unknown
+    customers count for the null city.
+    """
     run = publish(spark, root, shop_source(folder, "purchases", "customers"))
     return run.sql(PURCHASES_BY_CITY, {"min_quantity": min_quantity})
 
 
 def publish_query_result(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Total one run's purchases per customer, and publish the answer as the table of a second run."""
+    """Total one run's purchases per customer, and publish the answer as the table of a second run.
+
+    Returns that table: each customer id's purchases, units, distinct articles, and first and last real
+    date.
+    """
     root = storage_root(spark, root)
     first = load(spark, shop_source(folder, "purchases"), root)
     totals = Resource("customer_totals", lambda spark: first.sql(CUSTOMER_TOTALS), ["customer_id"])

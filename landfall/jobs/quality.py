@@ -15,32 +15,48 @@ FOREIGN_KEYS = {"customer_id": "customers", "inventory_id": "inventory"}
 
 
 def key_check(spark: SparkSession, folder: str) -> DataFrame:
-    """List the shop's null and repeated ids, telling harmless repeats from conflicting rows."""
+    """List the shop's null and repeated ids, telling harmless repeats from conflicting rows.
+
+    Returns a row for each table and faulty id. ``distinct_rows`` is 1 if all its rows are copies.
+    """
     names = ["purchases", "customers", "inventory"]
     return per_table(spark, names, lambda name: keys.key_conflicts(read_table(spark, folder, name), KEY))
 
 
 def key_check_composite(spark: SparkSession, folder: str) -> DataFrame:
-    """List the order lines that their order and line number fail to identify."""
+    """List the order lines that their order and line number fail to identify.
+
+    Returns a row for each pair that has a null or occurs more than once, with its number of rows.
+    """
     return keys.faulty_keys(read_table(spark, folder, "lineitem"), ["l_orderkey", "l_linenumber"])
 
 
 def key_check_declared(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell, before loading, whether each resource's records live up to the key that it declares."""
+    """Tell, before loading, whether each resource's records live up to the key that it declares.
+
+    Returns a row for each declared resource: its records, those without a whole key, its repeated keys,
+    and the records beyond one for each key.
+    """
     return keys.check_declared_keys(
         read_table(spark, folder, "raw_records"), read_table(spark, folder, "source_resources")
     )
 
 
 def key_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the holes in ids that should be dense, which point to lost rows or files."""
+    """Find the holes in ids that should be dense, which point to lost rows or files.
+
+    Returns a row for each table and hole, with the first and the last id that is missing.
+    """
     names = ["purchases", "landed_purchases", "customers"]
     ids = per_table(spark, names, lambda name: read_table(spark, folder, name).select("id"))
     return keys.key_gaps(ids, "id", within=["table_name"])
 
 
 def orphan_report(spark: SparkSession, folder: str) -> DataFrame:
-    """List the customers and articles that purchases mention but that were never loaded."""
+    """List the customers and articles that purchases mention but that were never loaded.
+
+    Returns each missing id with the number of purchases that use it, and the first of them to look at.
+    """
     purchases = read_table(spark, folder, "purchases")
     reports = (
         keys.orphans(purchases, column, "id", read_table(spark, folder, parent), "id").select(
@@ -52,7 +68,11 @@ def orphan_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def value_rules_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the purchases that break each of the shop's rules on ids, quantities and dates."""
+    """Count the purchases that break each of the shop's rules on ids, quantities and dates.
+
+    Returns a row for each rule and one for ``all_rules``, with the number and share of failing rows and
+    the first failing id.
+    """
     rules = {
         "id_positive": F.expr("id >= 1"),
         "customer_id_positive": F.expr("customer_id >= 1"),

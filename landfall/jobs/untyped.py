@@ -35,23 +35,39 @@ LOADS = (1, 2, 3)
 
 
 def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell what table each resource would become, judging by all its records rather than a sample."""
+    """Tell what table each resource would become, judging by all its records rather than a sample.
+
+    Returns a row for each resource and field: the column's place, its type, and how many records give
+    it a value.
+    """
     return json_schema.describe_fields(read_table(spark, folder, "raw_records"))
 
 
 def infer_nested_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Map everything inside the records, to any depth, as a guide to what is worth unnesting."""
+    """Map everything inside the records, to any depth, as a guide to what is worth unnesting.
+
+    Returns a row for each resource, path and kind of value, counting such values and the records that
+    have any.
+    """
     return describe_paths(read_table(spark, folder, "raw_records"))
 
 
 def field_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """List the fields that appeared, vanished or changed kind from one month to the next."""
+    """List the fields that appeared, vanished or changed kind from one month to the next.
+
+    A month is compared with the resource's last earlier month that has records. Returns the ``change``
+    with the kinds of value before and after it.
+    """
     month = F.expr("substr(string(date(emitted_at)), 1, 7)")
     return json_schema.field_drift(read_table(spark, folder, "raw_records"), month, "month")
 
 
 def infer_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Publish the refunds with inferred types, and read back the fields that accounting uses."""
+    """Publish the refunds with inferred types, and read back the fields that accounting uses.
+
+    Returns a row for each record. A value of another kind than accounting expects, such as a quoted id,
+    is null here but kept in the published table.
+    """
     typed = infer_table(_deliveries_of(spark, folder, "refunds"), ["record_id"], keep_kinds=True)
     refunds = publish(spark, root, Source([Resource.of("refunds", typed, ["record_id"])])).table("refunds")
     types = {"id": LongType(), "purchase_id": LongType(), "amount": DoubleType(), "approved": BooleanType()}
@@ -63,14 +79,22 @@ def infer_records(spark: SparkSession, folder: str, root: str | None = None) ->
 
 
 def expand_json_column(spark: SparkSession, folder: str) -> DataFrame:
-    """Expand the JSON properties of events into columns, keeping events whose properties are bad."""
+    """Expand the JSON properties of events into columns, keeping events whose properties are bad.
+
+    Returns each event with its property ``k``, if that is an integer, and a ``props_state`` that tells
+    whether the properties could be read.
+    """
     events = expand_json(read_table(spark, folder, "events"), "props", first_seen_by="event_id")
     k = values_of_type(events.schema, "k", LongType()).alias("k")
     return events.select("event_id", "user_id", "event_type", k, "props_state")
 
 
 def load_json_source(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Publish a typed table for each declared resource, and account for every record received."""
+    """Publish a typed table for each declared resource, and account for every record received.
+
+    Returns a row for each resource name seen, declared or not: whether it was published, its loaded and
+    its quarantined records, and its number of fields.
+    """
     inferred = json_source(read_table(spark, folder, "raw_records"), read_table(spark, folder, "source_resources"))
     run = publish(spark, root, inferred.source)
     published = small_frame(
@@ -91,7 +115,10 @@ def load_json_source(spark: SparkSession, folder: str, root: str | None = None)
 
 
 def load_record_batches(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Publish the purchases that came in lists as one table, quarantining what can't be read."""
+    """Publish the purchases that came in lists as one table, quarantining what can't be read.
+
+    Returns that table, in which ``batch_id`` and ``record_no`` tell where each purchase came from.
+    """
     batches = read_table(spark, folder, "record_batches").where("resource = 'purchases'")
     purchases = Resource.of("purchases", split_batches(batches, PURCHASES), KEY)
     return publish(spark, root, Source([purchases])).table("purchases")
@@ -100,14 +127,22 @@ def load_record_batches(spark: SparkSession, folder: str, root: str | None = Non
 def load_declared_schema(
     spark: SparkSession, folder: str, root: str | None = None, schema: str = DECLARED_PURCHASES
 ) -> DataFrame:
-    """Publish the purchases that fit a declared schema, and return every record with its verdict."""
+    """Publish the purchases that fit a declared schema, and return every record with its verdict.
+
+    ``problem`` is null for a published record. For a quarantined one it is ``not_a_record`` or the
+    first field that doesn't fit.
+    """
     screened = screen_against_schema(received_once(_deliveries_of(spark, folder, "purchases")), schema)
     run = publish(spark, root, Source([Resource.of("purchases", screened, KEY)]))
     return run.audit_trail("purchases").drop("payload")
 
 
 def unnest_child_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Publish shipments and, linked to them, their parcels as a flat table; return the parcels."""
+    """Publish shipments and, linked to them, their parcels as a flat table; return the parcels.
+
+    A parcel has its shipment's ``record_id``, id and city, and its own place, code and weight. Parcels
+    packed inside a parcel stay nested in the shipments table.
+    """
     deliveries = _deliveries_of(spark, folder, "shipments")
     parcels = child_table(
         only_records(received_once(deliveries)),
@@ -126,7 +161,11 @@ def unnest_child_table(spark: SparkSession, folder: str, root: str | None = None
 
 
 def append_new_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """Append three loads of purchases to one table, and read the fields that came and went."""
+    """Append three loads of purchases to one table, and read the fields that came and went.
+
+    Returns each record with its load and its till, channel and discount, which are null where it had
+    none of the right kind.
+    """
     deliveries = _deliveries_of(spark, folder, "purchases").withColumn("load_no", F.expr(LOAD_NO))
     table = EvolvingTable(spark, scratch_folder(spark), carried=["record_id", "load_no"])
     for load_no in LOADS:

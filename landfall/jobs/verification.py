@@ -14,32 +14,54 @@ RANGE_WIDTHS = (1_000_000, 10_000, 100)
 
 
 def verify_load(spark: SparkSession, folder: str) -> DataFrame:
-    """List every purchase that the load lost, changed, added or doubled."""
+    """List every purchase that the load lost, changed, added or doubled.
+
+    Returns each distinct row whose number of copies differs. A changed purchase shows twice:
+    ``missing`` as it was and ``unexpected`` as it landed.
+    """
     return verify.differing_rows(*_source_and_landed(spark, folder, "purchases"))
 
 
 def verify_nested_load(spark: SparkSession, folder: str) -> DataFrame:
-    """List the articles that landed with any change, down to a microsecond or the order of a list."""
+    """List the articles that landed with any change, down to a microsecond or the order of a list.
+
+    Returns a row for each such id, with its numbers of missing and unexpected rows.
+    """
     return verify.differences_by(*_source_and_landed(spark, folder, "inventory"), KEY)
 
 
 def verify_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell which dates of purchases landed wrongly, at the cost of one scan."""
+    """Tell which dates of purchases landed wrongly, at the cost of one scan.
+
+    Returns a row for each date text, with both sides' rows and fingerprints and ``is_match``.
+    """
     return verify.compare_fingerprints(*_source_and_landed(spark, folder, "purchases"), "date")
 
 
 def diff_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell which purchase ids came, went or changed in the load, and in which columns."""
+    """Tell which purchase ids came, went or changed in the load, and in which columns.
+
+    An id with several different rows on a side is ``ambiguous``. Extra copies of a row are no change
+    here.
+    """
     return verify.diff_by_key(*_source_and_landed(spark, folder, "purchases"), KEY)
 
 
 def locate_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    """Narrow a faulty load of purchases down to ranges of a hundred ids that must be loaded again."""
+    """Narrow a faulty load of purchases down to ranges of a hundred ids that must be loaded again.
+
+    Returns the differing ranges of a million, ten thousand and a hundred ids. A range starts at
+    ``range_no`` times ``range_width``.
+    """
     return verify.locate_mismatches(*_source_and_landed(spark, folder, "purchases"), "id", RANGE_WIDTHS)
 
 
 def repair_landed_days(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Store the landed purchases by day, then mend just the days that differ from the source."""
+    """Store the landed purchases by day, then mend just the days that differ from the source.
+
+    Returns a row for each day: whether it was kept, added, removed or replaced, and its rows before and
+    after. Purchases without a real date count as the day ``unknown``.
+    """
     source, landed = (
         rows.withColumn("day", day_of("date")) for rows in _source_and_landed(spark, folder, "purchases")
     )

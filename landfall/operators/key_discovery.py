@@ -8,14 +8,13 @@ from fractions import Fraction
 from itertools import chain, combinations, islice
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from landfall.functions.columns import quoted_all
 from landfall.operators.sketches import estimate_distinct
-from landfall.session import small_frame, union_all
+from landfall.session import map_concurrently, small_frame
 
 NEAR_KEY_SHARE = Fraction(99, 100)
-SETS_PER_JOB = 32
+SETS_PER_SCAN = 32
 
 # Some 17 standard errors of the sketch, so that it never rules a real key out.
 SKETCH_MARGIN = 0.1
@@ -55,14 +54,14 @@ class _Search:
         while True:
             wanted = chain([self._no_keys_alone()], self._candidates())
             unseen = (names for names in wanted if names and names not in self.estimates)
-            if batch := list(dict.fromkeys(islice(unseen, SETS_PER_JOB))):
+            if batch := list(dict.fromkeys(islice(unseen, SETS_PER_SCAN))):
                 self._sketch(batch)
                 continue
             near = [names for names in self._candidates() if self._within_reach(self._size(names))]
             uncounted = [names for names in dict.fromkeys([self.columns, *near]) if names not in self.counts]
             if not uncounted:
                 return [names for names in near if self._seems_key(names)]
-            self._count(uncounted[:SETS_PER_JOB])
+            self._count(uncounted)
 
     def _candidates(self) -> Iterator[ColumnSet]:
         """From small to large, the sets with no seeming key inside and enough values to make one."""
@@ -101,10 +100,8 @@ class _Search:
         self.estimates.update(zip(column_sets, estimate_distinct(self.rows, column_sets), strict=True))
 
     def _count(self, column_sets: Sequence[ColumnSet]) -> None:
-        """Each set scans only its own columns."""
-        values = union_all(
-            self.rows.select(quoted_all(names)).distinct().select(F.lit(number).alias("set_no"))
-            for number, names in enumerate(column_sets)
-        )
-        for number, count in values.groupBy("set_no").count().collect():
-            self.counts[column_sets[number]] = count
+        def count(names: ColumnSet) -> int:
+            return self.rows.select(quoted_all(names)).distinct().count()
+
+        counts = map_concurrently(self.rows.sparkSession, count, column_sets)
+        self.counts.update(zip(column_sets, counts, strict=True))

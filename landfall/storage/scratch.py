@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.errors import LandfallError
+from landfall.session import is_local
 from landfall.storage import files
 from landfall.storage.parquet import write_parquet
 
@@ -48,7 +48,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise LandfallError(f"set {CHECKPOINT_SETTING} to a folder that the whole cluster shares")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="landfall-"))
     return context.getCheckpointDir()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from landfall.session import default_settings, small_frame
+from landfall.session import default_settings, is_local, small_frame
 from landfall.storage import files
 from landfall.storage.keyed import KeyedTable
 
@@ -55,7 +55,11 @@ class Stream:
 
     def _launch(self, **trigger: str | bool) -> StreamingQuery:
         """A query copies the session's settings as it starts."""
-        with default_settings(self.spark, _STATE_ON_DISK):
+        defaults = dict(_STATE_ON_DISK)
+        if is_local(self.spark):
+            # Each partition has state stores of its own, and Spark's default of 200 would swamp one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, defaults):
             return self.writer.trigger(**trigger).start()
 
 
