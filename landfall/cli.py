@@ -128,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _spark() -> SparkSession:
-    return SparkSession.builder.getOrCreate()
+    return SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
 
 
 def _open(arguments: argparse.Namespace) -> Run:

@@ -36,6 +36,8 @@ _OBJECT = "map<string, string>"
 _ARRAY = "array<string>"
 _INTEGER = r"\A-?[0-9]+\z"
 _NUMBER = r"\A[^ tf{\[]"
+_NO_BRACKET = r'"[^"]*"|[^"{}\[\]]+'
+_BAD_ESCAPE = r"\\u(?![0-9a-fA-F]{4})"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -83,6 +85,17 @@ def narrowest_type(cell: ColumnOrName) -> Column:
     return _by_first_character(cell, "struct", "array", number)
 
 
+def is_deeper_than(cell: ColumnOrName, levels: int) -> Column:
+    """Whether an object or array has over ``levels`` levels, itself included. Doesn't recurse."""
+    openers = F.length(cell) - F.length(_replace(_replace(cell, "{", ""), "[", ""))
+    brackets = F.split(F.regexp_replace(_without_escaped_quotes(cell), _NO_BRACKET, ""), "")
+
+    def step(depth: Column, bracket: Column) -> Column:
+        return F.when(depth > levels, depth).when(bracket.isin("{", "["), depth + 1).otherwise(depth - 1)
+
+    return (openers > levels) & (F.aggregate(brackets, F.lit(0), step) > levels)
+
+
 def as_string(cell: ColumnOrName) -> Column:
     """The decoded text of a JSON string; else null."""
     return F.when(_starts_with(cell, _MARK), _unmarked(cell))
@@ -162,7 +175,10 @@ def _parse_whole(text: ColumnOrName, ddl: str) -> Column:
 
     The text can't imitate that field, since every name in it is marked.
     """
-    marked = _replace(_without_escaped_quotes(text), '"', '"' + _MARK)
+    respelt = _without_escaped_quotes(text)
+    # The parser looks only at the low byte of a hex digit, and so would let some letters pass for one.
+    has_bad_escape = F.contains(text, F.lit("\\u")) & respelt.rlike(_BAD_ESCAPE)
+    marked = F.when(~has_bad_escape, _replace(respelt, '"', '"' + _MARK))
     envelope = F.concat(F.lit('{"body":{"value":'), marked, F.lit(',"end":null}}'))
 
     def unwrap(parsed: Column) -> Column:

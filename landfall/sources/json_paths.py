@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import json.scanner
 import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -43,13 +44,12 @@ def describe_paths(deliveries: DataFrame) -> DataFrame:
 
 
 def _count_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Only the kind of a number matters, and int() would refuse a very long one.
-    decode = json.JSONDecoder(parse_int=len, parse_constant=_refuse).decode
+    decoder = _decoder()
     for batch in batches:
         values, records = Counter(), Counter()
         for resource, payload in zip(*batch.to_pydict().values(), strict=True):
             try:
-                record = decode(payload)
+                record = _decode(decoder, payload)
             except ValueError:
                 continue
             if isinstance(record, dict):
@@ -71,6 +71,25 @@ def _count_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _decoder() -> json.JSONDecoder:
+    """Only the kind of a number matters, and ``int`` would refuse a very long one."""
+    return json.JSONDecoder(parse_int=len, parse_constant=_refuse)
+
+
+def _decode(decoder: json.JSONDecoder, payload: str) -> object:
+    """The fast scanner has a fixed depth limit; that of the pure-Python one can be lifted."""
+    try:
+        return decoder.decode(payload)
+    except RecursionError:
+        unlimited, limit = _decoder(), sys.getrecursionlimit()
+        unlimited.scan_once = json.scanner.py_make_scanner(unlimited)
+        sys.setrecursionlimit(limit + 2 * len(payload))
+        try:
+            return unlimited.decode(payload)
+        finally:
+            sys.setrecursionlimit(limit)
+
+
 def _walk(resource: str, record: dict) -> list[tuple[str, str, type]]:
     found = []
     pending = list(record.items())

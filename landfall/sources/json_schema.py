@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -161,26 +160,37 @@ def _census(deliveries: DataFrame, with_nesting: bool = False) -> DataFrame:
 
     Each task sums up its own scalar values, so only nested ones are shuffled, and only on request.
     """
-    exploded = deliveries.select(
-        "resource", "record_id", F.posexplode(cells.parse_object("payload")).alias("place", "key", "cell")
-    )
-    nested = f"IF({with_nesting} AND value_type IN ('struct', 'array'), cell, NULL) AS nested"
-    tallies = (
-        exploded.withColumn("value_type", cells.narrowest_type("cell"))
-        .groupBy("resource", "key", "place", "value_type", F.expr(nested))
-        .agg(F.expr("min(record_id) AS record_id"), F.expr("count(cell) AS value_count"))
-        .withColumn("parsed", F.when(F.isnotnull("nested"), F.try_parse_json(cells.as_json("nested"))))
-    )
-    census = tallies.groupBy("resource", "key").agg(
+    groups: list[Column | str] = ["resource", "key", "place", "value_type"]
+    measures = [
         F.expr("min(struct(record_id, place)) AS first_seen"),
         F.expr("array_sort(collect_set(value_type)) AS value_types"),
         F.expr("sum(value_count) AS value_count"),
-        F.expr(
-            f"""IF(count(parsed) = count(nested) AND length(schema_of_variant_agg(parsed)) <= {MAX_TYPE_LENGTH},
-                   schema_of_variant_agg(parsed), NULL) AS nesting"""
-        ),
+    ]
+    if with_nesting:
+        groups.append(F.expr("IF(value_type IN ('struct', 'array'), cell, NULL) AS nested"))
+        measures.append(_nesting("nested").alias("nesting"))
+    fields = F.posexplode(cells.parse_object("payload")).alias("place", "key", "cell")
+    return (
+        deliveries.select("resource", "record_id", fields)
+        .withColumn("value_type", cells.narrowest_type("cell"))
+        .groupBy(groups)
+        .agg(F.expr("min(record_id) AS record_id"), F.expr("count(cell) AS value_count"))
+        .groupBy("resource", "key")
+        .agg(*measures)
+        .withColumns({"field_name": cells.field_name("key"), "field_type": F.expr(_COMMON_TYPE)})
     )
-    return census.withColumns({"field_name": cells.field_name("key"), "field_type": F.expr(_COMMON_TYPE)})
+
+
+def _nesting(nested: str) -> Column:
+    """Aggregate: the type that objects and arrays have in common, as text; null if that is too long.
+
+    Spark merges types recursively, and one very deep value would overflow an executor's stack. So such
+    a value, like one that repeats a field name, counts as a string, which makes the whole field text.
+    """
+    parsed = F.when(~cells.is_deeper_than(nested, MAX_NESTING), F.try_parse_json(cells.as_json(nested)))
+    value = F.when(F.isnotnull(nested), F.coalesce(parsed, F.parse_json(F.lit('""'))))
+    merged = F.schema_of_variant_agg(value)
+    return F.when(F.length(merged) <= MAX_TYPE_LENGTH, merged)
 
 
 def _data_type(field: Row) -> DataType:
@@ -198,8 +208,7 @@ def _data_type(field: Row) -> DataType:
 
     # Odd names come from the data, so they are kept from Spark's parser, which expands ${...}.
     ddl = _QUOTED_NAME.sub(stand_in, field.nesting).replace("OBJECT<", "STRUCT<")
-    depth = max(accumulate((character == "<") - (character == ">") for character in ddl))
-    return _storable(DataType.fromDDL(ddl), names) if depth <= MAX_NESTING else StringType()
+    return _storable(DataType.fromDDL(ddl), names)
 
 
 def _storable(data_type: DataType, names: dict[str, str]) -> DataType:

@@ -62,8 +62,10 @@ def holds(stored, value):
 def test_only_exactly_one_object_is_a_record(spark):
     escapes_from_the_envelope = ['{},"end":null}}', '{},"value":{}', '{}},"x":{"y":1', '{},"end":{}']
     lenient_forms = ['{"a": NaN}', '{"a": 1,}', '{"a": +1}', '{"a": "\t"}', '{"a": "\\x"}', "{a: 1}", "{} // x"]
+    lenient_forms.append('{"a": "\\u001İ"}')
     bad = [*NON_RECORDS, *escapes_from_the_envelope, *lenient_forms, "{}\v", "\N{BYTE ORDER MARK}{}"]
     good = ["{}", ' \r\n{"a" : "\\\\"}\t', '{"a": 1, "a": 2}', '{"end": null, "error": "x"}']
+    good.append(json.dumps({"path": "C:\\users", "name": "İ"}))
     judged = deliveries(spark, *bad, *good).select(
         "payload", cells.is_object("payload").alias("a"), F.isnotnull(cells.parse_object("payload")).alias("b")
     )
@@ -155,6 +157,11 @@ def test_nesting_that_no_type_can_describe_is_kept_as_text(spark):
     assert_same_rows(table, [(deep, wide, '{"a":1,"a":2}')])
 
 
+def test_long_lists_and_brackets_in_text_are_not_taken_for_depth(spark):
+    table = infer_table(deliveries(spark, {"long": [[1]] * 100, "text": ['\\"' + "[" * 100]}))
+    assert table.dtypes == [("long", "array<array<bigint>>"), ("text", "array<string>")]
+
+
 def test_too_many_field_names_are_an_error_rather_than_a_cut(spark, monkeypatch):
     monkeypatch.setattr(json_schema, "MAX_FIELDS", 2)
     with pytest.raises(TooManyFieldsError):
@@ -178,6 +185,13 @@ def test_paths_are_followed_to_great_depth(spark):
     assert paths.where("kind = 'integer'").first().path == "a" + "[]" * depth
 
 
+def test_extreme_nesting_stops_no_job(spark):
+    cut_off, deep = '{"a":' + "[" * 100_000, '{"b":' * 990 + "1" + "}" * 990
+    shadowed = '{"c":' + "[" * 100_000 + "]" * 100_000 + ', "c": 1}'
+    assert_same_rows(describe_paths(deliveries(spark, cut_off, shadowed)), [("r", "c", "integer", 1, 1)])
+    assert infer_table(deliveries(spark, cut_off, deep, deep.replace("1", "[]"))).count() == 2
+
+
 def test_a_json_source_publishes_in_declared_order_and_quarantines_the_rest(spark, root):
     received = (
         deliveries(spark, {"id": 1}, "{", resource="a")
