@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType
 
-from landfall.jobs.tables import KEY, PURCHASES, publish, read_table
+from landfall.jobs.tables import KEY, PURCHASES, publish, read_table, spread_table
 from landfall.plans.evolving import EvolvingTable
 from landfall.session import small_frame
 from landfall.sources import json_schema
@@ -59,7 +59,7 @@ def field_drift(spark: SparkSession, folder: str) -> DataFrame:
     with the kinds of value before and after it.
     """
     month = F.expr("substr(string(date(emitted_at)), 1, 7)")
-    return json_schema.field_drift(read_table(spark, folder, "raw_records"), month, "month")
+    return json_schema.field_drift(spread_table(spark, folder, "raw_records"), month, "month")
 
 
 def infer_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ def expand_json_column(spark: SparkSession, folder: str) -> DataFrame:
     Returns each event with its property ``k``, if that is an integer, and a ``props_state`` that tells
     whether the properties could be read.
     """
-    events = expand_json(read_table(spark, folder, "events"), "props", first_seen_by="event_id")
+    events = expand_json(spread_table(spark, folder, "events"), "props", first_seen_by="event_id")
     k = values_of_type(events.schema, "k", LongType()).alias("k")
     return events.select("event_id", "user_id", "event_type", k, "props_state")
 

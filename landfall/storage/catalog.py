@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -68,14 +69,13 @@ def register_dataset(
     schema: StructType | None = None,
 ) -> DataFrame:
     """Make stored Parquet queryable where it lies, and return it as read through its new name."""
-    require_room(spark, namespace, [name])
-    return spark.catalog.createTable(
-        qualified_name(namespace, name),
-        path=files.qualified(spark, location),
-        source="parquet",
-        schema=schema,
-        description=label,
-    )
+    table, path = qualified_name(namespace, name), files.qualified(spark, location)
+    try:
+        return spark.catalog.createTable(table, path, "parquet", schema, description=label)
+    except AnalysisException:
+        # Tell a missing namespace or a taken name by the library's own errors.
+        require_room(spark, namespace, [name])
+        raise
 
 
 def registered_label(spark: SparkSession, namespace: str, name: str) -> str:

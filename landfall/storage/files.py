@@ -45,12 +45,13 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def data_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of the data files that a Spark write left in a folder."""
-    file_system, path = _resolve(spark, folder)
-    marker = path.suffix("/_SUCCESS")
-    marker_bytes = file_system.getFileStatus(marker).getLen() if file_system.exists(marker) else 0
-    return file_system.getContentSummary(path).getLength() - marker_bytes
+def data_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of the data files that a Spark write left in a folder."""
+    file_system, path = _resolve(spark, location)
+    size, marker = file_system.getContentSummary(path).getLength(), path.suffix("/_SUCCESS")
+    if file_system.getFileStatus(path).isDirectory() and file_system.exists(marker):
+        size -= file_system.getFileStatus(marker).getLen()
+    return size
 
 
 def read_text(spark: SparkSession, location: str) -> str:

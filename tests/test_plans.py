@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from landfall.jobs import all_jobs
+from landfall.jobs import all_jobs, tables
 from landfall.storage import scratch
 from tests.support import physical_plan, settings
 
@@ -48,6 +48,12 @@ def test_scans_read_only_the_columns_and_rows_that_they_need(plan_of):
     assert "stdout" not in latest and "layout" not in latest
 
 
+def test_only_a_small_table_is_dealt_out_before_parsing(plan_of, monkeypatch):
+    assert plan_of("expand_json_column").count("Exchange") == 1
+    monkeypatch.setattr(tables, "SMALL_SPLIT_BYTES", 0)
+    assert plan_of("expand_json_column").count("Exchange") == 0
+
+
 def test_a_workspaces_newest_runs_are_picked_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan_of("expired_runs"))
 
