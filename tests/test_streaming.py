@@ -123,6 +123,16 @@ def test_a_started_stream_follows_new_files_with_state_on_disk_unless_told_other
     assert spark.conf.get(PROVIDER, None) is None
 
 
+def test_a_local_session_without_a_partition_count_gets_one_state_store_per_core(spark, tmp_path, root):
+    inbox = Inbox(spark, tmp_path / "inbox", ["purchases"])
+    inbox.deliver(0)
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    watch_key(*inbox.streams(), ["id"], root).catch_up()
+
+    stores = [path for path in Path(root, "checkpoint/state/0").iterdir() if path.name.isdigit()]
+    assert len(stores) == spark.sparkContext.defaultParallelism
+
+
 def test_a_flood_of_copies_is_dropped_before_it_reaches_the_state(spark, tmp_path, root):
     flood = tmp_path / "flood [1].parquet"
     write_rows(flood, [(1, "a")] * 5000 + [(None, "b")] * 2, "id int, note string")
