@@ -83,19 +83,26 @@ def cut_fragments(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes:
 
 
 def _anchor_runs(data: np.ndarray, bounds: np.ndarray, window: int, anchor_bytes: int, rolling: RollingHash) -> _Runs:
-    """Find runs over all the bytes, a cache-sized chunk at a time, and keep those that lie within one text."""
+    """Find runs over all the bytes, a cache-sized chunk at a time, and keep those that lie within one text.
+
+    A run can hold one window twice only if its anchor is renewed by an equal string as it slides out. Such a run
+    is cut at the first renewal, so that its anchor counts as occurring twice.
+    """
     last_windows = np.maximum(bounds[1:] - window + 1, bounds[:-1])
-    is_first = np.zeros(len(data) + 1, bool)
+    is_first, is_renewal = np.zeros((2, len(data) + 1), bool)
     is_first[bounds] = is_first[last_windows] = True
     anchors = [np.empty(0, np.uint64)]
     for start in range(0, len(data) - window + 1, _CHUNK_BYTES):
         hashes = rolling(data[start : start + _CHUNK_BYTES + window], anchor_bytes)
         least = _sliding_minimum(hashes, window - anchor_bytes + 1)
         is_first[start + 1 : start + len(least)] |= least[1:] != least[:-1]
-        least = least[:_CHUNK_BYTES]
-        anchors.append(least[is_first[start : start + len(least)]])
+        is_renewal[start + 1 : start + len(least)] = least[1:] == hashes[: len(least) - 1]
+        chunk = slice(start, start + min(len(least), _CHUNK_BYTES))
+        anchors.append(least[:_CHUNK_BYTES][is_first[chunk] | is_renewal[chunk]])
     anchor = np.concatenate(anchors)
-    cuts = np.flatnonzero(is_first)[: len(anchor) + 1]
+    cuts = np.flatnonzero(is_first | is_renewal)[: len(anchor) + 1]
+    is_needed = is_first[cuts] | is_first[np.roll(cuts, 1)]
+    cuts, anchor = cuts[is_needed], anchor[is_needed[:-1]]
     within = cuts[:-1] < last_windows[bounds.searchsorted(cuts[:-1], side="right") - 1]
     return _Runs(cuts[:-1][within], np.diff(cuts)[within], anchor[within])
 
