@@ -27,10 +27,6 @@ class SchemaMismatchError(LandfallError, ValueError):
     """Two tables that must have the same columns don't."""
 
 
-class TooManyFieldsError(LandfallError):
-    """Records use more field names than a table can have columns, as when ids serve as names."""
-
-
 class TableLoadError(LandfallError):
     """One table of a run couldn't be stored. The run can be resumed under ``run_id``."""
 

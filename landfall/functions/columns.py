@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,20 @@ def quoted_all(names: Iterable[str]) -> list[str]:
     return [quoted(name) for name in names]
 
 
+def unique_name(name: str, taken: set[str]) -> str:
+    """Claim the name, or else the first numbered form of it that is free. ``taken`` holds names in lower case."""
+    candidates = (name if number == 1 else f"{name}_{number}" for number in count(1))
+    free = next(candidate for candidate in candidates if candidate and candidate.lower() not in taken)
+    taken.add(free.lower())
+    return free
+
+
+def free_names(wanted: Iterable[str], beside: Iterable[str] = ()) -> list[str]:
+    """The wanted names, numbered where they would clash with each other or with the columns ``beside`` them."""
+    taken = {name.lower() for name in beside}
+    return [unique_name(name, taken) for name in wanted]
+
+
 def require_same_columns(expected: StructType, actual: StructType) -> None:
     """Refuse schemas that differ in a column's name or type. Order and nullability don't matter."""
     first, second = (sorted(field.simpleString() for field in schema) for schema in (expected, actual))
@@ -68,6 +83,11 @@ def floor_div(value: ColumnOrName, divisor: Column | int) -> Column:
     return F.call_function("div", value, divisor) - (value % divisor < 0).cast("bigint")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+
+
 def evaluated_once(value: Column) -> Column:
     """Compute a costly expression once per row; use it as a whole column of a ``select``.
 

@@ -9,26 +9,27 @@ So before parsing, a space is put at the start of every JSON string. A parsed va
 else. The first character tells the kind. An object is a map of cells and an array a list of
 cells; read them only through the functions here, which take the space off again.
 
-The parser's own limits apply: text nested about 1,000 levels deep, or with a number of more than
-1,000 digits, counts as malformed.
+There is no limit on depth, or on the length of a name or number: what Spark's parser refuses for
+its size is read by :mod:`landfall.functions.json_oversize` instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
     DoubleType,
     IntegralType,
     StringType,
+    StructType,
 )
 
-from landfall.functions.columns import ColumnOrName, as_column
+from landfall.functions import json_oversize as oversize
+from landfall.functions.columns import ColumnOrName, as_column, let
 from landfall.functions.dates import iso_date
 
 _MARK = " "
@@ -38,7 +39,11 @@ _INTEGER = r"\A-?[0-9]+\z"
 _NUMBER = r"\A[^ tf{\[]"
 _NO_BRACKET = r'"[^"]*"|[^"{}\[\]]+'
 _BAD_ESCAPE = r"\\u(?![0-9a-fA-F]{4})"
+_BARE_NUMBER = r'\G((?:"[^"]*"|[^"0-9-])*+)([0-9.eE+-]+)'
+_MAX_DIGITS = str(2**31 - 1)
+_ANY_NUMBER = {"maxNumLen": _MAX_DIGITS}
 _STRICT = {
+    **_ANY_NUMBER,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
@@ -50,17 +55,28 @@ def parse_object(text: ColumnOrName) -> Column:
 
     Of several fields with one name, the last counts.
     """
-    return _using(_parse_whole(text, _OBJECT), _without_shadowed_fields)
+    marked = _marked(text)
+    return _fields(_parse_whole(marked, _OBJECT), F.when(oversize.is_oversize_container(marked, "{"), marked))
 
 
 def is_object(text: ColumnOrName) -> Column:
     """Whether :func:`parse_object` would accept the text; cheaper, as no value is kept."""
-    return F.isnotnull(_parse_whole(text, "struct<>"))
+    marked = _marked(text)
+    return F.isnotnull(_parse_whole(marked, "struct<>")) | oversize.is_oversize_container(marked, "{")
 
 
 def parse_array(text: ColumnOrName) -> Column:
     """The elements of a text that is exactly one JSON array; else null."""
-    return _parse_whole(text, _ARRAY)
+    marked = _marked(text)
+    return _elements(_parse_whole(marked, _ARRAY), F.when(oversize.is_oversize_container(marked, "["), marked))
+
+
+def verbatim_cell(text: ColumnOrName) -> Column:
+    """The cell of a well-formed object or array, in which numbers keep every digit and aren't rounded to doubles.
+
+    Each number is wrapped in a string without the mark, which the parser hands on as it is written.
+    """
+    return F.regexp_replace(F.btrim(_marked(text), F.lit(" \t\r\n")), _BARE_NUMBER, '$1"$2"')
 
 
 def field(fields: ColumnOrName, name: Column | str) -> Column:
@@ -85,15 +101,29 @@ def narrowest_type(cell: ColumnOrName) -> Column:
     return _by_first_character(cell, "struct", "array", number)
 
 
+def is_container(cell: ColumnOrName) -> Column:
+    """Whether a value is an object or an array."""
+    return F.coalesce(F.substring(cell, 1, 1).isin("{", "["), F.lit(False))
+
+
+def is_integer(cell: ColumnOrName) -> Column:
+    """Whether a value is a number of any size that is written without fraction or exponent."""
+    return F.rlike(cell, F.lit(_INTEGER))
+
+
+def max_depth(cell: ColumnOrName) -> Column:
+    """A cheap upper bound on a value's levels of nesting."""
+    return F.octet_length(cell) - F.octet_length(_replace(_replace(cell, "{", ""), "[", ""))
+
+
 def is_deeper_than(cell: ColumnOrName, levels: int) -> Column:
     """Whether an object or array has over ``levels`` levels, itself included. Doesn't recurse."""
-    openers = F.length(cell) - F.length(_replace(_replace(cell, "{", ""), "[", ""))
     brackets = F.split(F.regexp_replace(_without_escaped_quotes(cell), _NO_BRACKET, ""), "")
 
     def step(depth: Column, bracket: Column) -> Column:
         return F.when(depth > levels, depth).when(bracket.isin("{", "["), depth + 1).otherwise(depth - 1)
 
-    return (openers > levels) & (F.aggregate(brackets, F.lit(0), step) > levels)
+    return (max_depth(cell) > levels) & (F.aggregate(brackets, F.lit(0), step) > levels)
 
 
 def as_string(cell: ColumnOrName) -> Column:
@@ -103,7 +133,7 @@ def as_string(cell: ColumnOrName) -> Column:
 
 def as_bigint(cell: ColumnOrName) -> Column:
     """A number written without fraction or exponent, if it fits 64 bits; else null."""
-    return F.when(F.rlike(cell, F.lit(_INTEGER)), as_column(cell).try_cast("bigint"))
+    return F.when(is_integer(cell), as_column(cell).try_cast("bigint"))
 
 
 def as_double(cell: ColumnOrName) -> Column:
@@ -120,13 +150,12 @@ def as_boolean(cell: ColumnOrName) -> Column:
 
 def as_object(cell: ColumnOrName) -> Column:
     """The fields of a nested JSON object; else null."""
-    fields = F.when(_starts_with(cell, "{"), F.from_json(cell, _OBJECT))
-    return _using(fields, _without_shadowed_fields)
+    return F.when(_starts_with(cell, "{"), _fields(F.from_json(cell, _OBJECT, _ANY_NUMBER), as_column(cell)))
 
 
 def as_array(cell: ColumnOrName) -> Column:
     """The elements of a nested JSON array; else null."""
-    return F.when(_starts_with(cell, "["), F.from_json(cell, _ARRAY))
+    return F.when(_starts_with(cell, "["), _elements(F.from_json(cell, _ARRAY, _ANY_NUMBER), as_column(cell)))
 
 
 def as_type(cell: ColumnOrName, data_type: DataType) -> Column:
@@ -144,6 +173,12 @@ def as_type(cell: ColumnOrName, data_type: DataType) -> Column:
     raise TypeError(f"no JSON value is written as {data_type.simpleString()}")
 
 
+def as_nested(cell: ColumnOrName, data_type: StructType | ArrayType) -> Column:
+    """An object or array as a type that is known to fit it."""
+    envelope = F.concat(F.lit('{"value":'), as_json(cell), F.lit("}"))
+    return F.from_json(envelope, StructType().add("value", data_type), _ANY_NUMBER)["value"]
+
+
 def as_json(cell: ColumnOrName) -> Column:
     """Any value as compact JSON text."""
     cell = as_column(cell)
@@ -155,6 +190,11 @@ def as_json(cell: ColumnOrName) -> Column:
     )
 
 
+def as_text(cell: ColumnOrName) -> Column:
+    """A string's decoded text, and any other value as JSON text; null for null."""
+    return F.coalesce(as_string(cell), F.when(F.isnotnull(cell), as_json(cell)))
+
+
 def canonical(cell: Column) -> Column:
     """A text that two values share exactly if they are of one kind and equal.
 
@@ -163,22 +203,26 @@ def canonical(cell: Column) -> Column:
     """
     number = as_double(cell)
     return F.coalesce(
-        F.when(_starts_with(cell, _MARK) | F.rlike(cell, F.lit(_INTEGER)), cell),
+        F.when(_starts_with(cell, _MARK) | is_integer(cell), cell),
         F.when(number == F.rint(number), number.try_cast("decimal(38,0)").cast("string")),
         F.to_json(F.try_parse_json(cell)),
         cell,
     )
 
 
-def _parse_whole(text: ColumnOrName, ddl: str) -> Column:
-    """Parse the text inside an envelope, whose last field is reached only if nothing trails.
-
-    The text can't imitate that field, since every name in it is marked.
-    """
+def _marked(text: ColumnOrName) -> Column:
+    """The text with the mark in every string, or null if it has a bad escape."""
     respelt = _without_escaped_quotes(text)
     # The parser looks only at the low byte of a hex digit, and so would let some letters pass for one.
     has_bad_escape = F.contains(text, F.lit("\\u")) & respelt.rlike(_BAD_ESCAPE)
-    marked = F.when(~has_bad_escape, _replace(respelt, '"', '"' + _MARK))
+    return F.when(~has_bad_escape, _replace(respelt, '"', '"' + _MARK))
+
+
+def _parse_whole(marked: Column, ddl: str) -> Column:
+    """Parse a text inside an envelope, whose last field is reached only if nothing trails.
+
+    The text can't imitate that field, since every name in it is marked.
+    """
     envelope = F.concat(F.lit('{"body":{"value":'), marked, F.lit(',"end":null}}'))
 
     def unwrap(parsed: Column) -> Column:
@@ -186,7 +230,30 @@ def _parse_whole(text: ColumnOrName, ddl: str) -> Column:
         whole = F.isnull(parsed["error"]) & (F.map_keys(body) == F.expr("array('value', 'end')"))
         return F.when(whole, F.try_element_at(body, F.lit("value")))
 
-    return _using(F.from_json(envelope, f"body map<string, {ddl}>, error string", _STRICT), unwrap)
+    return let(F.from_json(envelope, f"body map<string, {ddl}>, error string", _STRICT), unwrap)
+
+
+def _elements(parsed: Column, well_formed: Column) -> Column:
+    """What the parser made of an array or, if it gave up, what splitting the text gives."""
+    return F.coalesce(parsed, _split(well_formed))
+
+
+def _fields(parsed: Column, well_formed: Column) -> Column:
+    """:func:`_elements` for an object, with only the last field of each name."""
+    as_entries = F.expr("parts -> transform(parts, (key, n) -> IF(n % 2 = 0, (key, parts[n + 1] AS value), NULL))")
+    split = F.array_compact(F.call_function("transform", F.array(_split(well_formed)), as_entries)[0])
+
+    def settled(fields: Column) -> Column:
+        is_plain = F.array_size(F.array_distinct(F.map_keys(fields))) == F.size(fields)
+        return F.when(is_plain, fields).otherwise(let(F.coalesce(F.map_entries(fields), split), _last_of_each_name))
+
+    return let(parsed, settled)
+
+
+def _split(well_formed: Column) -> Column:
+    cell = f"""text -> IF(left(text, 1) IN ('{{', '['), text,
+                          from_json('[' || text || ']', '{_ARRAY}', map('maxNumLen', '{_MAX_DIGITS}'))[0])"""
+    return F.call_function("transform", oversize.members(well_formed), F.expr(cell))
 
 
 def _without_escaped_quotes(text: ColumnOrName) -> Column:
@@ -194,14 +261,11 @@ def _without_escaped_quotes(text: ColumnOrName) -> Column:
     return _replace(_replace(text, r"\\", r"\u005c"), r"\"", r"\u0022")
 
 
-def _without_shadowed_fields(fields: Column) -> Column:
-    names = F.map_keys(fields)
-
-    def is_last_of_its_name(entry: Column, index: Column) -> Column:
-        return F.array_position(F.reverse(names), entry["key"]) == F.size(names) - index
+def _last_of_each_name(entries: Column) -> Column:
+    def last_ones(backwards: Column) -> Column:
+        return F.filter(entries, lambda entry, n: F.array_position(backwards, entry["key"]) == F.size(entries) - n)
 
-    last_ones = F.map_from_entries(F.filter(F.map_entries(fields), is_last_of_its_name))
-    return F.when(F.size(F.array_distinct(names)) < F.size(names), last_ones).otherwise(fields)
+    return F.map_from_entries(let(F.reverse(entries["key"]), last_ones))
 
 
 def _by_first_character(cell: ColumnOrName, for_object: str, for_array: str, for_number: Column) -> Column:
@@ -215,11 +279,6 @@ def _by_first_character(cell: ColumnOrName, for_object: str, for_array: str, for
     )
 
 
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Apply ``body`` to ``value``, which is computed once however often ``body`` mentions it."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def _starts_with(cell: ColumnOrName, prefix: str) -> Column:
     return F.startswith(cell, F.lit(prefix))
 

@@ -12,12 +12,10 @@ from landfall.plans.load import load
 from landfall.plans.run import Run
 from landfall.session import map_concurrently, union_all
 from landfall.sources.model import Resource, Source
-from landfall.storage import files
 from landfall.storage.scratch import scratch_folder
 from landfall.streaming.runtime import read_arrivals
 
 KEY = ("id",)
-SMALL_SPLIT_BYTES = 4 * 2**20
 
 PURCHASES = "id bigint, customer_id bigint, inventory_id bigint, quantity bigint, date string"
 INVENTORY = (
@@ -34,6 +32,7 @@ SCHEMAS = {
     "landed_inventory": INVENTORY,
     "source_resources": "resource string, position int, primary_key array<string>",
     "raw_records": "record_id bigint, resource string, emitted_at timestamp_ntz, payload string",
+    "shipment_records": "record_id bigint, payload string",
     "record_batches": "batch_id bigint, resource string, records string",
     "load_runs": (
         "run_id string, workspace_id string, runtime string, finished_at timestamp_ntz, "
@@ -54,17 +53,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def spread_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """:func:`read_table` for costly work on each row, such as parsing.
-
-    A table of a few megabytes has too few splits to keep every core busy, so its rows are dealt out
-    first. A large table has splits enough and isn't shuffled.
-    """
-    rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
-    has_few_splits = files.data_bytes(spark, table_path(folder, name)) < cores * SMALL_SPLIT_BYTES
-    return rows.repartition(cores) if has_few_splits else rows
-
-
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table's files as they arrive, by its declared schema."""
     return read_arrivals(spark, table_path(folder, name), SCHEMAS[name])

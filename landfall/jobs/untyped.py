@@ -6,20 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType
 
-from landfall.jobs.tables import KEY, PURCHASES, publish, read_table, spread_table
+from landfall.jobs.tables import KEY, PURCHASES, publish, read_table
+from landfall.operators.nested import profile_paths
 from landfall.plans.evolving import EvolvingTable
-from landfall.session import small_frame
 from landfall.sources import json_schema
 from landfall.sources.json_paths import describe_paths
-from landfall.sources.json_records import (
-    child_table,
-    only_records,
-    received_once,
-    screen_against_schema,
-    split_batches,
-)
+from landfall.sources.json_records import child_table, parsed_once, received_once, screen_against_schema, split_batches
 from landfall.sources.json_source import json_source
-from landfall.sources.json_typing import expand_json, infer_table, values_as_text, values_of_type
+from landfall.sources.json_typing import expand_json, infer_table, typed_table, values_as_text, values_of_type
 from landfall.sources.model import Resource, Source
 from landfall.storage.scratch import scratch_folder
 
@@ -59,7 +53,7 @@ def field_drift(spark: SparkSession, folder: str) -> DataFrame:
     with the kinds of value before and after it.
     """
     month = F.expr("substr(string(date(emitted_at)), 1, 7)")
-    return json_schema.field_drift(spread_table(spark, folder, "raw_records"), month, "month")
+    return json_schema.field_drift(read_table(spark, folder, "raw_records"), month, "month")
 
 
 def infer_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -84,7 +78,7 @@ def expand_json_column(spark: SparkSession, folder: str) -> DataFrame:
     Returns each event with its property ``k``, if that is an integer, and a ``props_state`` that tells
     whether the properties could be read.
     """
-    events = expand_json(spread_table(spark, folder, "events"), "props", first_seen_by="event_id")
+    events = expand_json(read_table(spark, folder, "events"), "props", first_seen_by="event_id")
     k = values_of_type(events.schema, "k", LongType()).alias("k")
     return events.select("event_id", "user_id", "event_type", k, "props_state")
 
@@ -96,24 +90,32 @@ def load_json_source(spark: SparkSession, folder: str, root: str | None = None)
     its quarantined records, and its number of fields.
     """
     inferred = json_source(read_table(spark, folder, "raw_records"), read_table(spark, folder, "source_resources"))
-    run = publish(spark, root, inferred.source)
-    published = small_frame(
-        spark, [(name, len(inferred.fields[name])) for name in run.table_names], "resource string, fields int"
-    )
+    publish(spark, root, inferred.source)
     return (
         inferred.routed.groupBy("resource")
         .agg(F.expr("count(table_name) AS loaded_rows"), F.expr("count(problem) AS rejected_rows"))
-        .join(published, "resource", "left")
+        .join(inferred.field_counts, "resource", "left")
         .selectExpr(
             "resource",
-            "fields IS NOT NULL AS published",
+            "field_count IS NOT NULL AS published",
             "loaded_rows",
             "rejected_rows",
-            "ifnull(fields, 0) AS field_count",
+            "int(ifnull(field_count, 0)) AS field_count",
         )
     )
 
 
+def load_json_then_inspect(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the shipment records with inferred types, and tell what every nested column became.
+
+    Returns a row for each path into the published table, with its stored type, its number of values and, for
+    numbers, their range.
+    """
+    typed = infer_table(read_table(spark, folder, "shipment_records"), ["record_id"])
+    run = publish(spark, root, Source([Resource.of("shipments", typed, ["record_id"])]))
+    return profile_paths(run.table("shipments"), bookkeeping=["record_id"])
+
+
 def load_record_batches(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the purchases that came in lists as one table, quarantining what can't be read.
 
@@ -134,7 +136,8 @@ def load_declared_schema(
     """
     screened = screen_against_schema(received_once(_deliveries_of(spark, folder, "purchases")), schema)
     run = publish(spark, root, Source([Resource.of("purchases", screened, KEY)]))
-    return run.audit_trail("purchases").drop("payload")
+    _, payload = screened.evidence
+    return run.audit_trail("purchases").drop(payload)
 
 
 def unnest_child_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -143,9 +146,10 @@ def unnest_child_table(spark: SparkSession, folder: str, root: str | None = None
     A parcel has its shipment's ``record_id``, id and city, and its own place, code and weight. Parcels
     packed inside a parcel stay nested in the shipments table.
     """
-    deliveries = _deliveries_of(spark, folder, "shipments")
+    records = parsed_once(_deliveries_of(spark, folder, "shipments"))
+    shipments = typed_table(records, json_schema.infer_schema(records), ["record_id"])
     parcels = child_table(
-        only_records(received_once(deliveries)),
+        records,
         list_field="parcels",
         place="parcel_no",
         from_parent={"shipment_id": (["id"], LongType()), "city": (["address", "city"], StringType())},
@@ -153,7 +157,7 @@ def unnest_child_table(spark: SparkSession, folder: str, root: str | None = None
     )
     source = Source(
         [
-            Resource("shipments", lambda spark: infer_table(deliveries, ["record_id"]), ["record_id"]),
+            Resource.of("shipments", shipments, ["record_id"]),
             Resource.of("shipment_parcels", parcels, ["record_id", "parcel_no"]),
         ]
     )

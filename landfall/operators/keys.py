@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import json_cells as cells
-from landfall.functions.columns import any_null, count_rows, quoted, quoted_all, same_key
+from landfall.functions.columns import any_null, count_rows, free_names, quoted, quoted_all, same_key
 from landfall.operators.series import Series
 from landfall.operators.skew import hot_key_condition
-from landfall.session import small_frame
 from landfall.sources.json_records import FIELDS, only_records, received_once
 from landfall.sources.json_source import declared_keys
 from landfall.sources.model import Screened
@@ -39,10 +38,11 @@ def key_conflicts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Rows are spread by all their values and only counts meet per key, so a hot key costs nothing extra.
     """
+    (copies,) = free_names(["copies"], beside=rows.columns)
     counts = (
-        _with_copies(rows)
+        _with_copies(rows, copies)
         .groupBy(quoted_all(key))
-        .agg(F.expr("sum(copies) AS row_count"), count_rows().alias("distinct_rows"))
+        .agg(F.sum(copies).alias("row_count"), count_rows().alias("distinct_rows"))
     )
     judged = counts.select(*quoted_all(key), key_problem(key).alias("problem"), "row_count", "distinct_rows")
     return judged.where("problem IS NOT NULL")
@@ -63,24 +63,26 @@ def enforce_key(rows: DataFrame, key: Sequence[str]) -> Screened:
     """Collapse exact repeats, and hold back rows whose key is null or shared with a different row.
 
     Nothing tells which of two conflicting rows is right, so neither is accepted. Each distinct row
-    carries its number of ``copies`` and its ``outcome`` as evidence.
+    carries its number of ``copies`` and its ``outcome`` as evidence; those names get a number if the
+    table has such columns itself.
 
     Ordinary keys take a single shuffle. The rows of hot keys stay spread over all tasks, and the few
     counts of those keys are broadcast to them.
     """
     names = quoted_all(key)
+    copies, rivals, outcome = free_names(["copies", "rivals", "outcome"], beside=rows.columns)
     is_hot = hot_key_condition(rows, names)
     ordinary = rows if is_hot is None else rows.where(~is_hot)
-    distinct = _with_copies(ordinary.repartition(*names)).withColumn(
-        "_rivals", count_rows().over(Window.partitionBy(names))
+    distinct = _with_copies(ordinary.repartition(*names), copies).withColumn(
+        rivals, count_rows().over(Window.partitionBy(names))
     )
     if is_hot is not None:
-        hot = _with_copies(rows.where(is_hot)).alias("hot")
-        counts = F.broadcast(hot.groupBy(names).agg(count_rows().alias("_rivals"))).alias("counts")
-        distinct = distinct.unionByName(hot.join(counts, same_key("hot", "counts", key)).select("hot.*", "_rivals"))
-    outcome = F.when(any_null(key), NULL_KEY).when(F.expr("_rivals > 1"), CONFLICT).otherwise(PUBLISHED)
-    judged = distinct.withColumn("outcome", outcome).drop("_rivals")
-    return Screened(judged, F.col("outcome") == PUBLISHED, ["copies", "outcome"])
+        hot = _with_copies(rows.where(is_hot), copies).alias("_hot")
+        counts = F.broadcast(hot.groupBy(names).agg(count_rows().alias(rivals))).alias("_counts")
+        distinct = distinct.unionByName(hot.join(counts, same_key("_hot", "_counts", key)).select("_hot.*", rivals))
+    verdict = F.when(any_null(key), NULL_KEY).when(F.col(rivals) > 1, CONFLICT).otherwise(PUBLISHED)
+    judged = distinct.withColumn(outcome, verdict).drop(rivals)
+    return Screened(judged, F.col(outcome) == PUBLISHED, [copies, outcome])
 
 
 def check_declared_keys(deliveries: DataFrame, declarations: DataFrame) -> DataFrame:
@@ -89,12 +91,11 @@ def check_declared_keys(deliveries: DataFrame, declarations: DataFrame) -> DataF
     This works on untyped records, before any load. Key values are equal if they are of one JSON kind
     and value. A resource that declares no key has no key faults.
     """
-    declared = declared_keys(declarations).items()
-    keys = small_frame(deliveries.sparkSession, declared, "resource string, key_fields array<string>")
+    keys = declared_keys(declarations)
     received = received_once(deliveries.select("record_id", "resource", "payload"))
     key = F.transform("key_fields", lambda name: cells.field(FIELDS, name))
     per_key = (
-        only_records(received.join(F.broadcast(keys), "resource"))
+        only_records(received.join(keys, "resource"))
         .groupBy("resource", F.transform(key, cells.canonical).alias("key"))
         .agg(count_rows().alias("records"))
         .selectExpr("*", "exists(key, part -> part IS NULL) AS is_null")
@@ -154,8 +155,8 @@ def orphans(
     return used.join(known, "missing_id", "left_anti")
 
 
-def _with_copies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(quoted_all(rows.columns)).agg(count_rows().alias("copies"))
+def _with_copies(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(quoted_all(rows.columns)).agg(count_rows().alias(name))
 
 
 def _set_bits(word: str) -> Column:

@@ -7,16 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
-from landfall.functions.columns import quoted_all
+from landfall.functions.columns import quoted_all, unique_name
 from landfall.session import union_all
-from landfall.sources.json_typing import (
-    VALUE_TYPES,
-    infer_table,
-    main_columns,
-    unique_name,
-    values_as_text,
-    values_of_type,
-)
+from landfall.sources.json_typing import VALUE_TYPES, infer_table, main_columns, values_as_text, values_of_type
 from landfall.storage.versioned import VersionedTable
 
 

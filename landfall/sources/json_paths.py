@@ -1,108 +1,76 @@
-"""A map of nested records: every path into them and the kinds of value found there."""
+"""Walking nested records to any depth. Each row is opened level by level inside one expression."""
 
 from __future__ import annotations
 
-import json
-import json.scanner
-import sys
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.sources.json_records import received_once
+from landfall.functions import json_cells as cells
+from landfall.functions.columns import count_rows, let
+from landfall.sources.json_records import FIELDS, only_records, received_once
 
-_KINDS = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    bool: "boolean",
-    int: "integer",
-    float: "float",
-    type(None): "null",
-}
-_COUNTS = "resource string, path string, kind string, value_count bigint, record_count bigint"
 
-# Tasks receive this module's helpers with their code, so executors needn't have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def unfold(roots: Column, children: Callable[[Column], Column], levels: Column, node_type: str) -> Column:
+    """An array of nodes and their descendants down to ``levels``. ``children`` may give null for a leaf."""
+
+    def descend(walk: Column, _: Column) -> Column:
+        below = F.flatten(F.array_compact(F.transform(walk["open"], lambda node: children(node))))
+        deeper = let(below, lambda nodes: F.struct(nodes.alias("open"), F.concat(walk["seen"], nodes).alias("seen")))
+        return F.when(F.size(walk["open"]) > 0, deeper).otherwise(walk)
+
+    start = F.struct(roots, roots).cast(f"struct<open: array<{node_type}>, seen: array<{node_type}>>")
+    return F.aggregate(F.array_repeat(F.lit(0), levels), start, descend)["seen"]
+
+
+def values_within(cell: Column, depth: int | None = None) -> Column:
+    """A value and all that is nested in it, at most ``depth`` levels down, each as its ``path`` and ``cell``.
+
+    A path lists the names of the fields that lead there, with null for each step into an array.
+    """
+
+    def children(node: Column) -> Column:
+        def child(step: Column, inner: Column) -> Column:
+            return F.struct(F.concat(node["path"], F.array(step)).alias("path"), inner.alias("cell"))
+
+        fields, elements = F.map_entries(cells.as_object(node["cell"])), cells.as_array(node["cell"])
+        return F.coalesce(
+            F.transform(fields, lambda field: child(cells.field_name(field["key"]), field["value"])),
+            F.transform(elements, lambda element: child(F.lit(None).cast("string"), element)),
+        )
+
+    itself = F.array(F.struct(F.array().cast("array<string>").alias("path"), cell.alias("cell")))
+    if depth == 0:
+        return itself
+    levels = F.least(cells.max_depth(cell), F.lit(depth))
+    nested = unfold(itself, children, levels, "struct<path: array<string>, cell: string>")
+    return F.when(cells.is_container(cell), nested).otherwise(itself)
 
 
 def describe_paths(deliveries: DataFrame) -> DataFrame:
-    """Count the values of each kind at each path, such as ``parcels[].weight``, and their records.
+    """Count the values of each kind at each path, such as ``parcels[].weight``, and the records that have any.
 
-    No column expression recurses to an unknown depth, so tasks walk their records in Python. They
-    emit counts rather than values, which leaves only a few rows per task to shuffle.
+    Each task counts its own records, which leaves only a few rows per task to shuffle.
     """
-    named = deliveries.select("record_id", "resource", "payload").dropna(subset=["resource", "payload"])
-    partial = received_once(named).select("resource", "payload").mapInArrow(_count_paths, _COUNTS)
-    return partial.groupBy("resource", "path", "kind").agg(
-        F.sum("value_count").alias("value_count"), F.sum("record_count").alias("record_count")
-    )
 
+    def describe(name: Column, value: Column) -> Column:
+        steps = F.transform(value["path"], lambda step: F.coalesce(F.concat(F.lit("."), step), F.lit("[]")))
+        kind = F.coalesce(cells.kind(value["cell"]), F.lit("null"))
+        finer = F.when(kind != "number", kind).when(cells.is_integer(value["cell"]), "integer").otherwise("float")
+        return F.struct(F.concat_ws("", name, steps).alias("path"), finer.alias("kind"))
+
+    def describe_field(field: Column) -> Column:
+        return F.transform(values_within(field["value"]), lambda value: describe(cells.field_name(field["key"]), value))
 
-def _count_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = _decoder()
-    for batch in batches:
-        values, records = Counter(), Counter()
-        for resource, payload in zip(*batch.to_pydict().values(), strict=True):
-            try:
-                record = _decode(decoder, payload)
-            except ValueError:
-                continue
-            if isinstance(record, dict):
-                found = _walk(resource, record)
-                values.update(found)
-                records.update(set(found))
-        if values:
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {
-                        "resource": resource,
-                        "path": path.encode(errors="replace").decode(),
-                        "kind": _KINDS[kind],
-                        "value_count": value_count,
-                        "record_count": records[resource, path, kind],
-                    }
-                    for (resource, path, kind), value_count in values.items()
-                ]
-            )
-
-
-def _decoder() -> json.JSONDecoder:
-    """Only the kind of a number matters, and ``int`` would refuse a very long one."""
-    return json.JSONDecoder(parse_int=len, parse_constant=_refuse)
-
-
-def _decode(decoder: json.JSONDecoder, payload: str) -> object:
-    """The fast scanner has a fixed depth limit; that of the pure-Python one can be lifted."""
-    try:
-        return decoder.decode(payload)
-    except RecursionError:
-        unlimited, limit = _decoder(), sys.getrecursionlimit()
-        unlimited.scan_once = json.scanner.py_make_scanner(unlimited)
-        sys.setrecursionlimit(limit + 2 * len(payload))
-        try:
-            return unlimited.decode(payload)
-        finally:
-            sys.setrecursionlimit(limit)
-
-
-def _walk(resource: str, record: dict) -> list[tuple[str, str, type]]:
-    found = []
-    pending = list(record.items())
-    while pending:
-        path, value = pending.pop()
-        kind = type(value)
-        found.append((resource, path, kind))
-        if kind is dict:
-            pending += [(f"{path}.{name}", inner) for name, inner in value.items()]
-        elif kind is list:
-            pending += [(f"{path}[]", element) for element in value]
-    return found
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+    def flag_firsts(found: Column) -> Column:
+        return F.transform(found, lambda value, n: value.withField("is_first", ~value.eqNullSafe(F.get(found, n - 1))))
+
+    named = deliveries.select("record_id", "resource", "payload").dropna(subset=["resource", "payload"])
+    in_order = F.sort_array(F.flatten(F.transform(F.map_entries(FIELDS), describe_field)))
+    return (
+        only_records(received_once(named))
+        .select("resource", F.inline(let(in_order, flag_firsts)))
+        .groupBy("resource", "path", "kind")
+        .agg(count_rows().alias("value_count"), F.count_if("is_first").alias("record_count"))
+    )

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from landfall.functions import json_cells as cells
-from landfall.functions.columns import evaluated_once, quoted, quoted_all
+from landfall.functions.columns import evaluated_once, free_names, quoted, quoted_all
 from landfall.session import as_schema
 from landfall.sources.model import Screened
+from landfall.storage.scratch import stage
 
 FIELDS = "_fields"
 
@@ -44,31 +45,44 @@ def only_records(deliveries: DataFrame, payload: str = "payload") -> DataFrame:
     return with_fields(deliveries, payload).where(F.isnotnull(FIELDS))
 
 
+def parsed_once(deliveries: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Stage each record once, as its ``record_id``, :data:`FIELDS` and the ``carried`` columns.
+
+    Inference and typing both read that, so payloads are shuffled and parsed a single time.
+    """
+    kept = dict.fromkeys(["record_id", *carried, FIELDS])
+    return stage(only_records(received_once(deliveries)).select(quoted_all(kept)))
+
+
 def screen_against_schema(deliveries: DataFrame, schema: StructType | str) -> Screened:
     """Type each payload by a declared schema, and hold back those that don't fit.
 
     Missing and null fields are fine and undeclared ones are ignored. ``problem`` is ``not_a_record``
-    or the first declared field whose value is of the wrong kind. Only such rows keep their payload.
+    or the first declared field whose value is of the wrong kind. Only such rows keep their ``payload``.
+    These two columns and ``record_id`` get a number if the schema uses their names.
     """
     schema = as_schema(schema)
-    typed = with_fields(deliveries).withColumns(_declared_columns(FIELDS, schema))
+    record_id, problem, payload = free_names(["record_id", "problem", "payload"], beside=schema.names)
+    typed = with_fields(deliveries).select("record_id", "payload", FIELDS, F.struct(_declared(schema)).alias("typed"))
     misfits = (
-        F.when(F.isnull(quoted(name)) & F.isnotnull(cells.field(FIELDS, name)), name)
-        for name in schema.names
+        F.when(F.isnull(F.col("typed")[name]) & F.isnotnull(cells.field(FIELDS, name)), name) for name in schema.names
+    )
+    verdict = F.coalesce(F.when(F.isnull(FIELDS), NOT_A_RECORD), *misfits)
+    rows = typed.withColumn("problem", verdict).selectExpr(
+        "record_id", "typed.*", "problem", "IF(problem IS NULL, NULL, payload)"
     )
-    judged = typed.withColumn("problem", F.coalesce(F.when(F.isnull(FIELDS), NOT_A_RECORD), *misfits))
-    payload = F.expr("IF(problem IS NULL, NULL, payload) AS payload")
-    rows = judged.select("record_id", *quoted_all(schema.names), "problem", payload)
-    return Screened(rows, F.isnull("problem"), ["problem", "payload"])
+    return Screened(rows.toDF(record_id, *schema.names, problem, payload), F.isnull(problem), [problem, payload])
 
 
 def split_batches(batches: DataFrame, schema: StructType | str) -> Screened:
     """Turn ``(batch_id, records)``, each a JSON array of records, into one typed row per record.
 
     ``record_no`` is the record's place in its batch. A field of the wrong kind is null. A batch that
-    is no array and an element that is no object are held back, with their text as ``payload``.
+    is no array and an element that is no object are held back, with their text as ``payload``. Such
+    added columns get a number if the schema uses their names.
     """
     schema = as_schema(schema)
+    *origin, problem, payload = free_names(["batch_id", "record_no", "problem", "payload"], beside=schema.names)
     parsed = (
         batches.dropDuplicates(["batch_id"])
         .select("batch_id", "records", evaluated_once(cells.parse_array("records")).alias("elements"))
@@ -83,11 +97,11 @@ def split_batches(batches: DataFrame, schema: StructType | str) -> Screened:
     rows = records.select(
         "batch_id",
         "record_no",
-        *(value.alias(name) for name, value in _declared_columns(FIELDS, schema).items()),
-        F.when(bad_batch, NOT_A_BATCH).when(bad_element, NOT_A_RECORD).alias("problem"),
-        F.when(bad_batch, F.col("unreadable")).when(bad_element, cells.as_json("element")).alias("payload"),
+        *_declared(schema),
+        F.when(bad_batch, NOT_A_BATCH).when(bad_element, NOT_A_RECORD),
+        F.when(bad_batch, F.col("unreadable")).when(bad_element, cells.as_json("element")),
     )
-    return Screened(rows, F.isnull("problem"), ["problem", "payload"])
+    return Screened(rows.toDF(*origin, *schema.names, problem, payload), F.isnull(problem), [problem, payload])
 
 
 def child_table(
@@ -118,8 +132,8 @@ def child_table(
     )
 
 
-def _declared_columns(fields: str, schema: StructType) -> dict[str, Column]:
-    return {field.name: cells.as_type(cells.field(fields, field.name), field.dataType) for field in schema}
+def _declared(schema: StructType) -> list[Column]:
+    return [cells.as_type(cells.field(FIELDS, field.name), field.dataType).alias(field.name) for field in schema]
 
 
 def _picked(fields: Column, picks: Mapping[str, tuple[FieldPath, DataType]]) -> list[Column]:

@@ -2,35 +2,25 @@
 
 from __future__ import annotations
 
-import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    LongType,
-    NumericType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-from landfall.errors import TooManyFieldsError
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
+
 from landfall.functions import json_cells as cells
 from landfall.functions.columns import quoted
+from landfall.functions.json_oversize import PARSER_NAME_BYTES
+from landfall.operators.series import Series
+from landfall.sources.json_paths import values_within
 from landfall.sources.json_records import FIELDS, only_records, received_once
 from landfall.storage.scratch import stage
 
-MAX_FIELDS = 50_000
-
-# A field whose nested type is deeper, or takes more characters to write, is kept as JSON text.
-MAX_NESTING = 64
-MAX_TYPE_LENGTH = 100_000
+# No table can have arbitrarily many or deep columns. What lies beyond these sizes is kept as JSON text.
+TYPED_PATHS = 10_000
+TYPED_DEPTH = 64
 
 SCALAR_TYPES: dict[str, DataType] = {
     "bigint": LongType(),
@@ -46,8 +36,6 @@ _COMMON_TYPE = """
          ELSE 'string' END
 """
 
-_QUOTED_NAME = re.compile(r"`((?:[^`]|``)*)`")
-
 
 @dataclass(frozen=True)
 class InferredField:
@@ -55,56 +43,88 @@ class InferredField:
 
     Attributes:
         name: The field's name, exactly as written.
-        data_type: A type that holds all its values.
+        data_type: A type for its values.
         value_types: What its non-null values are: keys of ``SCALAR_TYPES``, ``struct`` or ``array``.
+        is_whole: Whether that type surely holds all of every value.
     """
 
     name: str
     data_type: DataType
     value_types: tuple[str, ...]
+    is_whole: bool
 
 
-def describe_fields(deliveries: DataFrame) -> DataFrame:
-    """List each resource's fields in first-seen order, with their type and number of values.
+@dataclass(frozen=True)
+class InferredSchema:
+    """The fields that become columns, in first-seen order, and whether those columns hold everything."""
 
-    Only the numbering is done per resource, on one row for each column that its table would have.
-    """
+    fields: Sequence[InferredField]
+    is_whole: bool
+
+
+def describe_fields(deliveries: DataFrame) -> DataFrame:
+    """List each resource's fields in first-seen order, with their type and number of values."""
     named = deliveries.where("resource IS NOT NULL").select("record_id", "resource", "payload")
-    census = _census(received_once(named))
-    in_order = Window.partitionBy("resource").orderBy("first_seen")
-    position = (F.row_number().over(in_order) - 1).alias("position")
-    return census.select("resource", "field_name", position, "field_type", "value_count")
-
-
-def infer_fields(
-    rows: DataFrame, payload: str = "payload", first_seen_by: str = "record_id"
-) -> list[InferredField]:
-    """The fields of the records in a text column, ordered by where they first occur."""
-    records = rows.select(
-        F.lit("").alias("resource"),
-        F.col(quoted(first_seen_by)).alias("record_id"),
-        F.col(quoted(payload)).alias("payload"),
-    )
-    return infer_fields_by_resource(records, [""]).get("", [])
+    fields = path_census(only_records(received_once(named)), depth=0)
+    numbered = Series.of_long(fields, ["resource"], ["first_seen"]).with_running_total("number", F.lit(1)).rows()
+    return numbered.selectExpr("resource", "field_name", "int(number - 1) AS position", "field_type", "value_count")
+
 
+def infer_schema(records: DataFrame, first_seen_by: str = "record_id") -> InferredSchema:
+    """The schema of all rows that have parsed :data:`~landfall.sources.json_records.FIELDS`."""
+    numbered = records.select(F.lit("").alias("resource"), F.col(quoted(first_seen_by)).alias("record_id"), FIELDS)
+    return schema_from_census(path_census(numbered))
 
-def infer_fields_by_resource(
-    deliveries: DataFrame, resources: Sequence[str]
-) -> dict[str, list[InferredField]]:
-    """The fields of each of these resources, in one scan. One without fields is left out.
 
-    Only a line per field leaves the cluster, and more than ``MAX_FIELDS`` in all is an error.
+def path_census(records: DataFrame, depth: int = TYPED_DEPTH) -> DataFrame:
+    """One row per resource, field and ``path`` into that field, with the types and number of the values there.
+
+    Each task sums up its own records, so no value is shuffled.
     """
-    wanted = deliveries.where(F.col("resource").isin(list(resources)))
-    census = _census(wanted, with_nesting=True)
-    found = census.orderBy("first_seen", "field_name").take(MAX_FIELDS + 1)
-    if len(found) > MAX_FIELDS:
-        raise TooManyFieldsError(f"the records use more than {MAX_FIELDS} field names")
-    fields: dict[str, list[InferredField]] = {}
+    fields = records.select("resource", "record_id", F.posexplode(FIELDS).alias("place", "key", "value"))
+    values = fields.select("resource", "record_id", "place", "key", F.inline(values_within(F.col("value"), depth)))
+    return (
+        values.groupBy("resource", "key", "path", "place", cells.narrowest_type("cell").alias("value_type"))
+        .agg(F.expr("min(record_id) AS record_id"), F.expr("count(cell) AS value_count"))
+        .groupBy("resource", cells.field_name("key").alias("field_name"), "path")
+        .agg(
+            F.expr("min(struct(record_id, place)) AS first_seen"),
+            F.expr("array_sort(collect_set(value_type)) AS value_types"),
+            F.expr("sum(value_count) AS value_count"),
+        )
+        .withColumn("field_type", F.expr(_COMMON_TYPE))
+    )
+
+
+def schema_from_census(census: DataFrame) -> InferredSchema:
+    """The schema for one resource's part of a :func:`path_census`, built from its ``TYPED_PATHS`` most used paths."""
+    found = census.orderBy(F.desc("value_count"), F.size("path"), "first_seen", "path").take(TYPED_PATHS + 1)
+    has_all_paths, found = len(found) <= TYPED_PATHS, found[:TYPED_PATHS]
+    children: dict[tuple, list[Row]] = defaultdict(list)
+    oversize = set()
     for row in found:
-        field = InferredField(row.field_name, _data_type(row), tuple(row.value_types))
-        fields.setdefault(row.resource, []).append(field)
-    return fields
+        has_long_name = bool(row.path) and len((row.path[-1] or "").encode()) > PARSER_NAME_BYTES
+        if has_long_name or len(row.path) == TYPED_DEPTH:
+            oversize.add(row.field_name)
+        if not has_long_name:
+            children[(row.field_name, *row.path)[:-1]].append(row)
+
+    def data_type(row: Row) -> DataType:
+        """Parquet has no struct without fields, and nothing is known of what lies below the census."""
+        inner = children[row.field_name, *row.path]
+        if row.field_type == "array" and len(row.path) < TYPED_DEPTH:
+            return ArrayType(data_type(inner[0]) if inner else StringType())
+        if row.field_type == "struct" and inner:
+            by_name = sorted(inner, key=lambda part: part.path[-1])
+            return StructType([StructField(part.path[-1], data_type(part)) for part in by_name])
+        return SCALAR_TYPES.get(row.field_type, StringType())
+
+    def field(row: Row) -> InferredField:
+        is_whole = row.field_type in SCALAR_TYPES or (has_all_paths and row.field_name not in oversize)
+        return InferredField(row.field_name, data_type(row), tuple(row.value_types), is_whole)
+
+    fields = [field(row) for row in sorted(children[()], key=_first_seen)]
+    return InferredSchema(fields, has_all_paths and all(each.is_whole for each in fields))
 
 
 def field_drift(deliveries: DataFrame, period: Column, period_name: str = "period") -> DataFrame:
@@ -155,70 +175,6 @@ def field_drift(deliveries: DataFrame, period: Column, period_name: str = "perio
     )
 
 
-def _census(deliveries: DataFrame, with_nesting: bool = False) -> DataFrame:
-    """One row per resource and field, optionally with the ``nesting`` of its objects and arrays.
-
-    Each task sums up its own scalar values, so only nested ones are shuffled, and only on request.
-    """
-    groups: list[Column | str] = ["resource", "key", "place", "value_type"]
-    measures = [
-        F.expr("min(struct(record_id, place)) AS first_seen"),
-        F.expr("array_sort(collect_set(value_type)) AS value_types"),
-        F.expr("sum(value_count) AS value_count"),
-    ]
-    if with_nesting:
-        groups.append(F.expr("IF(value_type IN ('struct', 'array'), cell, NULL) AS nested"))
-        measures.append(_nesting("nested").alias("nesting"))
-    fields = F.posexplode(cells.parse_object("payload")).alias("place", "key", "cell")
-    return (
-        deliveries.select("resource", "record_id", fields)
-        .withColumn("value_type", cells.narrowest_type("cell"))
-        .groupBy(groups)
-        .agg(F.expr("min(record_id) AS record_id"), F.expr("count(cell) AS value_count"))
-        .groupBy("resource", "key")
-        .agg(*measures)
-        .withColumns({"field_name": cells.field_name("key"), "field_type": F.expr(_COMMON_TYPE)})
-    )
-
-
-def _nesting(nested: str) -> Column:
-    """Aggregate: the type that objects and arrays have in common, as text; null if that is too long.
-
-    Spark merges types recursively, and one very deep value would overflow an executor's stack. So such
-    a value, like one that repeats a field name, counts as a string, which makes the whole field text.
-    """
-    parsed = F.when(~cells.is_deeper_than(nested, MAX_NESTING), F.try_parse_json(cells.as_json(nested)))
-    value = F.when(F.isnotnull(nested), F.coalesce(parsed, F.parse_json(F.lit('""'))))
-    merged = F.schema_of_variant_agg(value)
-    return F.when(F.length(merged) <= MAX_TYPE_LENGTH, merged)
-
-
-def _data_type(field: Row) -> DataType:
-    """Nested values that no column type can describe are kept whole, as JSON text."""
-    if field.field_type in SCALAR_TYPES:
-        return SCALAR_TYPES[field.field_type]
-    if field.nesting is None:
-        return StringType()
-    names: dict[str, str] = {}
-
-    def stand_in(quoted_name: re.Match) -> str:
-        number = str(len(names))
-        names[number] = quoted_name[1].replace("``", "`")
-        return quoted(number)
-
-    # Odd names come from the data, so they are kept from Spark's parser, which expands ${...}.
-    ddl = _QUOTED_NAME.sub(stand_in, field.nesting).replace("OBJECT<", "STRUCT<")
-    return _storable(DataType.fromDDL(ddl), names)
-
-
-def _storable(data_type: DataType, names: dict[str, str]) -> DataType:
-    """Type nested values by the rule for top-level ones. Parquet has no struct without fields."""
-    if isinstance(data_type, StructType) and data_type.fields:
-        return StructType(
-            [StructField(names.get(part.name, part.name), _storable(part.dataType, names)) for part in data_type]
-        )
-    if isinstance(data_type, ArrayType):
-        return ArrayType(_storable(data_type.elementType, names))
-    if isinstance(data_type, LongType | BooleanType):
-        return data_type
-    return DoubleType() if isinstance(data_type, NumericType) else StringType()
+def _first_seen(field: Row) -> tuple:
+    record_id, place = field.first_seen
+    return record_id is not None, record_id, place, field.field_name

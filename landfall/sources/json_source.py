@@ -6,24 +6,20 @@ place in publish order and the names of its key fields.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.errors import LandfallError
-from landfall.functions.columns import evaluated_once
+from landfall.functions.columns import count_rows, evaluated_once
 from landfall.functions.json_cells import is_object
-from landfall.sources.json_records import NOT_A_RECORD, UNKNOWN_RESOURCE, received_once
-from landfall.sources.json_schema import InferredField, infer_fields_by_resource
+from landfall.sources.json_records import FIELDS, NOT_A_RECORD, UNKNOWN_RESOURCE, received_once, with_fields
+from landfall.sources.json_schema import path_census, schema_from_census
 from landfall.sources.json_typing import typed_table
 from landfall.sources.model import Resource, Source
-from landfall.storage.catalog import is_safe_name
+from landfall.storage.catalog import SAFE_NAME
 from landfall.storage.scratch import stage
 
-MAX_RESOURCES = 10_000
-
 
 @dataclass(frozen=True)
 class JsonSource:
@@ -31,46 +27,58 @@ class JsonSource:
 
     Attributes:
         source: One typed resource for each declared one that has any field, and the rejects.
-        routed: Every delivery once, as :func:`route` returns it.
-        fields: The fields of each of those resources.
+        routed: Every delivery once, with its ``table_name`` or ``problem``.
+        field_counts: The ``field_count`` of each ``resource`` in the source.
     """
 
     source: Source
     routed: DataFrame
-    fields: dict[str, list[InferredField]]
+    field_counts: DataFrame
 
 
-def declared_keys(declarations: DataFrame) -> dict[str, list[str]]:
-    """Each declared resource's key fields, in publish order. Refuses over ``MAX_RESOURCES`` of them."""
-    declared = declarations.orderBy("position", "resource").take(MAX_RESOURCES + 1)
-    if len(declared) > MAX_RESOURCES:
-        raise LandfallError(f"a source can declare at most {MAX_RESOURCES} resources")
-    return {row.resource: [name for name in row.primary_key or () if name is not None] for row in declared}
+def declared_keys(declarations: DataFrame) -> DataFrame:
+    """Each declared ``resource`` with its ``position`` and its ``key_fields``, of which there may be none."""
+    return declarations.selectExpr("resource", "position", "ifnull(array_compact(primary_key), array()) AS key_fields")
 
 
-def route(deliveries: DataFrame, resources: Iterable[str]) -> DataFrame:
+def route(deliveries: DataFrame, declarations: DataFrame, is_record: Column | None = None) -> DataFrame:
     """Add either the ``table_name`` that a delivery is loaded into or the ``problem`` with it.
 
-    A resource whose name isn't safe for a table counts as unknown even if it is among ``resources``.
+    A resource whose name isn't safe for a table counts as unknown even if it is declared. A caller who
+    has parsed the payloads can spare them another check by giving ``is_record``.
     """
-    known = F.ifnull(F.col("resource").isin(list(filter(is_safe_name, resources))), F.lit(False))
-    problem = F.when(~known, UNKNOWN_RESOURCE).when(~is_object("payload"), NOT_A_RECORD)
-    judged = deliveries.withColumn("problem", evaluated_once(problem))
-    return judged.withColumn("table_name", F.expr("IF(problem IS NULL, resource, NULL)"))
+    is_record = is_object("payload") if is_record is None else is_record
+    safe = declarations.where(F.col("resource").rlike(rf"\A{SAFE_NAME.pattern}\z"))
+    tables = safe.select(F.col("resource").alias("table_name")).distinct()
+    problem = F.when(F.isnull("table_name"), UNKNOWN_RESOURCE).when(~is_record, NOT_A_RECORD)
+    return (
+        deliveries.join(tables, F.col("resource") == F.col("table_name"), "left")
+        .withColumn("problem", evaluated_once(problem))
+        .withColumn("table_name", F.expr("IF(problem IS NULL, table_name, NULL)"))
+    )
 
 
 def json_source(deliveries: DataFrame, declarations: DataFrame) -> JsonSource:
     """Sort deliveries by resource and infer each resource's columns from all its records.
 
-    The deliveries are staged in one folder per table, so each table later reads only its own.
+    Records are parsed once and staged in one folder per table, so each table later reads only its own.
+    A resource's schema is fetched when its table is written.
     """
-    keys = declared_keys(declarations)
-    routed = stage(route(received_once(deliveries), keys), partition_by="table_name")
-    fields = infer_fields_by_resource(routed.where("table_name IS NOT NULL"), list(keys))
-
-    def resource(name: str) -> Resource:
-        records = routed.where(F.col("table_name") == name)
-        return Resource(name, lambda spark: typed_table(records, fields[name]), keys[name])
-
-    rejects = routed.where("table_name IS NULL").drop("table_name")
-    return JsonSource(Source([resource(name) for name in keys if name in fields], rejects), routed, fields)
+    parsed = route(with_fields(received_once(deliveries)), declarations, F.isnotnull(FIELDS))
+    is_loaded = F.isnull("problem")
+    either = {FIELDS: F.when(is_loaded, F.col(FIELDS)), "payload": F.when(~is_loaded, F.col("payload"))}
+    routed = stage(parsed.withColumns(either), partition_by="table_name")
+    census = stage(path_census(routed.where("table_name IS NOT NULL")))
+    field_counts = census.where("size(path) = 0").groupBy("resource").agg(count_rows().alias("field_count"))
+
+    def resource(declared: Row) -> Resource:
+        def build(spark: SparkSession) -> DataFrame:
+            schema = schema_from_census(census.where(F.col("resource") == declared.resource))
+            return typed_table(routed.where(F.col("table_name") == declared.resource), schema)
+
+        return Resource(declared.resource, build, declared.key_fields)
+
+    # One row for each table that the run will publish.
+    tables = declared_keys(declarations).join(field_counts, "resource").orderBy("position", "resource").collect()
+    rejects = routed.where("table_name IS NULL").drop("table_name", FIELDS)
+    return JsonSource(Source(list(map(resource, tables)), rejects), routed.drop(FIELDS), field_counts)

@@ -2,67 +2,58 @@
 
 A field of mixed kinds gets a column wide enough for all of them, in which ``7`` and ``"7"`` look
 alike. With ``keep_kinds`` it also gets a side column for each kind, such as ``ticket__bigint`` and
-``ticket__string``. Every column notes in its metadata which field it came from.
+``ticket__string``. Every column, at any depth, notes in its metadata which field it came from.
+
+Records can be too wide or too deep for any table, as when ids serve as names. Then the table gets the
+usual columns for what is common, and a map named ``_overflow`` that holds as JSON text every field that
+those columns may not hold in full. So no record is refused and no value lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from landfall.functions import json_cells as cells
-from landfall.functions.columns import quoted, quoted_all
+from landfall.functions.columns import free_names, quoted, quoted_all, unique_name
+from landfall.functions.json_oversize import PARSER_DEPTH
 from landfall.functions.text import json_text
-from landfall.sources.json_records import FIELDS, only_records, received_once, with_fields
-from landfall.sources.json_schema import SCALAR_TYPES, InferredField, infer_fields
+from landfall.sources.json_records import FIELDS, parsed_once, with_fields
+from landfall.sources.json_schema import SCALAR_TYPES, InferredField, InferredSchema, infer_schema
+from landfall.storage.scratch import stage
 
 SOURCE_FIELD = "source_field"
 VALUE_TYPES = "value_types"
+OVERFLOW = "_overflow"
 
 
 def typed_table(
-    records: DataFrame,
-    fields: Sequence[InferredField],
-    carried: Sequence[str] = (),
-    payload: str = "payload",
-    keep_kinds: bool = False,
+    records: DataFrame, schema: InferredSchema, carried: Sequence[str] = (), keep_kinds: bool = False
 ) -> DataFrame:
-    """The ``carried`` columns, then one typed column per field; nested values stay nested.
+    """The ``carried`` columns, then a typed column for each of the parsed fields; nested values stay nested.
 
-    Every payload must be a record or null. Spark's column names ignore case, so a field whose name
-    is taken gets a number: ``id`` and ``ID`` become ``id`` and ``ID_2``.
+    Spark's column names ignore case, so a field whose name is taken gets a number: ``id`` and ``ID``
+    become ``id`` and ``ID_2``.
     """
     taken = {name.lower() for name in carried}
-    as_written = StructType([StructField(field.name, field.data_type) for field in fields])
-    # The parser claims one field name for its own error reports, which no real field may have.
-    options = {"columnNameOfCorruptRecord": unique_name("_error", {name.lower() for name in as_written.names})}
-    by_position = StructType(
-        [StructField(f"f{place}", _with_unique_names(field.data_type)) for place, field in enumerate(fields)]
-    )
-    if fields:
-        parsed = F.from_json(quoted(payload), as_written, options)
-        records = records.withColumn("_typed", parsed.cast(by_position))
     columns = [
-        _noted(F.col(f"_typed.f{place}"), unique_name(field.name, taken), field.name, field.value_types)
-        for place, field in enumerate(fields)
+        _noted(_typed(field), unique_name(field.name, taken), field.name, field.value_types) for field in schema.fields
     ]
-    if keep_kinds and (mixed := [field for field in fields if len(field.value_types) > 1]):
-        records = records if FIELDS in records.columns else with_fields(records, payload)
+    if keep_kinds:
+        mixed = [field for field in schema.fields if len(field.value_types) > 1]
         columns += [column for field in mixed for column in _side_columns(field, taken)]
+    if not schema.is_whole:
+        columns.append(_overflow(schema).alias(unique_name(OVERFLOW, taken)))
     return records.select(*quoted_all(carried), *columns)
 
 
 def infer_table(deliveries: DataFrame, carried: Sequence[str] = (), keep_kinds: bool = False) -> DataFrame:
-    """The records among one resource's deliveries, once each, as a :func:`typed_table`.
-
-    Copies can't change a type, so the scan that infers the fields needs no shuffle of payloads.
-    """
-    records = only_records(received_once(deliveries))
-    return typed_table(records, infer_fields(deliveries), carried, keep_kinds=keep_kinds)
+    """The records among one resource's deliveries, once each, as a :func:`typed_table`."""
+    records = parsed_once(deliveries, carried)
+    return typed_table(records, infer_schema(records), carried, keep_kinds)
 
 
 def expand_json(rows: DataFrame, column: str, first_seen_by: str) -> DataFrame:
@@ -70,16 +61,15 @@ def expand_json(rows: DataFrame, column: str, first_seen_by: str) -> DataFrame:
 
     ``<column>_state`` tells whether the text was ``parsed``, ``malformed`` or ``missing``.
     """
-    state = f"{column}_state"
-    text = F.col(quoted(column))
-    judged = with_fields(rows, column).withColumns(
-        {
-            state: F.when(F.isnull(text), "missing").when(F.isnull(FIELDS), "malformed").otherwise("parsed"),
-            "_record": F.when(F.isnotnull(FIELDS), text),
-        }
-    )
-    fields = infer_fields(rows, column, first_seen_by)
-    return typed_table(judged, fields, [*rows.columns, state], "_record", keep_kinds=True)
+    (state,) = free_names([f"{column}_state"], beside=rows.columns)
+    verdict = F.when(F.isnull(quoted(column)), "missing").when(F.isnull(FIELDS), "malformed").otherwise("parsed")
+    parsed = stage(with_fields(rows, column)).withColumn(state, verdict)
+    return typed_table(parsed, infer_schema(parsed, first_seen_by), [*rows.columns, state], keep_kinds=True)
+
+
+def source_name(column: StructField) -> str:
+    """The exact name of the field that a column, at any depth, was made from."""
+    return column.metadata.get(SOURCE_FIELD, column.name)
 
 
 def main_columns(schema: StructType) -> dict[str, StructField]:
@@ -119,13 +109,22 @@ def values_as_text(schema: StructType, field: str) -> Column:
     return value.cast("string")
 
 
-def unique_name(name: str, taken: set[str]) -> str:
-    """Claim the name, or else the first numbered form of it that is free in any letter case."""
-    for number in count(1):
-        candidate = name if number == 1 else f"{name}_{number}"
-        if candidate and candidate.lower() not in taken:
-            taken.add(candidate.lower())
-            return candidate
+def _typed(field: InferredField) -> Column:
+    cell = cells.field(FIELDS, field.name)
+    if field.data_type == StringType():
+        return cells.as_text(cell)
+    if not isinstance(field.data_type, StructType | ArrayType):
+        return cells.as_type(cell, field.data_type)
+    if not field.is_whole:
+        cell = F.when(~cells.is_deeper_than(cell, PARSER_DEPTH), cell)
+    return cells.as_nested(cell, field.data_type).cast(_with_unique_names(field.data_type))
+
+
+def _overflow(schema: InferredSchema) -> Column:
+    whole = [field.name for field in schema.fields if field.is_whole]
+    named = F.transform_keys(FIELDS, lambda key, _: cells.field_name(key))
+    rest = F.map_filter(named, lambda name, _: ~name.isin(whole))
+    return F.transform_values(rest, lambda _, cell: cells.as_json(cell))
 
 
 def _columns_of(schema: StructType, field: str) -> list[StructField]:
@@ -152,7 +151,9 @@ def _with_unique_names(data_type: DataType) -> DataType:
         return ArrayType(_with_unique_names(data_type.elementType))
     if not isinstance(data_type, StructType):
         return data_type
-    taken: set[str] = set()
     return StructType(
-        [StructField(unique_name(field.name, taken), _with_unique_names(field.dataType)) for field in data_type]
+        [
+            StructField(name, _with_unique_names(field.dataType), metadata={SOURCE_FIELD: field.name})
+            for name, field in zip(free_names(data_type.names), data_type, strict=True)
+        ]
     )

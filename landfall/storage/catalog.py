@@ -7,6 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.errors import AlreadyExistsError, InvalidNameError, NotFoundError
@@ -14,18 +15,18 @@ from landfall.functions.columns import quoted
 from landfall.storage import files
 
 # Names also become parts of paths, so only this much is allowed.
-_SAFE_NAME = re.compile(r"[a-z_][a-z0-9_]*")
+SAFE_NAME = re.compile(r"[a-z_][a-z0-9_]*")
 
 
 def is_safe_name(name: str) -> bool:
     """Whether a text can name a table or a namespace."""
-    return _SAFE_NAME.fullmatch(name) is not None
+    return SAFE_NAME.fullmatch(name) is not None
 
 
 def require_safe_name(name: str) -> str:
     """Return the name, or refuse it."""
     if not is_safe_name(name):
-        raise InvalidNameError(f"{name!r} doesn't match {_SAFE_NAME.pattern}")
+        raise InvalidNameError(f"{name!r} doesn't match {SAFE_NAME.pattern}")
     return name
 
 
@@ -68,14 +69,22 @@ def register_dataset(
     label: str,
     schema: StructType | None = None,
 ) -> DataFrame:
-    """Make stored Parquet queryable where it lies, and return it as read through its new name."""
+    """Make stored Parquet queryable where it lies, and return it as read through its new name.
+
+    Subfolders such as ``month=2025-01`` become partition columns, after all others.
+    """
     table, path = qualified_name(namespace, name), files.qualified(spark, location)
     try:
-        return spark.catalog.createTable(table, path, "parquet", schema, description=label)
+        rows = spark.catalog.createTable(table, path, "parquet", schema, description=label)
     except AnalysisException:
         # Tell a missing namespace or a taken name by the library's own errors.
         require_room(spark, namespace, [name])
         raise
+    # Where the catalog infers partition columns, it reads only the folders that it is then told of.
+    if schema is None and _detail(spark, table, "partition_columns"):
+        spark.catalog.recoverPartitions(table)
+        return spark.table(table)
+    return rows
 
 
 def registered_label(spark: SparkSession, namespace: str, name: str) -> str:
@@ -88,6 +97,10 @@ def is_registered_at(spark: SparkSession, namespace: str, name: str, location: s
     table = qualified_name(namespace, name)
     if not spark.catalog.tableExists(table):
         return False
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON")
-    registered = details.selectExpr("get_json_object(json_metadata, '$.location')").first()[0]
+    registered = _detail(spark, table, "location")
     return bool(registered) and files.qualified(spark, registered) == files.qualified(spark, location)
+
+
+def _detail(spark: SparkSession, table: str, name: str) -> str | None:
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON")
+    return details.select(F.get_json_object("json_metadata", f"$.{name}")).first()[0]

@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import sum_or_zero
-from landfall.sources.json_source import declared_keys, route
+from landfall.sources.json_source import route
 from landfall.streaming.copies import first_arrivals
-from landfall.streaming.runtime import Stream, checkpointed, keep_current
+from landfall.streaming.runtime import Stream, keep_appending, keep_current
 
 # No resource can have this folder, since no table name has a hyphen.
 QUARANTINE_FOLDER = "-quarantine"
 
 
-def load_records(deliveries: DataFrame, declarations: DataFrame, folder: str) -> Stream:
+def load_records(
+    deliveries: DataFrame, declarations: DataFrame, folder: str, files_per_resource: int | None = None
+) -> Stream:
     """Store each delivery once, unchanged, in its resource's folder or in the quarantine.
 
-    State remembers the record ids seen, and the file sink commits a batch's files all at once.
+    State remembers the record ids seen. Every task writes a file for each resource that it meets in a
+    batch. Where batches are small and tasks many, ``files_per_resource`` bounds that, for one more shuffle.
     """
-    routed = route(first_arrivals(deliveries, ["record_id"]), declared_keys(declarations))
+    routed = route(first_arrivals(deliveries, ["record_id"]), declarations)
     filed = routed.withColumn("folder", F.ifnull("table_name", F.lit(QUARANTINE_FOLDER)))
-    location = f"{folder}/records"
-    writer = checkpointed(filed, folder).format("parquet").partitionBy("folder").option("path", location)
-    spark = deliveries.sparkSession
-    return Stream(spark, writer, lambda: spark.read.schema(filed.schema).parquet(location).drop("folder"))
+    if files_per_resource:
+        filed = filed.repartition("folder", F.pmod("record_id", F.lit(files_per_resource)))
+    stream = keep_appending(filed, folder, "records", partition_by=["folder"])
+    return replace(stream, result=lambda: stream.result().drop("folder"))
 
 
 def record_volume(deliveries: DataFrame, folder: str) -> Stream:

@@ -16,6 +16,9 @@ from landfall.storage.keyed import KeyedTable
 
 MAX_FILES_PER_BATCH = 1000
 
+# By default Spark passes over a file that is a week older than the newest it has seen, as a backfill often is.
+_ANY_FILE_AGE = "365000d"
+
 # State grows with the keys seen, so it is kept off the heap unless the session says otherwise.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -66,12 +69,13 @@ class Stream:
 def read_arrivals(
     spark: SparkSession, location: str, schema: StructType | str, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder, or of a single file."""
+    """A stream of the Parquet files that appear in a folder, however old they are, or of a single file."""
     if files.is_file(spark, location):
         # The file source wants a folder or a pattern, so name the file by a pattern.
         folder, _, name = files.qualified(spark, location).rpartition("/")
         location = f"{folder}/{{{re.escape(name)}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(location)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=_ANY_FILE_AGE)
+    return reader.parquet(location)
 
 
 def checkpointed(rows: DataFrame, folder: str) -> DataStreamWriter:
@@ -79,6 +83,13 @@ def checkpointed(rows: DataFrame, folder: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
 
 
+def keep_appending(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> Stream:
+    """Append a stream's rows to the Parquet table ``name``. The file sink commits a batch's files all at once."""
+    spark, location = rows.sparkSession, f"{folder}/{name}"
+    writer = checkpointed(rows, folder).format("parquet").partitionBy(*partition_by).option("path", location)
+    return Stream(spark, writer, lambda: spark.read.schema(rows.schema).parquet(location))
+
+
 def keep_current(aggregate: DataFrame, folder: str, key: Sequence[str]) -> Stream:
     """Keep a streaming aggregate stored as a keyed table, upserting only what each batch changed.
 

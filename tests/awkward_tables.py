@@ -39,6 +39,7 @@ NON_RECORDS += ['{"id": 1}{"id": 1}', '{"id": 1},{"id": 1}', '{"id": 1}}}', '{"i
 
 OTHER_SCHEMAS = {
     "events": "event_id bigint, user_id bigint, event_type string, props string",
+    "landed_shipments": "record_id bigint, id bigint, address struct<city: string>, parcels array<struct<weight: double>>",
     "lineitem": "l_orderkey bigint, l_linenumber int, l_tax double",
     **dict.fromkeys(("region", "nation", "customer", "supplier", "part", "orders"), "key bigint, name string"),
 }
@@ -93,6 +94,10 @@ def awkward_shop(seed: int = 1) -> dict[str, list[tuple]]:
         ),
         "lineitem": [(rng.randrange(20), rng.choice([None, 1, 2]), float("nan")) for _ in range(60)],
         "orders": [(1, None), (None, None), (1, "")],
+        "shipment_records": _repeated(
+            rng, [(n, _payload(rng, ["id", "ID", "address", "parcels", "a/b~"])) for n in range(80)]
+        ),
+        "landed_shipments": _landed_shipments(rng),
     }
 
 
@@ -182,6 +187,19 @@ def _raw_records(rng: random.Random) -> list[tuple]:
     return _repeated(rng, rows)
 
 
+def _landed_shipments(rng: random.Random) -> list[tuple]:
+    parcels = [None, (None,), (2.0,), (0.25,), (float("nan"),)]
+    return [
+        (
+            record_id,
+            rng.choice([7, 7, None, GREATEST]),
+            rng.choice([None, (None,), (rng.choice(TEXTS),)]),
+            rng.choice([None, *(rng.choices(parcels, k=count) for count in range(4))]),
+        )
+        for record_id in [*range(5, 85), 10, 11, 84, None, None]
+    ]
+
+
 def _record_batches(rng: random.Random) -> list[tuple]:
     def element():
         record = {field: _value(rng, field) for field in ("id", "quantity", "date", "Date")}

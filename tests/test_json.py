@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from landfall import Resource, Source, json_source, load
-from landfall.errors import TooManyFieldsError
 from landfall.functions import json_cells as cells
 from landfall.jobs.tables import read_table
 from landfall.operators.keys import check_declared_keys
@@ -150,24 +149,11 @@ def test_any_field_name_becomes_a_column_that_can_be_published(spark, root):
     assert_same_rows(table, [(*[1] * len(names), (2,) * len(names))])
 
 
-def test_nesting_that_no_type_can_describe_is_kept_as_text(spark):
-    deep = "[" * 100 + "]" * 100
-    wide = json.dumps({f"id{number}": number for number in range(10_000)}, separators=",:")
-    table = infer_table(deliveries(spark, f'{{"deep": {deep}, "wide": {wide}, "twice": {{"a":1,"a":2}}}}'))
-    assert_same_rows(table, [(deep, wide, '{"a":1,"a":2}')])
-
-
 def test_long_lists_and_brackets_in_text_are_not_taken_for_depth(spark):
     table = infer_table(deliveries(spark, {"long": [[1]] * 100, "text": ['\\"' + "[" * 100]}))
     assert table.dtypes == [("long", "array<array<bigint>>"), ("text", "array<string>")]
 
 
-def test_too_many_field_names_are_an_error_rather_than_a_cut(spark, monkeypatch):
-    monkeypatch.setattr(json_schema, "MAX_FIELDS", 2)
-    with pytest.raises(TooManyFieldsError):
-        json_schema.infer_fields(deliveries(spark, {"a": 1, "b": 2}, {"c": 3}))
-
-
 def test_side_columns_keep_the_kinds_of_a_mixed_field_apart(spark):
     records = deliveries(spark, {"v": 7, "n": GREATEST}, {"v": "7", "n": 0.5}, {"v": 2.5})
     table = infer_table(records, keep_kinds=True)
@@ -230,7 +216,7 @@ def test_typing_loses_no_value_of_any_shape(spark, records):
 def test_misfits_keep_their_payload_and_name_the_first_bad_field(spark):
     screened = screen_against_schema(deliveries(spark, {"n": 1}, {"ok": 1, "n": 2**31}), "n int, ok boolean")
     assert_same_rows(screened.rows, [(0, 1, None, None, None), (1, None, None, "n", '{"ok": 1, "n": 2147483648}')])
-    assert physical_plan(screened.accepted()).count("from_json") == 1
+    assert physical_plan(screened.accepted()).count('{"body":') == 1
 
 
 def test_bad_batches_and_elements_are_kept_with_their_text(spark):
