@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.functions.dates import day_of
 from landfall.jobs.tables import KEY, read_table, storage_root
 from landfall.operators import verify
+from landfall.operators.nested import compare_with_records
 from landfall.plans.repair import repair
 from landfall.storage.partitioned import PartitionedTable
 
@@ -30,6 +31,16 @@ def verify_nested_load(spark: SparkSession, folder: str) -> DataFrame:
     return verify.differences_by(*_source_and_landed(spark, folder, "inventory"), KEY)
 
 
+def verify_json_load(spark: SparkSession, folder: str) -> DataFrame:
+    """List every value, at any depth, in which the landed shipments differ from the records they came from.
+
+    Returns each difference with its ``record_id``, its ``path`` as a JSON Pointer, and both values. The empty
+    path stands for a whole row that is missing, doubled or unexpected.
+    """
+    records = read_table(spark, folder, "shipment_records")
+    return compare_with_records(records, read_table(spark, folder, "landed_shipments"))
+
+
 def verify_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     """Tell which dates of purchases landed wrongly, at the cost of one scan.
 
