@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landfall.jobs.tables import KEY, read_table, storage_root, stream_table
 from landfall.streaming.records import load_records, record_volume
-from landfall.streaming.runs import run_progress
+from landfall.streaming.runs import judge_runs, run_progress
 from landfall.streaming.tables import merge_changes, watch_key
 from landfall.streaming.verify import reconcile
 
@@ -73,3 +73,13 @@ def stream_run_progress(spark: SparkSession, folder: str, root: str | None = Non
     """
     runs, manifests = stream_table(spark, folder, "load_runs"), stream_table(spark, folder, "load_manifests")
     return run_progress(runs, manifests, storage_root(spark, root)).catch_up()
+
+
+def stream_run_outcomes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Judge runs by their exit code and their last line of output as their log rows arrive.
+
+    A run's ``status`` is ``ok``, ``no_summary``, ``failed`` or ``unfinished``. An ``ok`` run also has its
+    summary's number of tables and namespace.
+    """
+    outcomes = judge_runs(stream_table(spark, folder, "load_runs"), storage_root(spark, root))
+    return outcomes.catch_up().drop("started_at")

@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from landfall.functions.columns import free_names
+
+SALTS = 256
 
 
 def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row of each key. Rows that share a key must be copies.
 
-    On a stream, ``dropDuplicates`` shuffles every copy to the one task that remembers its key. So each
-    task first drops the copies within its own Arrow batches, and a flood of one row never travels.
+    On a stream, ``dropDuplicates`` shuffles every copy to the one task that remembers its key. So copies
+    are first dealt out at random and thinned where they land, and at most ``SALTS`` of them ever meet.
     """
-    key = list(key)
-
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = pa.table(batch.select(key)).append_column("_place", [np.arange(len(batch))])
-            firsts = places.group_by(key, use_threads=False).aggregate([("_place", "min")])
-            yield batch.take(firsts["_place_min"].combine_chunks())
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(key)
+    (salt,) = free_names(["salt"], beside=rows.columns)
+    dealt = rows.withColumn(salt, (F.rand(seed=0) * SALTS).cast("int"))
+    return dealt.dropDuplicates([*key, salt]).drop(salt).dropDuplicates(list(key))

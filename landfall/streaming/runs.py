@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import sum_or_zero
+from landfall.operators.runs import run_outcomes
 from landfall.streaming.copies import first_arrivals
-from landfall.streaming.runtime import Stream, keep_current
+from landfall.streaming.runtime import Stream, keep_appending, keep_current
 
 # Distinct positions are exactly 0 to n - 1 if the least is 0 and the greatest n - 1.
 _STATE = """
@@ -18,6 +19,14 @@ _STATE = """
 """
 
 
+def judge_runs(runs: DataFrame, folder: str) -> Stream:
+    """Store the :func:`~landfall.operators.runs.run_outcomes` of log rows as they arrive.
+
+    The log has one row per run, and a verdict needs no other. So there is no state and no shuffle.
+    """
+    return keep_appending(run_outcomes(runs), folder, "outcomes")
+
+
 def run_progress(runs: DataFrame, manifests: DataFrame, folder: str) -> Stream:
     """Keep each run's ``state`` stored, with the tables and rows that it has published so far.
 

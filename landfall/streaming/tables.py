@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import count_rows, quoted_all
-from landfall.functions.fingerprint import row_hash
 from landfall.operators.history import newest_per_key
 from landfall.operators.keys import key_problem
 from landfall.streaming.runtime import Stream, keep_current
@@ -26,14 +25,12 @@ def merge_changes(changes: DataFrame, key: Sequence[str], folder: str) -> Stream
 def watch_key(rows: DataFrame, key: Sequence[str], folder: str) -> Stream:
     """Keep a list of the null and repeated keys, and whether their rows are ``conflicting``.
 
-    A key's state is three numbers however many and wide its rows are: their count, and their least and
-    greatest 64-bit hash. A conflict goes unseen with a chance of about 2**-64. A finding is never
-    withdrawn, only updated.
+    A key's state is its count with its least and its greatest row, however many rows it has. A finding
+    is never withdrawn, only updated.
     """
-    per_key = (
-        rows.withColumn("_hash", row_hash(rows.schema))
-        .groupBy(quoted_all(key))
-        .agg(count_rows().alias("row_count"), F.expr("min(_hash) <> max(_hash) AS conflicting"))
+    rest = F.struct(quoted_all(name for name in rows.columns if name not in key))
+    per_key = rows.groupBy(quoted_all(key)).agg(
+        count_rows().alias("row_count"), (F.min(rest) != F.max(rest)).alias("conflicting")
     )
     findings = per_key.select(*quoted_all(key), key_problem(key).alias("problem"), "row_count", "conflicting")
     return keep_current(findings.where("problem IS NOT NULL"), folder, key)

@@ -18,9 +18,10 @@ def reconcile(source: DataFrame, landed: DataFrame, by: Sequence[str], folder: s
     """Pair equal rows off one to one, and count the matched, missing and unexpected ones per group.
 
     The state is a ledger with two sorts of line: a group's number of source rows, and the balance of
-    each row that is still unpaired, source copies minus landed ones. A row leaves the ledger when it
-    is paired, so its size follows the backlog and not the tables. Each version of the ledger notes
-    its batch, and a replayed batch is skipped.
+    each row that is still unpaired, source copies minus landed ones. A batch appends only its own lines.
+    Segments of similar size are merged, and paired rows leave the ledger then. So a line is rewritten only
+    a logarithmic number of times, however far one side lags. Each version of the ledger notes its batch,
+    and a replayed batch is skipped.
     """
     group = quoted_all(by)
     rest = F.struct(quoted_all(name for name in source.columns if name not in by))
@@ -36,20 +37,23 @@ def reconcile(source: DataFrame, landed: DataFrame, by: Sequence[str], folder: s
     spark = source.sparkSession
     ledger = VersionedTable(spark, f"{folder}/ledger")
 
+    def netted(parts: Sequence[DataFrame]) -> DataFrame:
+        return union_all(parts).groupBy(*group, "_unpaired").agg(F.sum("_amount").alias("_amount")).where("_amount <> 0")
+
     def post(batch: DataFrame, batch_id: int) -> None:
         version = ledger.latest()
         if batch_id <= version.notes.get("batch_id", -1):
             return
-        balances = (
-            union_all([batch, *ledger.scans(version.segments)])
-            .groupBy(*group, "_unpaired")
-            .agg(F.sum("_amount").alias("_amount"))
-        )
-        ledger.commit(version, [ledger.write_segment(balances.where("_amount <> 0"))], batch_id=batch_id)
+        older, newest = list(version.segments), [ledger.write_segment(netted([batch]))]
+        while older and older[-1].row_count <= 2 * sum(segment.row_count for segment in newest):
+            newest.append(older.pop())
+        if len(newest) > 1:
+            newest = [ledger.write_segment(netted(ledger.scans(newest)))]
+        ledger.commit(version, [*older, *newest], batch_id=batch_id)
 
     def report() -> DataFrame:
         stored = ledger.scans(ledger.latest().segments) or [small_frame(spark, [], lines.schema)]
-        totals = stored[0].groupBy(group).agg(
+        totals = netted(stored).groupBy(group).agg(
             sum_or_zero(F.expr("IF(_unpaired IS NULL, _amount, 0)")).alias("_source_rows"),
             sum_or_zero(F.expr("IF(_unpaired IS NULL, 0, greatest(_amount, 0))")).alias("missing_rows"),
             sum_or_zero(F.expr("greatest(-_amount, 0)")).alias("unexpected_rows"),

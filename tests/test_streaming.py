@@ -1,5 +1,7 @@
 """Streams give the batch answer for whatever has arrived, across batches, restarts and replays."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -9,20 +11,24 @@ from pyspark.sql import functions as F
 from landfall.jobs import all_jobs, specification
 from landfall.jobs.tables import SCHEMAS, read_table, table_path
 from landfall.storage.versioned import VersionedTable
-from landfall.streaming.copies import first_arrivals
+from landfall.streaming.copies import SALTS, first_arrivals
 from landfall.streaming.records import QUARANTINE_FOLDER, load_records
 from landfall.streaming.runtime import checkpointed, read_arrivals
 from landfall.streaming.tables import watch_key
+from landfall.streaming.verify import reconcile
 from tests.awkward_tables import awkward_shop, write_rows
 from tests.support import assert_same_rows, assert_same_table, query, settings
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
+FILE_SINKS = ("stream_load_records", "stream_run_outcomes")
 INPUTS = {
+    "stream_load_records": ["raw_records"],
     "stream_merge_customers": ["customer_loads"],
     "stream_key_check": ["purchases"],
     "stream_record_volume": ["raw_records"],
+    "stream_run_outcomes": ["load_runs"],
     "stream_run_progress": ["load_runs", "load_manifests"],
     "stream_verify_load": ["purchases", "landed_purchases"],
 }
@@ -43,17 +49,29 @@ class Inbox:
         self.tables = awkward_shop()
         for name in names:
             Path(table_path(folder, name)).mkdir(parents=True)
+        declared = "source_resources"
+        write_rows(table_path(folder, declared), self.tables[declared], SCHEMAS[declared])
 
-    def deliver(self, part: int) -> None:
+    def deliver(self, part: int, age_in_days: int = 0) -> None:
         for name in self.names:
             file = Path(table_path(self.folder, name), f"{part}.parquet")
             write_rows(file, self.tables[name][part::3], SCHEMAS[name])
+            os.utime(file, (time.time() - age_in_days * 86_400,) * 2)
 
     def streams(self):
         return [read_arrivals(self.spark, table_path(self.folder, name), SCHEMAS[name], 1) for name in self.names]
 
 
 @pytest.mark.parametrize("name", INPUTS)
+def test_a_stream_takes_in_a_file_however_old_it_is(spark, tmp_path, root, name):
+    inbox = Inbox(spark, tmp_path / "inbox", INPUTS[name])
+    for part, age_in_days in enumerate([0, 400]):
+        inbox.deliver(part, age_in_days)
+        result = all_jobs()[name](spark, str(inbox.folder), root)
+    assert_same_table(result, query(inbox.folder, specification(name)))
+
+
+@pytest.mark.parametrize("name", [name for name in INPUTS if name not in FILE_SINKS])
 def test_a_stream_is_current_after_each_stop_and_a_replayed_batch_changes_nothing(
     spark, tmp_path, root, monkeypatch, name
 ):
@@ -82,13 +100,12 @@ def test_a_stream_is_current_after_each_stop_and_a_replayed_batch_changes_nothin
 
 def test_records_are_filed_once_and_unchanged_across_restarts(spark, tmp_path, root):
     inbox = Inbox(spark, tmp_path / "inbox", ["raw_records"])
-    declared = "source_resources"
-    write_rows(table_path(inbox.folder, declared), inbox.tables[declared], SCHEMAS[declared])
+    declared = read_table(spark, inbox.folder, "source_resources")
 
     def catch_up(*parts):
         for part in parts:
             inbox.deliver(part)
-        return load_records(*inbox.streams(), read_table(spark, inbox.folder, declared), root).catch_up()
+        return load_records(*inbox.streams(), declared, root, files_per_resource=1).catch_up()
 
     assert catch_up().isEmpty()
     catch_up(1)
@@ -105,6 +122,7 @@ def test_records_are_filed_once_and_unchanged_across_restarts(spark, tmp_path, r
     )
     folders = {path.name.removeprefix("folder=") for path in Path(root).glob("records/folder=*")}
     assert folders == {"purchases", "refunds", "shipments", "_hollow", QUARANTINE_FOLDER}
+    assert len(list(Path(root).glob("records/folder=refunds/*.parquet"))) == 3
 
 
 @pytest.mark.parametrize("chosen", [{}, {PROVIDER: IN_MEMORY}], ids=["by default", "chosen"])
@@ -133,7 +151,7 @@ def test_a_local_session_without_a_partition_count_gets_one_state_store_per_core
     assert len(stores) == spark.sparkContext.defaultParallelism
 
 
-def test_a_flood_of_copies_is_dropped_before_it_reaches_the_state(spark, tmp_path, root):
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_task_of_its_key(spark, tmp_path, root):
     flood = tmp_path / "flood [1].parquet"
     write_rows(flood, [(1, "a")] * 5000 + [(None, "b")] * 2, "id int, note string")
     firsts = first_arrivals(read_arrivals(spark, str(flood), "id int, note string"), ["id"])
@@ -141,4 +159,25 @@ def test_a_flood_of_copies_is_dropped_before_it_reaches_the_state(spark, tmp_pat
     running.awaitTermination()
 
     assert_same_rows(spark.read.parquet(f"{root}/rows"), [(1, "a"), (None, "b")])
-    assert running.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    assert running.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] <= SALTS
+    assert "Arrow" not in running._jsq.explainInternal(False)
+
+
+def test_a_small_batch_writes_little_beside_a_large_backlog(spark, tmp_path, root):
+    schema, sides = "id int, day string", [tmp_path / "source", tmp_path / "landed"]
+
+    def arrive(side, ids):
+        write_rows(sides[side] / f"{ids[0]}.parquet", [(key, "d") for key in ids], schema)
+        result = reconcile(*(read_arrivals(spark, str(side), schema) for side in sides), ["day"], root).catch_up()
+        return result, [segment.row_count for segment in VersionedTable(spark, f"{root}/ledger").latest().segments]
+
+    for side in sides:
+        side.mkdir()
+    arrive(0, range(1000))
+    result, lines = arrive(1, range(10))
+    assert_same_rows(result, [("d", 10, 990, 0)])
+    assert lines == [1001, 10]
+
+    result, lines = arrive(1, range(10, 1002))
+    assert_same_rows(result, [("d", 1000, 0, 2)])
+    assert lines == [3]
