@@ -72,6 +72,19 @@ def difference_totals(source: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def compare_groups(source: DataFrame, landed: DataFrame, group: ColumnOrName) -> DataFrame:
+    """Count each group's rows on both sides, and tell whether they are exactly the same rows."""
+    return (
+        count_copies(source, landed)
+        .groupBy(group)
+        .agg(
+            F.expr("sum(source_copies) AS source_rows"),
+            F.expr("sum(landed_copies) AS landed_rows"),
+            F.expr("bool_and(source_copies = landed_copies) AS is_match"),
+        )
+    )
+
+
 def compare_fingerprints(source: DataFrame, landed: DataFrame, group: ColumnOrName) -> DataFrame:
     """Count and fingerprint each group's rows on both sides, and tell whether they match.
 
@@ -94,13 +107,13 @@ def compare_fingerprints(source: DataFrame, landed: DataFrame, group: ColumnOrNa
 def locate_mismatches(source: DataFrame, landed: DataFrame, key: str, widths: Sequence[int]) -> DataFrame:
     """The ranges of an integer key in which the tables differ, at each of several widths.
 
-    Every width must be a multiple of the smallest. The smallest ranges are fingerprinted in a single
+    Every width must be a multiple of the smallest. The smallest ranges are compared exactly, in a single
     scan, and a wider range differs if any inside it does. Null keys form a range of their own.
     """
     finest = min(widths)
     if finest < 1 or any(width % finest for width in widths):
         raise ValueError(f"widths must be positive multiples of the smallest: {widths}")
-    ranges = compare_fingerprints(source, landed, floor_div(quoted(key), finest).alias("finest_no"))
+    ranges = compare_groups(source, landed, floor_div(quoted(key), finest).alias("finest_no"))
     enclosing = [
         F.struct(
             F.lit(width).cast("bigint").alias("range_width"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import any_null, quoted_all
 from landfall.session import union_all
+from landfall.storage.scratch import stage_for_join
 from landfall.storage.versioned import VersionedTable
 
 
@@ -16,7 +17,8 @@ class IncrementalTable:
     """A stored table that only ever gains rows, one for each value of ``key``.
 
     Records may come late and out of key order, so a high-water mark would lose some. Each load checks
-    against the stored keys instead, reading only those columns of the table.
+    its keys against the stored ones instead, reading only those columns. If few are new, they are
+    broadcast and Spark drops the other rows before any shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]):
@@ -34,7 +36,8 @@ class IncrementalTable:
         new = keyed.dropDuplicates(self.key)
         if version.segments:
             stored_keys = union_all(self.versions.scans(version.segments)).select(quoted_all(self.key))
-            new = new.join(stored_keys, self.key, "left_anti")
+            new_keys = keyed.select(quoted_all(self.key)).distinct().join(stored_keys, self.key, "left_anti")
+            new = new.join(stage_for_join(new_keys), self.key, "left_semi")
         marked = new.select(*quoted_all(rows.columns), F.lit(version.number + 1).alias("load_no"))
         version.require_fit(marked)
         return self.versions.append(version, marked).row_count

@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from landfall.errors import LandfallError
 from landfall.functions.columns import count_rows, quoted
-from landfall.operators.verify import compare_fingerprints
+from landfall.operators.verify import compare_groups
 from landfall.storage.partitioned import PartitionedTable
 from landfall.storage.scratch import stage
 
-MAX_REPAIRED_PARTITIONS = 100_000
-
 _ACTION = """
     CASE WHEN is_match THEN 'kept'
          WHEN landed_rows = 0 THEN 'added'
@@ -23,15 +20,12 @@ _ACTION = """
 def repair(table: PartitionedTable, source: DataFrame) -> DataFrame:
     """Make the table equal to ``source``, which has its columns, the partition column included.
 
-    Partitions are compared by fingerprint, so sound ones are neither shuffled nor written. Returns
-    each partition's ``action`` and its stored ``rows_before`` and ``rows_after``.
+    Partitions are compared exactly, and sound ones aren't written. Returns each partition's ``action``
+    and its stored ``rows_before`` and ``rows_after``.
     """
     partition = quoted(table.partition_by)
-    compared = compare_fingerprints(source, table.read(), partition)
+    compared = compare_groups(source, table.read(), partition)
     actions = stage(compared.selectExpr(partition, _ACTION, "landed_rows AS rows_before"))
-    faulty = actions.where("action <> 'kept'").select(partition).take(MAX_REPAIRED_PARTITIONS + 1)
-    if len(faulty) > MAX_REPAIRED_PARTITIONS:
-        raise LandfallError(f"over {MAX_REPAIRED_PARTITIONS} partitions differ; load the table anew")
-    table.replace([row[0] for row in faulty], source)
+    table.replace(actions.where("action <> 'kept'").select(partition), source)
     repaired = table.read().groupBy(partition).agg(count_rows().alias("rows_after"))
     return actions.join(repaired, table.partition_by, "left").fillna(0)

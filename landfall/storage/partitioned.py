@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.errors import AlreadyExistsError
-from landfall.functions.columns import quoted
+from landfall.functions.columns import quoted_all
 from landfall.session import union_all
 from landfall.storage.parquet import StoredTable
+from landfall.storage.scratch import read_for_join
 from landfall.storage.versioned import Version, VersionedTable
 
 
 class PartitionedTable:
     """Rows in one folder per value of a text column that is never null or empty, such as a day.
 
-    Replacing partitions adds a segment with their new rows and notes that the older segments no
-    longer speak for them. Readers prune the retired folders, and all other files stay in use.
+    Replacing partitions adds a segment with their new rows, and a table of their names. Older segments
+    no longer speak for those partitions, and all their other files stay in use.
     """
 
     def __init__(self, spark: SparkSession, folder: str, partition_by: str):
@@ -36,28 +34,32 @@ class PartitionedTable:
         if self.exists():
             raise AlreadyExistsError(f"{self.versions.folder} already holds a table")
         segment = self.versions.write_segment(rows, self.partition_by)
-        self.versions.commit(Version(), [segment], retired=[[]])
+        self.versions.commit(Version(), [segment], replaced=[])
 
     def read(self) -> DataFrame:
         """The current rows, with the partition column."""
         version = self.versions.current()
+        replaced = [StoredTable.from_dict(names) for names in version.notes["replaced"]]
         return union_all(
-            self._scan(segment).where(~self._among(retired))
-            for segment, retired in zip(version.segments, version.notes["retired"], strict=True)
+            self._filter(self._scan(segment), replaced[place:], "left_anti")
+            for place, segment in enumerate(version.segments)
         )
 
-    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Give these partitions the content they have in ``rows``; one that has none is removed."""
-        if not partitions:
+    def replace(self, partitions: DataFrame, rows: DataFrame) -> None:
+        """Give the partitions named in a one-column table the content they have in ``rows``, which may be none."""
+        if partitions.isEmpty():
             return
         version = self.versions.current()
         version.require_fit(rows)
-        segment = self.versions.write_segment(rows.where(self._among(partitions)), self.partition_by)
-        retired = [sorted({*earlier, *partitions}) for earlier in version.notes["retired"]]
-        self.versions.commit(version, [*version.segments, segment], retired=[*retired, []])
+        names = self.versions.write_segment(partitions.toDF(self.partition_by))
+        segment = self.versions.write_segment(self._filter(rows, [names], "left_semi"), self.partition_by)
+        replaced = [*version.notes["replaced"], names.to_dict()]
+        self.versions.commit(version, [*version.segments, segment], replaced=replaced)
 
-    def _among(self, partitions: Collection[str]) -> Column:
-        return F.col(quoted(self.partition_by)).isin(list(partitions))
+    def _filter(self, rows: DataFrame, names: list[StoredTable], how: str) -> DataFrame:
+        if not names:
+            return rows
+        return rows.join(read_for_join(self.spark, names), self.partition_by, how).select(quoted_all(rows.columns))
 
     def _scan(self, segment: StoredTable) -> DataFrame:
         """A segment never changes, so its many folders are listed only once."""

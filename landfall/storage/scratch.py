@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +39,18 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 def stage_for_join(rows: DataFrame) -> DataFrame:
     """:func:`stage` the side of a join that should be small, and broadcast it if it turns out to be."""
     spark = rows.sparkSession
-    stored = write_parquet(rows, scratch_folder(spark))
-    is_small = stored.row_count <= MAX_BROADCAST_ROWS and stored.size_bytes <= MAX_BROADCAST_BYTES
-    return F.broadcast(stored.read(spark)) if is_small else stored.read(spark)
+    return read_for_join(spark, [write_parquet(rows, scratch_folder(spark))])
+
+
+def read_for_join(spark: SparkSession, parts: Sequence[StoredTable]) -> DataFrame:
+    """Read stored tables of one schema together, to be broadcast only if they are small."""
+    rows = spark.read.schema(parts[0].schema).parquet(*(part.location for part in parts))
+    return broadcast_if_small(rows, sum(part.row_count for part in parts), sum(part.size_bytes for part in parts))
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int, size_bytes: int) -> DataFrame:
+    """Mark the side of a join for broadcast if its known size allows that."""
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS and size_bytes <= MAX_BROADCAST_BYTES else rows
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

@@ -1,6 +1,7 @@
 """Sinks and stored tables: what is written, what survives a failure, and what is never touched."""
 
 import itertools
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -21,7 +22,7 @@ from landfall.storage.scratch import scratch_folder
 from landfall.storage.text import read_quoted_text, write_plain_text, write_quoted_text
 from landfall.storage.versioned import VersionedTable
 from tests.awkward_tables import TEXTS
-from tests.support import assert_same_rows, settings, stored_files
+from tests.support import assert_same_rows, physical_plan, settings, stored_files
 
 CHANGES = "run_id string, row_no bigint, id bigint, name string"
 
@@ -156,6 +157,25 @@ def test_incremental_loads_add_late_rows_and_rewrite_nothing(spark, root):
     assert_same_rows(IncrementalTable(spark, root, ["id"]).read(), [(5, 1), (6, 1), (1, 2)])
 
 
+def test_a_load_with_few_new_keys_drops_the_other_rows_before_any_shuffle(spark, root, monkeypatch):
+    table, rows, plans = IncrementalTable(spark, root, ["id"]), spark.range(9).selectExpr("id", "uuid() AS payload"), []
+    rows.write.parquet(f"{root}/source")
+    table.load(spark.read.parquet(f"{root}/source"))
+    write = table.versions.write_segment
+    monkeypatch.setattr(table.versions, "write_segment", lambda new: plans.append(physical_plan(new)) or write(new))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert table.load(spark.read.parquet(f"{root}/source")) == 0
+    assert re.findall("Exchange hash|BroadcastHashJoin", plans[0]) == ["Exchange hash", "BroadcastHashJoin"]
+
+
+def test_a_partition_can_be_repaired_again_and_again(spark, root):
+    table, schema = PartitionedTable(spark, root, "day"), "note string, day string"
+    table.create(small_frame(spark, [("a", "01"), ("b", "02")], schema))
+    for rows in ([("x", "01"), ("b", "02")], [("y", "01")], [("y", "01"), ("z", "02")]):
+        repair(table, small_frame(spark, rows, schema))
+        assert_same_rows(table.read(), rows)
+
+
 def test_a_repair_touches_only_the_partitions_that_differ(spark, root):
     schema = "note string, day string"
     source = small_frame(spark, [("a", "01"), ("", "02"), ("c", "03"), ("c", "03")], schema)
@@ -169,7 +189,7 @@ def test_a_repair_touches_only_the_partitions_that_differ(spark, root):
     )
     after = stored_files(root)
     assert before.items() <= after.items()
-    assert {path.parent.name for path in after.keys() - before if path.suffix == ".parquet"} == {"day=02", "day=03"}
+    assert {path.parent.name for path in after.keys() - before if "day=" in str(path)} == {"day=02", "day=03"}
     assert_same_rows(PartitionedTable(spark, root, "day").read(), source)
     assert {row.action for row in repair(table, source).collect()} == {"kept"}
     assert stored_files(root) == after

@@ -2,9 +2,11 @@
 
 import pytest
 
-from landfall.jobs.verification import verify_by_fingerprint
+from landfall.jobs.live import stream_key_check
+from landfall.jobs.verification import locate_mismatches, repair_landed_days, verify_by_fingerprint
 from landfall.operators import verify
 from landfall.session import small_frame
+from tests.awkward_tables import write_tables
 from tests.support import assert_same_rows, bag, query
 
 NAN = float("nan")
@@ -80,3 +82,14 @@ def test_dates_match_exactly_where_their_rows_do(spark, folder):
         assert (row.source_fingerprint is None) == (row.source_rows == 0)
         assert (row.landed_fingerprint is None) == (row.landed_rows == 0)
         assert (row.source_fingerprint == row.landed_fingerprint) == row.is_match
+
+
+def test_rows_crafted_to_share_a_hash_fool_only_the_fingerprint(spark, tmp_path):
+    true, forged = (1, 1, 1, 3, "2025-01-01"), (1, 2, 1, 7797178575345011092, "2025-01-01")
+    swapped = write_tables(tmp_path / "swapped", {"purchases": [true], "landed_purchases": [forged]})
+    assert verify_by_fingerprint(spark, swapped).first().is_match
+    assert locate_mismatches(spark, swapped).count() == 3
+    assert_same_rows(repair_landed_days(spark, swapped), [("2025-01-01", "replaced", 1, 1)])
+
+    together = write_tables(tmp_path / "together", {"purchases": [true, forged]})
+    assert_same_rows(stream_key_check(spark, together), [(1, "duplicate", 2, True)])
