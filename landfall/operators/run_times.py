@@ -58,9 +58,11 @@ def fit_run_times(sized: DataFrame) -> DataFrame:
 
     Where all of a runtime's runs have one size, the line is flat at their mean time.
     """
+    # Merging the sums of several tasks leaves equal sizes a tiny variance, so the fit can't tell this itself.
+    slope = "ifnull(IF(min(total_bytes) < max(total_bytes), regr_slope(actual_seconds, total_bytes), NULL), 0)"
     return sized.groupBy("runtime").agg(
-        F.expr("ifnull(regr_intercept(actual_seconds, total_bytes), avg(actual_seconds)) AS fixed_seconds"),
-        F.expr("ifnull(regr_slope(actual_seconds, total_bytes), 0) AS seconds_per_byte"),
+        F.expr(f"avg(actual_seconds) - {slope} * avg(total_bytes) AS fixed_seconds"),
+        F.expr(f"{slope} AS seconds_per_byte"),
     )
 
 
