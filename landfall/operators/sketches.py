@@ -23,7 +23,8 @@ _DISTINCT_BITS = 15
 _QUANTILE_SIZE = 2048
 # A frequency sketch errs by under 3.5 / size of all rows, so this keeps it within a quarter of the share.
 _COUNTERS_PER_SHARE = 14
-_MAX_COUNTERS = 1_000_000
+# Spark's frequency sketches have at most a million counters.
+MIN_SHARE = _COUNTERS_PER_SHARE / 1_000_000
 
 
 def approximate_profile(rows: DataFrame) -> DataFrame:
@@ -73,9 +74,12 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     """The non-null values, as text, that hold at least ``share`` of all rows in each of the columns.
 
     None of them is missed, and none below half that share is listed. ``row_estimate`` is off by less
-    than a quarter of the share. A column gives at most ``2 / share + 1`` rows.
+    than a quarter of the share. A column gives at most ``2 / share + 1`` rows. No sketch can promise that
+    below ``MIN_SHARE``, so such a share is refused.
     """
-    counters = min(math.ceil(_COUNTERS_PER_SHARE / share), _MAX_COUNTERS)
+    if not MIN_SHARE <= share <= 1:
+        raise ValueError(f"share must lie between {MIN_SHARE} and 1")
+    counters = math.ceil(_COUNTERS_PER_SHARE / share)
     listed = min(math.floor(2 / share) + 1, counters)
     sketches, merges, results = ["count(*) AS total"], ["sum(total) AS total"], []
     for place, name in enumerate(columns):

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.sketches import frequent_values
+from landfall.operators.sketches import MIN_SHARE, frequent_values
 from landfall.session import shuffle_partitions
 
 MIN_HOT_ROWS = 20_000
@@ -22,7 +22,7 @@ def hot_key_condition(rows: DataFrame, key: Sequence[str]) -> Column | None:
     rows of a key fall on the same side, so the choice can affect speed but never a result.
     """
     key_hash = F.xxhash64(*key)
-    fair_share = min(1 / shuffle_partitions(rows.sparkSession), MAX_FAIR_SHARE)
+    fair_share = max(MIN_SHARE, min(1 / shuffle_partitions(rows.sparkSession), MAX_FAIR_SHARE))
     frequent = frequent_values(rows.select(key_hash.alias("key_hash")), ["key_hash"], fair_share)
     hot = [int(row.value) for row in frequent.collect() if row.row_estimate >= MIN_HOT_ROWS]
     return key_hash.isin(hot) if hot else None

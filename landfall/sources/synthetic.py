@@ -19,7 +19,7 @@ from landfall.operators.series import Series
 from landfall.session import map_concurrently
 from landfall.sources.model import Resource, Source
 from landfall.sources.records import records_table
-from landfall.storage.scratch import MAX_BROADCAST_ROWS, stage
+from landfall.storage.scratch import MAX_BROADCAST_ROWS, broadcast_if_small, stage
 
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 10_000_000
@@ -106,11 +106,13 @@ def generate_lookalike(
 
     Each distinct value owns a stretch of tickets as long as its count, and a row draws a ticket.
     Stretches and tickets meet in an equi-join on blocks of tickets. A frequent value is spread over
-    many blocks, so it makes no task hot, and a row meets two candidates on average.
+    many blocks, so it makes no task hot, and a row meets two candidates on average. A group of few values
+    has too few blocks to fill a cluster, but is then small enough to broadcast.
     """
     spark = model.sparkSession
     stretches = stage(_ticket_stretches(model, groups))
-    totals = stretches.groupBy("_group").agg(count_rows(), F.max("_end")).collect()
+    widest = F.max(F.octet_length(F.to_json(F.struct(_columns(groups)))))
+    totals = stretches.groupBy("_group").agg(count_rows(), F.max("_end"), widest).collect()
     if not totals:
         if size:
             raise ValueError("there are no rows to learn from")
@@ -118,7 +120,7 @@ def generate_lookalike(
 
     tickets = totals[0][2]
     rows = sequence_table(spark, tickets if size is None else size)
-    for group_no, values, _ in sorted(totals):
+    for group_no, values, _, value_bytes in sorted(totals):
         width = math.ceil(tickets / values)
         own = stretches.where(F.col("_group") == group_no)
         blocks = _per_block(own.select(*quoted_all(groups[group_no]), "_start", "_end"), width)
@@ -126,7 +128,7 @@ def generate_lookalike(
         rows = (
             rows.withColumn("_ticket", ticket)
             .withColumn("_block", F.expr(f"_ticket DIV {width}"))
-            .join(blocks, "_block")
+            .join(broadcast_if_small(blocks, 2 * values, 2 * values * value_bytes), "_block")
             .where("_start <= _ticket AND _ticket < _end")
             .drop("_ticket", "_block", "_start", "_end")
         )

@@ -12,7 +12,7 @@ from landfall.jobs import inspection, loading, operations, publishing, specifica
 from landfall.operators.key_discovery import discover_keys
 from landfall.operators.preview import preview_lines
 from landfall.operators.sampling import sample_per_group
-from landfall.operators.sketches import approximate_profile, frequent_values
+from landfall.operators.sketches import MIN_SHARE, approximate_profile, frequent_values
 from landfall.session import small_frame
 from tests.support import assert_same_rows, bag, comparable, query, real_date
 
@@ -183,3 +183,9 @@ def test_discovered_keys_match_trying_every_set(spark, spreads):
 def test_the_search_ends_early_where_only_one_column_identifies_rows(spark):
     wide = spark.range(500).selectExpr("id", *(f"(id + {number}) % 20 AS c{number}" for number in range(30)))
     assert_same_rows(discover_keys(wide), [("id", 500, 500)])
+
+
+def test_a_share_too_small_for_a_sketch_is_refused(spark):
+    assert frequent_values(spark.range(3), ["id"], MIN_SHARE).count() == 3
+    with pytest.raises(ValueError, match="share must lie"):
+        frequent_values(spark.range(3), ["id"], MIN_SHARE / 2)

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from landfall.jobs import all_jobs, tables
+from landfall.jobs import all_jobs
+from landfall.jobs.tables import read_table
+from landfall.sources.json_records import only_records
+from landfall.sources.json_schema import path_census
 from landfall.storage import scratch
 from tests.support import physical_plan, settings
 
@@ -13,11 +16,13 @@ SHUFFLES = {
     "seeded_date_offset": 0,
     "run_outcomes": 0,
     "preview_table": 0,
+    "expand_json_column": 0,
     "key_check_composite": 1,
     "value_rules_check": 1,
     "verify_by_fingerprint": 1,
     "verify_load": 1,
-    "locate_mismatches": 2,
+    "verify_json_load": 2,
+    "locate_mismatches": 3,
 }
 
 
@@ -35,7 +40,18 @@ def test_jobs_shuffle_no_more_than_they_must(plan_of, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["diff_by_key", "expired_runs", "infer_schema", "key_check", "key_gaps", "orphan_report", "summary_reconcile"],
+    [
+        "diff_by_key",
+        "expired_runs",
+        "infer_nested_schema",
+        "infer_schema",
+        "key_check",
+        "key_check_declared",
+        "key_gaps",
+        "orphan_report",
+        "summary_reconcile",
+        "verify_json_load",
+    ],
 )
 def test_large_tables_are_never_broadcast_crossed_or_sent_to_python(plan_of, name):
     assert not re.search("Broadcast|Cartesian|Python|Arrow", plan_of(name))
@@ -48,10 +64,16 @@ def test_scans_read_only_the_columns_and_rows_that_they_need(plan_of):
     assert "stdout" not in latest and "layout" not in latest
 
 
-def test_only_a_small_table_is_dealt_out_before_parsing(plan_of, monkeypatch):
-    assert plan_of("expand_json_column").count("Exchange") == 1
-    monkeypatch.setattr(tables, "SMALL_SPLIT_BYTES", 0)
-    assert plan_of("expand_json_column").count("Exchange") == 0
+def test_inference_shuffles_paths_and_types_but_no_values(spark, awkward_folder):
+    census = physical_plan(path_census(only_records(read_table(spark, awkward_folder, "raw_records"))))
+    keys = {name for found in re.findall(r"hashpartitioning\((.*?)\)", census) for name in re.findall(r"(\w+)#", found)}
+    assert keys == {"resource", "key", "path", "place", "_groupingexpression"}
+    assert census.count('{"body":') == 1 and not re.search("Python|Arrow", census)
+
+
+def test_generated_lookalikes_are_not_shuffled_for_groups_of_few_values(plan_of):
+    plan = plan_of("generate_like_purchases")
+    assert plan.count("BroadcastHashJoin") == 3 and "hashpartitioning(_block" not in plan
 
 
 def test_a_workspaces_newest_runs_are_picked_before_the_shuffle(plan_of):
