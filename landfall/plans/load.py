@@ -105,7 +105,7 @@ def _store(store: RunStore, resource: Resource) -> Receipt:
         log.info("run %s keeps %s", store.run_id, resource.name)
         return receipt
     try:
-        receipt = store.store(resource.name, resource.build(store.spark))
+        receipt = store.store(resource.name, resource.build(store.spark), resource.partition_by)
     except Exception as error:
         raise TableLoadError(store.run_id, resource.name) from error
     rows = receipt.rows

@@ -118,14 +118,14 @@ class RunStore:
             raise NotFoundError(f"there is no run {self.run_id} under {self.root}")
         return RunPlan(**json.loads(files.read_text(self.spark, self._plan_file)))
 
-    def store(self, name: str, content: DataFrame | Screened) -> Receipt:
+    def store(self, name: str, content: DataFrame | Screened, partition_by: str | None = None) -> Receipt:
         """Write a resource's rows, then their receipt."""
         location = files.unique_child(f"{self._folder}/tables/{name}")
         if isinstance(content, Screened):
-            rows, quarantined = write_parquet_split(content.rows, location, content.accept)
+            rows, quarantined = write_parquet_split(content.rows, location, content.accept, partition_by)
             receipt = Receipt(rows, quarantined, list(content.evidence), _now())
         else:
-            receipt = Receipt(write_parquet(content, location), None, [], _now())
+            receipt = Receipt(write_parquet(content, location, partition_by), None, [], _now())
         files.create_text(self.spark, self._receipt_file(name), receipt.to_json())
         return receipt
 

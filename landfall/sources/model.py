@@ -39,11 +39,14 @@ class Resource:
         name: The name of that table.
         build: Returns the rows. It is called only if and when the table is to be written.
         primary_key: The declared key. Checks report on it; a load doesn't enforce it.
+        partition_by: A column to store the table by, in a folder per value, so that filters on it skip files.
+            It becomes the last column. It mustn't hold empty text, which no folder name can tell from null.
     """
 
     name: str
     build: Callable[[SparkSession], DataFrame | Screened]
     primary_key: Sequence[str] = ()
+    partition_by: str | None = None
 
     @classmethod
     def of(cls, name: str, rows: DataFrame | Screened, primary_key: Sequence[str] = ()) -> Resource:

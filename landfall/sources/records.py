@@ -1,9 +1,12 @@
-"""Tables from Python records: a literal list, or a user's generator run across the cluster."""
+"""Tables from Python records: a literal list, or a user's generator run across the cluster.
+
+Without a schema, columns come in first-seen order and are typed by :mod:`landfall.sources.record_types`.
+"""
 
 from __future__ import annotations
 
-import json
 import math
+import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import islice
@@ -12,12 +15,14 @@ from typing import Any
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from landfall.functions.columns import free_names
 from landfall.session import as_schema
-from landfall.sources.json_schema import infer_fields
-from landfall.sources.json_typing import typed_table
+from landfall.sources.model import Resource
+from landfall.sources.record_types import Shape, typed_array
 from landfall.storage.scratch import stage
 
 Record = Mapping[str, Any]
@@ -26,6 +31,8 @@ ShardGenerator = Callable[[int], Iterable[Sequence[Record]]]
 ARROW_BATCH_ROWS = 4096
 MAX_SHARDS_PER_TASK = 1000
 
+_HELD = pa.schema({"records": pa.binary(), "shape": pa.string()})
+
 # Tasks receive this module's helpers with their code, so executors needn't have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,20 +40,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def records_table(
     spark: SparkSession, records: Sequence[Record], schema: StructType | str | None = None
 ) -> DataFrame:
-    """A small table from literal records. A missing field is null.
-
-    Without a schema, columns come in first-seen order and are typed from all their values. A field
-    that is always null or holds values of several kinds becomes text.
-    """
+    """A small table from literal records. A missing field is null."""
     if schema is None:
-        names = dict.fromkeys(name for record in records for name in record)
-        table = pa.table({name: _inferred([record.get(name) for record in records]) for name in names})
-        schema = from_arrow_schema(table.schema, prefer_timestamp_ntz=True)
+        batch = _inferred(records, *_layouts(Shape.of(records)))
+        schema = from_arrow_schema(batch.schema, prefer_timestamp_ntz=True)
     else:
         schema = as_schema(schema)
-        table = pa.Table.from_batches([_declared(records, to_arrow_schema(schema))])
+        batch = _declared(records, to_arrow_schema(schema))
     # Spark would deal even three records out to three tasks, and so to three files.
-    return spark.createDataFrame(table, schema).coalesce(len(records) // ARROW_BATCH_ROWS + 1)
+    return spark.createDataFrame(pa.Table.from_batches([batch]), schema).coalesce(len(records) // ARROW_BATCH_ROWS + 1)
 
 
 def sharded_records(
@@ -71,44 +73,86 @@ def sharded_records(
     tasks = tasks or max(spark.sparkContext.defaultParallelism, math.ceil(shards / MAX_SHARDS_PER_TASK))
     shard_numbers = spark.range(0, shards, numPartitions=max(1, min(shards, tasks)))
     if schema is None:
-        lines = shard_numbers.mapInArrow(
-            lambda numbers: map(_json_lines, _generated(generate, numbers)),
-            "record_id bigint, payload string",
-        )
-        staged = stage(lines)
-        return typed_table(staged, infer_fields(staged))
+        return _typed_afterwards(shard_numbers, generate)
     schema = as_schema(schema)
     layout = to_arrow_schema(schema)
     return shard_numbers.mapInArrow(
-        lambda numbers: (
-            _declared([record for _, record in chunk], layout) for chunk in _generated(generate, numbers)
-        ),
-        schema,
+        lambda numbers: (_declared(chunk, layout) for chunk in _generated(generate, numbers)), schema
     )
 
 
-def _generated(
-    generate: ShardGenerator, shard_numbers: Iterable[pa.RecordBatch]
-) -> Iterator[list[tuple[int, Record]]]:
-    """Regroup what the shards yield into chunks of one size, each record with a rising number."""
-    numbered = (
-        ((shard << 32) + place, record)
+def generator_resource(
+    generate: Callable[..., Iterable[Sequence[Record]]], primary_key: Sequence[str] = (), shards: int | None = None
+) -> Resource:
+    """A resource named after a generator function that yields lists of records, without a schema.
+
+    With ``shards`` the function is called with each shard's number, and otherwise once without arguments.
+    A key field that no record has is a column of nulls, so even a generator that yields nothing makes a table.
+    """
+
+    def build(spark: SparkSession) -> DataFrame:
+        rows = sharded_records(spark, lambda _: generate(), 1) if shards is None else sharded_records(spark, generate, shards)
+        present = {name.lower() for name in rows.columns}
+        return rows.withColumns({name: F.lit(None).cast("string") for name in primary_key if name.lower() not in present})
+
+    return Resource(generate.__name__, build, primary_key)
+
+
+def _typed_afterwards(shard_numbers: DataFrame, generate: ShardGenerator) -> DataFrame:
+    """Hold the records as they are until every task has told their shape, and only then convert them."""
+
+    def hold(numbers: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shape = Shape()
+        for chunk in _generated(generate, numbers):
+            shape.merge(Shape.of(chunk))
+            yield pa.record_batch([[cloudpickle.dumps(chunk)], [None]], schema=_HELD)
+        yield pa.record_batch([[None], [shape.to_json()]], schema=_HELD)
+
+    held = stage(shard_numbers.mapInArrow(hold, from_arrow_schema(_HELD)).withColumn("task", F.spark_partition_id()))
+    common = Shape()
+    for row in sorted(held.dropna(subset="shape").groupBy("shape").agg(F.min("task")).collect(), key=lambda row: row[1]):
+        common.merge(Shape.from_json(row.shape))
+    layouts = _layouts(common)
+
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_inferred(pickle.loads(chunk.as_buffer()), *layouts) for batch in batches for chunk in batch["records"])
+
+    schema = from_arrow_schema(pa.schema(layouts[1]), prefer_timestamp_ntz=True)
+    return held.select("records").dropna().mapInArrow(convert, schema)
+
+
+def _generated(generate: ShardGenerator, shard_numbers: Iterable[pa.RecordBatch]) -> Iterator[list[Record]]:
+    """Regroup what the shards yield into chunks of one size."""
+    records = (
+        record
         for numbers in shard_numbers
         for shard in numbers.column(0).to_pylist()
-        for place, record in enumerate(record for batch in generate(shard) for record in batch)
+        for batch in generate(shard)
+        for record in batch
     )
-    while chunk := list(islice(numbered, ARROW_BATCH_ROWS)):
+    while chunk := list(islice(records, ARROW_BATCH_ROWS)):
         yield chunk
 
 
-def _json_lines(chunk: list[tuple[int, Record]]) -> pa.RecordBatch:
-    encode = json.JSONEncoder(allow_nan=False, default=str).encode
-    return pa.record_batch(
-        {
-            "record_id": [number for number, _ in chunk],
-            "payload": [encode(dict(record)) for _, record in chunk],
-        }
-    )
+def _layouts(shape: Shape) -> tuple[pa.StructType, pa.StructType]:
+    """The type of records of this shape, with their own field names and with names that Spark can tell apart."""
+    if shape.kinds - {"record"}:
+        raise TypeError("records must be mappings whose keys are strings")
+    as_yielded = pa.struct({name: inner.data_type() for name, inner in shape.fields.items()})
+    return as_yielded, _with_unique_names(as_yielded)
+
+
+def _with_unique_names(data_type: pa.DataType) -> pa.DataType:
+    if pa.types.is_list(data_type):
+        return pa.list_(_with_unique_names(data_type.value_type))
+    if not pa.types.is_struct(data_type):
+        return data_type
+    names = free_names(part.name for part in data_type)
+    return pa.struct({name: _with_unique_names(part.type) for name, part in zip(names, data_type, strict=True)})
+
+
+def _inferred(records: Sequence[Record], as_yielded: pa.StructType, as_stored: pa.StructType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(typed_array(records, as_yielded).view(as_stored))
 
 
 def _declared(records: Sequence[Record], layout: pa.Schema) -> pa.RecordBatch:
@@ -123,15 +167,3 @@ def _converted(values: list, data_type: pa.DataType) -> pa.Array:
     if pa.types.is_integer(data_type):
         return pa.array(values).cast(data_type)
     return pa.array(values, data_type)
-
-
-def _inferred(values: list) -> pa.Array:
-    try:
-        column = pa.array(values)
-    except (pa.ArrowException, OverflowError):
-        column = pa.array([_as_text(value) for value in values])
-    return column.cast(pa.string()) if pa.types.is_null(column.type) else column
-
-
-def _as_text(value: Any) -> str | None:
-    return value if value is None or isinstance(value, str) else json.dumps(value, default=str)

@@ -43,23 +43,22 @@ def write_parquet(rows: DataFrame, location: str, partition_by: str | None = Non
     """
     spark = rows.sparkSession
     files.require_absent(spark, location)
-    partitioning = [] if partition_by is None else [partition_by]
-    if partition_by is not None:
-        rows = rows.hint("rebalance", F.col(quoted(partition_by)))
+    rows, partitioning = _arranged(rows, partition_by)
     counts = _write_counting(rows, location, partitioning, {"rows": count_rows()})
     return StoredTable(location, rows.schema, counts["rows"], files.data_bytes(spark, location))
 
 
 def write_parquet_split(
-    rows: DataFrame, location: str, accept: Column
+    rows: DataFrame, location: str, accept: Column, partition_by: str | None = None
 ) -> tuple[StoredTable, StoredTable]:
     """Write the rows that meet a condition and all others to two folders, in a single pass."""
     spark = rows.sparkSession
     files.require_absent(spark, location)
     sides = ("accepted", "rejected")
+    rows, partitioning = _arranged(rows, partition_by)
     routed = rows.withColumn("_side", F.when(accept, sides[0]).otherwise(sides[1]))
     counters = {side: F.count_if(F.col("_side") == side) for side in sides}
-    counts = _write_counting(routed, location, ["_side"], counters)
+    counts = _write_counting(routed, location, ["_side", *partitioning], counters)
 
     def stored(side: str) -> StoredTable:
         folder = f"{location}/_side={side}"
@@ -69,6 +68,17 @@ def write_parquet_split(
     return stored(sides[0]), stored(sides[1])
 
 
+def _arranged(rows: DataFrame, partition_by: str | None) -> tuple[DataFrame, list[str]]:
+    """The rows as a reader will find them, with the partition column last, and the columns to partition by."""
+    if partition_by is None:
+        return rows, []
+    value = F.col(quoted(partition_by))
+    refusal = F.raise_error(f"{partition_by} holds empty text, which would be read back as null")
+    checked = F.when(value.cast("string") == "", refusal).otherwise(value).alias(partition_by)
+    others = [quoted(name) for name in rows.columns if name.lower() != partition_by.lower()]
+    return rows.select(*others, checked).hint("rebalance", value), [partition_by]
+
+
 def _write_counting(
     rows: DataFrame, location: str, partitioning: list[str], counters: dict[str, Column]
 ) -> dict[str, int]:
