@@ -72,7 +72,8 @@ def keep_good(
 def _judge(
     documents: DataFrame, labels: DataFrame, strata: Sequence[str], limit: RiskLimit
 ) -> tuple[DataFrame, DataFrame]:
-    counted = documents.select(document_key().alias("key"), _stratum(strata), text_measures(F.col("text")).alias("counts"))
+    counts = text_measures(F.col("text")).alias("counts")
+    counted = documents.select(document_key().alias("key"), _stratum(strata), counts)
     measures = settle(counted).select("key", "stratum", "counts.*")
     shares = (F.coalesce(F.expr(f"try_divide({part}, {whole})"), F.lit(0)) for part, whole in RULES.values())
     scores = F.array(*(F.ceil(share * MAX_SCORE).cast("int") for share in shares))

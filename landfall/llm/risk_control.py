@@ -1,9 +1,9 @@
 """Choosing cutoffs whose rate of false rejection is bounded in every stratum.
 
-This is Learn then Test (Angelopoulos and others, 2021). One part of the labelled rows proposes a ladder of
-ever stricter sets of cutoffs. The other part, the holdout, tests the ladder in each stratum with exact
-binomial bounds. The error probability is split among the strata (Bonferroni), and within a stratum the
-ladder is climbed only until a test fails (fixed sequence), so all bounds hold together.
+This is Learn then Test (Angelopoulos and others, 2021). One part of the labelled rows proposes ladders of
+ever stricter sets of cutoffs: one from each stratum, and a common one from all. The other part, the holdout,
+tests a stratum's two ladders with exact binomial bounds. The error probability is split among all ladders
+tested (Bonferroni), and each is climbed only until a test fails (fixed sequence), so all bounds hold together.
 
 The promise assumes that labelled rows are a random sample of their stratum.
 """
@@ -16,24 +16,30 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import let, settle
+from landfall.functions.columns import let
+from landfall.llm.frames import settle
+from landfall.storage.scratch import stage_for_join
 
 # Scores are whole numbers up to this one. A row is rejected if any score exceeds its cutoff.
 MAX_SCORE = 200
 
+# A rule that gains less than this share of the bad rows has most likely just fitted noise.
+_MIN_PROFIT_SHARE = 0.005
 _BISECTIONS = 32
+_COMMON = ""
 
 
 @dataclass(frozen=True)
 class RiskLimit:
     """With probability ``confidence``, no stratum loses more than ``false_rejection`` of its good rows.
 
-    ``costs`` makes the ladder: each is how many bad rows a cutoff must catch to be worth one good row.
+    ``rungs`` shapes a ladder. Each tells how many bad rows a cutoff must catch to be worth one good row, and how
+    many standard deviations it must stay above the good rows' mean score.
     """
 
     false_rejection: float = 0.05
     confidence: float = 0.95
-    costs: tuple[int, ...] = (1000, 100, 10, 1)
+    rungs: tuple[tuple[int, int], ...] = ((1000, 8), (1000, 5), (100, 4), (10, 3), (1, 0))
 
     def __post_init__(self) -> None:
         if not (0 < self.false_rejection < 1 and 0.5 < self.confidence < 1):
@@ -42,35 +48,49 @@ class RiskLimit:
 
 def exceeds(scores: Column, cutoffs: Column) -> Column:
     """Whether any score is above its cutoff. Without cutoffs none is."""
-    return F.coalesce(F.array_contains(F.zip_with(scores, cutoffs, lambda score, cutoff: score > cutoff), True), F.lit(False))
+    above = F.zip_with(scores, cutoffs, lambda score, cutoff: score > cutoff)
+    return F.array_contains(above, True).eqNullSafe(True)
 
 
 def select_cutoffs(labelled: DataFrame, limit: RiskLimit) -> DataFrame:
-    """Certified cutoffs, from rows of ``stratum`` (not null), ``scores``, ``is_good`` and ``is_holdout``.
+    """Certified cutoffs, from rows of ``stratum`` (non-empty text), ``scores``, ``is_good`` and ``is_holdout``.
 
     Returns ``stratum``, ``cutoffs``, the holdout's ``n_good``, ``n_good_rejected`` and ``n_bad_kept``, and
     ``risk_bound``. Strata with too few good rows to certify anything are tested as one pool, which has a null
     ``stratum``. Of the certified rungs, the one with the fewest mistakes is chosen; with none, ``cutoffs`` is
     empty, which rejects nothing.
     """
-    holdout = labelled.where("is_holdout")
-    outcomes = settle(_outcomes(holdout, _propose(labelled.where("NOT is_holdout"), limit.costs)))
-    error = (1 - limit.confidence) / (outcomes.where("rung = 0").count() + 1)
-    enough_good = math.log(error) / math.log1p(-limit.false_rejection)
-    tested_as = F.when(F.col("n_good") >= enough_good, F.col("stratum")).alias("stratum")
-    counts = [F.sum(name).alias(name) for name in ("n_good", "n_good_rejected", "n_bad_kept")]
+    on_ladders = labelled.withColumn("ladder", F.explode(F.array("stratum", F.lit(_COMMON))))
+    ladders = stage_for_join(_propose(on_ladders.where("NOT is_holdout"), limit.rungs))
+    outcomes = settle(_outcomes(on_ladders.where("is_holdout"), ladders))
+
+    # Strata are pooled by their size alone, so the outcomes of the tests have no say in which tests are made.
+    sizes = outcomes.where(F.col("ladder") == _COMMON).where("rung = 0")
+    is_large = F.col("n_good") >= math.log(_error_per_ladder(sizes, limit)) / math.log1p(-limit.false_rejection)
+    error = _error_per_ladder(sizes.where(is_large), limit)
+    tests = (
+        outcomes.where(is_large | (F.col("ladder") == _COMMON))
+        .groupBy(F.when(is_large, F.col("stratum")).alias("stratum"), "ladder", "rung", "cutoffs")
+        .agg(*(F.sum(name).alias(name) for name in ("n_good", "n_good_rejected", "n_bad_kept")))
+    )
 
     # A rung that already rejects too many can't pass, so its bound needn't be worked out.
-    bound = F.when(F.col("rung") == 0, 0.0).when(
-        F.col("n_good_rejected") < F.col("n_good") * limit.false_rejection,
-        binomial_upper_bound(F.col("n_good_rejected"), F.col("n_good"), error),
+    rejected, good = F.col("n_good_rejected"), F.col("n_good")
+    bound = (
+        F.when(F.col("rung") == 0, 0.0)
+        .when(rejected < good * limit.false_rejection, binomial_upper_bound(rejected, good, error))
+        .otherwise(1.0)
+    )
+    climb = Window.partitionBy("stratum", "ladder").orderBy("rung")
+    by_mistakes = Window.partitionBy("stratum").orderBy(rejected + F.col("n_bad_kept"), "rung", "ladder")
+    return settle(
+        tests.withColumn("risk_bound", bound)
+        .withColumn("worst_so_far", F.max("risk_bound").over(climb))
+        .where(F.col("worst_so_far") <= limit.false_rejection)
+        .withColumn("preference", F.row_number().over(by_mistakes))
+        .where("preference = 1")
+        .drop("ladder", "rung", "worst_so_far", "preference")
     )
-    bounded = outcomes.groupBy(tested_as, "rung", "cutoffs").agg(*counts).withColumn("risk_bound", bound.otherwise(1.0))
-    by_stratum = Window.partitionBy("stratum")
-    certified = bounded.withColumn("worst", F.max("risk_bound").over(by_stratum.orderBy("rung")))
-    preference = F.row_number().over(by_stratum.orderBy(F.col("n_good_rejected") + F.col("n_bad_kept"), "rung"))
-    ranked = certified.where(F.col("worst") <= limit.false_rejection).withColumn("preference", preference)
-    return settle(ranked.where("preference = 1").drop("rung", "worst", "preference"))
 
 
 def with_cutoffs(rows: DataFrame, selected: DataFrame) -> DataFrame:
@@ -96,39 +116,57 @@ def _log_binomial_cdf(events: Column, trials: Column, rate: Column) -> Column:
 
     def add_term(state: Column, count: Column) -> Column:
         term = state[0] + F.log((trials - count + 1) / count * rate / (1 - rate))
-        return let(term, lambda term: F.array(term, F.greatest(state[1], term) + F.log1p(F.exp(-F.abs(state[1] - term)))))
+        return F.array(term, F.greatest(state[1], term) + F.log1p(F.exp(-F.abs(state[1] - term))))
 
     counts = F.array_remove(F.sequence(F.lit(0).cast("bigint"), events), 0)
     return F.aggregate(counts, F.array_repeat(trials * F.log1p(-rate), 2), add_term)[1]
 
 
-def _propose(labelled: DataFrame, costs: tuple[int, ...]) -> list[list[int]]:
-    """For each cost, every rule's most profitable cutoff, midway between the scores on either side of it."""
+def _error_per_ladder(strata: DataFrame, limit: RiskLimit) -> float:
+    """Each of these strata tests two ladders, and the pool one."""
+    return (1 - limit.confidence) / (2 * strata.count() + 1)
+
+
+def _propose(labelled: DataFrame, rungs: tuple[tuple[int, int], ...]) -> DataFrame:
+    """Each ``ladder`` with its ``rungs``. A rule's cutoff lies midway between the scores where it profits most."""
+    good, bad, score = F.col("good"), F.col("bad"), F.col("score")
     histogram = (
-        labelled.select("is_good", F.posexplode("scores").alias("rule", "score"))
-        .groupBy("rule", "score")
+        labelled.select("ladder", "is_good", F.posexplode("scores").alias("rule", "score"))
+        .groupBy("ladder", "rule", "score")
         .agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad"))
     )
-    ascending = Window.partitionBy("rule").orderBy("score")
+    ascending = Window.partitionBy("ladder", "rule").orderBy("score")
     above = ascending.rowsBetween(1, Window.unboundedFollowing)
-    midway = ((F.col("score") + F.lead("score").over(ascending) - 1) / 2).cast("int")
-    options = histogram.select(
-        "rule",
-        F.coalesce(midway, F.lit(MAX_SCORE)).alias("cutoff"),
-        *(F.coalesce(F.sum(name).over(above), F.lit(0)).alias(name) for name in ("good", "bad")),
+    options = histogram.withColumns(
+        {
+            "cutoff": F.coalesce((score + F.lead("score").over(ascending) - 1) / 2, F.lit(MAX_SCORE)),
+            "lost": F.coalesce(F.sum(good).over(above), F.lit(0)),
+            "caught": F.coalesce(F.sum(bad).over(above), F.lit(0)),
+        }
     )
-    best = (F.max(F.struct(F.col("bad") - cost * F.col("good"), "cutoff")).cutoff for cost in sorted(costs, reverse=True))
-    by_rule = sorted(options.groupBy("rule").agg(F.array(*best)).collect())
-    return [list(rung) for rung in zip(*(cutoffs for _, cutoffs in by_rule), strict=True)]
+    mean = F.try_divide(F.sum(good * score), F.sum(good))
+    deviation = F.sqrt(F.abs(F.try_divide(F.sum(good * score * score), F.sum(good)) - mean * mean))
+
+    def cutoff(cost: int, clearance: int) -> Column:
+        best = F.max(F.struct((F.col("caught") - cost * F.col("lost")).alias("profit"), "cutoff"))
+        is_worthwhile = best["profit"] > 1 + _MIN_PROFIT_SHARE * F.sum(bad)
+        guarded = F.greatest(best["cutoff"], mean + clearance * deviation).cast("int")
+        return F.when(is_worthwhile, guarded).otherwise(MAX_SCORE)
+
+    by_rule = options.groupBy("ladder", "rule").agg(F.array([cutoff(*rung) for rung in rungs]).alias("by_rung"))
+    in_order = F.sort_array(F.collect_list(F.struct("rule", "by_rung")))["by_rung"].alias("by_rule")
+    transposed = F.expr("transform(by_rule[0], (first, rung) -> transform(by_rule, by_rung -> by_rung[rung]))")
+    return by_rule.groupBy("ladder").agg(in_order).select("ladder", transposed.alias("rungs"))
 
 
-def _outcomes(holdout: DataFrame, ladder: list[list[int]]) -> DataFrame:
+def _outcomes(holdout: DataFrame, ladders: DataFrame) -> DataFrame:
     """The mistakes of every rung in every stratum. Rung 0 rejects nothing."""
-    rungs = F.array(*(F.lit(cutoffs).cast("array<int>") for cutoffs in [[], *ladder]))
+    rungs = F.array_prepend(F.coalesce("rungs", F.array()), F.array().cast("array<int>"))
     rejected, is_good = exceeds(F.col("scores"), F.col("cutoffs")), F.col("is_good")
     return (
-        holdout.select("*", F.posexplode(rungs).alias("rung", "cutoffs"))
-        .groupBy("stratum", "rung", "cutoffs")
+        holdout.join(ladders, "ladder", "left")
+        .select("*", F.posexplode(rungs).alias("rung", "cutoffs"))
+        .groupBy("stratum", "ladder", "rung", "cutoffs")
         .agg(
             F.count_if(is_good).alias("n_good"),
             F.count_if(is_good & rejected).alias("n_good_rejected"),
