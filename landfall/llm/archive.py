@@ -56,7 +56,8 @@ class Archive:
         headers = self._table("headers")
         is_response = header_field(F.col("warc_header"), "WARC-Type").eqNullSafe("response")
         can_share = is_response & (F.col("payload_bytes") >= min_bytes)
-        originals = headers.where(can_share).groupBy("digest").agg(F.max(F.struct(precedence, "warc_header")).alias("best"))
+        best = F.max(F.struct(precedence, "warc_header")).alias("best")
+        originals = headers.where(can_share).groupBy("digest").agg(best)
         original = F.when(can_share, F.nullif(F.col("best.warc_header"), F.col("warc_header"))).alias("original")
         decided = settle(headers.join(originals, "digest", "left").select(*headers.columns, original))
         revisits = decided.where("original IS NOT NULL").select(
@@ -65,7 +66,8 @@ class Archive:
         return self._with_payloads(decided.where("original IS NULL")).union(revisits)
 
     def _with_payloads(self, headers: DataFrame) -> DataFrame:
-        payload = _checked(F.col("payload"), F.sha2("payload", 256) == F.col("digest"), "no intact payload has the digest")
+        is_intact = F.sha2("payload", 256) == F.col("digest")
+        payload = _checked(F.col("payload"), is_intact, "no intact payload has the digest")
         return headers.join(self._table("payloads"), "digest", "left").select("warc_header", "http_header", payload)
 
     def _table(self, name: str) -> DataFrame:
@@ -78,4 +80,5 @@ class Archive:
 
 
 def _checked(payload: Column, is_sound: Column, complaint: str) -> Column:
-    return F.when(is_sound, payload).otherwise(F.raise_error(F.concat_ws(" ", F.lit(complaint), "digest"))).alias("payload")
+    refusal = F.raise_error(F.concat_ws(" ", F.lit(complaint), "digest"))
+    return F.when(is_sound, payload).otherwise(refusal).alias("payload")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, count
 
 import numpy as np
@@ -76,7 +77,8 @@ def candidate_clusters(sets: DataFrame, search: Search) -> DataFrame:
     bucket that is still large at full depth holds sets that are much alike, and is one cluster as it stands.
     """
     depth = search.depth(sets.count())
-    roots = F.transform(F.sequence(F.lit(1), F.lit(search.runs(depth))), lambda run: F.xxhash64(F.lit(search.seed), run))
+    runs = F.sequence(F.lit(1), F.lit(search.runs(depth)))
+    roots = F.transform(runs, lambda run: F.xxhash64(F.lit(search.seed), run))
     frontier, small = sets.withColumn("paths", roots), []
     for _ in range(depth):
         members = frontier.select("set_id", F.explode(_children(search.threshold)).alias("path"))
@@ -89,8 +91,8 @@ def candidate_clusters(sets: DataFrame, search: Search) -> DataFrame:
         frontier = _with_paths(sets, large)
 
     sketches = _with_paths(sets, union_all(small)).select(F.explode("paths").alias("path"), "set_id", "sketch")
-    needed = search.min_agreement
-    screened = map_groups(sketches, ["path"], lambda rows: _screen(rows, needed), "path bigint, set_id bigint, leader bigint")
+    screen = partial(_screen, min_agreement=search.min_agreement)
+    screened = map_groups(sketches, ["path"], screen, "path bigint, set_id bigint, leader bigint")
     dense = large.join(large.groupBy("path").agg(F.min("set_id").alias("leader")), "path").drop("size")
     return settle(screened.unionByName(dense))
 

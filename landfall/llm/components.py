@@ -31,7 +31,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
         higher = _lowest_neighbours(edges).withColumnRenamed("node", "root")
         edges = edges.join(higher, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
         moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-        edges = settle(edges.join(_lowest_neighbours(edges), "node").select(moved, "lowest").toDF("node", "root").distinct())
+        edges = edges.join(_lowest_neighbours(edges), "node").select(moved, "lowest")
+        edges = settle(edges.toDF("node", "root").distinct())
     return edges
 
 
@@ -42,4 +43,5 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with an edge downwards has no other edge."""
     ends = edges.select(F.posexplode(F.array("node", "root")).alias("end", "id"))
-    return ends.groupBy("id").agg(F.expr("count(*) > 1 AND min(end) = 0").alias("is_inner")).where("is_inner").count() == 0
+    nodes = ends.groupBy("id").agg(F.expr("count(*) > 1 AND min(end) = 0").alias("is_inner"))
+    return nodes.where("is_inner").count() == 0

@@ -123,7 +123,8 @@ def search_buckets(fragments: pa.RecordBatch, window: int, rolling: RollingHash)
     """
     data, bounds = byte_view(fragments["data"])
     copies = fragments["copies"].to_numpy()
-    row, offset, is_opening = _repeat_starts(data, bounds, fragments["before"].to_numpy(), copies, rolling(data, window))
+    hashes = rolling(data, window)
+    row, offset, is_opening = _repeat_starts(data, bounds, fragments["before"].to_numpy(), copies, hashes)
     raw, start = data.tobytes(), bounds[row] + offset
     suffixes = [raw[first:end] for first, end in zip(start.tolist(), bounds[row + 1].tolist(), strict=True)]
     before = np.where(offset > 0, data[start - 1].astype(np.int32), NO_BYTE)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import quoted
+from landfall.functions.columns import evaluated_once, quoted
 from landfall.llm.batches import whole_groups
 from landfall.session import default_settings, shuffle_partitions
 from landfall.storage.scratch import stage
@@ -67,9 +67,13 @@ def free_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it for each item of an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by ``key`` in a way that lets Spark share a hot key's rows among tasks.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. So the aggregate's
+    key is made anew, which keeps Spark from joining in the stage that aggregates.
+    """
+    return rows.join(summary.withColumn(key, evaluated_once(F.col(key))), key, how)
 
 
 def map_groups(

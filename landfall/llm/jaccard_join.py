@@ -49,7 +49,8 @@ def drop_near_copies(
 ) -> DataFrame:
     """Of each of the :func:`similarity_classes`, one row with the smallest ``doc_id``, unchanged."""
     key = free_name()
-    later = _classes(documents, search, shingle_words, block_shingles).where("key != first").select(F.col("key").alias(key))
+    classes = _classes(documents, search, shingle_words, block_shingles)
+    later = classes.where("key != first").select(F.col("key").alias(key))
     distinct = documents.withColumn(key, document_key()).dropDuplicates([key])
     return distinct.join(later.distinct(), key, "left_anti").select(quoted_all(documents.columns))
 
@@ -59,7 +60,8 @@ def _classes(documents: DataFrame, search: Search, width: int, block_shingles: i
     texts = texts_of(documents).select(document_key().alias("key"), "text")
     summaries = settle(texts.mapInArrow(partial(_summarize, width=width), _SUMMARY_SCHEMA))
     shared = (F.first(name).alias(name) for name in ("size", "signature", "sketch"))
-    distinct = summaries.where("size > 0").groupBy("digest").agg(_first_key("key"), F.count("*").alias("copies"), *shared)
+    copies = F.count("*").alias("copies")
+    distinct = summaries.where("size > 0").groupBy("digest").agg(_first_key("key"), copies, *shared)
     sets = settle(distinct.withColumn("set_id", F.monotonically_increasing_id()))
 
     tiles = _tiles(candidate_clusters(sets, search), sets, texts, block_shingles)
@@ -91,15 +93,22 @@ def _tiles(members: DataFrame, sets: DataFrame, texts: DataFrame, block_shingles
     copies is usually a single tile. A family that is too large is dealt into several blocks.
     """
     homes = members.groupBy("set_id").agg(F.min("leader").alias("home")).join(sets, "set_id")
-    shares = homes.groupBy("home").agg(F.ceil(F.sum(F.greatest("size", F.lit(_MIN_LOAD))) / block_shingles).alias("parts"))
+    load = F.sum(F.greatest("size", F.lit(_MIN_LOAD)))
+    shares = homes.groupBy("home").agg(F.ceil(load / block_shingles).alias("parts"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "parts")).alias("block")
     placed = settle(homes.join(shares, "home").select("set_id", "key", "copies", block))
 
     present = members.join(placed, "set_id").select("path", "leader", "block").distinct()
     neighbours = present.join(present.withColumnRenamed("block", "other"), ["path", "leader"])
-    shipped = placed.join(texts.dropDuplicates(["key"]), "key").join(neighbours.select("block", "other").distinct(), "block")
+    with_texts = placed.join(texts.dropDuplicates(["key"]), "key")
+    shipped = with_texts.join(neighbours.select("block", "other").distinct(), "block")
     return shipped.selectExpr(
-        "least(block, other) AS low", "greatest(block, other) AS high", "block <= other AS is_low", "set_id", "copies", "text"
+        "least(block, other) AS low",
+        "greatest(block, other) AS high",
+        "block <= other AS is_low",
+        "set_id",
+        "copies",
+        "text",
     )
 
 
@@ -134,4 +143,5 @@ def _compare(rows: pa.RecordBatch, width: int, threshold: float) -> pa.RecordBat
         links[right] += copies[left] @ similar
         from_left, to_right = similar.nonzero()
         roots[tile] = tile[local_roots(len(tile), left[from_left] - tile[0], right[to_right] - tile[0])]
-    return pa.record_batch({"set_id": rows["set_id"], "root": rows["set_id"].take(roots), "links": links}).filter(links > 0)
+    outcome = pa.record_batch({"set_id": rows["set_id"], "root": rows["set_id"].take(roots), "links": links})
+    return outcome.filter(links > 0)

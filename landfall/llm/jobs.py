@@ -119,7 +119,9 @@ def archive_pages(spark: SparkSession, folder: str, root: str | None = None) ->
     page_id = field(PAGE_ID_FIELD).cast("bigint").alias("page_id")
     with freeing_shuffles(spark):
         warc.write_warc(archive.deduplicated(precedence=page_id), f"{root}/warc")
-    payload = F.struct(F.length("payload").cast("bigint").alias("bytes"), warc.base32_sha1(F.col("payload")).alias("digest"))
+    payload = F.struct(
+        F.length("payload").cast("bigint").alias("bytes"), warc.base32_sha1(F.col("payload")).alias("digest")
+    )
     records = settle(
         warc.read_warc(spark, f"{root}/warc").select(
             page_id,

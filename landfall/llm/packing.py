@@ -84,7 +84,8 @@ def pack_pieces(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, its ``length``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
-    sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(in_order, F.sum("length").alias("length"))
+    placed = packed.dropna(subset="sequence_id")
+    sequences = placed.groupBy("sequence_id").agg(in_order, F.sum("length").alias("length"))
     return sequences.select(
         "sequence_id",
         F.aggregate("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),

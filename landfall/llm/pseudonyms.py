@@ -18,8 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.columns import let
 from landfall.llm.feistel import Feistel
-from landfall.llm.frames import let, with_text
+from landfall.llm.frames import with_text
 
 # A character of an e-mail address or account number is swapped only for one of its own alphabet.
 ALPHABETS = (
@@ -88,7 +89,8 @@ def replace_personal_data(text: Column, key: str, inverse: bool = False) -> Colu
 
 def _formats() -> list[_Format]:
     long_number = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
-    phone = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3} ?\(\d{1,4}\)(?:[ -]?\d){6,10}|\+\d(?:[ -]?\d){7,14}"
+    north_american = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    phone = north_american + r"|\+\d{1,3} ?\(\d{1,4}\)(?:[ -]?\d){6,10}|\+\d(?:[ -]?\d){7,14}"
     return [
         _Format("email", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}", _email),
         _Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
@@ -141,7 +143,7 @@ def _phone(number: Column, cipher: Feistel) -> Column:
 
 
 def _long_number(number: Column, cipher: Feistel) -> Column:
-    """The last digit is chosen to keep the Luhn remainder, so a valid card stays valid and no other number becomes one."""
+    """The last digit keeps the Luhn remainder, so a valid card stays valid and no other number becomes one."""
     body = _permute_characters(F.left(number, F.length(number) - 1), cipher, "number")
     return let(body, lambda body: F.concat(body, F.pmod(_luhn(number) - _luhn(F.concat(body, F.lit("0"))), F.lit(10))))
 

@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
+from landfall.functions.columns import let
 from landfall.llm import suffix_array
 from landfall.llm.fragments import FOUND_SCHEMA, FRAGMENTS_SCHEMA, RollingHash, cut_fragments, search_buckets
-from landfall.llm.frames import attach, document_key, let, map_groups, settle, texts_of, with_text
+from landfall.llm.frames import attach, document_key, map_groups, settle, texts_of, with_text
 from landfall.llm.suffix_array import NO_BYTE
 
 MIN_BYTES = 200
@@ -43,7 +44,8 @@ def repeated_spans(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_limi
     rows, found = attach(texts_of(documents), _by_document(documents, min_bytes, bucket_limit).drop("openings"))
     spans = F.coalesce(found.spans, F.array())
     kept = let(_text_bytes(), lambda data: _outside(data, spans)).cast("binary")
-    return rows.select("doc_id", F.length(_text_bytes()).cast("bigint").alias("n_bytes"), spans.alias("spans"), kept.alias("kept"))
+    n_bytes = F.length(_text_bytes()).cast("bigint")
+    return rows.select("doc_id", n_bytes.alias("n_bytes"), spans.alias("spans"), kept.alias("kept"))
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
@@ -69,7 +71,8 @@ def repeat_groups(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit
     def suffix_at(data: Column, start: Column) -> Column:
         end = F.filter(found.spans, lambda span: span.end > start)[0].end
         before = F.when(start > 0, _byte_at(data, start - 1)).otherwise(NO_BYTE)
-        return F.struct(start.alias("start"), before.alias("before"), F.substring(data, start + 1, end - start).alias("data"))
+        suffix = F.substring(data, start + 1, end - start)
+        return F.struct(start.alias("start"), before.alias("before"), suffix.alias("data"))
 
     opened = let(_text_bytes(), lambda data: F.transform(found.openings, lambda start: suffix_at(data, start)))
     suffixes = rows.select("doc_id", F.inline(opened))
@@ -95,22 +98,25 @@ def _by_document(documents: DataFrame, window: int, bucket_limit: int) -> DataFr
 def _search(texts: DataFrame, window: int, anchor_sizes: Sequence[int], bucket_limit: int) -> DataFrame:
     """``spans`` and ``openings`` for the ``key`` of each text that holds a repeat."""
     anchor_bytes, *longer = anchor_sizes
-    fragments = settle(texts.mapInArrow(partial(cut_fragments, window=window, anchor_bytes=anchor_bytes), FRAGMENTS_SCHEMA))
+    cut = partial(cut_fragments, window=window, anchor_bytes=anchor_bytes)
+    fragments = settle(texts.mapInArrow(cut, FRAGMENTS_SCHEMA))
     shared = fragments.groupBy("anchor").agg(F.sum("copies").alias("total")).where("total > 1")
     suspects = settle(fragments.join(shared, "anchor", "left_semi"))
 
     distinct = settle(_distinct_fragments(suspects, texts))
     is_crowded = (F.col("bucket_size") > bucket_limit) & F.lit(bool(longer))
     search = partial(search_buckets, window=window, rolling=RollingHash())
-    found = map_groups(distinct.where(~is_crowded).withColumn("anchor", F.col("key.id")), ["anchor"], search, FOUND_SCHEMA)
+    buckets = distinct.where(~is_crowded).withColumn("anchor", F.col("key.id"))
+    found = map_groups(buckets, ["anchor"], search, FOUND_SCHEMA)
     if not distinct.where(is_crowded).isEmpty():
         found = found.union(_search(distinct.where(is_crowded), window, longer, bucket_limit))
 
     start = F.col("start")
-    in_texts = suspects.join(found.selectExpr("key.id AS anchor", "key.hash AS content", "spans", "openings"), ["anchor", "content"])
+    by_fragment = found.selectExpr("key.id AS anchor", "key.hash AS content", "spans", "openings")
+    by_text = suspects.join(by_fragment, ["anchor", "content"]).groupBy("key")
     spans = F.collect_set(F.transform("spans", lambda span: _span(start + span.start, start + span.end)))
     openings = F.collect_set(F.transform("openings", lambda opening: start + opening))
-    return settle(in_texts.groupBy("key").agg(_merged(F.flatten(spans)).alias("spans"), F.flatten(openings).alias("openings")))
+    return settle(by_text.agg(_merged(F.flatten(spans)).alias("spans"), F.flatten(openings).alias("openings")))
 
 
 def _distinct_fragments(fragments: DataFrame, texts: DataFrame) -> DataFrame:
@@ -132,7 +138,8 @@ def _distinct_fragments(fragments: DataFrame, texts: DataFrame) -> DataFrame:
         )
 
     sources = texts.select("key", "data").dropDuplicates(["key"]).join(wanted, "key")
-    return sources.select(F.inline(let(F.col("data"), lambda data: F.transform("wanted", lambda each: fetch(data, each)))))
+    fetched = let(F.col("data"), lambda data: F.transform("wanted", lambda fragment: fetch(data, fragment)))
+    return sources.select(F.inline(fetched))
 
 
 def _list_groups(suffixes: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
@@ -167,7 +174,8 @@ def _merged(spans: Column) -> Column:
 def _outside(data: Column, spans: Column) -> Column:
     """The bytes between ordered spans, joined. The result has the type of a string but isn't checked to be one."""
     starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.length(data))
-    return F.concat_ws("", F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string")))
+    parts = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+    return F.concat_ws("", parts)
 
 
 def _byte_at(data: Column, place: Column) -> Column:
@@ -179,8 +187,7 @@ def _whole_characters(data: Column, spans: Column) -> Column:
 
     def boundary(place: Column, step: int) -> Column:
         nearby = F.sequence(place, place + 3 * step)
-        return F.get(F.filter(nearby, lambda at: ~F.coalesce(_byte_at(data, at).between(0x80, 0xBF), F.lit(False))), 0)
+        inside = F.transform(nearby, lambda at: _byte_at(data, at).between(0x80, 0xBF).eqNullSafe(True))
+        return place + step * F.greatest(F.array_position(inside, False).cast("int") - 1, F.lit(0))
 
-    return F.transform(
-        spans, lambda span: _span(F.coalesce(boundary(span.start, -1), span.start), F.coalesce(boundary(span.end, 1), span.end))
-    )
+    return F.transform(spans, lambda span: _span(boundary(span.start, -1), boundary(span.end, 1)))

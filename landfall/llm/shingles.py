@@ -11,7 +11,8 @@ from landfall.llm.batches import bounds_of, run_bounds, scramble
 
 SIGNATURE_LENGTH = 128
 
-_MULTIPLIERS = (scramble(np.arange(1, SIGNATURE_LENGTH + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | 1).astype(np.uint32)
+_SEEDS = np.arange(1, SIGNATURE_LENGTH + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIERS = (scramble(_SEEDS.copy()) | 1).astype(np.uint32)
 _SHINGLES_AT_ONCE = 1024
 _CELLS_AT_ONCE = 2**21
 

@@ -73,7 +73,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _counted(candidates: DataFrame, k: int) -> DataFrame:
     """No list has room for more than ``k`` copies of one row, so a flood of them needn't swell its shard."""
     counts = candidates.groupBy("vec_id", "vector").count()
-    return counts.select("vec_id", F.explode(F.array_repeat("vector", F.least("count", F.lit(k)).cast("int"))).alias("vector"))
+    copies = F.array_repeat("vector", F.least("count", F.lit(k)).cast("int"))
+    return counts.select("vec_id", F.explode(copies).alias("vector"))
 
 
 def _tiled(vectors: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:

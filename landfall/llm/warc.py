@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.columns import let
 from landfall.llm.batches import blocks
-from landfall.llm.frames import let
 
 PARTS = ("warc_header", "http_header", "payload")
 RECORD_END = b"\r\n\r\n"
@@ -35,7 +35,8 @@ def response_records(captures: DataFrame, extra_fields: Mapping[str, Column] | N
     are percent-encoded. Record ids follow from a record's content, so repeated rows give identical records.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    http_header = _header("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length(payload)})
+    http_fields = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length(payload)}
+    http_header = _header("HTTP/1.1 200 OK", http_fields)
     fields = {
         "WARC-Date": F.col("captured_at"),
         "WARC-Target-URI": _escaped(F.coalesce(F.col("url").cast("string"), F.lit("about:blank"))),
@@ -68,7 +69,8 @@ def revisit_header(warc_header: Column, http_header: Column, original: Column) -
 
 def header_field(header: Column, name: str) -> Column:
     """The value of a header's first field of this name, in any letter case, or null."""
-    return F.nullif(F.regexp_extract(header.cast("string"), rf"\n(?i:{re.escape(name)}):[ \t]*([^\r\n]*)", 1), F.lit(""))
+    value = F.regexp_extract(header.cast("string"), rf"\n(?i:{re.escape(name)}):[ \t]*([^\r\n]*)", 1)
+    return F.nullif(value, F.lit(""))
 
 
 def base32_sha1(data: Column) -> Column:
@@ -106,7 +108,8 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
 
 def _lines(fields: Mapping[str, Column]) -> Column:
     """Header lines for the fields that aren't null."""
-    return F.concat_ws("", *(F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n")) for name, value in fields.items()))
+    lines = (F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n")) for name, value in fields.items())
+    return F.concat_ws("", *lines)
 
 
 def _header(first_line: str, fields: Mapping[str, Column], *more_lines: Column) -> Column:

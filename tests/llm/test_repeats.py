@@ -66,14 +66,18 @@ def test_removed_spans_match_brute_force(spark, bucket_limit):
         f"{prose(7, 25_000)} {passage} {prose(8, 11_000)} {prose(7, 25_000)[60_000:70_000]}",
     ]
     rows = with_odd_rows(texts)
-    assert_same_rows(repeats.repeated_spans(documents(spark, rows), bucket_limit=bucket_limit), brute_force_spans(rows, 200))
+    assert_same_rows(
+        repeats.repeated_spans(documents(spark, rows), bucket_limit=bucket_limit), brute_force_spans(rows, 200)
+    )
 
 
 @pytest.mark.parametrize("window, bucket_limit", [(1, 9), (11, 5), (14, 2000)])
 def test_densely_overlapping_repeats_match_brute_force(spark, window, bucket_limit):
     draw = random.Random(window)
     rows = list(enumerate("".join(draw.choices("aé", k=draw.randrange(40))) for _ in range(40)))
-    assert_same_rows(repeats.repeated_spans(documents(spark, rows), window, bucket_limit), brute_force_spans(rows, window))
+    assert_same_rows(
+        repeats.repeated_spans(documents(spark, rows), window, bucket_limit), brute_force_spans(rows, window)
+    )
 
 
 def test_groups_are_whole_maximal_repeats_with_all_occurrences(spark):
