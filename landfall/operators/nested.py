@@ -81,7 +81,8 @@ def compare_with_records(deliveries: DataFrame, table: DataFrame, link: str = "r
         if data_type == DoubleType()
     ]
     whole = F.array(F.struct(F.lit(""), F.lit(""), "source", "landed", "problem"))
-    compared = unfold(whole, lambda pair: _inner_pairs(pair, doubles), F.greatest(cells.max_depth("landed"), F.lit(0)), _PAIR)
+    levels = F.coalesce(cells.max_depth("landed"), F.lit(0))
+    compared = unfold(whole, lambda pair: _inner_pairs(pair, doubles), levels, _PAIR)
     return pairs.select("record_id", F.inline(F.filter(compared, lambda pair: pair["problem"].isNotNull()))).select(
         "record_id",
         "path",
@@ -128,7 +129,7 @@ def _inner_pairs(pair: Column, doubles: Sequence[str]) -> Column:
         return F.transform(F.array_union(F.map_keys(source), F.map_keys(landed)), members)
 
     def by_place(source: Column, landed: Column) -> Column:
-        members = F.transform(source, lambda cell, place: F.array(place.cast("string"), F.lit("*"), cell, landed[place]))
+        members = F.transform(source, lambda cell, n: F.array(n.cast("string"), F.lit("*"), cell, landed[n]))
         return F.when(F.size(source) == F.size(landed), members)
 
     def judged(members: Column) -> Column:
@@ -169,5 +170,6 @@ def _exact_value(number: Column) -> Column:
     """A number's sign, significant digits and exponent, as a text that all its spellings share."""
     sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, part) for part in range(1, 5))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    magnitude = F.when(exponent == "", 0).otherwise(exponent.try_cast("decimal(30,0)")) + F.length(digits) - F.length(fraction)
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("decimal(30,0)"))
+    magnitude = power + F.length(digits) - F.length(fraction)
     return F.when(digits == "", "0").otherwise(F.concat(sign, F.rtrim(digits, F.lit("0")), F.lit("e"), magnitude))

@@ -91,9 +91,13 @@ def generator_resource(
     """
 
     def build(spark: SparkSession) -> DataFrame:
-        rows = sharded_records(spark, lambda _: generate(), 1) if shards is None else sharded_records(spark, generate, shards)
+        if shards is None:
+            rows = sharded_records(spark, lambda _: generate(), 1)
+        else:
+            rows = sharded_records(spark, generate, shards)
         present = {name.lower() for name in rows.columns}
-        return rows.withColumns({name: F.lit(None).cast("string") for name in primary_key if name.lower() not in present})
+        absent = [name for name in primary_key if name.lower() not in present]
+        return rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
 
     return Resource(generate.__name__, build, primary_key)
 
@@ -110,7 +114,8 @@ def _typed_afterwards(shard_numbers: DataFrame, generate: ShardGenerator) -> Dat
 
     held = stage(shard_numbers.mapInArrow(hold, from_arrow_schema(_HELD)).withColumn("task", F.spark_partition_id()))
     common = Shape()
-    for row in sorted(held.dropna(subset="shape").groupBy("shape").agg(F.min("task")).collect(), key=lambda row: row[1]):
+    shapes = held.dropna(subset="shape").groupBy("shape").agg(F.min("task").alias("task"))
+    for row in sorted(shapes.collect(), key=lambda row: row.task):
         common.merge(Shape.from_json(row.shape))
     layouts = _layouts(common)
 

@@ -38,7 +38,8 @@ def reconcile(source: DataFrame, landed: DataFrame, by: Sequence[str], folder: s
     ledger = VersionedTable(spark, f"{folder}/ledger")
 
     def netted(parts: Sequence[DataFrame]) -> DataFrame:
-        return union_all(parts).groupBy(*group, "_unpaired").agg(F.sum("_amount").alias("_amount")).where("_amount <> 0")
+        balances = union_all(parts).groupBy(*group, "_unpaired").agg(F.sum("_amount").alias("_amount"))
+        return balances.where("_amount <> 0")
 
     def post(batch: DataFrame, batch_id: int) -> None:
         version = ledger.latest()

@@ -39,7 +39,9 @@ NON_RECORDS += ['{"id": 1}{"id": 1}', '{"id": 1},{"id": 1}', '{"id": 1}}}', '{"i
 
 OTHER_SCHEMAS = {
     "events": "event_id bigint, user_id bigint, event_type string, props string",
-    "landed_shipments": "record_id bigint, id bigint, address struct<city: string>, parcels array<struct<weight: double>>",
+    "landed_shipments": (
+        "record_id bigint, id bigint, address struct<city: string>, parcels array<struct<weight: double>>"
+    ),
     "lineitem": "l_orderkey bigint, l_linenumber int, l_tax double",
     **dict.fromkeys(("region", "nation", "customer", "supplier", "part", "orders"), "key bigint, name string"),
 }

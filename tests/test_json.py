@@ -3,7 +3,6 @@
 import json
 from string import ascii_lowercase
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

@@ -23,7 +23,9 @@ from tests.test_json import DECLARATIONS, RECORDS, deliveries, is_one_object
 
 DEEP = "[" * 1001 + "]" * 1001
 LONG_NAME = "n" * 50_001
-EXTREME = ['{"id": 0}', f'{{"big": {"9" * 1100}, "id": 1}}', f'{{"deep": {DEEP}, "id": 2}}', f'{{"{LONG_NAME}": 1, "id": 3}}']
+EXTREME = [
+    '{"id": 0}', f'{{"big": {"9" * 1100}, "id": 1}}', f'{{"deep": {DEEP}, "id": 2}}', f'{{"{LONG_NAME}": 1, "id": 3}}'
+]
 IDS = [(number,) for number in range(4)]
 
 
@@ -96,11 +98,15 @@ def test_a_resource_with_ids_for_names_keeps_every_value_and_stops_no_other(spar
 
     assert_same_rows(inferred.field_counts, [("wide", 201), ("r", 2)])
     assert_same_rows(run.table("r"), [(7, (1,))])
-    assert_same_rows(run.table("wide").select("id", F.explode(OVERFLOW)), [(n, f"user{n}", f"[{n}]") for n in range(200)])
+    assert_same_rows(
+        run.table("wide").select("id", F.explode(OVERFLOW)), [(n, f"user{n}", f"[{n}]") for n in range(200)]
+    )
 
 
 def test_any_number_of_resources_can_be_declared(spark):
-    declared = spark.range(20_000).selectExpr("concat('r', id) AS resource", "id AS position", "array('id') AS primary_key")
+    declared = spark.range(20_000).selectExpr(
+        "concat('r', id) AS resource", "id AS position", "array('id') AS primary_key"
+    )
     records = deliveries(spark, {"id": 1}, resource="r19999")
     assert check_declared_keys(records, declared).agg(F.count("*"), F.sum("record_count")).first() == (20_000, 1)
     assert [resource.name for resource in json_source(records, declared).source.resources] == ["r19999"]

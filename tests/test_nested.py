@@ -98,6 +98,8 @@ def test_numbers_compare_by_value_and_only_doubles_may_round(spark):
         ("true", "[1]", 1, 1.0, ["/whole", "/real"]),
     ]
     records = deliveries(spark, *(f'{{"whole": {case[0]}, "real": {case[1]}}}' for case in cases))
-    table = small_frame(spark, [(n, *case[2:4]) for n, case in enumerate(cases)], "record_id bigint, whole bigint, real double")
+    table = small_frame(
+        spark, [(n, *case[2:4]) for n, case in enumerate(cases)], "record_id bigint, whole bigint, real double"
+    )
     found = compare_with_records(records, table).select("record_id", "path")
     assert_same_rows(found, [(n, path) for n, case in enumerate(cases) for path in case[4]])

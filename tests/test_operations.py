@@ -63,7 +63,9 @@ def test_each_table_is_found_in_its_newest_successful_run(spark, log):
 
 def test_runs_of_one_size_predict_their_mean_time_however_they_are_split_among_tasks(spark):
     sized = spark.range(0, 196, numPartitions=4).selectExpr(
-        "'local' AS runtime", "1000014L + id div 1000 AS total_bytes", "double(28 + id % 7 + id div 49) AS actual_seconds"
+        "'local' AS runtime",
+        "1000014L + id div 1000 AS total_bytes",
+        "double(28 + id % 7 + id div 49) AS actual_seconds",
     )
     loads = small_frame(spark, [("local", 1_000_514)], "runtime string, total_bytes bigint")
     assert predict_run_times(fit_run_times(sized), loads).first().predicted_seconds == pytest.approx(32.5)

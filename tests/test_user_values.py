@@ -115,7 +115,9 @@ def test_empty_text_is_refused_as_a_partition_rather_than_turned_into_null(spark
 
 def test_two_runs_are_compared_by_tables_columns_and_rows(spark, root):
     def publish(**tables):
-        return load(spark, Source([Resource.of(name, small_frame(spark, *table)) for name, table in tables.items()]), root)
+        return load(
+            spark, Source([Resource.of(name, small_frame(spark, *table)) for name, table in tables.items()]), root
+        )
 
     before = publish(
         same=([(1, 0.0), (2, float("nan"))], "source_copies int, x double"),
