@@ -3,31 +3,46 @@
 ``payloads`` holds the distinct payloads, and ``headers`` the exact header bytes of every record with the
 digest of its payload. A join gives back the records byte for byte. Digests are verified both ways: payloads
 count as one only if their bytes are equal, and each payload is hashed again when it is read.
+
+Payloads are stored in buckets by digest, so they are shuffled once, on the way in. After that only headers move.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import freeing_shuffles, settle
+from landfall.llm.frames import free_name, freeing_shuffles, join_summary, settle
 from landfall.llm.warc import PARTS, header_field, revisit_header
+from landfall.operators.skew import hot_key_condition
+from landfall.session import shuffle_partitions
 from landfall.storage import files
+from landfall.storage.scratch import stage_for_join
 
-_SCHEMAS = {
-    "headers": "warc_header binary, http_header binary, digest string, payload_bytes int",
-    "payloads": "digest string, payload binary",
-}
+_HEADERS = "warc_header binary, http_header binary, digest string, payload_bytes int"
 
 
 @dataclass(frozen=True)
 class Archive:
-    """The archive in the folder ``root``. It has one writer at a time."""
+    """An archive in the folder ``root``. It has one writer at a time."""
 
     spark: SparkSession
     root: str
+    buckets: int
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, buckets: int | None = None) -> Archive:
+        """Open an archive, or start one. A new one keeps ``buckets`` for good: by default, one per shuffle task."""
+        root = files.qualified(spark, root)
+        if not files.exists(spark, f"{root}/buckets"):
+            for table in ("headers", "payloads"):
+                files.make_folder(spark, f"{root}/{table}")
+            files.create_text(spark, f"{root}/buckets", str(buckets or shuffle_partitions(spark)))
+        return cls(spark, root, int(files.read_text(spark, f"{root}/buckets")))
 
     def add(self, records: DataFrame) -> None:
         """Store WARC records, repeats included, and those of their payloads that are new. A null part is empty.
@@ -39,13 +54,15 @@ class Archive:
         addressed = whole.withColumn("digest", F.sha2("payload", 256))
         distinct = addressed.groupBy("digest").agg(F.collect_set("payload").alias("payloads"))
         payload = _checked(F.col("payloads")[0], F.size("payloads") == 1, "different payloads have the digest")
-        new = distinct.join(self._table("payloads"), "digest", "left_anti").select("digest", payload)
-        self._append("payloads", new)
-        self._append("headers", addressed.withColumn("payload_bytes", F.length("payload")).drop("payload"))
+        new = distinct.join(self._payloads(), "digest", "left_anti").select("digest", payload)
+        with self._payload_table() as table, freeing_shuffles(self.spark):
+            new.write.insertInto(table)
+        headers = addressed.withColumn("payload_bytes", F.length("payload")).drop("payload")
+        headers.write.parquet(f"{self.root}/headers", mode="append", compression="zstd")
 
     def records(self) -> DataFrame:
         """All records as they were added. A missing or altered payload is an error."""
-        return self._with_payloads(self._table("headers"))
+        return self._with_payloads(self._headers())
 
     def deduplicated(self, precedence: Column, min_bytes: int = 0) -> DataFrame:
         """All records, with responses turned into revisits where another response has the same payload.
@@ -53,30 +70,50 @@ class Archive:
         Among equal payloads of at least ``min_bytes``, the response with the highest ``precedence``, an expression
         over ``warc_header``, stays. Ties go to the greater header, and identical records fare alike.
         """
-        headers = self._table("headers")
+        headers = self._headers()
         is_response = header_field(F.col("warc_header"), "WARC-Type").eqNullSafe("response")
         can_share = is_response & (F.col("payload_bytes") >= min_bytes)
         best = F.max(F.struct(precedence, "warc_header")).alias("best")
         originals = headers.where(can_share).groupBy("digest").agg(best)
         original = F.when(can_share, F.nullif(F.col("best.warc_header"), F.col("warc_header"))).alias("original")
-        decided = settle(headers.join(originals, "digest", "left").select(*headers.columns, original))
+        decided = settle(join_summary(headers, originals, "digest", "left").select(*headers.columns, original))
         revisits = decided.where("original IS NOT NULL").select(
             revisit_header(F.col("warc_header"), F.col("http_header"), F.col("original")), "http_header", F.lit(b"")
         )
         return self._with_payloads(decided.where("original IS NULL")).union(revisits)
 
     def _with_payloads(self, headers: DataFrame) -> DataFrame:
+        """Headers go to their payload's bucket, except that the few payloads of very many records come to them."""
+        payloads, is_hot = self._payloads(), hot_key_condition(headers, ["digest"])
+        if is_hot is None:
+            joined = headers.join(payloads, "digest", "left")
+        else:
+            hot = headers.where(is_hot).join(stage_for_join(payloads.where(is_hot)), "digest", "left")
+            joined = headers.where(~is_hot).join(payloads, "digest", "left").union(hot)
         is_intact = F.sha2("payload", 256) == F.col("digest")
         payload = _checked(F.col("payload"), is_intact, "no intact payload has the digest")
-        return headers.join(self._table("payloads"), "digest", "left").select("warc_header", "http_header", payload)
-
-    def _table(self, name: str) -> DataFrame:
-        files.make_folder(self.spark, f"{self.root}/{name}")
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.root}/{name}")
-
-    def _append(self, name: str, rows: DataFrame) -> None:
-        with freeing_shuffles(self.spark):
-            rows.write.parquet(f"{self.root}/{name}", mode="append", compression="zstd")
+        return joined.select("warc_header", "http_header", payload)
+
+    def _headers(self) -> DataFrame:
+        return self.spark.read.schema(_HEADERS).parquet(f"{self.root}/headers")
+
+    def _payloads(self) -> DataFrame:
+        with self._payload_table() as table:
+            return self.spark.table(table)
+
+    @contextmanager
+    def _payload_table(self) -> Iterator[str]:
+        """Spark knows buckets only through the catalog, so name the folder there for a moment. Its files stay."""
+        name = f"payloads{free_name()}"
+        self.spark.sql(
+            f"""CREATE TABLE {name} (digest STRING, payload BINARY) USING parquet OPTIONS (compression 'zstd')
+                CLUSTERED BY (digest) INTO {self.buckets} BUCKETS LOCATION :location""",
+            {"location": f"{self.root}/payloads"},
+        )
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
 
 
 def _checked(payload: Column, is_sound: Column, complaint: str) -> Column:

@@ -8,6 +8,7 @@ digests in place of bulky outputs, so that two runs or two systems are cheap to
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,7 +111,7 @@ def archive_pages(spark: SparkSession, folder: str, root: str | None = None) ->
     """Archive all pages by content, export them as WARC files with revisits, and report what those files hold."""
     root = storage_root(spark, root)
     pages = read_table(spark, folder, "pages").withColumn("captured_at", F.lit(UNKNOWN_CAPTURE_TIME))
-    archive = Archive(spark, f"{root}/archive")
+    archive = Archive.open(spark, f"{root}/archive")
     archive.add(warc.response_records(pages, {PAGE_ID_FIELD: F.col("page_id")}))
 
     def field(name: str) -> Column:
@@ -155,5 +156,10 @@ def pseudonym_key(spark: SparkSession) -> str:
     return spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_PSEUDONYM_KEY)
 
 
+def specification(name: str) -> str:
+    """The file ``sql/<name>.sql``, which states a job's result in DuckDB's dialect over views named like the tables."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

@@ -6,14 +6,16 @@ import hashlib
 import zlib
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.llm import warc
 from landfall.llm.archive import Archive
+from landfall.operators import skew
 from landfall.session import small_frame
 from tests.llm.support import ODD_TEXTS, documents
-from tests.support import assert_same_rows, bag
+from tests.support import assert_same_rows, bag, physical_plan, settings
 
 CAPTURES = "url string, html string, captured_at string, number bigint"
 RECORDS = "warc_header binary, http_header binary, payload binary"
@@ -47,7 +49,7 @@ def responses(spark, rows):
 @pytest.mark.parametrize("pack", [bytes, gzip.compress], ids=["plain", "gzipped"])
 def test_foreign_records_come_back_exactly_and_each_payload_is_stored_once(spark, tmp_path, root, pack):
     (tmp_path / "crawl.warc").write_bytes(b"".join(pack(b"".join(parts) + b"\r\n\r\n") for parts in FOREIGN))
-    archive = Archive(spark, root)
+    archive = Archive.open(spark, root)
     for _ in range(2):
         archive.add(warc.read_warc(spark, str(tmp_path / "crawl.warc")))
 
@@ -84,7 +86,7 @@ def test_equal_payloads_of_some_size_become_revisits_of_the_preferred_response(s
     captures = [
         ("u1", "shared", NOON, 1), ("u3", "shared", NOON, 3), (None, "shared", None, None), ("u4", "own", NOON, 4)
     ]
-    archive = Archive(spark, root)
+    archive = Archive.open(spark, root)
     archive.add(responses(spark, [*captures, captures[0], ("u5", None, NOON, 5), ("u6", "", NOON, 6)]))
     warc.write_warc(archive.deduplicated(field("Number").cast("int"), min_bytes=1), f"{root}/out")
 
@@ -102,11 +104,23 @@ def test_equal_payloads_of_some_size_become_revisits_of_the_preferred_response(s
     )
 
 
+def test_only_headers_are_shuffled_and_those_of_a_hot_payload_not_at_all(spark, root, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 50)
+    records = [record(b"resource", b"", b"%d" % max(n, 100)) for n in range(150)]
+    Archive.open(spark, root, buckets=5).add(small_frame(spark, records, RECORDS))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        restored = Archive.open(spark, root).records()
+        plan = physical_plan(restored)
+        assert (plan.count("Exchange hashpartitioning"), plan.count("BroadcastHashJoin")) == (1, 1)
+        assert_same_rows(restored, records)
+
+
 def test_a_payload_that_does_not_match_its_digest_is_an_error(spark, root):
-    forged = small_frame(spark, [(hashlib.sha256(b"true").hexdigest(), b"false")], "digest string, payload binary")
-    forged.write.parquet(f"{root}/payloads")
-    archive = Archive(spark, root)
+    archive = Archive.open(spark, root)
     archive.add(small_frame(spark, [record(b"resource", b"", b"true")], RECORDS))
+    stored = next(path for path in Path(root).glob("payloads/*.parquet") if pq.read_metadata(path).num_rows)
+    forged = pq.read_table(stored).set_column(1, "payload", [[b"false"]])
+    pq.write_table(forged, stored.with_name(f"forged-{stored.name}"))
     with pytest.raises(Exception, match="no intact payload"):
         archive.records().collect()
 
@@ -119,7 +133,7 @@ def test_a_damaged_file_is_an_error_that_names_it(spark, tmp_path, content):
 
 
 def test_an_empty_archive_has_no_records_and_null_parts_are_empty(spark, root):
-    archive = Archive(spark, root)
+    archive = Archive.open(spark, root)
     archive.add(responses(spark, []))
     warc.write_warc(archive.records(), f"{root}/out")
     assert warc.read_warc(spark, f"{root}/out").isEmpty()
