@@ -7,6 +7,7 @@ digests in place of bulky outputs, so that two runs or two systems are cheap to
 
 from __future__ import annotations
 
+import logging
 import os
 from importlib import resources
 
@@ -18,6 +19,9 @@ from landfall.jobs.tables import read_table, storage_root
 from landfall.llm import bpe, jaccard_join, language, packing, pseudonyms, quality, repeats, secret_scan, top_k, warc
 from landfall.llm.archive import Archive
 from landfall.llm.frames import freeing_shuffles, settle
+from landfall.storage import files
+
+log = logging.getLogger(__name__)
 
 PSEUDONYM_KEY_SETTING = "spark.landfall.pseudonym.secret"
 # Made up, and known to everyone who reads this. Pseudonyms made with it protect nothing.
@@ -108,8 +112,13 @@ def encode_and_decode(spark: SparkSession, folder: str, tokenizer_dir: str | Non
 
 
 def archive_pages(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Archive all pages by content, export them as WARC files with revisits, and report what those files hold."""
+    """Archive all pages by content, export them as WARC files with revisits, and report what those files hold.
+
+    Of pages with equal HTML, the one with the largest id is the ``response`` and the others revisit it. ``root``
+    must be new.
+    """
     root = storage_root(spark, root)
+    files.require_absent(spark, root)
     pages = read_table(spark, folder, "pages").withColumn("captured_at", F.lit(UNKNOWN_CAPTURE_TIME))
     archive = Archive.open(spark, f"{root}/archive")
     archive.add(warc.response_records(pages, {PAGE_ID_FIELD: F.col("page_id")}))
@@ -153,7 +162,10 @@ def packing_report(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
 
 def pseudonym_key(spark: SparkSession) -> str:
     """The key in the session's ``PSEUDONYM_KEY_SETTING``, or else the trial key."""
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_PSEUDONYM_KEY)
+    if key := spark.conf.get(PSEUDONYM_KEY_SETTING, None):
+        return key
+    log.warning("%s isn't set, so pseudonyms use the public trial key", PSEUDONYM_KEY_SETTING)
+    return TRIAL_PSEUDONYM_KEY
 
 
 def specification(name: str) -> str:
