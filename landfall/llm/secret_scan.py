@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import quoted_all
 from landfall.llm.batches import blocks
-from landfall.llm.frames import settle
+from landfall.llm.frames import join_summary, settle
 from landfall.storage import files
 
 LEDGER_SCHEMA = "blob binary, rule_version string, spans array<struct<start: bigint, end: bigint>>"
@@ -100,7 +100,7 @@ def scan(
         scanned = unseen.select("blob", "due", "text").mapInArrow(partial(_scan_blobs, rules=rules), _SCAN_SCHEMA)
         entries = scanned.select("blob", F.inline(F.arrays_zip("due", "spans")).alias("rule_version", "spans"))
         settle(entries).write.parquet(ledger, mode="append")
-    found = places.join(_findings(_entries(spark, ledger, rules), rules), "blob", "left")
+    found = join_summary(places, _findings(_entries(spark, ledger, rules), rules), "blob", "left")
     return Scan(found.select("place", "blob", F.coalesce("findings", F.array()).alias("findings")), scanned_pairs)
 
 
