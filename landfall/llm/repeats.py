@@ -26,7 +26,7 @@ from xxhash import xxh3_128_hexdigest
 from landfall.functions.columns import let
 from landfall.llm import suffix_array
 from landfall.llm.fragments import FOUND_SCHEMA, FRAGMENTS_SCHEMA, RollingHash, cut_fragments, search_buckets
-from landfall.llm.frames import attach, document_key, map_groups, settle, texts_of, with_text
+from landfall.llm.frames import attach, document_key, join_summary, map_groups, settle, texts_of, with_text
 from landfall.llm.suffix_array import NO_BYTE
 
 MIN_BYTES = 200
@@ -101,7 +101,7 @@ def _search(texts: DataFrame, window: int, anchor_sizes: Sequence[int], bucket_l
     cut = partial(cut_fragments, window=window, anchor_bytes=anchor_bytes)
     fragments = settle(texts.mapInArrow(cut, FRAGMENTS_SCHEMA))
     shared = fragments.groupBy("anchor").agg(F.sum("copies").alias("total")).where("total > 1")
-    suspects = settle(fragments.join(shared, "anchor", "left_semi"))
+    suspects = settle(join_summary(fragments, shared, "anchor", "left_semi"))
 
     distinct = settle(_distinct_fragments(suspects, texts))
     is_crowded = (F.col("bucket_size") > bucket_limit) & F.lit(bool(longer))
@@ -125,7 +125,7 @@ def _distinct_fragments(fragments: DataFrame, texts: DataFrame) -> DataFrame:
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "size", "before")).alias("source")
     )
     counted = settle(counted)
-    sized = counted.join(counted.groupBy("anchor").agg(F.count("*").alias("bucket_size")), "anchor")
+    sized = join_summary(counted, counted.groupBy("anchor").agg(F.count("*").alias("bucket_size")), "anchor")
     wanted = sized.groupBy(F.col("source.key").alias("key")).agg(F.collect_list(F.struct("*")).alias("wanted"))
 
     def fetch(data: Column, fragment: Column) -> Column:
