@@ -62,9 +62,8 @@ def repeat_groups(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit
     """Every occurrence of every maximal repeat: ``repeat_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start``.
 
     Buckets see a long repeat only piece by piece. To report it whole, the suffixes at which a repeat opens are
-    followed to the end of their span and scanned once more. The distinct suffixes that open with the same
-    ``min_bytes`` meet in one task, and many near copies have very many maximal repeats, so use this to study a
-    corpus after near copies are gone. Removal doesn't need it.
+    followed to the end of their span and scanned once more, in buckets by their first bytes. Many near copies have
+    very many maximal repeats, so this is best used after they are gone. Removal doesn't need it.
     """
     rows, found = attach(texts_of(documents), _by_document(documents, min_bytes, bucket_limit))
 
@@ -79,7 +78,11 @@ def repeat_groups(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit
     suffixes = settle(suffixes.withColumn("suffix_id", F.concat(F.sha2("data", 256), F.col("before").cast("string"))))
     distinct = suffixes.groupBy("suffix_id", "before", "data").agg(F.count("*").alias("copies"))
     bucketed = distinct.withColumn("bucket", F.xxhash64(F.substring("data", 1, min_bytes)))
-    groups = map_groups(bucketed, ["bucket"], partial(_list_groups, min_bytes=min_bytes), _GROUPS_SCHEMA)
+    sizes = bucketed.groupBy("bucket").agg((F.count("*") > bucket_limit).alias("is_crowded"))
+    bucketed = settle(join_summary(bucketed, sizes, "bucket"))
+    scan = partial(_list_groups, min_bytes=min_bytes)
+    groups = map_groups(bucketed.where("NOT is_crowded"), ["bucket"], scan, _GROUPS_SCHEMA)
+    groups = groups.unionByName(_count_groups(bucketed.where("is_crowded"), min_bytes))
     return groups.join(suffixes.select("suffix_id", "doc_id", "start"), "suffix_id").drop("suffix_id")
 
 
@@ -152,6 +155,28 @@ def _list_groups(suffixes: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(types)))
 
 
+def _count_groups(suffixes: DataFrame, min_bytes: int) -> DataFrame:
+    """:func:`_list_groups` for buckets too large for a task: every prefix is tested for diversity by aggregation."""
+
+    def is_diverse(byte: str) -> Column:
+        return (F.min(byte) != F.max(byte)) | (F.min(byte) == NO_BYTE)
+
+    prefix = F.substring("data", 1, F.col("length"))
+    prefixes = suffixes.withColumn("length", F.explode(F.sequence(F.lit(min_bytes), F.length("data")))).select(
+        "suffix_id",
+        "length",
+        "before",
+        "copies",
+        F.format_string("%016x%016x", F.xxhash64(prefix), F.xxhash64("length", prefix)).alias("repeat_id"),
+        F.coalesce(_byte_at(F.col("data"), F.col("length")), F.lit(NO_BYTE)).alias("after"),
+    )
+    counted = prefixes.groupBy("repeat_id").agg(
+        F.sum("copies").alias("n_occurrences"), (is_diverse("before") & is_diverse("after")).alias("is_maximal")
+    )
+    maximal = counted.where("is_maximal AND n_occurrences > 1")
+    return join_summary(prefixes, maximal, "repeat_id").select("suffix_id", "repeat_id", "length", "n_occurrences")
+
+
 def _text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 

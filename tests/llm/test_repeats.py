@@ -80,12 +80,13 @@ def test_densely_overlapping_repeats_match_brute_force(spark, window, bucket_lim
     )
 
 
-def test_groups_are_whole_maximal_repeats_with_all_occurrences(spark):
+@pytest.mark.parametrize("bucket_limit", [20, 2], ids=["scanned", "counted"])
+def test_groups_are_whole_maximal_repeats_with_all_occurrences(spark, bucket_limit):
     draw, long_passage = random.Random(0), prose(1, 25)
     texts = ["".join(draw.choices("ab", k=60)) for _ in range(12)]
     texts += [long_passage, long_passage, f"<{long_passage}>", long_passage[20:90], "c" * 15]
     groups = defaultdict(list)
-    for row in repeats.repeat_groups(documents(spark, enumerate(texts)), min_bytes=9, bucket_limit=20).collect():
+    for row in repeats.repeat_groups(documents(spark, enumerate(texts)), 9, bucket_limit).collect():
         groups[row.repeat_id, row.length, row.n_occurrences].append((row.doc_id, row.start))
 
     assert all(count == len(found) for (_, _, count), found in groups.items())
