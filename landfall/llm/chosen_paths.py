@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.batches import byte_view
 from landfall.llm.components import local_roots
-from landfall.llm.frames import map_groups, settle
+from landfall.llm.frames import join_summary, map_groups, settle
 from landfall.llm.shingles import SIGNATURE_LENGTH
 from landfall.session import union_all
 
@@ -83,7 +83,7 @@ def candidate_clusters(sets: DataFrame, search: Search) -> DataFrame:
     for _ in range(depth):
         members = frontier.select("set_id", F.explode(_children(search.threshold)).alias("path"))
         buckets = members.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-        level = settle(members.join(buckets, "path"))
+        level = settle(join_summary(members, buckets, "path"))
         small.append(level.where(F.col("size") <= search.bucket_limit))
         large = level.where(F.col("size") > search.bucket_limit)
         if large.isEmpty():
@@ -93,7 +93,7 @@ def candidate_clusters(sets: DataFrame, search: Search) -> DataFrame:
     sketches = _with_paths(sets, union_all(small)).select(F.explode("paths").alias("path"), "set_id", "sketch")
     screen = partial(_screen, min_agreement=search.min_agreement)
     screened = map_groups(sketches, ["path"], screen, "path bigint, set_id bigint, leader bigint")
-    dense = large.join(large.groupBy("path").agg(F.min("set_id").alias("leader")), "path").drop("size")
+    dense = join_summary(large, large.groupBy("path").agg(F.min("set_id").alias("leader")), "path").drop("size")
     return settle(screened.unionByName(dense))
 
 

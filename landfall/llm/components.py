@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import settle
+from landfall.llm.frames import join_summary, settle
 
 
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -29,9 +29,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     edges = settle(edges.select("node", "root").distinct())
     while not _are_stars(edges):
         higher = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-        edges = edges.join(higher, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+        edges = join_summary(edges, higher, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
         moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-        edges = edges.join(_lowest_neighbours(edges), "node").select(moved, "lowest")
+        edges = join_summary(edges, _lowest_neighbours(edges), "node").select(moved, "lowest")
         edges = settle(edges.toDF("node", "root").distinct())
     return edges
 

@@ -21,7 +21,7 @@ from landfall.functions.columns import quoted_all
 from landfall.llm.batches import binary_array, blocks, run_bounds
 from landfall.llm.chosen_paths import Search, candidate_clusters
 from landfall.llm.components import component_roots, local_roots
-from landfall.llm.frames import KEY_TYPE, document_key, free_name, map_groups, settle, texts_of
+from landfall.llm.frames import KEY_TYPE, document_key, free_name, join_summary, map_groups, settle, texts_of
 from landfall.llm.shingles import SIGNATURE_LENGTH, overlaps, shingle_sets, signature
 
 _SUMMARY_SCHEMA = f"key {KEY_TYPE}, digest binary, size bigint, signature binary, sketch binary"
@@ -75,7 +75,7 @@ def _classes(documents: DataFrame, search: Search, width: int, block_shingles: i
         .join(roots, "set_id", "left")
         .selectExpr("digest", "key", "coalesce(root, set_id) AS root", "copies - 1 + coalesce(links, 0) AS n_links")
     )
-    named = by_set.drop("key").join(by_set.groupBy("root").agg(_first_key("first")), "root")
+    named = join_summary(by_set.drop("key"), by_set.groupBy("root").agg(_first_key("first")), "root")
     return summaries.join(named, "digest", "left").selectExpr(
         "key", "coalesce(first, key) AS first", "coalesce(n_links, 0) AS n_links"
     )
@@ -96,7 +96,7 @@ def _tiles(members: DataFrame, sets: DataFrame, texts: DataFrame, block_shingles
     load = F.sum(F.greatest("size", F.lit(_MIN_LOAD)))
     shares = homes.groupBy("home").agg(F.ceil(load / block_shingles).alias("parts"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "parts")).alias("block")
-    placed = settle(homes.join(shares, "home").select("set_id", "key", "copies", block))
+    placed = settle(join_summary(homes, shares, "home").select("set_id", "key", "copies", block))
 
     present = members.join(placed, "set_id").select("path", "leader", "block").distinct()
     neighbours = present.join(present.withColumnRenamed("block", "other"), ["path", "leader"])
