@@ -23,9 +23,11 @@ from landfall.llm.chosen_paths import Search, candidate_clusters
 from landfall.llm.components import component_roots, local_roots
 from landfall.llm.frames import KEY_TYPE, document_key, free_name, join_summary, map_groups, settle, texts_of
 from landfall.llm.shingles import SIGNATURE_LENGTH, overlaps, shingle_sets, signature
+from landfall.session import default_settings
 
 _SUMMARY_SCHEMA = f"key {KEY_TYPE}, digest binary, size bigint, signature binary, sketch binary"
 _TEXT_BLOCK_BYTES = 2**22
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_TEXT_BLOCK_BYTES)}
 # A set counts as at least this large when blocks are sized, which bounds the number of sets in a block too.
 _MIN_LOAD = 512
 
@@ -58,7 +60,8 @@ def drop_near_copies(
 def _classes(documents: DataFrame, search: Search, width: int, block_shingles: int) -> DataFrame:
     """For every row its ``key``, the ``first`` key of its class, and ``n_links``."""
     texts = texts_of(documents).select(document_key().alias("key"), "text")
-    summaries = settle(texts.mapInArrow(partial(_summarize, width=width), _SUMMARY_SCHEMA))
+    with default_settings(documents.sparkSession, _SMALL_BATCHES):
+        summaries = settle(texts.mapInArrow(partial(_summarize, width=width), _SUMMARY_SCHEMA))
     shared = (F.first(name).alias(name) for name in ("size", "signature", "sketch"))
     copies = F.count("*").alias("copies")
     distinct = summaries.where("size > 0").groupBy("digest").agg(_first_key("key"), copies, *shared)
