@@ -28,7 +28,7 @@ from landfall.session import shuffle_partitions
 PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 _PLACES_SCHEMA = "serial bigint, sequence_id bigint, offset bigint"
-_TOKENIZER_CALL_BYTES = 2**15
+_TOKENIZER_CALL_BYTES = 2**13
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -48,7 +48,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for block in encode_by_word(batches, partial(_tokenize, tokenizer)):
+        token_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(tokenizer.get_vocab_size())])
+        for block in encode_by_word(batches, partial(_tokenize, tokenizer, token_bytes)):
             yield _cut(block, capacity, end_id)
 
     return texts_of(documents).mapInArrow(cut_batches, PIECES_SCHEMA)
@@ -99,17 +100,17 @@ def _require_byte_level(definition: dict) -> None:
     """Other tokenizers may treat a word differently by what stands around it."""
     splitter = definition.get("pre_tokenizer") or {}
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    if not splits_words or splitter.get("add_prefix_space") or definition.get("normalizer"):
-        raise ValueError("packing needs a byte-level tokenizer without a normalizer or a prefix space")
+    has_added_words = not all(token["special"] for token in definition.get("added_tokens", ()))
+    if not splits_words or has_added_words or splitter.get("add_prefix_space") or definition.get("normalizer"):
+        raise ValueError("packing needs a byte-level tokenizer without a normalizer, a prefix space or added words")
 
 
-def _tokenize(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    packed = []
-    for some in slices_by_size(words, _TOKENIZER_CALL_BYTES):
-        encoding = tokenizer.encode(words[some].to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(encoding.word_ids, minlength=some.stop - some.start)
-        packed.append(binary_array(np.array(encoding.ids, ID_TYPE), bounds_of(sizes)))
-    return pa.concat_arrays(packed)
+def _tokenize(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.Array:
+    """Tokens cover their words byte for byte, so their sizes tell where each word's ids end."""
+    calls = ([words[some].to_pylist()] for some in slices_by_size(words, _TOKENIZER_CALL_BYTES))
+    encodings = (tokenizer.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False)[0] for call in calls)
+    ids = np.concatenate([np.array(encoding.ids, ID_TYPE) for encoding in encodings])
+    return binary_array(ids, bounds_of(token_bytes[ids]).searchsorted(byte_view(words)[1]))
 
 
 def _cut(block: pa.RecordBatch, capacity: int, end_id: int) -> pa.RecordBatch:

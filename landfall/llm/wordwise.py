@@ -22,8 +22,8 @@ def encode_by_word(
     """Turn batches of ``doc_id`` and ``text`` into ``doc_id`` and ``ids``, packed as ``ID_TYPE``.
 
     ``encode_words`` gets each distinct word of a batch once, with the white space before it, and
-    returns its packed ids. This is exact for tokenizers that never join a visible character with
-    white space after it, as is true of the usual byte-level split pattern.
+    returns its packed ids. This is exact for tokenizers with the usual byte-level split pattern, since a
+    word here is one or more whole matches of that pattern.
     """
     for batch in filter(len, batches):
         parts = list(blocks([batch], "text", _TEXT_BLOCK_BYTES))
@@ -45,13 +45,18 @@ def _number_words(parts: list[pa.Array]) -> tuple[pa.ChunkedArray, pa.Array, tup
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space or line feed that surely follows a visible character."""
+    """Cut texts wherever a glance at the bytes proves that the split pattern cuts there too."""
     data, text_bounds = byte_view(texts)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     ends_visible = (data > 0x20) & (data < 0x7F)
+    is_sign, is_line_feed = ends_visible & ~is_letter, data == 0x0A
     # No character of two bytes from U+00C0 on is white space.
     ends_visible[1:] |= data[:-1] >= 0xC3
+
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    is_cut[1:-1] = ends_visible[:-1] & ((data[1:] == 0x20) | is_line_feed[1:])
+    is_cut[1:-1] |= is_cut[:-2] & is_line_feed[:-1] & is_letter[1:]
+    is_cut[1:-1] |= is_letter[:-1] & is_sign[1:]
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, text_bounds)
