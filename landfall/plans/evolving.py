@@ -5,11 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from landfall.functions.columns import quoted_all, unique_name
 from landfall.session import union_all
-from landfall.sources.json_typing import VALUE_TYPES, infer_table, main_columns, values_as_text, values_of_type
+from landfall.sources.json_typing import (
+    OVERFLOW,
+    VALUE_TYPES,
+    infer_table,
+    main_columns,
+    overflow_columns,
+    values_as_text,
+    values_of_type,
+)
 from landfall.storage.versioned import VersionedTable
 
 
@@ -34,6 +43,7 @@ class EvolvingTable:
 
         Where loads disagree on a type, integers widen to doubles and any other mixture becomes text.
         A ``pinned`` field has the given type instead, and only the values that were written as such.
+        If any load was too wide or deep for its columns, the last column is the map of what overflowed.
         """
         pinned = pinned or {}
         loads = self.versions.scans(self.versions.current().segments)
@@ -50,10 +60,15 @@ class EvolvingTable:
                 return values_as_text(schema, field)
             return values_of_type(schema, field, types[field])
 
+        def overflow(schema: StructType) -> Column:
+            return F.coalesce(*quoted_all(overflow_columns(schema)), F.lit(None).cast("map<string, string>"))
+
+        extra = [unique_name(OVERFLOW, taken)] if any(overflow_columns(rows.schema) for rows in loads) else []
         return union_all(
             rows.select(
                 *quoted_all(self.carried),
                 *(values(rows.schema, field).alias(names[field]) for field in types),
+                *(overflow(rows.schema).alias(name) for name in extra),
             )
             for rows in loads
         )
