@@ -84,8 +84,11 @@ def floor_div(value: ColumnOrName, divisor: Column | int) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it.
+
+    This folds nothing into the value and finishes with ``body``. Unlike ``transform``, that copies no result.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def evaluated_once(value: Column) -> Column:

@@ -111,19 +111,13 @@ def is_integer(cell: ColumnOrName) -> Column:
     return F.rlike(cell, F.lit(_INTEGER))
 
 
-def max_depth(cell: ColumnOrName) -> Column:
-    """A cheap upper bound on a value's levels of nesting."""
-    return F.octet_length(cell) - F.octet_length(_replace(_replace(cell, "{", ""), "[", ""))
-
-
-def is_deeper_than(cell: ColumnOrName, levels: int) -> Column:
-    """Whether an object or array has over ``levels`` levels, itself included. Doesn't recurse."""
-    brackets = F.split(F.regexp_replace(_without_escaped_quotes(cell), _NO_BRACKET, ""), "")
-
-    def step(depth: Column, bracket: Column) -> Column:
-        return F.when(depth > levels, depth).when(bracket.isin("{", "["), depth + 1).otherwise(depth - 1)
-
-    return (max_depth(cell) > levels) & (F.aggregate(brackets, F.lit(0), step) > levels)
+def depth(container: ColumnOrName) -> Column:
+    """The levels of an object or array, itself included. Doesn't recurse."""
+    brackets = F.split(F.regexp_replace(_without_escaped_quotes(container), _NO_BRACKET, ""), "")
+    step = """(so_far, bracket) -> IF(bracket IN ('{', '['),
+                                      array(so_far[0] + 1, greatest(so_far[0] + 1, so_far[1])),
+                                      array(so_far[0] - 1, so_far[1]))"""
+    return F.call_function("aggregate", brackets, F.expr("array(0, 0)"), F.expr(step))[1]
 
 
 def as_string(cell: ColumnOrName) -> Column:

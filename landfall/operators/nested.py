@@ -81,9 +81,9 @@ def compare_with_records(deliveries: DataFrame, table: DataFrame, link: str = "r
         if data_type == DoubleType()
     ]
     whole = F.array(F.struct(F.lit(""), F.lit(""), "source", "landed", "problem"))
-    levels = F.coalesce(cells.max_depth("landed"), F.lit(0))
-    compared = unfold(whole, lambda pair: _inner_pairs(pair, doubles), levels, _PAIR)
-    return pairs.select("record_id", F.inline(F.filter(compared, lambda pair: pair["problem"].isNotNull()))).select(
+    levels = F.when(F.isnull("problem"), cells.depth("landed")).otherwise(0)
+    differences = unfold(whole, lambda pair: _inner_pairs(pair, doubles), _differing, levels, _PAIR)
+    return pairs.select("record_id", F.inline(differences)).select(
         "record_id",
         "path",
         "problem",
@@ -118,6 +118,10 @@ def _with_source_names(data_type: DataType) -> DataType:
     return data_type
 
 
+def _differing(pairs: Column) -> Column:
+    return F.filter(pairs, lambda pair: pair["problem"].isNotNull())
+
+
 def _inner_pairs(pair: Column, doubles: Sequence[str]) -> Column:
     """The pairs of values inside two objects or two lists. Lists of unequal length give themselves, as changed."""
 

@@ -11,23 +11,33 @@ from landfall.functions import json_cells as cells
 from landfall.functions.columns import count_rows, let
 from landfall.sources.json_records import FIELDS, only_records, received_once
 
+Step = Callable[[Column], Column]
 
-def unfold(roots: Column, children: Callable[[Column], Column], levels: Column, node_type: str) -> Column:
-    """An array of nodes and their descendants down to ``levels``. ``children`` may give null for a leaf."""
+_VALUE = "struct<path: array<string>, cell: string>"
+
+
+def unfold(roots: Column, children: Step, keep: Step, levels: Column, node_type: str) -> Column:
+    """Walk down from an array of nodes for ``levels``, and gather what ``keep`` makes of each level's nodes.
+
+    ``children`` gives the array of nodes below one node, or null.
+    """
 
     def descend(walk: Column, _: Column) -> Column:
-        below = F.flatten(F.array_compact(F.transform(walk["open"], lambda node: children(node))))
-        deeper = let(below, lambda nodes: F.struct(nodes.alias("open"), F.concat(walk["seen"], nodes).alias("seen")))
-        return F.when(F.size(walk["open"]) > 0, deeper).otherwise(walk)
+        below = F.flatten(F.transform(walk["open"], lambda node: F.coalesce(children(node), F.array())))
+        return F.struct(below.alias("open"), gathered(walk).alias("kept"))
+
+    def gathered(walk: Column) -> Column:
+        return F.concat(walk["kept"], keep(walk["open"]))
 
-    start = F.struct(roots, roots).cast(f"struct<open: array<{node_type}>, seen: array<{node_type}>>")
-    return F.aggregate(F.array_repeat(F.lit(0), levels), start, descend)["seen"]
+    start = F.struct(roots, F.array()).cast(f"struct<open: array<{node_type}>, kept: array<{node_type}>>")
+    return F.aggregate(F.array_repeat(F.lit(0), levels), start, descend, gathered)
 
 
 def values_within(cell: Column, depth: int | None = None) -> Column:
     """A value and all that is nested in it, at most ``depth`` levels down, each as its ``path`` and ``cell``.
 
-    A path lists the names of the fields that lead there, with null for each step into an array.
+    A path lists the names of the fields that lead there, with null for each step into an array. The cell
+    of an object or array is cut down to its bracket, which still tells its kind.
     """
 
     def children(node: Column) -> Column:
@@ -40,11 +50,15 @@ def values_within(cell: Column, depth: int | None = None) -> Column:
             F.transform(elements, lambda element: child(F.lit(None).cast("string"), element)),
         )
 
+    def brief(node: Column) -> Column:
+        inner = node["cell"]
+        return node.withField("cell", F.when(cells.is_container(inner), F.substring(inner, 1, 1)).otherwise(inner))
+
     itself = F.array(F.struct(F.array().cast("array<string>").alias("path"), cell.alias("cell")))
     if depth == 0:
         return itself
-    levels = F.least(cells.max_depth(cell), F.lit(depth))
-    nested = unfold(itself, children, levels, "struct<path: array<string>, cell: string>")
+    levels = F.least(cells.depth(cell), F.lit(depth))
+    nested = unfold(itself, children, lambda nodes: F.transform(nodes, brief), levels, _VALUE)
     return F.when(cells.is_container(cell), nested).otherwise(itself)
 
 

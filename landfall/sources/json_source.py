@@ -79,6 +79,7 @@ def json_source(deliveries: DataFrame, declarations: DataFrame) -> JsonSource:
         return Resource(declared.resource, build, declared.key_fields)
 
     # One row for each table that the run will publish.
-    tables = declared_keys(declarations).join(field_counts, "resource").orderBy("position", "resource").collect()
+    tables = declared_keys(declarations).join(field_counts, "resource").collect()
+    tables.sort(key=lambda table: (table.position, table.resource))
     rejects = routed.where("table_name IS NULL").drop("table_name", FIELDS)
     return JsonSource(Source(list(map(resource, tables)), rejects), routed.drop(FIELDS), field_counts)

@@ -46,7 +46,7 @@ def typed_table(
         mixed = [field for field in schema.fields if len(field.value_types) > 1]
         columns += [column for field in mixed for column in _side_columns(field, taken)]
     if not schema.is_whole:
-        columns.append(_overflow(schema).alias(unique_name(OVERFLOW, taken)))
+        columns.append(_overflow(schema).alias(unique_name(OVERFLOW, taken), metadata={OVERFLOW: True}))
     return records.select(*quoted_all(carried), *columns)
 
 
@@ -81,6 +81,11 @@ def main_columns(schema: StructType) -> dict[str, StructField]:
     return columns
 
 
+def overflow_columns(schema: StructType) -> list[str]:
+    """The name of a typed table's overflow map, if it has one."""
+    return [column.name for column in schema if OVERFLOW in column.metadata]
+
+
 def values_of_type(schema: StructType, field: str, data_type: DataType) -> Column:
     """From a table typed with ``keep_kinds``, a field's values that were written as this type.
 
@@ -116,7 +121,7 @@ def _typed(field: InferredField) -> Column:
     if not isinstance(field.data_type, StructType | ArrayType):
         return cells.as_type(cell, field.data_type)
     if not field.is_whole:
-        cell = F.when(~cells.is_deeper_than(cell, PARSER_DEPTH), cell)
+        cell = F.when(cells.depth(cell) <= PARSER_DEPTH, cell)
     return cells.as_nested(cell, field.data_type).cast(_with_unique_names(field.data_type))
 
 

@@ -12,6 +12,7 @@ from landfall import json_source, load
 from landfall.functions import json_cells as cells
 from landfall.operators.keys import check_declared_keys
 from landfall.operators.runs import run_outcomes
+from landfall.plans.evolving import EvolvingTable
 from landfall.session import small_frame
 from landfall.sources import json_schema
 from landfall.sources.json_paths import describe_paths
@@ -81,6 +82,12 @@ def test_a_value_that_no_column_can_hold_overflows_and_the_others_stay_nested(sp
     assert extreme[2] == f"{{{odd}}}"
 
 
+def test_a_long_list_of_objects_is_walked_once_per_level(spark):
+    paths = describe_paths(deliveries(spark, {"a": [{"b": "]}"}] * 50_000}))
+    expected = [("a", "array", 1), ("a[]", "object", 50_000), ("a[].b", "string", 50_000)]
+    assert_same_rows(paths.select("path", "kind", "value_count"), expected)
+
+
 def test_the_last_of_two_nested_fields_with_one_name_counts(spark):
     shadowed = ['"a"', "[1, [2], {}]", '{"x": [true, 3], "n": "?"}', "null"]
     texts = [f'{{"box": {{"in": {first}, "w": {first}, "in": {{"x": [7]}}, "w": [5]}}}}' for first in shadowed]
@@ -103,6 +110,14 @@ def test_a_resource_with_ids_for_names_keeps_every_value_and_stops_no_other(spar
     )
 
 
+def test_an_evolving_table_shows_what_overflowed_in_any_load(spark, root, monkeypatch):
+    monkeypatch.setattr(json_schema, "TYPED_PATHS", 1)
+    table = EvolvingTable(spark, root)
+    table.append(deliveries(spark, {"id": 1, "rare": "x"}))
+    table.append(deliveries(spark, {"id": 2}, first_id=1))
+    assert_same_rows(table.read(), [(0, 1, [("rare", '"x"')]), (1, 2, None)])
+
+
 def test_any_number_of_resources_can_be_declared(spark):
     declared = spark.range(20_000).selectExpr(
         "concat('r', id) AS resource", "id AS position", "array('id') AS primary_key"
