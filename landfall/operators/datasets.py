@@ -9,6 +9,7 @@ from landfall.functions.columns import count_rows
 from landfall.operators.manifests import entries_once
 from landfall.operators.runs import SUCCEEDED
 from landfall.operators.series import Series
+from landfall.storage.scratch import stage
 
 _TABLE = ("workspace_id", "table_name")
 _LOAD_ORDER = ("published_at", "run_id", "position")
@@ -89,5 +90,4 @@ def _successful_loads(runs: DataFrame, manifests: DataFrame, column: str) -> Ser
     owners = runs.where(SUCCEEDED).select("run_id", "workspace_id")
     usable = manifests.dropna(subset=["published_at", column])
     entries = entries_once(usable, "table_name", "published_at", column).join(owners, "run_id")
-    names_only = entries_once(usable, "table_name").join(owners, "run_id")
-    return Series.of(entries, _TABLE, _LOAD_ORDER, sized_by=names_only)
+    return Series.of(stage(entries), _TABLE, _LOAD_ORDER)
