@@ -22,7 +22,7 @@ from landfall.functions.columns import let
 from landfall.llm.feistel import Feistel
 from landfall.llm.frames import with_text
 
-# A character of an e-mail address or account number is swapped only for one of its own alphabet.
+# A character of an e-mail address or account number is swapped only for one of its own alphabet. Others stay.
 ALPHABETS = (
     string.digits,
     string.ascii_lowercase,
@@ -67,7 +67,8 @@ def replace_personal_data(text: Column, key: str, inverse: bool = False) -> Colu
     """
     formats, cipher = _formats(), Feistel(key, inverse)
     email, numbers = formats[0].pattern, "|".join(dict.fromkeys(form.pattern for form in formats[1:]))
-    pattern = rf"(?<![\p{{L}}\d])(?:{email}|(?=[\d+(A-Z])(?<!\d\.)(?:{numbers})(?![\p{{L}}\d]|\.\d))"
+    # Only letters with case bind a value to its surroundings, as scripts without case often have no spaces.
+    pattern = rf"(?<![\p{{LC}}\d])(?:{email}|(?=[\d+(A-Z])(?<!\d\.)(?:{numbers})(?![\p{{LC}}\d]|\.\d))"
 
     def replace(match: Column) -> Column:
         def attempt(form: _Format) -> Column:
@@ -92,7 +93,7 @@ def _formats() -> list[_Format]:
     north_american = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     phone = north_american + r"|\+\d{1,3} ?\(\d{1,4}\)(?:[ -]?\d){6,10}|\+\d(?:[ -]?\d){7,14}"
     return [
-        _Format("email", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}", _email),
+        _Format("email", r"[\p{LC}\d][\p{LC}\d._%+-]{0,63}+@(?:[\p{LC}\d-]{1,63}\.){1,8}\p{LC}{2,24}", _email),
         _Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
         _Format("card", long_number, lambda number, cipher: F.when(_luhn(number) == 0, _long_number(number, cipher))),
         _Format("account", long_number, _long_number),

@@ -76,6 +76,11 @@ def test_equal_values_stay_linked_across_documents_and_spellings(spark):
     assert replaced(spark, ["4111111111111111"], "another key")[0].text != texts[0]
 
 
+def test_values_are_found_in_scripts_without_spaces(spark):
+    (result,) = replaced(spark, ["番号は4111111111111111です" + "、の" * 50 + "ann@example.orgまで"])
+    assert result.kinds == ["card", "email"] and result.text.endswith("@example.orgまで")
+
+
 def test_what_fails_validation_is_left_alone(spark):
     clean = [
         "2023-02-29", "13/13/2020", "1899-12-31", "256.1.1.1", "1.2.3.4.5", "000-12-3456", "DE00370400440532013000"
