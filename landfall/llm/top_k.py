@@ -52,7 +52,7 @@ def top_k(
     n_blocks = max(1, math.ceil(queries.count() / block_rows))
     n_shards = max(1, math.ceil(candidates.count() / shard_rows))
     by_block = _tiled(queries.withColumn("hash", F.xxhash64("vector")), ("block", n_blocks), ("shard", n_shards))
-    by_shard = _tiled(_counted(candidates, k), ("shard", n_shards), ("block", n_blocks))
+    by_shard = _tiled(candidates, ("shard", n_shards), ("block", n_blocks))
     tiles = by_block.groupBy("block", "shard").cogroup(by_shard.groupBy("block", "shard"))
     lists = tiles.applyInArrow(lambda block, shard: _search_tile(block, shard, k), _LISTS_SCHEMA)
     while n_shards > 1:
@@ -70,17 +70,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.select(*typed).dropna()
 
 
-def _counted(candidates: DataFrame, k: int) -> DataFrame:
-    """No list has room for more than ``k`` copies of one row, so a flood of them needn't swell its shard."""
-    counts = candidates.groupBy("vec_id", "vector").count()
-    copies = F.array_repeat("vector", F.least("count", F.lit(k)).cast("int"))
-    return counts.select("vec_id", F.explode(copies).alias("vector"))
-
-
 def _tiled(vectors: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-    """Deal rows along their own axis of the grid of tiles, and copy them along the other."""
+    """Deal rows along their own axis of the grid of tiles, and copy them along the other.
+
+    The input partition has a say, so that even a flood of one id is spread out.
+    """
     (own_axis, own_size), (other_axis, other_size) = own, other
-    dealt = vectors.withColumn(own_axis, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(own_size)))
+    dealt = vectors.withColumn(own_axis, F.pmod(F.xxhash64("vec_id", F.spark_partition_id()), F.lit(own_size)))
     copied = dealt.withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.lit(other_size - 1).cast("bigint"))))
     return copied.repartition(shuffle_partitions(vectors.sparkSession), "block", "shard")
 
