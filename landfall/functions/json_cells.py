@@ -169,8 +169,16 @@ def as_type(cell: ColumnOrName, data_type: DataType) -> Column:
 
 def as_nested(cell: ColumnOrName, data_type: StructType | ArrayType) -> Column:
     """An object or array as a type that is known to fit it."""
-    envelope = F.concat(F.lit('{"value":'), as_json(cell), F.lit("}"))
-    return F.from_json(envelope, StructType().add("value", data_type), _ANY_NUMBER)["value"]
+    return _read_as(as_json(cell), data_type)
+
+
+def scalars_as_struct(fields: ColumnOrName, data_type: StructType) -> Column:
+    """An object's scalar fields as a struct known to fit them: one pass, where :func:`field` searches for each."""
+    scalars = F.map_filter(
+        fields, lambda key, cell: ~is_container(cell) & (F.octet_length(field_name(key)) <= oversize.PARSER_NAME_BYTES)
+    )
+    members = F.transform_values(scalars, lambda key, cell: F.concat_ws(":", as_json(key), as_json(cell)))
+    return _read_as(F.concat(F.lit("{"), F.concat_ws(",", F.map_values(members)), F.lit("}")), data_type)
 
 
 def as_json(cell: ColumnOrName) -> Column:
@@ -204,6 +212,11 @@ def canonical(cell: Column) -> Column:
     )
 
 
+def _read_as(json: Column, data_type: DataType) -> Column:
+    envelope = F.concat(F.lit('{"value":'), json, F.lit("}"))
+    return F.from_json(envelope, StructType().add("value", data_type), _ANY_NUMBER)["value"]
+
+
 def _marked(text: ColumnOrName) -> Column:
     """The text with the mark in every string, or null if it has a bad escape."""
     respelt = _without_escaped_quotes(text)

@@ -30,6 +30,8 @@ from landfall.storage.scratch import stage
 # No table can have arbitrarily many or deep columns. What lies beyond these sizes is kept as JSON text.
 TYPED_PATHS = 10_000
 TYPED_DEPTH = 64
+# With more than TYPED_PATHS paths, most names are data. Then only this many, the most used, are worth columns.
+COMMON_PATHS = 500
 
 SCALAR_TYPES: dict[str, DataType] = {
     "bigint": LongType(),
@@ -106,12 +108,12 @@ def path_census(records: DataFrame, depth: int = TYPED_DEPTH) -> DataFrame:
 
 
 def schema_from_census(census: DataFrame) -> InferredSchema:
-    """The schema for one resource's part of a :func:`path_census`, built from its ``TYPED_PATHS`` most used paths."""
+    """The schema for one resource's part of a :func:`path_census`."""
     found = census.orderBy(F.desc("value_count"), F.size("path"), "first_seen", "path").take(TYPED_PATHS + 1)
-    has_all_paths, found = len(found) <= TYPED_PATHS, found[:TYPED_PATHS]
+    has_all_paths = len(found) <= TYPED_PATHS
     children: dict[tuple, list[Row]] = defaultdict(list)
     oversize = set()
-    for row in found:
+    for row in found if has_all_paths else found[:COMMON_PATHS]:
         has_long_name = bool(row.path) and len((row.path[-1] or "").encode()) > PARSER_NAME_BYTES
         if has_long_name or len(row.path) == TYPED_DEPTH:
             oversize.add(row.field_name)

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringT
 
 from landfall.functions import json_cells as cells
 from landfall.functions.columns import free_names, quoted, quoted_all, unique_name
-from landfall.functions.json_oversize import PARSER_DEPTH
+from landfall.functions.json_oversize import PARSER_DEPTH, PARSER_NAME_BYTES
 from landfall.functions.text import json_text
 from landfall.sources.json_records import FIELDS, parsed_once, with_fields
 from landfall.sources.json_schema import SCALAR_TYPES, InferredField, InferredSchema, infer_schema
@@ -29,6 +29,8 @@ SOURCE_FIELD = "source_field"
 VALUE_TYPES = "value_types"
 OVERFLOW = "_overflow"
 
+_FIELDS_LOOKED_UP = 50
+
 
 def typed_table(
     records: DataFrame, schema: InferredSchema, carried: Sequence[str] = (), keep_kinds: bool = False
@@ -39,8 +41,10 @@ def typed_table(
     become ``id`` and ``ID_2``.
     """
     taken = {name.lower() for name in carried}
+    records, values = _typed_values(records, schema.fields)
     columns = [
-        _noted(_typed(field), unique_name(field.name, taken), field.name, field.value_types) for field in schema.fields
+        _noted(value, unique_name(field.name, taken), field.name, field.value_types)
+        for field, value in zip(schema.fields, values, strict=True)
     ]
     if keep_kinds:
         mixed = [field for field in schema.fields if len(field.value_types) > 1]
@@ -114,6 +118,24 @@ def values_as_text(schema: StructType, field: str) -> Column:
     return value.cast("string")
 
 
+def _typed_values(records: DataFrame, fields: Sequence[InferredField]) -> tuple[DataFrame, list[Column]]:
+    """Looking fields up one by one takes quadratic time, so many scalar fields are typed in one go."""
+    scalars = [
+        StructField(field.name, field.data_type)
+        for field in fields
+        if set(field.value_types) <= SCALAR_TYPES.keys() and len(field.name.encode()) <= PARSER_NAME_BYTES
+    ]
+    if len(scalars) <= _FIELDS_LOOKED_UP:
+        return records, [_typed(field) for field in fields]
+    (together,) = free_names(["_scalars"], beside=records.columns)
+    places = {field.name: f"f{place}" for place, field in enumerate(scalars)}
+    by_place = StructType([StructField(places[field.name], field.dataType) for field in scalars])
+    records = records.withColumn(together, cells.scalars_as_struct(FIELDS, StructType(scalars)).cast(by_place))
+    return records, [
+        F.col(f"{together}.{places[each.name]}") if each.name in places else _typed(each) for each in fields
+    ]
+
+
 def _typed(field: InferredField) -> Column:
     cell = cells.field(FIELDS, field.name)
     if field.data_type == StringType():

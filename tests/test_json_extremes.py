@@ -96,22 +96,36 @@ def test_the_last_of_two_nested_fields_with_one_name_counts(spark):
     assert_same_rows(table, [((([7],), [5]),)] * 4 + [((None, None),)])
 
 
-def test_a_resource_with_ids_for_names_keeps_every_value_and_stops_no_other(spark, root, monkeypatch):
-    monkeypatch.setattr(json_schema, "TYPED_PATHS", 3)
-    wide = deliveries(spark, *({"id": n, f"user{n}": [n]} for n in range(200)), resource="wide", first_id=1)
+def test_a_resource_with_ids_for_names_keeps_every_value_and_stops_no_other(spark, root):
+    size = json_schema.TYPED_PATHS + 1
+    wide = deliveries(spark, *({"id": n, f"user{n}": n} for n in range(size)), resource="wide", first_id=1)
     declared = small_frame(spark, [("wide", 0, None), ("r", 1, None)], DECLARATIONS)
     inferred = json_source(wide.union(deliveries(spark, {"id": 7, "box": {"w": 1}})), declared)
     run = load(spark, inferred.source, root)
 
-    assert_same_rows(inferred.field_counts, [("wide", 201), ("r", 2)])
+    assert_same_rows(inferred.field_counts, [("wide", size + 1), ("r", 2)])
     assert_same_rows(run.table("r"), [(7, (1,))])
-    assert_same_rows(
-        run.table("wide").select("id", F.explode(OVERFLOW)), [(n, f"user{n}", f"[{n}]") for n in range(200)]
-    )
+    table, typed = run.table("wide"), json_schema.COMMON_PATHS - 1
+    assert table.columns == ["id", *(f"user{n}" for n in range(typed)), OVERFLOW]
+    assert_same_rows(table.select("id", "user7").dropna(), [(7, 7)])
+    assert_same_rows(table.select("id", F.explode(OVERFLOW)), [(n, f"user{n}", str(n)) for n in range(typed, size)])
+
+
+def test_wide_records_are_typed_just_like_narrow_ones(spark):
+    odd = {"id": 1, "ID": 'a"\\é', "a.b": 1.5, "": True, "_corrupt_record": None, "mixed": 7, "box": {"w": 1}}
+    records = [{**odd, LONG_NAME: 2}, {"mixed": " 7", "a.b": 2}]
+    padding = {f"p{n}": n for n in range(300)}
+    narrow, wide = (infer_table(deliveries(spark, *records, last)) for last in ({}, padding))
+
+    assert wide.dtypes[:-300] == narrow.dtypes
+    rows = wide.collect()
+    assert_same_rows([row[:-300] for row in rows], narrow)
+    assert_same_rows([row[-300:] for row in rows], [tuple(range(300)), *[(None,) * 300] * 2])
 
 
 def test_an_evolving_table_shows_what_overflowed_in_any_load(spark, root, monkeypatch):
     monkeypatch.setattr(json_schema, "TYPED_PATHS", 1)
+    monkeypatch.setattr(json_schema, "COMMON_PATHS", 1)
     table = EvolvingTable(spark, root)
     table.append(deliveries(spark, {"id": 1, "rare": "x"}))
     table.append(deliveries(spark, {"id": 2}, first_id=1))
