@@ -63,6 +63,19 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, target_bytes: int) ->
             yield batch[part]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], target_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join small batches into blocks that exceed ``target_bytes`` by less than their last batch."""
+    held, held_bytes = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= target_bytes:
+            yield pa.concat_batches(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str], target_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by integer key columns into blocks that never part a group."""
     held: list[pa.RecordBatch] = []

@@ -1,9 +1,9 @@
 """Byte-level BPE by merge replay.
 
-An ordinary encoder searches each word for its best merge, over and over. Here a task collects the
-distinct words of its share of the corpus, indexes the places of every mergeable pair of tokens, and
-goes through the merges once, in rank order. A merge visits only its own places and indexes only their
-new neighbours. No text is shuffled, and the only shared state is the vocabulary.
+An ordinary encoder searches each word for its best merge, over and over. Here Spark deals the distinct
+words of the whole corpus to tasks. A task indexes the places of every mergeable pair of tokens in its
+words, and goes through the merges once, in rank order. A merge visits only its own places and indexes
+only their new neighbours. :mod:`landfall.llm.lexicon` brings the ids to the texts, which aren't shuffled.
 
 Ids are packed into one binary value per document, as little-endian unsigned 32-bit integers.
 """
@@ -23,8 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 
 from landfall.llm.batches import binary_array, blocks, byte_view, join_parts, run_bounds
-from landfall.llm.frames import texts_of
-from landfall.llm.wordwise import ID_TYPE, IDS_SCHEMA, encode_by_word
+from landfall.llm.lexicon import LEXICON_BYTES, encode_corpus
+from landfall.llm.wordwise import ID_TYPE, IDS_SCHEMA
 
 # Contractions, and runs of letters, digits, other signs or white space. No token crosses a match's end.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,19 +39,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, lines))}
 
 
-def encode(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+def encode(documents: DataFrame, ranks: Mapping[bytes, int], lexicon_bytes: int = LEXICON_BYTES) -> DataFrame:
     """One row of ``doc_id`` and ``ids`` for each row of ``documents``, as tiktoken would encode it.
 
     A null text is empty and has no ids. Special tokens are ordinary text. ``ranks`` must hold every
-    single byte.
+    single byte. Words too rare to fit in ``lexicon_bytes`` are replayed by the tasks that meet them.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(_Merges.of(ranks)))
-
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges = _Merges(*shared.value)
-        return encode_by_word(batches, lambda words: _encode_words(words, merges))
-
-    return texts_of(documents).mapInArrow(encode_batches, IDS_SCHEMA)
+    return encode_corpus(documents, lambda words: _encode_words(words, _Merges(*shared.value)), lexicon_bytes)
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:

@@ -11,9 +11,9 @@ from landfall.llm.batches import binary_array, blocks, bounds_of, byte_view, joi
 
 ID_TYPE = np.dtype("<u4")
 IDS_SCHEMA = "doc_id bigint, ids binary"
+WORD_BLOCK_BYTES = 2**21
 
 _TEXT_BLOCK_BYTES = 2**20
-_WORD_BLOCK_BYTES = 2**21
 
 
 def encode_by_word(
@@ -28,7 +28,7 @@ def encode_by_word(
     for batch in filter(len, batches):
         parts = list(blocks([batch], "text", _TEXT_BLOCK_BYTES))
         numbers, distinct, text_bounds = _number_words([part["text"] for part in parts])
-        encoded = [encode_words(distinct[some]) for some in slices_by_size(distinct, _WORD_BLOCK_BYTES)]
+        encoded = [encode_words(distinct[some]) for some in slices_by_size(distinct, WORD_BLOCK_BYTES)]
         ids = pa.concat_arrays([pa.array([], pa.binary()), *encoded])
         firsts = bounds_of([bounds[-1] for bounds in text_bounds])[:-1]
         for part, bounds, first in zip(parts, text_bounds, firsts, strict=True):
@@ -36,6 +36,13 @@ def encode_by_word(
             yield pa.record_batch({"doc_id": part["doc_id"], "ids": join_parts(ids_by_word, bounds)})
 
 
+def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct ``word`` in a batch's ``text``, as :func:`encode_by_word` cuts it, with its ``uses`` there."""
+    for batch in filter(len, batches):
+        numbers, distinct, _ = _number_words([part["text"] for part in blocks([batch], "text", _TEXT_BLOCK_BYTES)])
+        yield pa.record_batch({"word": distinct, "uses": np.bincount(numbers.to_numpy())})
+
+
 def _number_words(parts: list[pa.Array]) -> tuple[pa.ChunkedArray, pa.Array, tuple[np.ndarray, ...]]:
     """The number of every word, the distinct words so numbered, and each part's texts as bounds in its words."""
     words, text_bounds = zip(*map(_split_words, parts), strict=True)

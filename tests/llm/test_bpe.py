@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from landfall.llm import bpe
+from landfall.llm import bpe, lexicon
 from landfall.llm.wordwise import encode_by_word
 from landfall.session import small_frame
 from tests.llm.support import documents, prose, tokenizer_file, with_odd_rows
@@ -41,6 +41,21 @@ def test_ids_match_tiktoken_and_decode_to_the_text(spark, ranks):
     assert_same_rows(result, [(row[0], packed, (row[1] or "").encode()) for row, packed in zip(rows, ids, strict=True)])
 
 
+@pytest.mark.parametrize("lexicon_bytes", [0, 2_000], ids=["no word fits", "some words fit"])
+def test_the_size_of_the_lexicon_does_not_change_the_ids(spark, ranks, lexicon_bytes):
+    rows = with_odd_rows([f"{prose(seed, 50)} and so on, and so forth" for seed in range(20)])
+    ids = expected_ids(ranks, [text for _, text in rows])
+    result = bpe.encode(documents(spark, rows), ranks, lexicon_bytes)
+    assert_same_rows(result, [(row[0], packed) for row, packed in zip(rows, ids, strict=True)])
+
+
+def test_the_lexicon_takes_the_commonest_words_of_all_partitions_that_fit(spark):
+    counts = lexicon.word_counts(documents(spark, enumerate(["a b", "a b c", "a", "a d", None])))
+    assert_same_rows(counts, [("a", 4), (" b", 2), (" c", 1), (" d", 1)])
+    assert_same_rows(lexicon.commonest(counts, 66), [("a", 4), (" b", 2)])
+    assert_same_rows(lexicon.commonest(counts, 67), counts)
+
+
 def test_every_kind_of_space_and_sign_splits_as_in_tiktoken(ranks):
     signs = [chr(code) for code in [*range(0x250), 0x1680, 0x180E, *range(0x2000, 0x2065), 0x3000, 0xFEFF]]
     draw = random.Random(0)
@@ -63,7 +78,7 @@ def test_a_batch_without_any_word_has_no_ids(ranks):
     assert replayed_ids(ranks, [None, ""]) == [b"", b""]
 
 
-def test_an_empty_table_gives_no_rows_and_nothing_is_shuffled(spark, ranks):
+def test_an_empty_table_gives_no_rows_and_no_text_is_shuffled(spark, ranks):
     result = bpe.decode(bpe.encode(small_frame(spark, [], "doc_id bigint, text string"), ranks), ranks)
     assert result.isEmpty()
     assert "Exchange" not in physical_plan(result)
