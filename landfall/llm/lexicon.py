@@ -8,6 +8,7 @@ that number changes the work and never the ids.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
@@ -19,9 +20,10 @@ from landfall.llm.batches import gathered
 from landfall.llm.frames import settle, texts_of
 from landfall.llm.wordwise import ID_TYPE, IDS_SCHEMA, WORD_BLOCK_BYTES, count_words, encode_by_word
 
-LEXICON_BYTES = 2**26
+LEXICON_BYTES = 2**25
 
 WordEncoder = Callable[[pa.Array], pa.Array]
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 # Arrow keeps a 32-bit offset for an entry's word and another for its ids.
 _OFFSET_BYTES = 8
@@ -35,7 +37,7 @@ def encode_corpus(documents: DataFrame, encode_words: WordEncoder, lexicon_bytes
             yield block.append_column("ids", encode_words(block["word"]))
 
     common = commonest(word_counts(documents), lexicon_bytes).select("word")
-    entries = common.mapInArrow(encode_entries, "word string, ids binary").toArrow()
+    entries = common.mapInArrow(_releasing(encode_entries), "word string, ids binary").toArrow()
     shared = documents.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in entries.columns])
 
     def look_up(words: pa.Array) -> pa.Array:
@@ -45,12 +47,12 @@ def encode_corpus(documents: DataFrame, encode_words: WordEncoder, lexicon_bytes
             return ids
         return pc.replace_with_mask(ids, ids.is_null(), encode_words(words.filter(ids.is_null())))
 
-    return texts_of(documents).mapInArrow(lambda batches: encode_by_word(batches, look_up), IDS_SCHEMA)
+    return texts_of(documents).mapInArrow(_releasing(partial(encode_by_word, encode_words=look_up)), IDS_SCHEMA)
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
-    """Every distinct ``word`` with its ``uses``. However common a word is, a task sends one row for it."""
-    partial_counts = texts_of(documents).select("text").mapInArrow(count_words, "word string, uses bigint")
+    """Every distinct ``word`` with its ``uses``. However common a word is, a batch sends one row for it."""
+    partial_counts = texts_of(documents).select("text").mapInArrow(_releasing(count_words), "word string, uses bigint")
     return settle(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
 
 
@@ -65,3 +67,15 @@ def commonest(counts: DataFrame, lexicon_bytes: int) -> DataFrame:
     totals = accumulate(row.size for row in tiers)
     fitting = [row.tier for row, total in zip(tiers, totals, strict=True) if total <= lexicon_bytes]
     return tiered.where(F.col("tier").isin(fitting)).drop("tier")
+
+
+def _releasing(task: Task) -> Task:
+    """Python workers outlive their tasks, so have each give back the memory that Arrow would keep for later."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in task(batches):
+            pa.default_memory_pool().release_unused()
+            yield result
+        pa.default_memory_pool().release_unused()
+
+    return run
