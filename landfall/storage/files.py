@@ -8,6 +8,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from landfall.errors import AlreadyExistsError
+from landfall.session import map_concurrently
 
 
 def unique_child(folder: str) -> str:
@@ -80,6 +81,20 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise OSError(f"could not create {location}")
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a Spark write has just left in a folder another suffix, and refuse to replace any."""
+    file_system, path = _resolve(spark, folder)
+
+    def rename(status: JavaObject) -> None:
+        source = status.getPath()
+        if (name := source.getName()).endswith(old):
+            target = path.suffix(f"/{name.removesuffix(old)}{new}")
+            if file_system.exists(target) or not file_system.rename(source, target):
+                raise OSError(f"could not rename {folder}/{name}")
+
+    map_concurrently(spark, rename, file_system.listStatus(path))
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """PySpark has no file API of its own, so use the Hadoop one that its writers use."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
