@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import let
 from landfall.llm.batches import blocks
+from landfall.storage.files import change_suffix
 
 PARTS = ("warc_header", "http_header", "payload")
 RECORD_END = b"\r\n\r\n"
@@ -84,10 +85,10 @@ def base32_sha1(data: Column) -> Column:
 
 
 def write_warc(records: DataFrame, location: str, records_per_file: int = 5000, level: int = 1) -> None:
-    """Write records to a new folder of ``.warc.gz`` content: one gzip member per record, at compression ``level``.
+    """Write records to a new folder of ``.warc.gz`` files: one gzip member per record, at compression ``level``.
 
     Spark's text writer makes and commits the files, so they reach any file system and survive task retries.
-    It also names them, as ``part-*.txt``.
+    They get their suffix only then, so a ``.warc.gz`` file is always whole.
     """
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,6 +99,7 @@ def write_warc(records: DataFrame, location: str, records_per_file: int = 5000,
     members = records.select(F.concat(*PARTS, F.lit(RECORD_END)).alias("record")).mapInArrow(compress, "member binary")
     writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_file)
     writer.text(location, compression="none", lineSep="\0")
+    change_suffix(records.sparkSession, location, ".txt", ".warc.gz")
 
 
 def read_warc(spark: SparkSession, location: str) -> DataFrame:

@@ -67,7 +67,7 @@ def test_written_files_hold_one_gzip_member_per_record(spark, root):
     warc.write_warc(records, root, records_per_file=2)
 
     members = []
-    for rest in map(Path.read_bytes, Path(root).glob("part-*")):
+    for rest in map(Path.read_bytes, Path(root).glob("*.warc.gz")):
         while rest:
             members.append((inflater := zlib.decompressobj(31)).decompress(rest))
             rest = inflater.unused_data
