@@ -10,7 +10,6 @@ A digest of the key is part of the query plan, so guard Spark's event logs like
 
 from __future__ import annotations
 
-import datetime
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import let
+from landfall.llm.date_pseudonyms import DATE, MONTH, date_pseudonym
 from landfall.llm.feistel import Feistel
 from landfall.llm.frames import with_text
 
@@ -32,10 +32,8 @@ ALPHABETS = (
 )
 COUNTRY_CODE = r"^\+([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 
-# The years 1900 to 2099 have 73,049 days, which is 17 times 4,297.
-FIRST_DAY = datetime.date(1900, 1, 1)
-_DAY_RADICES = [17, 4297]
-_YEAR = r"(?:19|20)\d\d"
+# A phone number goes on past a space, unless a date begins there.
+_NEXT_DIGIT = rf"(?:(?:-| (?!\d{{1,4}}/\d\d?/\d|\d\d? {MONTH} \d))?\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 
@@ -59,11 +57,12 @@ def reveal(documents: DataFrame, key: str) -> DataFrame:
 
 
 def replace_personal_data(text: Column, key: str, inverse: bool = False) -> Column:
-    """A struct of the new ``text``, which is as long as the old one, and the ``kinds`` of the values replaced in it.
+    """A struct of the new ``text`` and the ``kinds`` of the values replaced in it.
 
     The kinds are ``email`` (the domain stays), ``iban``, ``card`` (13 to 19 digits with a right Luhn sum),
     ``account`` (the same with a wrong one), ``ssn``, ``phone`` (the country code stays), ``ip`` and ``date``
-    (1900 to 2099, as 2024-12-31, 31.12.2024 or 12/31/2024). Impossible dates and numbers are left alone.
+    (1900 to 2099, as in 2024-12-31, 2024/12/31, 31.12.2024, 12/31/2024, 31/12/2024, 1/2/2024, 31 December 2024 or
+    December 31, 2024). Impossible dates and numbers are left alone. Only dates can change their length.
     """
     formats, cipher = _formats(), Feistel(key, inverse)
     email, numbers = formats[0].pattern, "|".join(dict.fromkeys(form.pattern for form in formats[1:]))
@@ -91,7 +90,7 @@ def replace_personal_data(text: Column, key: str, inverse: bool = False) -> Colu
 def _formats() -> list[_Format]:
     long_number = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
     north_american = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-    phone = north_american + r"|\+\d{1,3} ?\(\d{1,4}\)(?:[ -]?\d){6,10}|\+\d(?:[ -]?\d){7,14}"
+    phone = north_american + rf"|\+\d{{1,3}} ?\(\d{{1,4}}\){_NEXT_DIGIT}{{6,10}}|\+\d{_NEXT_DIGIT}{{7,14}}"
     return [
         _Format("email", r"[\p{LC}\d][\p{LC}\d._%+-]{0,63}+@(?:[\p{LC}\d-]{1,63}\.){1,8}\p{LC}{2,24}", _email),
         _Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
@@ -100,7 +99,7 @@ def _formats() -> list[_Format]:
         _Format("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _ssn),
         _Format("phone", phone, _phone),
         _Format("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip),
-        _Format("date", rf"{_YEAR}-\d\d-\d\d|\d\d\.\d\d\.{_YEAR}|\d\d/\d\d/{_YEAR}", _date),
+        _Format("date", DATE, date_pseudonym),
     ]
 
 
@@ -187,16 +186,3 @@ def _ip(address: Column, cipher: Feistel) -> Column:
     radices = F.transform(octets, lambda octet: F.element_at(F.lit([10, 90, 156]), F.length(octet)))
     permuted = cipher(F.zip_with(octets, lowest, lambda octet, low: octet.cast("int") - low), radices, "ip")
     return F.concat_ws(".", F.zip_with(permuted, lowest, lambda digit, low: (digit + low).cast("string")))
-
-
-def _date(spelling: Column, cipher: Feistel) -> Column:
-    """The day itself is permuted, so all spellings of one day stay linked."""
-    layout = F.when(spelling.contains("."), "$3.$2.$1").when(spelling.contains("/"), "$2/$3/$1").otherwise("$1-$2-$3")
-    iso = F.regexp_replace(F.regexp_replace(spelling, r"(..)\.(..)\.(.+)", "$3-$2-$1"), "(..)/(..)/(.+)", "$3-$1-$2")
-
-    def move(day: Column) -> Column:
-        permuted = cipher(F.array(F.floor(day / _DAY_RADICES[1]), day % _DAY_RADICES[1]), F.lit(_DAY_RADICES), "date")
-        moved = let(permuted, lambda new: F.date_add(F.lit(FIRST_DAY), new[0] * _DAY_RADICES[1] + new[1]))
-        return F.when(day.isNotNull(), F.regexp_replace(moved.cast("string"), "(.+)-(..)-(..)", layout))
-
-    return let(F.datediff(iso.try_cast("date"), F.lit(FIRST_DAY)), move)

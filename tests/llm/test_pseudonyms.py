@@ -69,13 +69,40 @@ def test_equal_values_stay_linked_across_documents_and_spellings(spark):
         ("+1 (212) 555-0199", "212.555.0199"),
         ("ann.lee@example.org", "ANN.LEE@EXAMPLE.ORG"),
     ]
-    texts = [row.text for row in replaced(spark, [*sum(spellings, ()), "1984-03-07", "07.03.1984", "03/07/1984"])]
+    dates = {"1984-03-07": "%Y-%m-%d", "07.03.1984": "%d.%m.%Y", "03/07/1984": "%m/%d/%Y", "7 March 1984": "%d %B %Y"}
+    texts = [row.text for row in replaced(spark, [*sum(spellings, ()), *dates])]
     plain = [re.sub(r"^\+1|\W", "", text).lower() for text in texts[:6]]
     assert plain[::2] == plain[1::2]
-    assert len(set(map(datetime.datetime.strptime, texts[6:], ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y"]))) == 1
+    assert len(set(map(datetime.datetime.strptime, texts[6:], dates.values()))) == 1
     assert replaced(spark, ["4111111111111111"], "another key")[0].text != texts[0]
 
 
+@pytest.mark.parametrize(
+    "layouts",
+    [
+        ["%Y/%m/%d", "%d.%m.%Y", "%-d.%-m.%Y", "%m/%d/%Y", "%-m/%-d/%Y", "%d/%m/%Y", "%-d/%-m/%Y"],
+        ["%d %B %Y", "%-d %B %Y", "%B %d, %Y", "%B %-d, %Y"],
+    ],
+    ids=["numbers", "month names"],
+)
+def test_dates_stay_real_in_their_spelling_and_the_key_restores_them(spark, layouts):
+    days = [datetime.date(1900, 1, 1) + datetime.timedelta(day) for day in range(0, 73_049, 487)]
+    # With slashes, only a day past the twelfth is known to come first.
+    cases = [(day.strftime(form), form) for form in layouts for day in days if day.day > 12 or "d/" not in form[:4]]
+    original = small_frame(spark, [(n, text) for n, (text, _) in enumerate(cases)], "doc_id bigint, text string")
+    hidden = sorted(pseudonymize(original, KEY).collect())
+    for (old, form), (_, new) in zip(cases, hidden, strict=True):
+        day = datetime.datetime.strptime(new, form.replace("-", ""))
+        assert new != old and new in (day.strftime(form), day.strftime(form.replace("%d", "%-d")))
+    assert_same_rows(reveal(small_frame(spark, hidden, original.schema), KEY), original)
+
+
+def test_a_date_after_a_phone_number_is_a_value_of_its_own(spark):
+    phone, dates = "+44 20 7946 0958", ["7 March 1984", "12/31/1999"]
+    alone, *rest = (row.text for row in replaced(spark, [phone, *dates, *(f"{phone} {date}" for date in dates)]))
+    assert rest[2:] == [f"{alone} {date}" for date in rest[:2]]
+
+
 def test_values_are_found_in_scripts_without_spaces(spark):
     (result,) = replaced(spark, ["番号は4111111111111111です" + "、の" * 50 + "ann@example.orgまで"])
     assert result.kinds == ["card", "email"] and result.text.endswith("@example.orgまで")
