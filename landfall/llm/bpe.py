@@ -20,16 +20,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.llm.batches import binary_array, blocks, byte_view, join_parts, run_bounds
-from landfall.llm.lexicon import LEXICON_BYTES, encode_corpus
+from landfall.llm.frames import texts_of
+from landfall.llm.lexicon import LEXICON_BYTES, Task, corpus_encoder
 from landfall.llm.wordwise import ID_TYPE, IDS_SCHEMA
 
 # Contractions, and runs of letters, digits, other signs or white space. No token crosses a match's end.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NONE = -1
+_DECODED_SCHEMA = f"{IDS_SCHEMA}, decoded binary"
 _DECODE_BLOCK_BYTES = 2**21
 
 
@@ -45,8 +47,7 @@ def encode(documents: DataFrame, ranks: Mapping[bytes, int], lexicon_bytes: int
     A null text is empty and has no ids. Special tokens are ordinary text. ``ranks`` must hold every
     single byte. Words too rare to fit in ``lexicon_bytes`` are replayed by the tasks that meet them.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(_Merges.of(ranks)))
-    return encode_corpus(documents, lambda words: _encode_words(words, _Merges(*shared.value)), lexicon_bytes)
+    return texts_of(documents).mapInArrow(_encoder(documents, ranks, lexicon_bytes), IDS_SCHEMA)
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -54,7 +55,22 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     Null ids decode to no bytes. An id that isn't in ``ranks`` is an error.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(_tokens_by_id(ranks))
+    return encoded.select("doc_id", "ids").mapInArrow(_decoder(encoded.sparkSession, ranks), _DECODED_SCHEMA)
+
+
+def round_trip(documents: DataFrame, ranks: Mapping[bytes, int], lexicon_bytes: int = LEXICON_BYTES) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    encoder, decoder = _encoder(documents, ranks, lexicon_bytes), _decoder(documents.sparkSession, ranks)
+    return texts_of(documents).mapInArrow(lambda batches: decoder(encoder(batches)), _DECODED_SCHEMA)
+
+
+def _encoder(documents: DataFrame, ranks: Mapping[bytes, int], lexicon_bytes: int) -> Task:
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(_Merges.of(ranks)))
+    return corpus_encoder(documents, lambda words: _encode_words(words, _Merges(*shared.value)), lexicon_bytes)
+
+
+def _decoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Task:
+    shared = spark.sparkContext.broadcast(_tokens_by_id(ranks))
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "ids", _DECODE_BLOCK_BYTES):
@@ -64,7 +80,7 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
                 raise ValueError("some ids aren't in the vocabulary")
             yield block.append_column("decoded", join_parts(tokens, bounds // ID_TYPE.itemsize))
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode_batches, f"{IDS_SCHEMA}, decoded binary")
+    return decode_batches
 
 
 class _Merges(NamedTuple):

@@ -103,7 +103,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and return digests of both."""
     ranks = bpe.read_ranks(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.tiktoken"))
-    return bpe.decode(bpe.encode(read_table(spark, folder, "documents"), ranks), ranks).select(
+    return bpe.round_trip(read_table(spark, folder, "documents"), ranks).select(
         "doc_id",
         F.expr("length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

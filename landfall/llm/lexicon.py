@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.batches import gathered
 from landfall.llm.frames import settle, texts_of
-from landfall.llm.wordwise import ID_TYPE, IDS_SCHEMA, WORD_BLOCK_BYTES, count_words, encode_by_word
+from landfall.llm.wordwise import ID_TYPE, WORD_BLOCK_BYTES, count_words, encode_by_word
 
 LEXICON_BYTES = 2**25
 
@@ -29,8 +29,11 @@ Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 _OFFSET_BYTES = 8
 
 
-def encode_corpus(documents: DataFrame, encode_words: WordEncoder, lexicon_bytes: int = LEXICON_BYTES) -> DataFrame:
-    """``doc_id`` and packed ``ids`` for every row. ``encode_words`` gives each word at most one id per byte."""
+def corpus_encoder(documents: DataFrame, encode_words: WordEncoder, lexicon_bytes: int = LEXICON_BYTES) -> Task:
+    """Build the lexicon, and return a task that turns ``doc_id`` and ``text`` into ``doc_id`` and packed ``ids``.
+
+    ``encode_words`` must give each word at most one id per byte.
+    """
 
     def encode_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in gathered(batches, WORD_BLOCK_BYTES):
@@ -47,7 +50,7 @@ def encode_corpus(documents: DataFrame, encode_words: WordEncoder, lexicon_bytes
             return ids
         return pc.replace_with_mask(ids, ids.is_null(), encode_words(words.filter(ids.is_null())))
 
-    return texts_of(documents).mapInArrow(_releasing(partial(encode_by_word, encode_words=look_up)), IDS_SCHEMA)
+    return _releasing(partial(encode_by_word, encode_words=look_up))
 
 
 def word_counts(documents: DataFrame) -> DataFrame:

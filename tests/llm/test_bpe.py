@@ -45,8 +45,8 @@ def test_ids_match_tiktoken_and_decode_to_the_text(spark, ranks):
 def test_the_size_of_the_lexicon_does_not_change_the_ids(spark, ranks, lexicon_bytes):
     rows = with_odd_rows([f"{prose(seed, 50)} and so on, and so forth" for seed in range(20)])
     ids = expected_ids(ranks, [text for _, text in rows])
-    result = bpe.encode(documents(spark, rows), ranks, lexicon_bytes)
-    assert_same_rows(result, [(row[0], packed) for row, packed in zip(rows, ids, strict=True)])
+    result = bpe.round_trip(documents(spark, rows), ranks, lexicon_bytes)
+    assert_same_rows(result, [(row[0], packed, (row[1] or "").encode()) for row, packed in zip(rows, ids, strict=True)])
 
 
 def test_the_lexicon_takes_the_commonest_words_of_all_partitions_that_fit(spark):
