@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,6 +40,11 @@ def free_names(wanted: Iterable[str], beside: Iterable[str] = ()) -> list[str]:
     return [unique_name(name, taken) for name in wanted]
 
 
+def with_neutral_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Select these columns as ``c0``, ``c1`` and so on, which keeps them apart from any that an operator adds."""
+    return rows.select(quoted_all(columns)).toDF(*(f"c{place}" for place in range(len(columns))))
+
+
 def require_same_columns(expected: StructType, actual: StructType) -> None:
     """Refuse schemas that differ in a column's name or type. Order and nullability don't matter."""
     first, second = (sorted(field.simpleString() for field in schema) for schema in (expected, actual))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.columns import require_same_columns, with_neutral_names
 from landfall.operators.keys import key_totals
 from landfall.operators.verify import difference_totals
 from landfall.plans.run import Run
@@ -38,8 +39,11 @@ def verify_run(run: Run, source: Source) -> DataFrame:
         content = resource.build(run.spark)
         expected = content.accepted() if isinstance(content, Screened) else content
         published = run.table(resource.name)
-        differences = difference_totals(expected, published).withColumnRenamed("landed_rows", "published_rows")
-        both = differences.unionByName(key_totals(published, resource.primary_key), allowMissingColumns=True)
+        require_same_columns(expected.schema, published.schema)
+        sides = (with_neutral_names(side, published.columns) for side in (expected, published))
+        differences = difference_totals(*sides).withColumnRenamed("landed_rows", "published_rows")
+        keys = with_neutral_names(published, resource.primary_key)
+        both = differences.unionByName(key_totals(keys, keys.columns), allowMissingColumns=True)
         position = run.table_names.index(resource.name)
         return both.withColumns({"position": F.lit(position), "table_name": F.lit(resource.name)})
 

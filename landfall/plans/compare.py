@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import count_rows, quoted_all
+from landfall.functions.columns import count_rows, with_neutral_names
 from landfall.operators.verify import difference_totals
 from landfall.plans.run import Run
 from landfall.session import map_concurrently, small_frame
@@ -47,8 +47,7 @@ def _compare_tables(before: DataFrame, after: DataFrame) -> DataFrame:
         "dropped_columns": old.keys() - new.keys(),
         "retyped_columns": (old.keys() & new.keys()) - set(shared),
     }
-    # Neutral names keep a user's columns apart from those that the comparison adds.
-    sides = (side.select(quoted_all(shared)).toDF(*(f"c{n}" for n in range(len(shared)))) for side in (before, after))
+    sides = (with_neutral_names(side, shared) for side in (before, after))
     totals = difference_totals(*sides).toDF("rows_before", "rows_after", "lost_rows", "gained_rows")
     differs = F.expr("lost_rows + gained_rows > 0") | F.lit(any(changes.values()))
     lists = {column: _sorted_names(names) for column, names in changes.items()}

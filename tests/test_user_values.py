@@ -9,6 +9,7 @@ import pytest
 from landfall import Resource, Source, compare_runs, generator_resource, load, records_table, reopen, sharded_records
 from landfall.errors import TableLoadError
 from landfall.operators.keys import enforce_key, key_conflicts
+from landfall.plans.audit import verify_run
 from landfall.session import small_frame
 from landfall.sources.json_records import screen_against_schema, split_batches
 from landfall.storage.catalog import create_namespace, register_dataset
@@ -78,6 +79,16 @@ def test_columns_named_like_the_evidence_of_a_key_check_are_published(spark, roo
     assert_same_rows(key_conflicts(table, ["id"]), [(1, "duplicate", 2, 1), (2, "duplicate", 2, 2)])
 
 
+def test_a_table_with_columns_named_like_the_figures_of_an_audit_is_verified(spark, root):
+    schema = "row_count int, problem string, source_copies int, _in_source boolean"
+    table = small_frame(spark, [(1, "a", 7, False)] * 2, schema)
+    source = Source([Resource.of("t", table, ["row_count", "problem"]), Resource.of("keyless", table)])
+    assert_same_rows(
+        verify_run(load(spark, source, root), source),
+        [(0, "t", 2, 2, 0, 0, 0, 1, 1, "key_warning"), (1, "keyless", 2, 2, 0, 0, 0, 0, 0, "ok")],
+    )
+
+
 def test_declared_fields_may_be_named_like_the_columns_that_screening_adds(spark):
     schema = "problem string, payload int, record_id string, batch_id int"
     record = '{"problem": "none", "payload": 5, "record_id": "r", "batch_id": 6}'
