@@ -14,7 +14,7 @@ from landfall.plans.incremental import IncrementalTable
 from landfall.plans.merge import MergeTarget
 from landfall.plans.repair import repair
 from landfall.session import small_frame
-from landfall.storage import catalog
+from landfall.storage import catalog, files
 from landfall.storage.keyed import KeyedTable
 from landfall.storage.parquet import write_parquet
 from landfall.storage.partitioned import PartitionedTable
@@ -193,3 +193,14 @@ def test_a_repair_touches_only_the_partitions_that_differ(spark, root):
     assert_same_rows(PartitionedTable(spark, root, "day").read(), source)
     assert {row.action for row in repair(table, source).collect()} == {"kept"}
     assert stored_files(root) == after
+
+
+def test_changing_a_suffix_spares_other_files_and_replaces_none(spark, tmp_path):
+    for name in ("a.txt", "b.csv"):
+        (tmp_path / name).write_text(name)
+    files.change_suffix(spark, str(tmp_path), ".txt", ".log")
+    (tmp_path / "a.txt").write_text("later")
+    with pytest.raises(OSError, match="a.txt"):
+        files.change_suffix(spark, str(tmp_path), ".txt", ".log")
+    kept = {path.name: path.read_text() for path in tmp_path.iterdir()}
+    assert kept == {"a.log": "a.txt", "a.txt": "later", "b.csv": "b.csv"}
