@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import count_rows
+from landfall.functions.dates import month_of
 from landfall.functions.run_ids import new_run_id
 from landfall.functions.seeded import DEFAULT_SEED
 from landfall.functions.text import header_line
@@ -34,6 +35,13 @@ DAILY_SALES = """
     GROUP BY date
 """
 
+ARTICLES_OF_MONTH = """
+    SELECT inventory_id, count(*) AS row_count, ifnull(sum(quantity), 0) AS units
+    FROM purchases
+    WHERE month = :month
+    GROUP BY inventory_id
+"""
+
 
 def demo_run(spark: SparkSession, root: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Generate the demo source, publish it as a new run, and query back each table that it reports."""
@@ -111,6 +119,19 @@ def load_then_reopen(spark: SparkSession, folder: str) -> DataFrame:
     return per_published_table(reopen(spark, root, summary), RunSummary.parse(summary).tables, count)
 
 
+def load_partitioned_source(
+    spark: SparkSession, folder: str, root: str | None = None, month: str = "2025-03"
+) -> DataFrame:
+    """Publish all purchases in a folder per month, then total one month's articles by reading only its folder.
+
+    Purchases without a real date are in the month ``unknown``. Returns each article's rows and units.
+    """
+    root = storage_root(spark, root)
+    dated = read_table(spark, folder, "purchases").withColumn("month", month_of("date"))
+    loaded = load(spark, Source([Resource("purchases", lambda spark: dated, KEY, partition_by="month")]), root)
+    return reopen(spark, root, loaded.summary()).sql(ARTICLES_OF_MONTH, {"month": month})
+
+
 def load_swapped_source(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Put a wholesaler's tables through the same load, publishing a chosen list in its own order.
 

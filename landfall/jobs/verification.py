@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from landfall.functions.columns import count_rows
 from landfall.functions.dates import day_of
-from landfall.jobs.tables import KEY, read_table, storage_root
+from landfall.jobs.tables import KEY, publish, read_table, storage_root
 from landfall.operators import verify
-from landfall.operators.nested import compare_with_records
+from landfall.operators.nested import compare_with_records, reload_records
 from landfall.plans.repair import repair
+from landfall.sources.model import Resource, Source
 from landfall.storage.partitioned import PartitionedTable
+from landfall.storage.scratch import stage
 
 RANGE_WIDTHS = (1_000_000, 10_000, 100)
 
@@ -82,5 +86,22 @@ def repair_landed_days(spark: SparkSession, folder: str, root: str | None = None
     return repair(table, source)
 
 
+def repair_json_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the landed shipments with just their faulty records loaded again, and verify the outcome.
+
+    Returns a row for each faulty ``record_id``: whether its row was ``added``, ``removed`` or ``replaced``, and
+    its differences before and after. Those that remain are values which the table's types can't hold.
+    """
+    records, landed = (read_table(spark, folder, name) for name in ("shipment_records", "landed_shipments"))
+    of_whole_row = F.max(F.when(F.col("path") == "", F.col("problem")))
+    action = F.when(of_whole_row == "missing", "added").when(of_whole_row == "unexpected", "removed")
+    figures = action.otherwise("replaced").alias("action"), count_rows().alias("differences_before")
+    faults = stage(compare_with_records(records, landed).groupBy("record_id").agg(*figures))
+    run = publish(spark, root, Source([Resource.of("shipments", reload_records(records, landed, faults))]))
+    remaining = compare_with_records(records, run.table("shipments"))
+    after = remaining.groupBy("record_id").agg(count_rows().alias("differences_after"))
+    return faults.join(after, "record_id", "full").fillna(0, ["differences_before", "differences_after"])
+
+
 def _source_and_landed(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, name), read_table(spark, folder, f"landed_{name}")

@@ -1,4 +1,4 @@
-"""Checks on typed tables that were made from JSON records. Places are named by JSON Pointers (RFC 6901)."""
+"""Checking and mending typed tables made from JSON records. Places are named by JSON Pointers (RFC 6901)."""
 
 from __future__ import annotations
 
@@ -6,14 +6,15 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, NumericType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, NumericType, StructField, StructType
 
 from landfall.functions import json_cells as cells
-from landfall.functions.columns import count_rows, let, quoted, sum_or_zero
+from landfall.functions.columns import count_rows, evaluated_once, let, quoted, quoted_all, sum_or_zero
 from landfall.session import small_frame
 from landfall.sources.json_paths import unfold
 from landfall.sources.json_records import received_once
 from landfall.sources.json_typing import main_columns, source_name
+from landfall.storage.scratch import stage_for_join
 
 _PROFILE = "path string, stored_type string, value_count bigint, min_number double, max_number double"
 _PAIR = "struct<path: string, column_path: string, source: string, landed: string, problem: string>"
@@ -91,6 +92,39 @@ def compare_with_records(deliveries: DataFrame, table: DataFrame, link: str = "r
     )
 
 
+def reload_records(deliveries: DataFrame, table: DataFrame, faults: DataFrame, link: str = "record_id") -> DataFrame:
+    """``table`` with the rows of every ``record_id`` in ``faults`` made anew from its record, in the table's types.
+
+    Such an id gets one row, or none if it has no record; rows without a link go too. A value that its column
+    can't hold becomes null, or JSON in a text column, and spoils nothing around it. Columns that stand for no
+    field are null in the new rows. Only faulty records are parsed, and if they are few the table isn't shuffled.
+    """
+    ids = stage_for_join(faults.select("record_id").distinct())
+    sound = table.where(F.isnotnull(quoted(link))).join(ids.toDF(link), link, "left_anti")
+    wanted = deliveries.select("record_id", "payload").join(ids, "record_id", "left_semi")
+    row = _stored_as(cells.verbatim_cell("payload"), StructType(_record_columns(table.schema, [link])))
+    typed = evaluated_once(F.when(cells.is_object("payload"), row))
+    fresh = received_once(wanted).select("record_id", typed.alias("row")).where("row IS NOT NULL")
+    mended = sound.unionByName(fresh.select(F.col("record_id").alias(link), "row.*"), allowMissingColumns=True)
+    return mended.select(quoted_all(table.columns))
+
+
+def _stored_as(cell: Column, data_type: DataType) -> Column:
+    def members(fields: Column) -> Column:
+        values = (_stored_as(cells.field(fields, source_name(field)), field.dataType) for field in data_type)
+        return F.struct(*values).cast(data_type.toNullable())
+
+    if isinstance(data_type, StructType):
+        return F.when(cells.kind(cell) == "object", let(cells.as_object(cell), members))
+    if isinstance(data_type, ArrayType):
+        elements = F.transform(cells.as_array(cell), lambda element: _stored_as(element, data_type.elementType))
+        return F.when(cells.kind(cell) == "array", elements)
+    if isinstance(data_type, IntegralType):
+        whole = F.when(cells.kind(cell) == "number", cell).try_cast("decimal(38,0)").try_cast(data_type)
+        return F.when(whole.isNotNull() & (_exact_value(cell) == _exact_value(whole.cast("string"))), whole)
+    return cells.as_text(cell) if data_type.typeName() == "string" else cells.as_type(cell, data_type)
+
+
 def _record_columns(schema: StructType, bookkeeping: Sequence[str]) -> list[StructField]:
     """The columns that stand for fields. An inferred table tells which those are."""
     return list(main_columns(schema).values()) or [column for column in schema if column.name not in bookkeeping]

@@ -4,12 +4,13 @@ import json
 from collections import defaultdict
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from landfall import Resource, Source, load
 from landfall.jobs.untyped import load_json_then_inspect
-from landfall.jobs.verification import verify_json_load
-from landfall.operators.nested import compare_with_records
+from landfall.jobs.verification import repair_json_load, verify_json_load
+from landfall.operators.nested import compare_with_records, reload_records
 from landfall.session import small_frame
 from landfall.sources.json_typing import infer_table
 from tests.support import assert_same_rows, bag, query
@@ -59,6 +60,20 @@ def differences(path, source, landed):
         yield path, "changed"
 
 
+def count_unfit(value, stored):
+    if value is None:
+        return 0
+    if pa.types.is_struct(stored) and isinstance(value, dict):
+        types = {field.name: field.type for field in stored}
+        return sum(count_unfit(member, types.get(name, pa.null())) for name, member in value.items())
+    if pa.types.is_list(stored) and isinstance(value, list):
+        return sum(count_unfit(element, stored.value_type) for element in value)
+    if type(value) in (int, Decimal) and stored == pa.int64():
+        return int(not -(2**63) <= value < 2**63 or value != int(value))
+    fitting = {int: pa.float64(), Decimal: pa.float64(), str: pa.string(), bool: pa.bool_()}
+    return int(stored != fitting.get(type(value)))
+
+
 def test_the_published_shipments_hold_what_the_records_hold(spark, folder):
     _, *expected = profile("", shipment_records(folder, float).values())
     assert_same_rows(load_json_then_inspect(spark, folder), expected)
@@ -75,6 +90,24 @@ def test_every_difference_of_the_landed_shipments_is_listed(spark, folder):
     assert_same_rows(verify_json_load(spark, folder).select("record_id", "path", "problem"), expected)
 
 
+def test_a_repair_leaves_only_the_values_that_the_table_cannot_hold(spark, folder):
+    stored = pa.struct(query(folder, "SELECT * EXCLUDE (record_id) FROM landed_shipments").schema)
+    records, report = shipment_records(folder, Decimal), repair_json_load(spark, folder).collect()
+    unfit = {key: count for key, record in records.items() if (count := count_unfit(record, stored))}
+    assert {row.record_id: row.differences_after for row in report if row.differences_after} == unfit
+    assert all(row.differences_before and (row.action == "removed") == (row.record_id not in records) for row in report)
+
+
+def test_only_faulty_records_are_loaded_again(spark):
+    records = deliveries(spark, {"n": 1}, {"n": 2.0, "box": [{"w": 3}, {"w": "wide"}, None]}, {"n": 3}, {"n": 4}, "{")
+    landed = [(0, 1, None), (1, 2, []), (3, 4, None), (3, 4, None), (4, 5, None), (None, 6, None)]
+    table = small_frame(spark, landed, "record_id bigint, n bigint, box array<struct<w: bigint>>")
+    assert_same_rows(
+        reload_records(records, table, compare_with_records(records, table)),
+        [(0, 1, None), (1, 2, [(3,), (None,), None]), (2, 3, None), (3, 4, None)],
+    )
+
+
 def test_a_published_table_matches_its_records_until_one_nested_value_is_altered(spark, root):
     records = deliveries(spark, {"id": 1, "ID": "x", "record_id": 9, "box": {"w": 2, "W": [0.1], "a/b": "é"}}, {}, "{")
     typed = infer_table(records, ["record_id"])

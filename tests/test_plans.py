@@ -64,6 +64,10 @@ def test_scans_read_only_the_columns_and_rows_that_they_need(plan_of):
     assert "stdout" not in latest and "layout" not in latest
 
 
+def test_a_query_for_one_month_reads_only_its_folder(plan_of):
+    assert re.search(r"PartitionFilters: \[.*month#\d+ = 2025-03", plan_of("load_partitioned_source"))
+
+
 def test_inference_shuffles_paths_and_types_but_no_values(spark, awkward_folder):
     census = physical_plan(path_census(only_records(read_table(spark, awkward_folder, "raw_records"))))
     keys = {name for found in re.findall(r"hashpartitioning\((.*?)\)", census) for name in re.findall(r"(\w+)#", found)}
