@@ -34,6 +34,8 @@ COUNTRY_CODE = r"^\+([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|
 
 # A phone number goes on past a space, unless a date begins there.
 _NEXT_DIGIT = rf"(?:(?:-| (?!\d{{1,4}}/\d\d?/\d|\d\d? {MONTH} \d))?\d)"
+# A value doesn't run on into a word or a number, but a time of day or a phone extension may be attached to it.
+_END = r"(?:(?![\p{LC}\d]|\.\d)|(?=T\d\d:\d\d|x\d{1,6}(?![\p{LC}\d])))"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 
@@ -67,7 +69,7 @@ def replace_personal_data(text: Column, key: str, inverse: bool = False) -> Colu
     formats, cipher = _formats(), Feistel(key, inverse)
     email, numbers = formats[0].pattern, "|".join(dict.fromkeys(form.pattern for form in formats[1:]))
     # Only letters with case bind a value to its surroundings, as scripts without case often have no spaces.
-    pattern = rf"(?<![\p{{LC}}\d])(?:{email}|(?=[\d+(A-Z])(?<!\d\.)(?:{numbers})(?![\p{{LC}}\d]|\.\d))"
+    pattern = rf"(?<![\p{{LC}}\d])(?:{email}|(?=[\d+(A-Z])(?<!\d\.)(?:{numbers}){_END})"
 
     def replace(match: Column) -> Column:
         def attempt(form: _Format) -> Column:

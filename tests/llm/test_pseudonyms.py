@@ -103,6 +103,13 @@ def test_a_date_after_a_phone_number_is_a_value_of_its_own(spark):
     assert rest[2:] == [f"{alone} {date}" for date in rest[:2]]
 
 
+def test_a_time_of_day_or_an_extension_does_not_hide_a_value(spark):
+    values, endings = ["1984-03-07", "(212) 555-0199"], ["T09:30:00Z", "x204."]
+    texts = [row.text for row in replaced(spark, [*values, *map(str.__add__, values, endings)])]
+    assert texts[2:] == list(map(str.__add__, texts[:2], endings))
+    assert [row.kinds for row in replaced(spark, ["1984-03-07Tb", "4111111111111111x2a"])] == [[], []]
+
+
 def test_values_are_found_in_scripts_without_spaces(spark):
     (result,) = replaced(spark, ["番号は4111111111111111です" + "、の" * 50 + "ann@example.orgまで"])
     assert result.kinds == ["card", "email"] and result.text.endswith("@example.orgまで")
