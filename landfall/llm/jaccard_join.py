@@ -3,7 +3,7 @@
 Documents with equal sets are collapsed into one set first. :mod:`landfall.llm.chosen_paths` then finds
 clusters of candidates. These are verified on their real shingles, in tiles of bounded size that hold each
 pair once. A tile returns a count and one edge per set, never its pairs, so output stays linear even for a
-huge group of near copies, whose comparisons are spread over many tasks.
+huge group of near copies. Within such a group's core (see :mod:`landfall.llm.cores`) no pair is compared at all.
 """
 
 from __future__ import annotations
@@ -21,15 +21,16 @@ from landfall.functions.columns import quoted_all
 from landfall.llm.batches import binary_array, blocks, run_bounds
 from landfall.llm.chosen_paths import Search, candidate_clusters
 from landfall.llm.components import component_roots, local_roots
+from landfall.llm.cores import core_links
 from landfall.llm.frames import KEY_TYPE, document_key, free_name, join_summary, map_groups, settle, texts_of
-from landfall.llm.shingles import SIGNATURE_LENGTH, overlaps, shingle_sets, signature
+from landfall.llm.shingles import SIGNATURE_LENGTH, TEXT_BLOCK_BYTES, overlaps, shingle_sets, signature
 from landfall.session import default_settings
 
 _SUMMARY_SCHEMA = f"key {KEY_TYPE}, digest binary, size bigint, signature binary, sketch binary"
-_TEXT_BLOCK_BYTES = 2**22
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_TEXT_BLOCK_BYTES)}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(TEXT_BLOCK_BYTES)}
 # A set counts as at least this large when blocks are sized, which bounds the number of sets in a block too.
 _MIN_LOAD = 512
+_NO_CORE = -1
 
 
 def similarity_classes(
@@ -67,9 +68,7 @@ def _classes(documents: DataFrame, search: Search, width: int, block_shingles: i
     distinct = summaries.where("size > 0").groupBy("digest").agg(_first_key("key"), copies, *shared)
     sets = settle(distinct.withColumn("set_id", F.monotonically_increasing_id()))
 
-    tiles = _tiles(candidate_clusters(sets, search), sets, texts, block_shingles)
-    compare = partial(_compare, width=width, threshold=search.threshold)
-    linked = settle(map_groups(tiles, ["low", "high"], compare, "set_id bigint, root bigint, links bigint"))
+    linked = _links(sets, texts, search, width, block_shingles)
     roots = component_roots(linked.where("set_id != root").withColumnRenamed("set_id", "node")).toDF("set_id", "root")
 
     by_set = settle(
@@ -89,22 +88,54 @@ def _first_key(name: str) -> Column:
     return F.min(F.struct(F.isnull("key.id"), "key")).key.alias(name)
 
 
-def _tiles(members: DataFrame, sets: DataFrame, texts: DataFrame, block_shingles: int) -> DataFrame:
-    """The texts of all tiles. A tile is two blocks that have sets in a common cluster, or one block by itself.
+def _links(sets: DataFrame, texts: DataFrame, search: Search, width: int, block_shingles: int) -> DataFrame:
+    """Rows of ``set_id``, a ``root`` that it is connected with and is no smaller than, and some of its ``links``.
 
-    Each candidate lies in one block, with the others that have the same smallest leader, so a family of near
-    copies is usually a single tile. A family that is too large is dealt into several blocks.
+    Candidates with the same smallest leader form a family. Each link is counted in one core or in one tile.
     """
-    homes = members.groupBy("set_id").agg(F.min("leader").alias("home")).join(sets, "set_id")
+    members = candidate_clusters(sets, search)
+    families = members.groupBy("set_id").agg(F.min("leader").alias("family"))
+    families = _dealt(families.join(sets.select("set_id", "key", "copies", "size"), "set_id"), block_shingles)
+    candidates = settle(families.join(texts.dropDuplicates(["key"]), "key").drop("key"))
+    with default_settings(sets.sparkSession, _SMALL_BATCHES):
+        cores = core_links(candidates.where("parts > 1"), width, search.threshold)
+    tiles = _tiles(members, candidates, cores, block_shingles)
+    compare = partial(_compare, width=width, threshold=search.threshold)
+    compared = map_groups(tiles, ["low", "high"], compare, "set_id bigint, root bigint, links bigint")
+    return settle(compared.unionByName(cores))
+
+
+def _dealt(sets: DataFrame, block_shingles: int) -> DataFrame:
+    """Add the number of ``parts`` that each ``family`` needs to fit into blocks, and each set's ``part``."""
     load = F.sum(F.greatest("size", F.lit(_MIN_LOAD)))
-    shares = homes.groupBy("home").agg(F.ceil(load / block_shingles).alias("parts"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "parts")).alias("block")
-    placed = settle(join_summary(homes, shares, "home").select("set_id", "key", "copies", block))
-
-    present = members.join(placed, "set_id").select("path", "leader", "block").distinct()
-    neighbours = present.join(present.withColumnRenamed("block", "other"), ["path", "leader"])
-    with_texts = placed.join(texts.dropDuplicates(["key"]), "key")
-    shipped = with_texts.join(neighbours.select("block", "other").distinct(), "block")
+    shares = sets.groupBy("family").agg(F.ceil(load / block_shingles).alias("parts"))
+    return join_summary(sets, shares, "family").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
+
+
+def _neighbours(present: DataFrame) -> DataFrame:
+    """Each ``block`` with each ``other`` that is present in the same cluster, unless both belong to one core.
+
+    Blocks meet a cluster's cores before their blocks, so the pairs within a core are never even listed.
+    """
+    cluster = ["path", "leader"]
+    others = present.withColumnsRenamed({"core": "other_core", "block": "other"})
+    facing = present.join(others.drop("other").distinct(), cluster)
+    unsettled = facing.where((F.col("core") == _NO_CORE) | (F.col("core") != F.col("other_core")))
+    return unsettled.join(others, [*cluster, "other_core"]).select("block", "other").distinct()
+
+
+def _tiles(members: DataFrame, candidates: DataFrame, cores: DataFrame, block_shingles: int) -> DataFrame:
+    """The texts of all tiles. A tile is two blocks that have sets in a common cluster, or one block by itself.
+
+    Each candidate lies in one block, with others of its family, so a family of near copies is usually a single
+    tile. Of a family that is too large, the core and the rest are each dealt into blocks of their own.
+    """
+    sides = candidates.join(cores, "set_id", "left").withColumn("core", F.coalesce("root", F.lit(_NO_CORE)))
+    dealt = _dealt(sides.select("set_id", "size", "core", F.xxhash64("family", "core").alias("family")), block_shingles)
+    placed = settle(dealt.select("set_id", "core", F.xxhash64("family", "part").alias("block")))
+
+    present = members.join(placed, "set_id").select("path", "leader", "core", "block").distinct()
+    shipped = candidates.join(placed.join(_neighbours(present), "block"), "set_id")
     return shipped.selectExpr(
         "least(block, other) AS low",
         "greatest(block, other) AS high",
@@ -117,7 +148,7 @@ def _tiles(members: DataFrame, sets: DataFrame, texts: DataFrame, block_shingles
 
 def _summarize(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Each text's set as a digest, a size, a signature, and a sketch of one byte per min-hash."""
-    for block in blocks(batches, "text", _TEXT_BLOCK_BYTES):
+    for block in blocks(batches, "text", TEXT_BLOCK_BYTES):
         sets = shingle_sets(block["text"], width)
         signatures, bounds = np.concatenate(list(map(signature, sets))), np.arange(len(sets) + 1) * SIGNATURE_LENGTH
         yield pa.record_batch(

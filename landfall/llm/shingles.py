@@ -10,6 +10,8 @@ from xxhash import xxh3_64_intdigest
 from landfall.llm.batches import bounds_of, run_bounds, scramble
 
 SIGNATURE_LENGTH = 128
+# How much text a task turns into shingles at once.
+TEXT_BLOCK_BYTES = 2**22
 
 _SEEDS = np.arange(1, SIGNATURE_LENGTH + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (scramble(_SEEDS.copy()) | 1).astype(np.uint32)
@@ -49,6 +51,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return lowest
 
 
+def similarity(left: np.ndarray, right: np.ndarray) -> float:
+    """The Jaccard similarity of two sets, of which at least one has a shingle."""
+    shared = len(np.intersect1d(left, right, assume_unique=True))
+    return shared / (len(left) + len(right) - shared)
+
+
 def overlaps(left: list[np.ndarray], right: list[np.ndarray] | None = None) -> np.ndarray:
     """How many shingles each set of ``left`` shares with each of ``right``, or with each other set of ``left``.
 

@@ -7,8 +7,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from landfall.llm import jaccard_join
 from landfall.llm.chosen_paths import Search
 from landfall.llm.components import component_roots, local_roots
+from landfall.llm.frames import map_groups
 from landfall.llm.jaccard_join import drop_near_copies, similarity_classes
 from landfall.session import small_frame
 from tests.llm.support import CLASHING, documents, prose, with_odd_rows
@@ -60,6 +62,29 @@ def test_links_and_classes_match_brute_force(spark, search, block_shingles):
     assert_same_rows(found, brute_force(rows, search.threshold))
 
 
+def test_a_large_tight_family_gets_all_its_links_without_a_single_tile(spark, monkeypatch):
+    shipped = []
+
+    def counting(tiles, *rest):
+        shipped.append(tiles.count())
+        return map_groups(tiles, *rest)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counting)
+    texts = [edited(prose(1, 200), 1, seed % 1500) for seed in range(2000)]
+    found = similarity_classes(documents(spark, enumerate(texts)), block_shingles=2**14)
+    assert_same_rows(found, [(n, 0, 1999) for n in range(2000)])
+    assert shipped == [0]
+
+
+def test_cores_their_fringes_and_their_neighbours_are_linked_as_by_brute_force(spark):
+    words = prose(5, 400).split()
+    originals = [" ".join(words[start : start + 150]) for start in (0, 12, 60, 130, 200)]
+    texts = [edited(text, seed % 4, seed % 50) for text in originals for seed in range(60)]
+    texts += [" ".join(prose(6, 104).split()[:size]) for size in range(70, 105)]
+    rows = with_odd_rows(texts)
+    assert_same_rows(similarity_classes(documents(spark, rows), block_shingles=2**13), brute_force(rows))
+
+
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     texts = [" ".join(prose(seed, 54).split()[:size]) for seed in range(400) for size in (54, 44 - seed % 2)]
     found = similarity_classes(documents(spark, enumerate(texts))).select("doc_id", "n_links")
