@@ -33,6 +33,7 @@ MIN_BYTES = 200
 BUCKET_LIMIT = 2000
 
 _GROUPS_SCHEMA = "suffix_id string, repeat_id string, length bigint, n_occurrences bigint"
+_WHITE_SPACE = b" \t\n\v\f\r"
 
 
 def repeated_spans(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
@@ -52,9 +53,11 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_limi
     """The same rows and columns, with the :func:`repeated_spans` cut out of ``text``.
 
     A character that loses a byte goes whole, so texts stay valid. A text can end up empty; null stays null.
+    Where a cut would join two characters that aren't ASCII white space, its first white-space byte stays, or a
+    space stands in if it has none. So words and numbers on its two sides can still be told apart and recognised.
     """
     rows, found = attach(documents, _by_document(documents, min_bytes, bucket_limit).drop("openings"))
-    cut = let(_text_bytes(), lambda data: _outside(data, _whole_characters(data, found.spans)))
+    cut = let(_text_bytes(), lambda data: _outside_apart(data, _whole_characters(data, found.spans)))
     return with_text(rows, documents.columns, F.when(found.isNull(), F.col("text")).otherwise(cut))
 
 
@@ -203,6 +206,26 @@ def _outside(data: Column, spans: Column) -> Column:
     return F.concat_ws("", parts)
 
 
+def _outside_apart(data: Column, spans: Column) -> Column:
+    """:func:`_outside` for spans of whole characters, with white space wherever two parts meet."""
+
+    def text(start: Column, end: Column) -> Column:
+        return F.substring(data, start + 1, end - start).cast("string")
+
+    def separator(start: Column, end: Column) -> Column:
+        is_apart = _byte_at(data, start - 1).isin(*_WHITE_SPACE) | _byte_at(data, end).isin(*_WHITE_SPACE)
+        return F.when(~is_apart, F.regexp_extract(F.concat(text(start, end), F.lit(" ")), r"\s", 0))
+
+    def join(parts: Column) -> Column:
+        def with_separator(part: Column, n: Column) -> Column:
+            return F.concat_ws("", F.when(n > 0, separator(parts[n - 1].end, part.start)), text(part.start, part.end))
+
+        return F.concat_ws("", F.transform(parts, with_separator))
+
+    starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.length(data))
+    return let(F.filter(F.zip_with(starts, ends, _span), lambda part: part.start < part.end), join)
+
+
 def _byte_at(data: Column, place: Column) -> Column:
     return F.conv(F.hex(F.substring(data, place + 1, 1)), 16, 10).cast("int")
 

@@ -166,5 +166,19 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, corpus
     assert_same_rows(pieces.select("doc_id"), [row[:1] for row in hidden])
 
 
+def test_personal_data_next_to_a_repeated_passage_gets_its_pseudonym(spark, corpus):
+    # The card, the IP address and the phone number are made up for the test.
+    values = ["4111111111111111", "203.0.113.80", "+1 202-555-0143"]
+    passages = [f" {prose(1, 60)} ", f", {prose(2, 60)}:", f"<{prose(3, 60).replace(' ', '_')}>"]
+    beside = [f"{values[n - 1]}{passage}{values[n]}" for passage in passages for n in range(3)]
+    cut = corpus_pipeline.cut_repeats(spark, documents(spark, enumerate([*values, *beside])), corpus)
+    hidden = corpus_pipeline.pseudonymize(spark, settle(cut), corpus)
+    texts = [text for _, text in sorted(hidden.select("doc_id", "text").collect())]
+
+    assert not [text for text in texts if any(value in text for value in values)]
+    alone = texts[:3]
+    assert texts[3:] == [f"{alone[n - 1]} {alone[n]}" for _ in passages for n in range(3)]
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, data_dir, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(data_dir / "sf0.001", tmp_path, with_rows=False)).isEmpty()

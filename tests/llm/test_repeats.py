@@ -99,10 +99,28 @@ def test_removal_keeps_texts_valid_and_all_other_columns(spark):
     # The first characters share their last byte, and the last characters their first three.
     rows = [(1, f"aé{passage}😀b", 0), (2, f"c©{passage}😁d", None), (3, passage, 0), (4, None, 0), (5, "clean", 0)]
     cut = repeats.remove_repeats(documents(spark, rows, "doc_id bigint, text string, n_chars bigint"))
-    expected = [(1, "ab", 2), (2, "cd", 2), (3, "", 0), (4, None, None), (5, "clean", 5)]
+    expected = [(1, "a b", 3), (2, "c d", 3), (3, "", 0), (4, None, None), (5, "clean", 5)]
     assert_same_rows(cut, [(*row, *CLASHING) for row in expected])
 
 
+def test_removal_leaves_white_space_only_where_two_sides_would_join(spark):
+    cases = {
+        "a\nfirst passage b": "a\nb",
+        "c\nfirst passage  d": "c d",
+        "e\t\nfirst passage f": "e\tf",
+        "\nfirst passage g": "g",
+        "h\nfirst passage ": "h",
+        "1<no-white-space>2\nfirst passage 3": "1 2\n3",
+        "4<no-white-space>5": "4 5",
+        # Two spans end inside the same character, and so overlap once it goes whole.
+        "i[left-part]漢[right-part]j": "i j",
+        "k[left-part]日": "k",
+        "¢[right-part]l": "l",
+    }
+    cut = repeats.remove_repeats(documents(spark, enumerate(cases)), min_bytes=10)
+    assert_same_rows(cut.select("doc_id", "text"), enumerate(cases.values()))
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert repeats.repeated_spans(documents(spark, [])).isEmpty()
     assert repeats.repeat_groups(documents(spark, [])).isEmpty()
