@@ -71,6 +71,11 @@ def parse_array(text: ColumnOrName) -> Column:
     return _elements(_parse_whole(marked, _ARRAY), F.when(oversize.is_oversize_container(marked, "["), marked))
 
 
+def parse_value(text: ColumnOrName) -> Column:
+    """The cell of a well-formed JSON value of any kind."""
+    return let(F.concat(F.lit("["), text, F.lit("]")), lambda listed: F.get(parse_array(listed), 0))
+
+
 def verbatim_cell(text: ColumnOrName) -> Column:
     """The cell of a well-formed object or array, in which numbers keep every digit and aren't rounded to doubles.
 
@@ -81,10 +86,15 @@ def verbatim_cell(text: ColumnOrName) -> Column:
 
 def field(fields: ColumnOrName, name: Column | str) -> Column:
     """The cell of the field with exactly this name; null if it is missing."""
-    key = F.lit(_MARK + name) if isinstance(name, str) else F.concat(F.lit(_MARK), name)
+    key = F.lit(_MARK + name) if isinstance(name, str) else field_key(name)
     return F.try_element_at(fields, key)
 
 
+def field_key(name: Column) -> Column:
+    """The key under which a parsed object holds the field of this name."""
+    return F.concat(F.lit(_MARK), name)
+
+
 def field_name(key: ColumnOrName) -> Column:
     """The name that a key of a parsed object stands for."""
     return _unmarked(key)
@@ -192,6 +202,12 @@ def as_json(cell: ColumnOrName) -> Column:
     )
 
 
+def as_stored_json(cell: ColumnOrName) -> Column:
+    """:func:`as_json` for :func:`parse_value` to read: a number beyond the range of a double stays a number."""
+    respelt = _replace(_replace(_without_escaped_quotes(cell), '"Infinity"', "1e999"), '"-Infinity"', "-1e999")
+    return let(F.when(_starts_with(cell, _MARK), as_column(cell)).otherwise(respelt), as_json)
+
+
 def as_text(cell: ColumnOrName) -> Column:
     """A string's decoded text, and any other value as JSON text; null for null."""
     return F.coalesce(as_string(cell), F.when(F.isnotnull(cell), as_json(cell)))

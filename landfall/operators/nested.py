@@ -11,10 +11,11 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, Num
 from landfall.functions import json_cells as cells
 from landfall.functions.columns import count_rows, evaluated_once, let, quoted, quoted_all, sum_or_zero
 from landfall.session import small_frame
-from landfall.sources.json_paths import unfold
+from landfall.sources.json_paths import unfold, values_within
 from landfall.sources.json_records import received_once
-from landfall.sources.json_typing import main_columns, source_name
-from landfall.storage.scratch import stage_for_join
+from landfall.sources.json_schema import COMMON_TYPE
+from landfall.sources.json_typing import main_columns, overflow_columns, overflow_fields, source_name, with_source_names
+from landfall.storage.scratch import stage, stage_for_join
 
 _PROFILE = "path string, stored_type string, value_count bigint, min_number double, max_number double"
 _PAIR = "struct<path: string, column_path: string, source: string, landed: string, problem: string>"
@@ -24,8 +25,17 @@ _NUMBER_PARTS = r"\A(-?)(\d+)\.?(\d*)[eE]?(.*)\z"
 def profile_paths(table: DataFrame, bookkeeping: Sequence[str] = ()) -> DataFrame:
     """For every field and list element, at any depth: its ``stored_type``, its number of values and their range.
 
-    ``*`` in a ``path`` stands for all places of a list. The table is scanned once and no list is exploded.
+    ``*`` in a ``path`` stands for all places of a list. The columns are scanned once and no list is exploded.
+    Fields in the overflow map are profiled from their JSON, with the types that columns for them would have.
     """
+    typed = _profile_columns(table, bookkeeping)
+    if not overflow_columns(table.schema):
+        return typed
+    overflowed = _profile_overflow(table)
+    return typed.join(overflowed, "path", "left_anti").unionByName(overflowed)
+
+
+def _profile_columns(table: DataFrame, bookkeeping: Sequence[str]) -> DataFrame:
     paths = [
         found
         for column in _record_columns(table.schema, bookkeeping)
@@ -48,6 +58,50 @@ def profile_paths(table: DataFrame, bookkeeping: Sequence[str] = ()) -> DataFram
     return table.agg(F.array([figures(*path) for path in paths]).alias("paths")).select(F.inline("paths"))
 
 
+def _profile_overflow(table: DataFrame) -> DataFrame:
+    """Paths are rows here, so there can be any number. Each task sums up its own values before the shuffle."""
+    fields = table.select(F.explode(overflow_fields(table.schema)).alias("key", "value"))
+    values = fields.select("key", F.inline(values_within(F.col("value"))))
+    names = F.array_prepend("path", cells.field_name("key"))
+    steps = F.transform(names, lambda name: F.coalesce(_step(name), F.lit("*")))
+    census = stage(
+        values.select(
+            F.concat_ws("/", F.lit(""), steps).alias("path"),
+            F.size(names).alias("level"),
+            cells.narrowest_type("cell").alias("value_type"),
+            cells.as_double("cell").alias("number"),
+        )
+        .groupBy("path", "level")
+        .agg(
+            F.expr("array_sort(collect_set(value_type)) AS value_types"),
+            F.count("value_type").alias("value_count"),
+            F.min("number").alias("min_number"),
+            F.max("number").alias("max_number"),
+        )
+        .withColumn("stored_type", F.expr(COMMON_TYPE))
+    )
+
+    # Containers mixed with other kinds are text, with nothing beneath. Only their levels are collected.
+    mixed = census.where("stored_type = 'string' AND arrays_overlap(value_types, array('struct', 'array'))")
+    levels = F.lit(mixed.agg(F.collect_set("level")).first()[0]).cast("array<int>")
+    above = F.filter(levels, lambda level: level < F.col("level"))
+    ancestors = census.select("path", F.explode(above).alias("level")).selectExpr(
+        "path", "substring_index(path, '/', level + 1) AS ancestor"
+    )
+    hidden = ancestors.join(mixed.selectExpr("path AS ancestor"), "ancestor", "left_semi")
+
+    parents = census.selectExpr("substring_index(path, '/', level) AS path", "true AS has_members").distinct()
+    shown = census.join(hidden, "path", "left_anti").join(parents, "path", "left")
+    # As in a column, objects that are always empty are text, and so are the elements of lists that are.
+    elements = shown.where("stored_type = 'array' AND has_members IS NULL")
+    return shown.selectExpr(
+        "path",
+        "IF(stored_type = 'struct' AND has_members IS NULL, 'string', stored_type) AS stored_type",
+        "value_count",
+        *(f"IF(stored_type IN ('bigint', 'double'), {end}, NULL) AS {end}" for end in ("min_number", "max_number")),
+    ).union(elements.selectExpr("path || '/*'", "'string'", "0", "NULL", "NULL"))
+
+
 def compare_with_records(deliveries: DataFrame, table: DataFrame, link: str = "record_id") -> DataFrame:
     """Every difference between JSON records and the rows of ``table`` whose column ``link`` has their ``record_id``.
 
@@ -59,7 +113,7 @@ def compare_with_records(deliveries: DataFrame, table: DataFrame, link: str = "r
     Each side is shuffled once, after its copies were merged, and a pair is compared within its row.
     """
     columns = _record_columns(table.schema, [link])
-    row = F.struct([quoted(column.name) for column in columns]).cast(_with_source_names(StructType(columns)))
+    row = F.struct([quoted(column.name) for column in columns]).cast(with_source_names(StructType(columns)))
     landed = table.groupBy(F.col(quoted(link)).alias("landed_id")).agg(
         count_rows().alias("copies"), F.first(F.to_json(row)).alias("row")
     )
@@ -134,6 +188,10 @@ def _pointer(parent: str, column: StructField) -> str:
     return f"{parent}/{source_name(column).replace('~', '~0').replace('/', '~1')}"
 
 
+def _step(name: Column) -> Column:
+    return F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+
+
 def _paths(path: str, data_type: DataType, values: Column) -> Iterator[tuple[str, DataType, Column]]:
     """A path and all beneath it, each with its type and an array of a row's values there."""
     yield path, data_type, values
@@ -144,14 +202,6 @@ def _paths(path: str, data_type: DataType, values: Column) -> Iterator[tuple[str
             yield from _paths(_pointer(path, field), field.dataType, values[field.name])
 
 
-def _with_source_names(data_type: DataType) -> DataType:
-    if isinstance(data_type, ArrayType):
-        return ArrayType(_with_source_names(data_type.elementType))
-    if isinstance(data_type, StructType):
-        return StructType([StructField(source_name(field), _with_source_names(field.dataType)) for field in data_type])
-    return data_type
-
-
 def _differing(pairs: Column) -> Column:
     return F.filter(pairs, lambda pair: pair["problem"].isNotNull())
 
@@ -161,7 +211,7 @@ def _inner_pairs(pair: Column, doubles: Sequence[str]) -> Column:
 
     def by_name(source: Column, landed: Column) -> Column:
         def members(key: Column) -> Column:
-            step = F.replace(F.replace(cells.field_name(key), F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+            step = _step(cells.field_name(key))
             return F.array(step, step, F.try_element_at(source, key), F.try_element_at(landed, key))
 
         return F.transform(F.array_union(F.map_keys(source), F.map_keys(landed)), members)

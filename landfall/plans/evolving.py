@@ -10,15 +10,20 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 
 from landfall.functions.columns import quoted_all, unique_name
 from landfall.session import union_all
+from landfall.sources.json_records import FIELDS
+from landfall.sources.json_schema import SCALAR_TYPES, InferredSchema, infer_schema, path_census
 from landfall.sources.json_typing import (
     OVERFLOW,
     VALUE_TYPES,
     infer_table,
     main_columns,
     overflow_columns,
+    overflow_fields,
+    typed_table,
     values_as_text,
     values_of_type,
 )
+from landfall.storage.scratch import stage
 from landfall.storage.versioned import VersionedTable
 
 
@@ -44,6 +49,7 @@ class EvolvingTable:
         Where loads disagree on a type, integers widen to doubles and any other mixture becomes text.
         A ``pinned`` field has the given type instead, and only the values that were written as such.
         If any load was too wide or deep for its columns, the last column is the map of what overflowed.
+        A field that is pinned or has a column in any load gets its values from those maps too.
         """
         pinned = pinned or {}
         loads = self.versions.scans(self.versions.current().segments)
@@ -51,6 +57,10 @@ class EvolvingTable:
         for rows in loads:
             for field, column in main_columns(rows.schema).items():
                 columns_by_field.setdefault(field, []).append(column)
+        inferred = [field for field in columns_by_field if field not in pinned]
+        for rows in loads:
+            for field, column in _overflowed_columns(rows, inferred).items():
+                columns_by_field[field].append(column)
         types = {field: _common_type(columns) for field, columns in columns_by_field.items()} | dict(pinned)
         taken = {name.lower() for name in self.carried}
         names = {field: unique_name(field, taken) for field in {**pinned, **types}}
@@ -74,6 +84,26 @@ class EvolvingTable:
         )
 
 
+def _overflowed_columns(rows: DataFrame, fields: Sequence[str]) -> dict[str, StructField]:
+    """The columns that a load would need for those of these fields that it holds only in its overflow map."""
+    typed = main_columns(rows.schema)
+    lacking = [field for field in fields if field not in typed]
+    if not (lacking and overflow_columns(rows.schema)):
+        return {}
+    parsed = overflow_fields(rows.schema, lacking).alias(FIELDS)
+    records = stage(rows.select(F.lit("").alias("resource"), F.lit(0).alias("record_id"), parsed))
+    found = path_census(records, depth=0).select("field_name", "field_type", "value_types").collect()
+    columns = {
+        name: StructField(name, SCALAR_TYPES.get(field_type, StringType()), metadata={VALUE_TYPES: value_types})
+        for name, field_type, value_types in found
+    }
+    if all(row.field_type in SCALAR_TYPES for row in found):
+        return columns
+    # A nested field stays text unless a nested type holds all of it.
+    whole = [field for field in infer_schema(records).fields if field.is_whole]
+    return columns | main_columns(typed_table(records, InferredSchema(whole, is_whole=True)).schema)
+
+
 def _common_type(columns: Sequence[StructField]) -> DataType:
     """A load in which the field was always null has no say."""
     types = {column.dataType for column in columns if column.metadata[VALUE_TYPES]}

@@ -41,7 +41,7 @@ SCALAR_TYPES: dict[str, DataType] = {
 }
 
 # A field's type from the set of its values' types: numbers widen, and any other mixture is text.
-_COMMON_TYPE = """
+COMMON_TYPE = """
     CASE WHEN size(value_types) = 1 THEN value_types[0]
          WHEN value_types = array('bigint', 'double') THEN 'double'
          ELSE 'string' END
@@ -103,7 +103,7 @@ def path_census(records: DataFrame, depth: int = TYPED_DEPTH) -> DataFrame:
             F.expr("array_sort(collect_set(value_type)) AS value_types"),
             F.expr("sum(value_count) AS value_count"),
         )
-        .withColumn("field_type", F.expr(_COMMON_TYPE))
+        .withColumn("field_type", F.expr(COMMON_TYPE))
     )
 
 

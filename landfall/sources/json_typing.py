@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from landfall.functions import json_cells as cells
-from landfall.functions.columns import free_names, quoted, quoted_all, unique_name
+from landfall.functions.columns import free_names, let, quoted, quoted_all, unique_name
 from landfall.functions.json_oversize import PARSER_DEPTH, PARSER_NAME_BYTES
 from landfall.functions.text import json_text
 from landfall.sources.json_records import FIELDS, parsed_once, with_fields
@@ -76,6 +76,15 @@ def source_name(column: StructField) -> str:
     return column.metadata.get(SOURCE_FIELD, column.name)
 
 
+def with_source_names(data_type: DataType) -> DataType:
+    """A column's type with the :func:`source_name` of every field in it."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(with_source_names(data_type.elementType))
+    if isinstance(data_type, StructType):
+        return StructType([StructField(source_name(field), with_source_names(field.dataType)) for field in data_type])
+    return data_type
+
+
 def main_columns(schema: StructType) -> dict[str, StructField]:
     """For each field of a typed table, the column that holds all its values."""
     columns: dict[str, StructField] = {}
@@ -90,11 +99,23 @@ def overflow_columns(schema: StructType) -> list[str]:
     return [column.name for column in schema if OVERFLOW in column.metadata]
 
 
+def overflow_fields(schema: StructType, names: Sequence[str] | None = None) -> Column:
+    """The overflow map of a typed table that has one, parsed like a record: all its fields, or those named."""
+    (column,) = overflow_columns(schema)
+    texts = F.col(quoted(column))
+    wanted = texts if names is None else F.map_filter(texts, lambda name, _: name.isin(list(names)))
+    parsed = F.transform_values(wanted, lambda _, text: cells.parse_value(text))
+    return F.transform_keys(parsed, lambda name, _: cells.field_key(name))
+
+
 def values_of_type(schema: StructType, field: str, data_type: DataType) -> Column:
     """From a table typed with ``keep_kinds``, a field's values that were written as this type.
 
-    Integers count as doubles too. Other values are null, as is a field that the table lacks.
+    Integers count as doubles too. Other values are null, as is a field that the table lacks. A field without
+    a column is read from the overflow map.
     """
+    if overflow_columns(schema) and not _columns_of(schema, field):
+        return let(_overflow_cell(schema, field), lambda cell: _written_as(cell, data_type)).cast(data_type)
 
     def holds_only_such(column: StructField) -> bool:
         if column.dataType == StringType():
@@ -106,13 +127,20 @@ def values_of_type(schema: StructType, field: str, data_type: DataType) -> Colum
 
 
 def values_as_text(schema: StructType, field: str) -> Column:
-    """From a table typed with ``keep_kinds``, a field's strings, and its other values as JSON."""
+    """From a table typed with ``keep_kinds``, a field's strings, and its other values as JSON.
+
+    A field that no column holds in full is read from the overflow map.
+    """
+
+    def overflowed() -> Column:
+        return let(_overflow_cell(schema, field), cells.as_text) if overflow_columns(schema) else F.lit(None)
+
     columns = _columns_of(schema, field)
     if not columns:
-        return F.lit(None).cast("string")
+        return overflowed().cast("string")
     value, data_type = F.col(quoted(columns[0].name)), columns[0].dataType
     if isinstance(data_type, StructType | ArrayType):
-        return json_text(value)
+        return F.coalesce(overflowed(), json_text(value))
     if isinstance(data_type, DoubleType):
         return F.coalesce(values_of_type(schema, field, LongType()).cast("string"), value.cast("string"))
     return value.cast("string")
@@ -151,7 +179,18 @@ def _overflow(schema: InferredSchema) -> Column:
     whole = [field.name for field in schema.fields if field.is_whole]
     named = F.transform_keys(FIELDS, lambda key, _: cells.field_name(key))
     rest = F.map_filter(named, lambda name, _: ~name.isin(whole))
-    return F.transform_values(rest, lambda _, cell: cells.as_json(cell))
+    return F.transform_values(rest, lambda _, cell: cells.as_stored_json(cell))
+
+
+def _overflow_cell(schema: StructType, field: str) -> Column:
+    (column,) = overflow_columns(schema)
+    return cells.parse_value(F.try_element_at(quoted(column), F.lit(field)))
+
+
+def _written_as(cell: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType | ArrayType):
+        return cells.as_nested(cell, with_source_names(data_type))
+    return cells.as_type(cell, data_type) if data_type in SCALAR_TYPES.values() else F.lit(None)
 
 
 def _columns_of(schema: StructType, field: str) -> list[StructField]:

@@ -6,11 +6,13 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DoubleType, LongType
 
 from landfall import json_source, load
 from landfall.functions import json_cells as cells
+from landfall.jobs import untyped
 from landfall.operators.keys import check_declared_keys
+from landfall.operators.nested import profile_paths
 from landfall.operators.runs import run_outcomes
 from landfall.plans.evolving import EvolvingTable
 from landfall.session import small_frame
@@ -132,6 +134,58 @@ def test_an_evolving_table_shows_what_overflowed_in_any_load(spark, root, monkey
     assert_same_rows(table.read(), [(0, 1, [("rare", '"x"')]), (1, 2, None)])
 
 
+def keep_one_column(monkeypatch, typed_paths=1):
+    monkeypatch.setattr(json_schema, "TYPED_PATHS", typed_paths)
+    monkeypatch.setattr(json_schema, "COMMON_PATHS", 1)
+
+
+def test_fields_without_a_whole_column_are_read_from_the_overflow(spark, tmp_path, monkeypatch):
+    keep_one_column(monkeypatch)
+    records = [
+        {"auditor": {"a": 1}, "id": 2**63 - 1, "amount": 4, "approved": True, "ticket": 7, "reason": ' "é" \\'},
+        {"auditor": {}, "id": "2", "purchase_id": 1.5, "amount": "Infinity", "ticket": [" a"], "reason": "null"},
+        '{"auditor": {}, "purchase_id": 3, "amount": -1e999, "approved": "true", "reason": null}',
+    ]
+    deliveries(spark, *records, resource="refunds").write.parquet(f"{tmp_path}/raw_records.parquet")
+    expected = [
+        (0, 2**63 - 1, None, 4.0, True, "7", ' "é" \\', '{"a":1}'),
+        (1, None, None, None, None, '[" a"]', "null", "{}"),
+        (2, None, 3, float("-inf"), None, None, None, "{}"),
+    ]
+    assert_same_rows(untyped.infer_records(spark, str(tmp_path)), expected)
+
+
+def test_a_profile_is_the_same_whether_or_not_fields_overflow(spark, monkeypatch):
+    records = deliveries(
+        spark,
+        {"box": {"w": 1, "a/~b": [1.5, None, 2], "in": {"x": [1]}}, "mixed": {"x": {"y": 1}}, "bare": {}, "id": 1},
+        {"box": {"w": -3, "W": True, "in": [2], "": []}, "mixed": 7, "none": None, "ID": "1"},
+        {"box": {}},
+    )
+    expected = profile_paths(infer_table(records)).collect()
+    keep_one_column(monkeypatch)
+    assert_same_rows(profile_paths(infer_table(records)), expected)
+
+
+def test_a_published_table_is_profiled_to_any_width_and_depth(spark, tmp_path):
+    size, depth = json_schema.TYPED_PATHS + 1, json_schema.TYPED_DEPTH + 2
+    records = deliveries(spark, {"by": {f"u{n}": n for n in range(size)}}, f'{{"a": {"[" * depth}7{"]" * depth}}}')
+    records.write.parquet(f"{tmp_path}/shipment_records.parquet")
+    expected = [("/by", "struct", 1, None, None), ("/a" + "/*" * depth, "bigint", 1, 7.0, 7.0)]
+    expected += [(f"/by/u{n}", "bigint", 1, float(n), float(n)) for n in range(size)]
+    expected += [("/a" + "/*" * n, "array", 1, None, None) for n in range(depth)]
+    assert_same_rows(untyped.load_json_then_inspect(spark, str(tmp_path)), expected)
+
+
+def test_an_evolving_table_reads_and_widens_fields_that_overflowed_in_some_loads(spark, root, monkeypatch):
+    table = EvolvingTable(spark, root)
+    table.append(deliveries(spark, {"id": 1, "till": 5, "box": {"w": 1, "W": 2}}))
+    keep_one_column(monkeypatch, typed_paths=5)
+    table.append(deliveries(spark, {"id": 2, "till": "x", "box": {"w": 3, "W": 4}, "discount": 1}, first_id=1))
+    rows = table.read(pinned={"discount": DoubleType()}).drop(OVERFLOW)
+    assert_same_rows(rows, [(0, 1, "5", (2, 1), None), (1, 2, "x", (4, 3), 1.0)])
+
+
 def test_any_number_of_resources_can_be_declared(spark):
     declared = spark.range(20_000).selectExpr(
         "concat('r', id) AS resource", "id AS position", "array('id') AS primary_key"
