@@ -23,8 +23,8 @@ from landfall.storage.scratch import stage_for_join
 # Scores are whole numbers up to this one. A row is rejected if any score exceeds its cutoff.
 MAX_SCORE = 200
 
-# A rule that gains less than this share of the bad rows has most likely just fitted noise.
-_MIN_PROFIT_SHARE = 0.005
+# A gain of one row may be one wrong label. A rule that gains more is proposed, and the holdout decides.
+_MIN_PROFIT = 2
 _BISECTIONS = 32
 _COMMON = ""
 
@@ -149,7 +149,7 @@ def _propose(labelled: DataFrame, rungs: tuple[tuple[int, int], ...]) -> DataFra
 
     def cutoff(cost: int, clearance: int) -> Column:
         best = F.max(F.struct((F.col("caught") - cost * F.col("lost")).alias("profit"), "cutoff"))
-        is_worthwhile = best["profit"] > 1 + _MIN_PROFIT_SHARE * F.sum(bad)
+        is_worthwhile = best["profit"] >= _MIN_PROFIT
         guarded = F.greatest(best["cutoff"], mean + clearance * deviation).cast("int")
         return F.when(is_worthwhile, guarded).otherwise(MAX_SCORE)
 

@@ -83,6 +83,17 @@ def test_false_rejection_stays_under_the_limit_in_every_stratum(spark):
     assert chosen["0"].cutoffs < chosen["40"].cutoffs
 
 
+@pytest.mark.parametrize("n_rare", [2, 40])
+def test_a_rare_kind_of_junk_is_caught_however_common_another_is(spark, n_rare):
+    kinds = [([10, 10], True)] * 300 + [([150, 10], False)] * 10_000 + [([10, 150], False)] * n_rare
+    rows = [("en", scores, is_good, is_holdout) for scores, is_good in kinds for is_holdout in (False, True)]
+    labelled = small_frame(spark, rows, "stratum string, scores array<int>, is_good boolean, is_holdout boolean")
+    (chosen,) = select_cutoffs(labelled, RiskLimit()).collect()
+
+    assert (chosen.n_good_rejected, chosen.n_bad_kept) == (0, 0)
+    assert chosen.risk_bound <= 0.05
+
+
 @pytest.mark.parametrize("events, trials", [(0, 59), (1, 10), (7, 300), (4000, 100_000)])
 def test_the_bound_is_the_rate_at_which_the_binomial_tail_equals_the_error(spark, events, trials):
     counts = small_frame(spark, [(events, trials)], "events bigint, trials bigint")
