@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landfall.functions import json_cells as cells
 from landfall.functions.columns import any_null, count_rows, free_names, quoted, quoted_all, same_key
 from landfall.operators.series import Series
-from landfall.operators.skew import hot_key_condition
+from landfall.operators.skew import hot_key_condition, tasks_to_hold
 from landfall.sources.json_records import FIELDS, only_records, received_once
 from landfall.sources.json_source import declared_keys
 from landfall.sources.model import Screened
@@ -66,14 +66,16 @@ def enforce_key(rows: DataFrame, key: Sequence[str]) -> Screened:
     carries its number of ``copies`` and its ``outcome`` as evidence; those names get a number if the
     table has such columns itself.
 
-    Ordinary keys take a single shuffle. The rows of hot keys stay spread over all tasks, and the few
-    counts of those keys are broadcast to them.
+    Ordinary keys take a single shuffle, into more tasks as the table grows, so that a task's memory
+    doesn't. The rows of hot keys stay spread over all tasks, and the few counts of those keys are
+    broadcast to them.
     """
     names = quoted_all(key)
     copies, rivals, outcome = free_names(["copies", "rivals", "outcome"], beside=rows.columns)
-    is_hot = hot_key_condition(rows, names)
+    tasks = tasks_to_hold(rows)
+    is_hot = hot_key_condition(rows, names, tasks)
     ordinary = rows if is_hot is None else rows.where(~is_hot)
-    distinct = _with_copies(ordinary.repartition(*names), copies).withColumn(
+    distinct = _with_copies(_dealt_by(ordinary, names, tasks), copies).withColumn(
         rivals, count_rows().over(Window.partitionBy(names))
     )
     if is_hot is not None:
@@ -155,6 +157,13 @@ def orphans(
     return used.join(known, "missing_id", "left_anti")
 
 
+def _dealt_by(rows: DataFrame, key: Sequence[str], min_tasks: int) -> DataFrame:
+    """Unless given a number of tasks, Spark merges them by their compressed size, far below what they hold."""
+    if min_tasks == 1:
+        return rows.repartition(*key)
+    return rows.repartition(max(min_tasks, rows.sparkSession.sparkContext.defaultParallelism), *key)
+
+
 def _with_copies(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(quoted_all(rows.columns)).agg(count_rows().alias(name))
 

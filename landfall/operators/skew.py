@@ -1,28 +1,53 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the tables and keys that hold too many rows for one task."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from landfall.functions.columns import count_rows, quoted, sum_or_zero
 from landfall.operators.sketches import MIN_SHARE, frequent_values
 from landfall.session import shuffle_partitions
 
 MIN_HOT_ROWS = 20_000
 MAX_FAIR_SHARE = 1 / 8
 
+TASK_BYTES = 64 * 2**20
+# About what a row takes in a hash table or a sort, beside its values.
+_ROW_BYTES = 64
+_VALUE_BYTES = 8
 
-def hot_key_condition(rows: DataFrame, key: Sequence[str]) -> Column | None:
+
+def tasks_to_hold(rows: DataFrame) -> int:
+    """How many tasks must share the rows for each to hold about ``TASK_BYTES`` of them, uncompressed.
+
+    This takes one scan of the columns whose values vary in length. A nested value counts as long as its text.
+    """
+    lengths = [
+        sum_or_zero(F.octet_length(F.col(quoted(field.name)).cast("string")))
+        for field in rows.schema
+        if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType)
+    ]
+    fixed = count_rows() * (_ROW_BYTES + _VALUE_BYTES * len(rows.columns))
+    return max(1, math.ceil(sum(rows.agg(fixed, *lengths).first()) / TASK_BYTES))
+
+
+def hot_key_condition(rows: DataFrame, key: Sequence[str], min_tasks: int = 1) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if no key is hot.
 
     A key is hot if it has ``MIN_HOT_ROWS`` rows and about one task's fair share of the table, or more.
     A sketch finds them in one scan of the key columns, and there are at most two for each task. All
     rows of a key fall on the same side, so the choice can affect speed but never a result.
+
+    The tasks are as many as the session gives to a shuffle, or ``min_tasks`` if that is more.
     """
     key_hash = F.xxhash64(*key)
-    fair_share = max(MIN_SHARE, min(1 / shuffle_partitions(rows.sparkSession), MAX_FAIR_SHARE))
+    tasks = max(min_tasks, shuffle_partitions(rows.sparkSession))
+    fair_share = max(MIN_SHARE, min(1 / tasks, MAX_FAIR_SHARE))
     frequent = frequent_values(rows.select(key_hash.alias("key_hash")), ["key_hash"], fair_share)
     hot = [int(row.value) for row in frequent.collect() if row.row_estimate >= MIN_HOT_ROWS]
     return key_hash.isin(hot) if hot else None
