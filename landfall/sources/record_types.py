load_generator_source: hold generated records by column

Symptom: Loading generators without a schema took several times the Python CPU of the generators themselves.
Evidence: Of about 19 microseconds a record, the generator took 2.7, while pickling the record, unpickling it and taking it apart again took 12.8. On 3.0 million records, CPU seconds per input GB were Python 1851, JVM 338 and GC 10; the executor peaked at 1792 MB.
Fix: Each chunk is split into columns once and waits for its types as Arrow arrays, which are then only widened. Mixed or unusual values and sparse records stay Python objects, so types and values are unchanged.
Effect: at 1 GB of input CPU 1176 -> 591 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.72 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5332 -> 2798 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 4.33 GB, longest task 58 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1077 -> 666 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.72 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,6 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+# Records taken apart into one or more columns of equal length. In an array, decimals are held as their text.
+Columns = dict[str, pa.Array | list]
+
 MAX_DECIMAL_DIGITS = 38
 
 # In the order in which they are tried: a bool is also an integer, and a datetime also a date.
@@ -133,8 +136,12 @@ class Shape:
         return build(json.loads(text))
 
 
-def typed_array(values: Sequence[Any], data_type: pa.DataType) -> pa.Array:
+def typed_array(values: Sequence[Any] | pa.Array | Columns, data_type: pa.DataType) -> pa.Array:
     """Values as the :meth:`Shape.data_type` of a shape that covers them."""
+    if isinstance(values, pa.Array):
+        return _widened(values, data_type)
+    if isinstance(values, dict):
+        return _assembled(values, data_type)
     if pa.types.is_string(data_type):
         return pa.array(map(_as_text, values), data_type, size=len(values))
     if not pa.types.is_nested(data_type):
@@ -148,6 +155,31 @@ def typed_array(values: Sequence[Any], data_type: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, lists)]), elements, mask=nulls)
 
 
+def _widened(values: pa.Array, data_type: pa.DataType) -> pa.Array:
+    """Only values that become text go back through Python, which spells them otherwise than Arrow."""
+    if values.type == data_type:
+        return values
+    if pa.types.is_null(values.type):
+        return pa.nulls(len(values), data_type)
+    if pa.types.is_string(data_type):
+        return typed_array(values.to_pylist(), data_type)
+    if pa.types.is_struct(data_type):
+        return _assembled(dict(zip(values.type.names, values.flatten(), strict=True)), data_type, values.is_null())
+    if pa.types.is_list(data_type):
+        elements = _widened(values.values, data_type.value_type)
+        return pa.ListArray.from_arrays(values.offsets, elements, mask=values.is_null())
+    if pa.types.is_decimal(data_type):
+        # Arrow casts integers directly only to a decimal with room for all 64 bits.
+        values = values.cast(pa.string())
+    return values.cast(data_type)
+
+
+def _assembled(columns: Columns, data_type: pa.StructType, nulls: pa.Array | None = None) -> pa.Array:
+    absent = pa.nulls(len(next(iter(columns.values()))))
+    parts = [typed_array(columns.get(part.name, absent), part.type) for part in data_type]
+    return pa.StructArray.from_arrays(parts, fields=list(data_type), mask=nulls)
+
+
 def _as_text(value: Any) -> str | None:
     """Strings stay as they are, and numbers, booleans, lists and records become JSON."""
     if value is None or isinstance(value, str):

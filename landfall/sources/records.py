@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 from landfall.functions.columns import free_names
 from landfall.session import as_schema
 from landfall.sources.model import Resource
-from landfall.sources.record_types import Shape, typed_array
+from landfall.sources.record_columns import by_column
+from landfall.sources.record_types import Columns, Shape, typed_array
 from landfall.storage.scratch import stage
 
 Record = Mapping[str, Any]
@@ -103,13 +104,14 @@ def generator_resource(
 
 
 def _typed_afterwards(shard_numbers: DataFrame, generate: ShardGenerator) -> DataFrame:
-    """Hold the records as they are until every task has told their shape, and only then convert them."""
+    """Hold the records by column until every task has told their shape, and only then give them their types."""
 
     def hold(numbers: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shape = Shape()
         for chunk in _generated(generate, numbers):
-            shape.merge(Shape.of(chunk))
-            yield pa.record_batch([[cloudpickle.dumps(chunk)], [None]], schema=_HELD)
+            chunk_shape, columns = by_column(chunk)
+            shape.merge(chunk_shape)
+            yield pa.record_batch([[cloudpickle.dumps(columns)], [None]], schema=_HELD)
         yield pa.record_batch([[None], [shape.to_json()]], schema=_HELD)
 
     held = stage(shard_numbers.mapInArrow(hold, from_arrow_schema(_HELD)).withColumn("task", F.spark_partition_id()))
@@ -156,7 +158,9 @@ def _with_unique_names(data_type: pa.DataType) -> pa.DataType:
     return pa.struct({name: _with_unique_names(part.type) for name, part in zip(names, data_type, strict=True)})
 
 
-def _inferred(records: Sequence[Record], as_yielded: pa.StructType, as_stored: pa.StructType) -> pa.RecordBatch:
+def _inferred(
+    records: Sequence[Record] | Columns, as_yielded: pa.StructType, as_stored: pa.StructType
+) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(typed_array(records, as_yielded).view(as_stored))
 
 
