changes_per_run: shuffle the delivered rows once

Symptom: Counting what each run changed shuffled about eleven times the bytes of its input.
Evidence: Whole rows were shuffled three times: to drop copies, to pick each run's last row of an id, and to compare it with the run before. On 0.3 million rows, 64 MB were written and 64 MB read, and a task peaked at 36 MB.
Fix: Rows are partitioned by id once, and all three steps share that shuffle and one sort. Hot ids are split off first and still spread over many tasks.
Effect: at 1 GB of input CPU 257 -> 246 s, shuffle 0.71 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 84 -> 76 MB; at 6 GB of input CPU 544 -> 455 s, shuffle 4.32 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 302 -> 252 MB; with hot keys, at 1 GB of input CPU 276 -> 238 s, shuffle 0.71 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 84 -> 76 MB.

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import any_null, count_rows, quoted_all
+from landfall.functions.columns import any_null, count_rows, free_names, quoted_all
 from landfall.operators.series import Series
 
 ORDER = ("run_id", "row_no")
@@ -77,13 +77,20 @@ def changes_per_run(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Sort each run's rows into keyless, superseded, inserted, unchanged and updated ones."""
     names, values = quoted_all(key), value_columns(changes, key)
     keyless, keyed = changes.where(any_null(key)), changes.where(~any_null(key))
-    winners = (
-        keyed.distinct()
-        .groupBy(*names, "run_id")
-        .agg(F.max_by(F.struct(values), "row_no").alias("_row"), count_rows().alias("delivered"))
-    )
+
+    def winners(rows: DataFrame) -> DataFrame:
+        # Copies lie side by side in the sort that the series needs anyway; distinct() would add two hash tables.
+        (copy_no,) = free_names(["copy_no"], beside=rows.columns)
+        copies = Window.partitionBy(*names, *ORDER, *values).orderBy("row_no")
+        return (
+            rows.withColumn(copy_no, F.row_number().over(copies))
+            .where(F.col(copy_no) == 1)
+            .groupBy(*names, "run_id")
+            .agg(F.max_by(F.struct(values), "row_no").alias("_row"), count_rows().alias("delivered"))
+        )
+
     effects = (
-        Series.of(winners, names, ["run_id"], sized_by=keyed)
+        Series.of(keyed, names, ["run_id"], condense=winners)
         .with_previous("_before", "_row")
         .rows()
         .selectExpr(

@@ -32,17 +32,29 @@ class Series:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        sized_by: DataFrame | None = None,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Series:
         """Slice the series of hot keys, which takes one scan of the key columns.
 
         ``sized_by`` may name a DataFrame with about the same keys that is cheaper to scan, such as the
         raw input.
+
+        ``condense`` may first aggregate the rows, in groups that each lie within one key. For ordinary keys
+        it shares the window's shuffle. For hot keys it has shuffles of its own, which spread their rows.
         """
         is_long = hot_key_condition(rows if sized_by is None else sized_by, key)
+        short = rows if is_long is None else rows.where(~is_long)
+        if condense:
+            short = condense(short.repartition(*key))
         if is_long is None:
-            return cls(key, order, rows, None)
-        return replace(cls.of_long(rows.where(is_long), key, order), short=rows.where(~is_long))
+            return cls(key, order, short, None)
+        long = rows.where(is_long)
+        return replace(cls.of_long(condense(long) if condense else long, key, order), short=short)
 
     @classmethod
     def of_long(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Series:

@@ -23,6 +23,7 @@ SHUFFLES = {
     "verify_load": 1,
     "verify_json_load": 2,
     "locate_mismatches": 3,
+    "changes_per_run": 3,
 }
 
 
@@ -64,6 +65,13 @@ def test_scans_read_only_the_columns_and_rows_that_they_need(plan_of):
     assert "stdout" not in latest and "layout" not in latest
 
 
+def test_changes_are_thinned_and_compared_with_one_shuffle_and_one_sort_of_their_values(plan_of):
+    plan = plan_of("changes_per_run")
+    assert len(re.findall(r"Exchange .*\bid#", plan)) == 1
+    assert plan.count("Sort [") == 1
+    assert not re.search(r"HashAggregate.*\bname#", plan)
+
+
 def test_a_query_for_one_month_reads_only_its_folder(plan_of):
     assert re.search(r"PartitionFilters: \[.*month#\d+ = 2025-03", plan_of("load_partitioned_source"))
 
